@@ -18,8 +18,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from starwright.functions.times import now
+from starwright.operators.actions import Counts
 from starwright.operators.keys import last_key
-from starwright.operators.specs import Counts
 from starwright.sources.schemas import AUDIT_LOG, ERROR_LOG
 from starwright.sources.table import Table
 from starwright.storage.keyed import KeyedTable

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import ColumnOrName
+from starwright.functions.columns import ColumnOrName, as_column
 from starwright.functions.hashing import row_hash
 from starwright.functions.text import ascii_lower
 
@@ -25,4 +25,6 @@ def token(value: ColumnOrName, salt: str) -> Column:
 
 def mask_contacts(text: ColumnOrName) -> Column:
     """Replace e-mail addresses with `[email]`, then phone numbers with `[phone]`."""
-    return F.regexp_replace(F.regexp_replace(text, EMAIL_PATTERN, "[email]"), PHONE_PATTERN, "[phone]")
+    text = as_column(text)
+    masked = F.regexp_replace(F.regexp_replace(text, EMAIL_PATTERN, "[email]"), PHONE_PATTERN, "[phone]")
+    return F.when(text.contains("@") | text.contains("+"), masked).otherwise(text)

@@ -22,7 +22,9 @@ def replace_text(text: ColumnOrName, old: str, new: str) -> Column:
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """Lower-case A to Z only, which gives the same result in every locale and Unicode version."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # On plain ASCII, `lower` does the same several times faster.
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def strict_cast(text: ColumnOrName, spelling: str, data_type: str) -> Column:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import all_present, labels_that_hold, record
 from starwright.functions.times import OPEN_END, moment
 from starwright.operators.ordered import final, max_before, over_groups
-from starwright.operators.skew import spread_join
+from starwright.operators.skew import find_hot_keys, spread_join
 from starwright.operators.specs import CURRENT, END, START, CoreSpec, DimensionSpec
 
 
@@ -36,6 +36,17 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], **aggregates: Column) ->
     return rows.groupBy(*key).agg(F.count("*").alias("row_count"), *extras).where(F.col("row_count") > 1)
 
 
+def without_single_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Only the rows whose key occurs more than once, so that costly aggregates of repeats see few rows.
+
+    Hot keys plainly do, and pass without being gathered.
+    """
+    hot = find_hot_keys(rows, key)
+    counted = rows.where(~hot.is_hot).withColumn("_rows", F.count("*").over(Window.partitionBy(*key)))
+    repeats = counted.where("_rows > 1").drop("_rows")
+    return repeats.union(rows.where(hot.is_hot)) if hot else repeats
+
+
 def orphans(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows whose foreign key is no parent's unique `key`. As in SQL, a null foreign key passes."""
     return spread_join(children.where(all_present(key)), parents.select(*key), key, "left_anti").select(*children.columns)

@@ -1,14 +1,14 @@
 """One row per key.
 
-These are aggregations, not windows: each task reduces its own rows before the shuffle, so a key that
-holds a large share of the table sends one row per task.
+Spark applies a limit on `row_number` within each task before the shuffle, so a key that holds a large
+share of the table sends one row per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.skew import spread_join
@@ -16,12 +16,17 @@ from starwright.operators.skew import spread_join
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by `order`. Rows that tie are taken to be copies."""
-    return _pick(F.max_by, rows, key, order)
+    return _first(rows, key, [F.desc(name) for name in order])
 
 
 def earliest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key by `order`. Rows that tie are taken to be copies."""
-    return _pick(F.min_by, rows, key, order)
+    return _first(rows, key, [F.asc(name) for name in order])
+
+
+def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """One row per `row_id`, where rows with the same id are copies. Cheaper than `distinct` on wide rows."""
+    return earliest(rows, [row_id], [row_id])
 
 
 def with_first_of_content(
@@ -37,7 +42,6 @@ def with_first_of_content(
     return found.withColumn(name, F.when(eligible, F.col(name)))
 
 
-def _pick(choose: Callable[[Column, Column], Column], rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in key))
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    return rows.groupBy(*key).agg(choose(values, rank).alias("_row")).select(*key, "_row.*")
+def _first(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -11,9 +11,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import any_of, labels_that_hold, or_default
+from starwright.functions.columns import labels_that_hold, or_default
 from starwright.functions.hashing import row_hash
 from starwright.functions.times import OPEN_END, moment
+from starwright.operators.actions import ACTION, INSERT, UPDATE, Counts
 from starwright.operators.keys import UNKNOWN_KEY, allocate_keys, unknown_value, with_unknown_member
 from starwright.operators.skew import spread_join
 from starwright.operators.specs import (
@@ -25,10 +26,8 @@ from starwright.operators.specs import (
     TYPE1_HASH,
     TYPE2_HASH,
     UPDATED,
-    Counts,
     DimensionSpec,
 )
-from starwright.operators.staging import ACTION, INSERT, UPDATE
 from starwright.storage.scratch import materialize_and_measure
 
 
@@ -43,34 +42,40 @@ def seed(dimension: DataFrame, spec: DimensionSpec, at: datetime) -> tuple[DataF
     greatest, unknown_members = dimension.agg(F.max(spec.key), F.count_if(F.col(spec.key) == UNKNOWN_KEY)).first()
     if not unknown_members:
         member = with_unknown_member(spec.table.empty(dimension.sparkSession), spec.key)
-        dimension = dimension.unionByName(spec.with_hashes(member).withColumns(_opened(moment(at))))
+        dimension = dimension.unionByName(open_versions(spec.with_hashes(member), moment(at)))
     return dimension, max(greatest or 0, 0)
 
 
-def plan_changes(dimension: DataFrame, source: DataFrame, spec: DimensionSpec, keep_history: bool = True) -> DataFrame:
-    """One row per stored version that changes and per new member, with the source's values.
+def compare(dimension: DataFrame, source: DataFrame, spec: DimensionSpec, keep_history: bool = True) -> DataFrame:
+    """The source rows, one hashed row per natural key, once for each stored version and flagged with its fate.
 
-    `source` has one hashed row per natural key. The surrogate key is the stored version's, or null for a
-    new member. `overwrite` marks a Type 1 change, which reaches expired versions too, and `expire` a
-    Type 2 change, which only a current version can undergo: a key without one is never reopened.
+    The surrogate key and `is_current` are the stored version's, or null for a `new_member`. `overwrite`
+    marks a Type 1 change, which reaches expired versions too, and `expire` a Type 2 change, which only a
+    current version can undergo: a key without one is never reopened.
     """
-    stored = dimension.select(NK_HASH, spec.key, F.struct(TYPE1_HASH, TYPE2_HASH, CURRENT).alias("_stored"))
+    stored = dimension.select(NK_HASH, spec.key, CURRENT, F.struct(TYPE1_HASH, TYPE2_HASH).alias("_stored"))
     old = F.col("_stored")
     flags = {
-        "new_member": F.col(spec.key).isNull(),
+        "new_member": old.isNull(),
         "overwrite": or_default(old[TYPE1_HASH] != F.col(TYPE1_HASH), False),
-        "expire": or_default(old[CURRENT] & (old[TYPE2_HASH] != F.col(TYPE2_HASH)), False) & F.lit(keep_history),
+        "expire": or_default(F.col(CURRENT) & (old[TYPE2_HASH] != F.col(TYPE2_HASH)), False) & F.lit(keep_history),
     }
-    matched = spread_join(stored, source.select(*spec.attributes, *spec.hashed), [NK_HASH], "right")
-    return matched.withColumns(flags).where(any_of(map(F.col, flags))).drop("_stored")
+    return spread_join(stored, source, [NK_HASH], "right").withColumns(flags).drop("_stored")
+
+
+def plan_changes(dimension: DataFrame, source: DataFrame, spec: DimensionSpec, keep_history: bool = True) -> DataFrame:
+    """The rows of `compare` that call for an action."""
+    compared = compare(dimension, source.select(*spec.attributes, *spec.hashed), spec, keep_history)
+    return compared.where("new_member OR overwrite OR expire")
 
 
 def change_actions(changes: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Planned changes as one INSERT or UPDATE row each, with the `reason` for it."""
     updates = {"type1_overwrite": F.col("overwrite"), "type2_expire": F.col("expire")}
     inserts = {"new_member": F.col("new_member"), "type2_version": F.col("expire")}
-    reasons = changes.select(*spec.natural_key, spec.key, F.explode(labels_that_hold(updates | inserts)).alias("reason"))
-    return reasons.withColumn(ACTION, F.when(F.col("reason").isin(*inserts), INSERT).otherwise(UPDATE))
+    reason = F.explode(labels_that_hold(updates | inserts)).alias("reason")
+    action = F.when(F.col("reason").isin(*inserts), INSERT).otherwise(UPDATE)
+    return changes.select(*spec.natural_key, spec.key, reason).withColumn(ACTION, action)
 
 
 def merge_dimension(
@@ -89,26 +94,35 @@ def merge_dimension(
         updated=F.count_if("overwrite") + F.count_if("expire"),
     )
     if counts["updated"]:
-        dimension = _updated(dimension, changes.where(~F.col("new_member")), spec, moment(at))
+        edits = changes.where("NOT new_member").select(
+            spec.key,
+            F.when(F.col("overwrite"), type1_edit(spec, moment(at))).alias("type1_edit"),
+            F.when(F.col("expire"), moment(at)).alias("expiry"),
+        )
+        dimension = apply_edits(dimension.join(edits, spec.key, "left"), spec)
     if counts["inserted"]:
         versions = allocate_keys(changes.where(inserted), spec.key, last_key, row_hash(NK_HASH, spec.key))
-        dimension = dimension.unionByName(spec.table.conform(versions.withColumns(_opened(moment(at)))))
+        dimension = dimension.unionByName(spec.table.conform(open_versions(versions, moment(at))))
     return dimension, Counts(**counts)
 
 
-def _opened(at: Column) -> dict[str, Column]:
-    return {START: at, END: moment(OPEN_END), CURRENT: F.lit(True), UPDATED: at, LOADED: at}
+def open_versions(rows: DataFrame, at: Column) -> DataFrame:
+    """Make hashed rows current versions that start `at` the time they are loaded."""
+    return rows.withColumns({START: at, END: moment(OPEN_END), CURRENT: F.lit(True), UPDATED: at, LOADED: at})
+
+
+def type1_edit(spec: DimensionSpec, at: Column) -> Column:
+    """What a source row overwrites when it is loaded `at` some time."""
+    return F.struct(at.alias(UPDATED), *spec.type1, TYPE1_HASH)
 
 
-def _updated(dimension: DataFrame, changes: DataFrame, spec: DimensionSpec, at: Column) -> DataFrame:
-    overwritten = [*spec.type1, TYPE1_HASH]
-    edits = changes.select(spec.key, F.struct("overwrite", "expire", *overwritten).alias("_edit"))
-    edit = F.col("_edit")
+def apply_edits(versions: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Carry out each version's `type1_edit` and end it at its `expiry`. Either may be null."""
+    edit, expiry = F.col("type1_edit"), F.col("expiry")
     assignments = {
-        **{name: F.when(edit["overwrite"], edit[name]) for name in overwritten},
-        END: F.when(edit["expire"], at),
-        CURRENT: F.when(edit["expire"], False),
-        UPDATED: F.when(edit.isNotNull(), at),
+        **{name: F.when(edit.isNull(), F.col(name)).otherwise(edit[name]) for name in (*spec.type1, TYPE1_HASH)},
+        END: F.coalesce(expiry, END),
+        CURRENT: F.col(CURRENT) & expiry.isNull(),
+        UPDATED: F.coalesce(F.greatest(edit[UPDATED], expiry), UPDATED),
     }
-    edited = dimension.join(edits, spec.key, "left")
-    return edited.withColumns({name: value.otherwise(F.col(name)) for name, value in assignments.items()}).drop("_edit")
+    return spec.table.conform(versions.withColumns(assignments))

@@ -1,19 +1,19 @@
-"""Fact upserts guarded by a hash: insert new lines and rewrite only those whose values changed."""
+"""Fact upserts guarded by a hash: insert new lines and change only those whose values differ."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.functions.columns import first_label
 from starwright.functions.times import moment
-from starwright.operators.keys import allocate_keys, last_key
+from starwright.operators.actions import ACTION, INSERT, UPDATE
+from starwright.operators.keys import fill_keys, last_key
+from starwright.operators.matching import match
 from starwright.operators.skew import spread_join
-from starwright.operators.specs import LOADED, NK_HASH, UPDATE_HASH, UPDATED, Counts, FactSpec
-from starwright.operators.staging import ACTION, INSERT, UPDATE
-from starwright.storage.scratch import materialize_and_measure
+from starwright.operators.specs import LOADED, NK_HASH, UPDATE_HASH, UPDATED, FactSpec
 
 
 def plan_fact_changes(fact: DataFrame, source: DataFrame, spec: FactSpec) -> DataFrame:
@@ -21,43 +21,36 @@ def plan_fact_changes(fact: DataFrame, source: DataFrame, spec: FactSpec) -> Dat
 
     `source` has one hashed row per natural key. The surrogate key is the stored row's, null for an insert.
     """
-    stored = fact.select(NK_HASH, spec.key, F.col(UPDATE_HASH).alias("_stored_hash"))
+    stored = fact.select(NK_HASH, spec.key, F.struct(UPDATE_HASH).alias("old"))
     return (
         spread_join(stored, source, [NK_HASH], "right")
-        .where(~F.col("_stored_hash").eqNullSafe(F.col(UPDATE_HASH)))
-        .withColumn(ACTION, F.when(F.col(spec.key).isNull(), INSERT).otherwise(UPDATE))
-        .drop("_stored_hash")
+        .withColumn(ACTION, _action(F.col(UPDATE_HASH)))
+        .where(F.col(ACTION).isNotNull())
+        .drop("old")
     )
 
 
-def merge_fact(
-    fact: DataFrame,
-    source: DataFrame,
-    spec: FactSpec,
-    at: datetime,
-    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> tuple[DataFrame, Counts]:
-    """The fact after loading `source` at time `at`, and the action counts.
+def merge_fact(fact: DataFrame, source: DataFrame, spec: FactSpec, at: datetime) -> DataFrame:
+    """The whole fact after loading `source` at time `at`, each row with its `action_type` or null.
 
-    `derive` adds the spec's derived columns. It sees only the rows that will be written, so lines that
-    are sent again unchanged cost no dimension lookup.
+    `source` has one hashed row per natural key. The merge is a single join, and a source that is already
+    partitioned by `nk_hash` is not shuffled again. New rows are numbered by `fill_keys`, so write the
+    result once and read it from there.
     """
-    is_insert = F.col(ACTION) == INSERT
-    changes, counts = materialize_and_measure(
-        plan_fact_changes(fact, source, spec), inserted=F.count_if(is_insert), updated=F.count_if(~is_insert)
-    )
-    merged = fact
-    if counts["updated"]:
-        written = [*spec.values, UPDATE_HASH, UPDATED]
-        edits = derive(changes.where(~is_insert)).withColumn(UPDATED, moment(at))
-        edit = F.col("_edit")
-        merged = (
-            fact.join(edits.select(spec.key, F.struct(*written).alias("_edit")), spec.key, "left")
-            .withColumns({name: F.when(edit.isNotNull(), edit[name]).otherwise(F.col(name)) for name in written})
-            .drop("_edit")
-        )
-    if counts["inserted"]:
-        lines = allocate_keys(changes.where(is_insert), spec.key, last_key(fact, spec.key), NK_HASH)
-        lines = derive(lines).withColumns({UPDATED: moment(at), LOADED: moment(at)})
-        merged = merged.unionByName(spec.table.conform(lines))
-    return merged, Counts(**counts)
+    old, new, is_written = F.col("old"), F.col("new"), F.col(ACTION).isNotNull()
+    changing = [*spec.values, UPDATE_HASH]
+    values = {
+        spec.key: old[spec.key],
+        **{name: F.coalesce(old[name], new[name]) for name in spec.natural_key},
+        **{name: F.when(is_written, new[name]).otherwise(old[name]) for name in changing},
+        UPDATED: F.when(is_written, moment(at)).otherwise(old[UPDATED]),
+        LOADED: F.coalesce(old[LOADED], moment(at)),
+    }
+    pairs = match(fact, source.select(NK_HASH, *spec.natural_key, *changing), [NK_HASH])
+    merged = pairs.withColumn(ACTION, _action(new[UPDATE_HASH])).withColumns(values)
+    return fill_keys(merged.select(*spec.table.columns, ACTION), spec.key, last_key(fact, spec.key))
+
+
+def _action(incoming_hash: Column) -> Column:
+    old = F.col("old")
+    return first_label({INSERT: old.isNull(), UPDATE: old[UPDATE_HASH] != incoming_hash})

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from starwright.functions.columns import ColumnOrName, as_column
 from starwright.functions.hashing import leading_number
-from starwright.operators.skew import shuffle_partitions
+from starwright.operators.sizing import shuffle_partitions
 
 UNKNOWN_KEY = -1
 UNKNOWN_TEXT = "unknown"
@@ -27,10 +27,14 @@ UNKNOWN_VALUES = (
 BUCKETS_PER_PARTITION = 8
 BUCKET_DIGITS = 7
 
+# `monotonically_increasing_id` counts a task's rows in its low 33 bits.
+IDS_PER_TASK = 2**33
+
 
 def last_key(table: DataFrame, key: str) -> int:
     """The greatest key in use, or 0 if there is no positive one."""
-    return max(table.agg(F.max(key)).first()[0] or 0, 0)
+    greatest = table.where(F.col(key) > 0).select(key).orderBy(F.desc(key)).first()
+    return greatest[key] if greatest else 0
 
 
 def allocate_keys(rows: DataFrame, key: str, after: int, digest: ColumnOrName) -> DataFrame:
@@ -41,13 +45,28 @@ def allocate_keys(rows: DataFrame, key: str, after: int, digest: ColumnOrName) -
     are read twice, so pass a stored table. Only the bucket sizes, a few per partition, are fetched.
     """
     buckets = BUCKETS_PER_PARTITION * shuffle_partitions(rows)
-    bucket = F.shiftright(leading_number("_digest", BUCKET_DIGITS) * buckets, 4 * BUCKET_DIGITS).cast("int")
-    rows = rows.withColumn("_digest", as_column(digest)).withColumn("_bucket", bucket)
+    bucket = F.shiftright(leading_number(digest, BUCKET_DIGITS) * buckets, 4 * BUCKET_DIGITS).cast("int")
+    rows = rows.withColumn("_bucket", bucket)
     sizes = dict(rows.groupBy("_bucket").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(buckets - 1)), initial=after)
     start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[F.col("_bucket")]
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy("_digest"))
-    return rows.withColumn(key, start + place).drop("_digest", "_bucket")
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(as_column(digest)))
+    return rows.withColumn(key, start + place).drop("_bucket")
+
+
+def fill_keys(rows: DataFrame, key: str, after: int) -> DataFrame:
+    """Give each row whose `key` is null a unique one above `after`, without moving or counting any row.
+
+    The tasks take the numbers in turns, so there are gaps, as in a database's identity column, and which row
+    gets which number depends on the partitioning. Make this the last step before a write: a task's output
+    is committed once, so a retry cannot repeat a number. This suits facts, whose keys nothing refers to;
+    dimensions use `allocate_keys`.
+    """
+    lanes = shuffle_partitions(rows)
+    task = F.spark_partition_id()
+    # If there are more tasks than lanes, those that share a lane use separate stretches of it.
+    turn = F.floor(task / lanes) * IDS_PER_TASK + F.monotonically_increasing_id() % IDS_PER_TASK
+    return rows.withColumn(key, F.coalesce(key, turn * lanes + task % lanes + (after + 1)))
 
 
 def unknown_value(data_type: T.DataType) -> Column:

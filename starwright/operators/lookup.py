@@ -19,12 +19,13 @@ from starwright.storage.scratch import materialize, materialize_and_measure
 SHORT_HISTORY = 64
 
 
-def lookup_current(rows: DataFrame, dimension: DataFrame, spec: DimensionSpec, probe: DataFrame | None = None) -> DataFrame:
+def lookup_current(
+    rows: DataFrame, dimension: DataFrame, spec: DimensionSpec, probe: DataFrame | None = None
+) -> DataFrame:
     """Add the greatest surrogate key among the current versions, or -1, and their number as `matches`."""
     key = list(spec.natural_key)
     current = dimension.where(CURRENT).groupBy(*key).agg(F.max(spec.key).alias(spec.key), F.count("*").alias("matches"))
-    found = spread_join(rows, current, key, "left", probe)
-    return found.withColumns({spec.key: or_default(spec.key, UNKNOWN_KEY), "matches": or_default("matches", 0)})
+    return spread_join(rows, current, key, "left", probe).fillna({spec.key: UNKNOWN_KEY, "matches": 0})
 
 
 class VersionLookup:
@@ -37,8 +38,15 @@ class VersionLookup:
     def __init__(self, dimension: DataFrame, spec: DimensionSpec, attributes: Sequence[str] = ()) -> None:
         self._key, self._surrogate, self._attributes = list(spec.natural_key), spec.key, list(attributes)
         self._versions = dimension.select(*self._key, START, END, F.struct(spec.key, *attributes).alias("member"))
-        long_histories = dimension.groupBy(*self._key).count().where(F.col("count") > SHORT_HISTORY)
-        self._timeline = None if long_histories.isEmpty() else _timeline(self._versions, self._key)
+        long_keys = dimension.groupBy(*self._key).count().where(F.col("count") > SHORT_HISTORY).drop("count")
+        self._long_keys = self._timeline = None
+        short_versions = self._versions
+        if not long_keys.isEmpty():
+            self._long_keys = materialize(long_keys)
+            short_versions, long_versions = self._split(self._versions)
+            self._timeline = _timeline(long_versions, self._key)
+        history = F.collect_list(F.struct(START, END, "member")).alias("_history")
+        self._histories = short_versions.groupBy(*self._key).agg(history)
 
     def as_of(self, rows: DataFrame, time: str, probe: DataFrame | None = None) -> DataFrame:
         """Add the surrogate key (-1 if no version is valid), the attributes and `valid_versions`.
@@ -48,7 +56,9 @@ class VersionLookup:
         if self._timeline is None:
             found = self._search_histories(rows, time, probe)
         else:
-            found = as_of_join(rows, self._timeline, self._key, F.col(time), probe)
+            short_rows, long_rows = self._split(rows, probe)
+            swept = as_of_join(long_rows, self._timeline, self._key, F.col(time))
+            found = self._search_histories(short_rows, time, probe).unionByName(swept)
         member = F.col("_found")["member"]
         return found.select(
             *rows.columns,
@@ -69,11 +79,16 @@ class VersionLookup:
         found = as_of_join(rows, starts, self._key, moment(OPEN_END) - F.col(time), probe)
         return found.select(*rows.columns, or_default("_found", UNKNOWN_KEY).alias(self._surrogate))
 
+    def _split(self, rows: DataFrame, probe: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key has a short history or none, and those, stored, whose key has a long one."""
+        short_rows = spread_join(rows, self._long_keys, self._key, "left_anti", probe)
+        return short_rows, materialize(spread_join(rows, self._long_keys, self._key, "left_semi", probe))
+
     def _search_histories(self, rows: DataFrame, time: str, probe: DataFrame | None) -> DataFrame:
-        histories = self._versions.groupBy(*self._key).agg(F.collect_list(F.struct(START, END, "member")).alias("_history"))
         valid = F.filter("_history", lambda version: (version[START] <= F.col(time)) & (F.col(time) < version[END]))
-        searched = spread_join(rows, histories, self._key, "left", probe).withColumn("_valid", valid["member"])
-        return searched.withColumn("_found", record(valid=F.array_size("_valid"), member=F.array_max("_valid")))
+        searched = spread_join(rows, self._histories, self._key, "left", probe).withColumn("_valid", valid["member"])
+        found = record(valid=F.array_size("_valid"), member=F.array_max("_valid"))
+        return searched.select(*rows.columns, found.alias("_found"))
 
 
 def as_of_join(
@@ -98,7 +113,8 @@ def _timeline(versions: DataFrame, key: list[str]) -> DataFrame:
     measures = {"_rank": position(), "open_before": sum_before("step")}
     events = materialize(over_groups(events, key, ["_time", "step", "member"], measures))
     found = record(valid=F.col("open_before") + F.col("step"), member="winner")
-    timeline = events.join(_winners(events, key), [*key, "_rank"], "left").select(*key, "_time", "_rank", found.alias("_found"))
+    decided = events.join(_winners(events, key), [*key, "_rank"], "left")
+    timeline = decided.select(*key, "_time", "_rank", found.alias("_found"))
     # An event without a time sorts first and tells a key with no valid version from an unknown key.
     known = versions.select(*key, record(valid=F.lit(0).cast("bigint")).alias("_found")).distinct()
     return materialize(timeline.unionByName(known, allowMissingColumns=True))

@@ -13,13 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import ColumnOrName, as_column, or_default
+from starwright.functions.columns import ColumnOrName, as_column, or_default, record
 from starwright.operators.skew import HotKeys, find_hot_keys
 from starwright.storage.scratch import materialize
 
-# Cuts fall at random, so slices are uneven; making more of them than needed keeps the longest short.
-SLICES_PER_PIECE = 4
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -32,7 +29,7 @@ class Measure:
     carry: Callable[[Column, WindowSpec], Column]
     """What the other slices add to one slice, as a window over the summaries."""
     combine: Callable[[Column, Column], Column]
-    """The final value from `within` and `carry`; the latter is null in a group that was not cut."""
+    """The final value from `within` and `carry`; the latter is null if no other slice adds anything."""
 
 
 def over_groups(
@@ -48,26 +45,9 @@ def over_groups(
     """
     hot = find_hot_keys(rows if probe is None else probe, key)
     if not hot:
-        window = Window.partitionBy(*key).orderBy(*order)
-        return rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
-
-    sliced = _with_slices(materialize(rows), key, order, hot)
-    window = Window.partitionBy("_group", "_slice").orderBy(*order)
-    local = sliced.withColumns({name: measure.within(window) for name, measure in measures.items()})
-    summaries = (
-        local.where(F.col("_slice").isNotNull())
-        .groupBy("_group", "_slice")
-        .agg(*(measure.summary(F.struct(*order), F.col(name)).alias(name) for name, measure in measures.items()))
-    )
-    across = Window.partitionBy("_group").orderBy("_slice")
-    carried = F.struct(*(measure.carry(F.col(name), across).alias(name) for name, measure in measures.items()))
-    # One row per slice: a small multiple of the number of shuffle partitions.
-    carries = F.broadcast(summaries.select("_group", "_slice", carried.alias("_carry")))
-    return (
-        local.join(carries, ["_group", "_slice"], "left")
-        .withColumns({name: measure.combine(F.col(name), F.col("_carry")[name]) for name, measure in measures.items()})
-        .select(*rows.columns, *measures)
-    )
+        return _windowed(rows, key, order, measures)
+    ordinary = _windowed(rows.where(~hot.is_hot), key, order, measures)
+    return ordinary.unionByName(_windowed_in_slices(rows.where(hot.is_hot), hot, order, measures))
 
 
 def position() -> Measure:
@@ -154,21 +134,27 @@ def trailing(value: ColumnOrName, count: int) -> Measure:
     )
 
 
-def _with_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Add `_group` and `_slice`, the number of the group's cuts at or before the row; null if it has none."""
-    rows = rows.withColumn("_group", F.struct(F.lit(0).alias("_any"), *key))
-    place, pieces = F.struct(*order), hot.pieces_of(key)
-    most_cuts = 2 * SLICES_PER_PIECE * max(hot.pieces.values())
-    chosen = rows.where(pieces > 1).sample(min(0.5, SLICES_PER_PIECE / hot.piece_rows), seed=1)
-    allowed = F.slice(F.shuffle(F.collect_set(place), 1), 1, F.max(pieces) * 2 * SLICES_PER_PIECE)
-    # Stored, so that every reader sees the same cuts; their number is bounded by that of the pieces.
-    cuts = materialize(chosen.groupBy("_group").agg(F.sort_array(allowed).alias("_cuts")))
-
-    rows = rows.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col("_slice") + 2**bit
-        rows = rows.withColumn("_slice", F.when(F.get("_cuts", further - 1) <= place, further).otherwise(F.col("_slice")))
-    return rows.drop("_cuts")
+def _windowed(rows: DataFrame, key: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    window = Window.partitionBy(*key).orderBy(*order)
+    return rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
+
+
+def _windowed_in_slices(
+    rows: DataFrame, hot: HotKeys, order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    ranges = rows.repartitionByRange(sum(hot.pieces.values()), *hot.key, *order)
+    # Range bounds come from a sample, so the slices are stored for both of their readers to see the same.
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id())).withColumn("_group", F.struct(*hot.key))
+    local = _windowed(sliced, ["_slice", "_group"], order, measures)
+    summaries = local.groupBy("_slice", "_group").agg(
+        *(measure.summary(F.struct(*order), F.col(name)).alias(name) for name, measure in measures.items())
+    )
+    across = Window.partitionBy("_group").orderBy("_slice")
+    carried = record(**{name: measure.carry(F.col(name), across) for name, measure in measures.items()})
+    # One row per slice and hot key in it: at most eight per shuffle partition, whatever the size of the table.
+    carries = F.broadcast(summaries.select("_slice", "_group", carried.alias("_carry")))
+    combined = {name: measure.combine(F.col(name), F.col("_carry")[name]) for name, measure in measures.items()}
+    return local.join(carries, ["_slice", "_group"]).withColumns(combined).select(*rows.columns, *measures)
 
 
 def _before(window: WindowSpec) -> WindowSpec:

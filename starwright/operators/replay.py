@@ -10,112 +10,76 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import record
+from starwright.functions.columns import or_default
 from starwright.functions.hashing import row_hash
-from starwright.functions.times import OPEN_END, moment
-from starwright.operators.dimension import seed
+from starwright.operators.dimension import apply_edits, compare, open_versions, seed, type1_edit
 from starwright.operators.keys import allocate_keys
 from starwright.operators.skew import spread_join
-from starwright.operators.specs import (
-    CURRENT,
-    END,
-    LOADED,
-    NK_HASH,
-    START,
-    TYPE1_HASH,
-    TYPE2_HASH,
-    UPDATED,
-    DimensionSpec,
-)
+from starwright.operators.specs import CURRENT, LOADED, NK_HASH, TYPE1_HASH, TYPE2_HASH, DimensionSpec
 from starwright.storage.scratch import materialize
 
+# After a key's first load, these rows of `compare` stand for its current versions.
+STAYS_OPEN = f"new_member OR {CURRENT}"
+
 
 def replay_loads(
     dimension: DataFrame, batches: DataFrame, spec: DimensionSpec, first_load: datetime
 ) -> tuple[DataFrame, DataFrame]:
-    """The dimension after a series of loads, and `inserted` and `updated` for each load that did anything.
+    """The dimension after a series of loads, and `inserted` and `updated` by `load_datetime`.
 
     `batches` has at most one hashed row per natural key and `load_datetime`. A key's rows are held
     together, so the caller bounds their number by how many loads it replays at once.
     """
     dimension, last_key = seed(dimension, spec, first_load)
-    touched = materialize(_touched_versions(dimension, batches, spec))
-    is_new = F.col(LOADED).isNotNull()
+    turns = materialize(_turning_points(batches.select(*spec.attributes, *spec.hashed, LOADED), spec))
+    firsts = materialize(compare(dimension, turns.where("is_first"), spec))
 
-    edits = touched.where(~is_new).select(spec.key, "_overwrites", "_expiry")
-    stored = dimension.join(edits, spec.key, "left")
-    added = allocate_keys(touched.where(is_new), spec.key, last_key, row_hash(NK_HASH, spec.key, LOADED))
-    added = added.withColumns({START: F.col(LOADED), END: moment(OPEN_END), CURRENT: F.lit(True), UPDATED: F.col(LOADED)})
+    edits = firsts.where("NOT new_member").select(
+        spec.key,
+        F.coalesce("type1_edit", F.when(F.col("overwrite"), type1_edit(spec, F.col(LOADED)))).alias("type1_edit"),
+        F.when(F.col("expire"), F.col(LOADED)).when(F.col(CURRENT), F.col("expiry")).alias("expiry"),
+    )
+    stored = dimension.join(edits.dropna("all", subset=["type1_edit", "expiry"]), spec.key, "left")
 
-    last_overwrite, expiry = F.try_element_at("_overwrites", F.lit(-1)), F.col("_expiry")
-    outcome = {
-        **{
-            name: F.when(last_overwrite.isNotNull(), last_overwrite[name]).otherwise(F.col(name))
-            for name in (*spec.type1, TYPE1_HASH)
-        },
-        END: F.coalesce(expiry, END),
-        CURRENT: F.col(CURRENT) & expiry.isNull(),
-        UPDATED: F.coalesce(F.greatest(last_overwrite[LOADED], expiry), UPDATED),
-    }
-    return spec.table.conform(stored.unionByName(added).withColumns(outcome)), _counts_per_load(touched)
+    lineages = firsts.where(STAYS_OPEN).select(NK_HASH, spec.key)
+    successors = spread_join(lineages, turns.where("changes_type2"), [NK_HASH])
+    added = successors.unionByName(firsts.where("new_member OR expire").select(*successors.columns))
+    added = open_versions(allocate_keys(added, spec.key, last_key, row_hash(NK_HASH, spec.key, LOADED)), F.col(LOADED))
+    return apply_edits(stored, spec).union(apply_edits(added, spec)), _counts_per_load(turns, firsts)
 
 
 def _turning_points(batches: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Per key and in time order: its first load and those that change its Type 1 hash, likewise Type 2."""
+    """Each key's first load and those that change it, with the last `type1_edit` and the next `expiry` to come."""
     by_load = Window.partitionBy(NK_HASH).orderBy(LOADED)
-
-    def when_new(hash_column: str, *columns: str) -> Column:
-        return F.when(~F.lag(hash_column).over(by_load).eqNullSafe(F.col(hash_column)), F.struct(LOADED, *columns))
-
-    points = batches.select(
-        NK_HASH,
-        when_new(TYPE1_HASH, *spec.type1, TYPE1_HASH).alias("_type1"),
-        when_new(TYPE2_HASH, *spec.attributes, TYPE1_HASH, TYPE2_HASH).alias("_type2"),
-    )
-    return points.groupBy(NK_HASH).agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("_type1", "_type2")))
-
-
-def _touched_versions(dimension: DataFrame, batches: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Each stored version that changes and each new one, with its `_overwrites` and its time of `_expiry`.
-
-    A new version has its source values and `load_datetime`, and the key of the stored one it descends from.
-    """
-    stored = dimension.select(NK_HASH, spec.key, F.struct(TYPE1_HASH, TYPE2_HASH, CURRENT).alias("_stored"))
-    old = F.col("_stored")
-
-    def effective(points: str, hash_column: str) -> Column:
-        first_changes_nothing = F.get(points, 0)[hash_column] == old[hash_column]
-        return F.slice(points, F.when(first_changes_nothing, 2).otherwise(1), F.size(points))
-
-    matched = spread_join(stored, _turning_points(batches, spec), [NK_HASH], "right")
-    matched = matched.withColumn("_successors", F.when(old.isNull() | old[CURRENT], effective("_type2", TYPE2_HASH)))
-    # Place -1 is the stored version; its successors follow from 0.
-    places = F.sequence(F.lit(-1), F.greatest(F.size("_successors"), F.lit(0)) - 1)
-    place = F.col("_place")
-    versions = matched.withColumn("_place", F.explode(places)).withColumn("_version", F.get("_successors", place))
-    later_overwrites = F.filter("_type1", lambda point: point[LOADED] > F.col("_version")[LOADED])
-    return (
-        versions.where((place >= 0) | old.isNotNull())
-        .select(
-            NK_HASH,
-            spec.key,
-            "_version.*",
-            F.when(place < 0, effective("_type1", TYPE1_HASH)).otherwise(later_overwrites).alias("_overwrites"),
-            F.get("_successors", place + 1)[LOADED].alias("_expiry"),
-        )
-        .where(F.col(LOADED).isNotNull() | F.col("_expiry").isNotNull() | (F.size("_overwrites") > 0))
-    )
+    later = by_load.rowsBetween(1, Window.unboundedFollowing)
+    flags = {
+        "is_first": F.row_number().over(by_load) == 1,
+        "changes_type1": F.lag(TYPE1_HASH).over(by_load) != F.col(TYPE1_HASH),
+        "changes_type2": F.lag(TYPE2_HASH).over(by_load) != F.col(TYPE2_HASH),
+    }
+    outlook = {
+        "type1_edit": F.max(F.when(F.col("changes_type1"), type1_edit(spec, F.col(LOADED)))).over(later),
+        "expiry": F.min(F.when(F.col("changes_type2"), F.col(LOADED))).over(later),
+    }
+    return batches.withColumns(flags).where(" OR ".join(flags)).withColumns(outlook)
 
 
-def _counts_per_load(touched: DataFrame) -> DataFrame:
-    update_times = F.concat(F.col("_overwrites")[LOADED], F.array("_expiry"))
-    updates = F.transform(update_times, lambda at: record(at=at, is_insert=F.lit(False)))
-    actions = touched.select(F.inline(F.concat(updates, F.array(record(at=LOADED, is_insert=F.lit(True))))))
-    return (
-        actions.where(F.col("at").isNotNull())
-        .groupBy(F.col("at").alias(LOADED))
-        .agg(F.count_if("is_insert").alias("inserted"), F.count_if(~F.col("is_insert")).alias("updated"))
+def _counts_per_load(turns: DataFrame, firsts: DataFrame) -> DataFrame:
+    """A later Type 2 change renews all current versions of its key, and a Type 1 change reaches all there are."""
+    per_key = firsts.groupBy(NK_HASH).agg(
+        F.count_if(~F.col("new_member")).alias("stored"),
+        F.count_if(F.expr(STAYS_OPEN)).alias("current"),
+        *(F.count_if(flag).alias(flag) for flag in ("new_member", "overwrite", "expire")),
     )
+    is_first = F.col("is_first")
+    expired = F.when(is_first, F.col("expire")).when(F.col("changes_type2"), F.col("current")).otherwise(0)
+    inserted = expired + F.when(is_first, F.col("new_member")).otherwise(0)
+    earlier = Window.partitionBy(NK_HASH).orderBy(LOADED).rowsBetween(Window.unboundedPreceding, -1)
+    versions = F.col("stored") + F.sum(inserted).over(earlier)
+    overwritten = F.when(is_first, F.col("overwrite")).when(F.col("changes_type1"), versions)
+    counts = {"inserted": inserted, "updated": expired + or_default(overwritten, 0)}
+    per_turn = turns.join(per_key, NK_HASH).withColumns(counts)
+    return per_turn.groupBy(LOADED).agg(*(F.sum(name).alias(name) for name in counts))

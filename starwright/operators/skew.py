@@ -6,122 +6,108 @@ A sample only decides how work is divided. Results are exact whichever keys it f
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.storage.filesystem import Location
+from starwright.functions.columns import all_present
+from starwright.operators.sizing import fits_broadcast, is_small, shuffle_partitions
 
-# Session settings: the fewest rows worth a task of their own, and the input size that needs no look at all.
-PIECE_ROWS_SETTING = "spark.starwright.skew.pieceRows"
-SMALL_INPUT_SETTING = "spark.starwright.skew.smallInputBytes"
-DEFAULT_PIECE_ROWS = 25_000
-DEFAULT_SMALL_INPUT_BYTES = 8 * 2**20
+# The fewest rows that are worth a task of their own.
+PIECE_ROWS_SETTING = "spark.starwright.pieceRows"
+DEFAULT_PIECE_ROWS = 10_000
 
-SAMPLED_ROWS_PER_PIECE = 50
+SAMPLED_ROWS_PER_PIECE = 20
 PIECES_PER_PARTITION = 4
-SMALL_INPUT_FILES = 64
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Into how many pieces of about `piece_rows` rows each hot key should be cut. Keys are known by hash."""
+    """The hot values of some key columns, and into how many pieces the rows of each should be cut."""
 
-    pieces: dict[int, int] = field(default_factory=dict)
-    piece_rows: int = 0
+    key: Sequence[str]
+    pieces: Mapping[str, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
-    def pieces_of(self, key: Sequence[str]) -> Column:
-        """The number of pieces for a row's key: 1 unless the key is hot."""
-        identity = _identity(key)
-        lookup = F.map_from_arrays(F.lit(list(self.pieces)).cast("array<bigint>"), F.lit(list(self.pieces.values())))
-        return F.when(identity.isin(list(self.pieces)), lookup[identity]).otherwise(1)
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row has one of the keys. Never null."""
+        return _spelling(self.key).isin(list(self.pieces))
+
+    def salt(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add column `name`, which deals the rows of hot keys out evenly and is 0 for all others."""
+        # No random numbers: a task that is run again must send each row where it went before.
+        dealt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), max(self.pieces.values()))
+        return rows.withColumn(name, F.when(self.is_hot, dealt).otherwise(0))
+
+    def repeat(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add column `name` with one copy of a row for each salt that its join partners can have."""
+        last_salt = F.when(self.is_joinable, max(self.pieces.values()) - 1).otherwise(0)
+        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), last_salt)))
+
+    @property
+    def is_joinable(self) -> Column:
+        """Whether a row has one of the keys and no null in it."""
+        return self.is_hot & all_present(self.key)
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """Estimate the heaviest keys from a sample of the key columns.
+    """The keys that would fill over half of an average shuffle partition, estimated from a sample.
 
-    At most four keys per shuffle partition are fetched. Any other key then holds less than a quarter of an
-    average partition, and the pieces number at most twice that limit, however large the table is.
+    However large the table, there are fewer than two such keys per partition, and only those are fetched.
     """
-    if _is_small(rows):
-        return HotKeys()
-    settings = rows.sparkSession.conf
-    least = int(settings.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-    budget = PIECES_PER_PARTITION * shuffle_partitions(rows)
-    rate = min(1.0, SAMPLED_ROWS_PER_PIECE / least)
-    counts = rows.select(*key).sample(rate, seed=1).groupBy(_identity(key).alias("identity")).count()
-    heaviest = counts.where(F.col("count") > least * rate).orderBy(F.desc("count")).limit(budget).collect()
-    sizes = {identity: count / rate for identity, count in heaviest}
-    piece_rows = max(least, math.ceil(sum(sizes.values()) / budget))
-    pieces = {identity: math.ceil(size / piece_rows) for identity, size in sizes.items() if size > piece_rows}
-    return HotKeys(pieces, piece_rows)
+    if is_small(rows):
+        return HotKeys(key)
+    least_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+    rate = min(1.0, SAMPLED_ROWS_PER_PIECE / least_rows)
+    piece_count = PIECES_PER_PARTITION * shuffle_partitions(rows)
+    counts = rows.select(*key).sample(rate, seed=1).select(_spelling(key).alias("key")).rollup("key").count()
+    sizes = dict(counts.orderBy(F.desc("count")).take(piece_count // 2 + 1))
+    piece = max(least_rows * rate, sizes.pop(None, 0) / piece_count)
+    return HotKeys(key, {value: math.ceil(size / piece) for value, size in sizes.items() if size > 2 * piece})
 
 
 def spread_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner", probe: DataFrame | None = None
 ) -> DataFrame:
-    """An inner, left, right, semi or anti join that stays balanced when keys of `left` are hot.
+    """A join of any type that stays balanced when keys of `left` are hot.
 
-    Rows of a hot key are salted and only that key's rows of `right` are repeated per salt. No side is
-    forced to be broadcast; Spark does that on its own when it measures one to be small. If `left` is
-    costly to compute, pass the table it derives from as `probe` and the keys are counted there.
+    Rows of a hot key are salted and only that key's rows of `right` are repeated per salt. A `right` that is
+    small enough for Spark to broadcast needs neither. If `left` is costly to compute, pass the table it
+    derives from as `probe` and the keys are counted there; right and full joins always count in `left`.
     """
-    key = list(key)
-    hot = find_hot_keys(left if probe is None else probe, key)
+    key, keeps_right = list(key), how in ("right", "full")
+    if not keeps_right and fits_broadcast(right):
+        return left.join(right, key, how)
+    hot = find_hot_keys(left if probe is None or keeps_right else probe, key)
     if not hot:
         return left.join(right, key, how)
-    salted, repeated = _salt(left, hot, key, "_salt"), _repeat(right, hot, key, "_salt")
-    if how != "right":
-        return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
-    matched = salted.join(repeated, [*key, "_salt"]).drop("_salt")
-    unmatched = right.join(left.select(*key).distinct(), key, "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    salted = hot.salt(left, "_salt").withColumn("_in_left", F.lit(True))
+    joined = salted.join(hot.repeat(right, "_salt"), [*key, "_salt"], how)
+    if keeps_right:
+        # A hot key does occur in `left`, so a copy that met nothing under its salt is not an unmatched row.
+        joined = joined.where(F.col("_in_left") | ~hot.is_joinable)
+    return joined.drop("_salt", "_in_left")
 
 
 def spread_many_to_many(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """An inner join that stays balanced when keys are hot on either side or on both."""
-    key = list(key)
     hot_left, hot_right = find_hot_keys(left, key), find_hot_keys(right, key)
     salts = []
     if hot_left:
-        left, right = _salt(left, hot_left, key, "_left_salt"), _repeat(right, hot_left, key, "_left_salt")
+        left, right = hot_left.salt(left, "_left_salt"), hot_left.repeat(right, "_left_salt")
         salts.append("_left_salt")
     if hot_right:
-        left, right = _repeat(left, hot_right, key, "_right_salt"), _salt(right, hot_right, key, "_right_salt")
+        left, right = hot_right.repeat(left, "_right_salt"), hot_right.salt(right, "_right_salt")
         salts.append("_right_salt")
-    return left.join(right, key + salts).drop(*salts)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that the session shuffles into."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _identity(key: Sequence[str]) -> Column:
-    # Hashing the text gives an int and a bigint that are equal the same identity.
-    return F.xxhash64(F.lit(""), *(F.col(name).cast("string") for name in key))
-
-
-def _salt(rows: DataFrame, hot: HotKeys, key: Sequence[str], name: str) -> DataFrame:
-    # No random numbers: a task that is run again must send each row where it went before.
-    return rows.withColumn(name, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), hot.pieces_of(key)))
-
-
-def _repeat(rows: DataFrame, hot: HotKeys, key: Sequence[str], name: str) -> DataFrame:
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), hot.pieces_of(key) - 1)))
+    return left.join(right, [*key, *salts]).drop(*salts)
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from so few bytes of files that even one task would be quick."""
-    spark = rows.sparkSession
-    files = rows.inputFiles()
-    if not 0 < len(files) <= SMALL_INPUT_FILES:
-        return False
-    limit = int(spark.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
-    return sum(Location(spark, unquote(file)).size() for file in files) <= limit
+def _spelling(key: Sequence[str]) -> Column:
+    # Each value stands behind its length, so different keys, nulls included, never read alike.
+    texts = (F.col(name).cast("string") for name in key)
+    return F.concat_ws("|", *(F.concat_ws(":", F.octet_length(text).cast("string"), text) for text in texts))

@@ -30,17 +30,6 @@ VERSION_COLUMNS = {
 }
 
 
-@dataclass(frozen=True)
-class Counts:
-    """How many rows a load inserted and updated."""
-
-    inserted: int = 0
-    updated: int = 0
-
-    def __add__(self, other: Counts) -> Counts:
-        return Counts(self.inserted + other.inserted, self.updated + other.updated)
-
-
 @dataclass(frozen=True, kw_only=True)
 class CoreSpec:
     """What dimensions and facts share. Column groups map names to Spark types, in the order they are hashed."""
@@ -84,7 +73,8 @@ class DimensionSpec(CoreSpec):
     @property
     def table(self) -> Table:
         """The stored table: one row per version."""
-        return Table(f"core/{self.name}", **{self.key: "bigint"}, **self.attributes, **VERSION_COLUMNS, **LINEAGE_COLUMNS)
+        columns = {self.key: "bigint", **self.attributes, **VERSION_COLUMNS, **LINEAGE_COLUMNS}
+        return Table(f"core/{self.name}", **columns)
 
 
 @dataclass(frozen=True, kw_only=True)

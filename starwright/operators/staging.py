@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import first_label, labels_that_hold
-
-ACTION = "action_type"
-INSERT = "INSERT"
-UPDATE = "UPDATE"
+from starwright.operators.actions import ACTION, INSERT, UPDATE
+from starwright.operators.matching import match
 
 
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -19,11 +17,9 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFram
 
     The extra column `action_type` is INSERT, UPDATE (changed or not), or null for a row left alone.
     """
-    values = [name for name in target.columns if name not in key]
-    old, new = F.col("_old"), F.col("_new")
-    return _side_by_side(target, source, key, values).select(
-        *key,
-        *(F.coalesce(new, old)[name].alias(name) for name in values),
+    old, new = F.col("old"), F.col("new")
+    return match(target, source.select(*target.columns), key).select(
+        *(name if name in key else F.coalesce(new, old)[name].alias(name) for name in target.columns),
         first_label({INSERT: old.isNull(), UPDATE: new.isNotNull()}).alias(ACTION),
     )
 
@@ -33,17 +29,12 @@ def snapshot_diff(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Da
 
     Values are compared one by one, so no change can hide in a hash collision.
     """
-    values = [name for name in before.columns if name not in key]
-    old, new = F.col("_old"), F.col("_new")
+    old, new = F.col("old"), F.col("new")
     change = first_label({"inserted": old.isNull(), "missing": new.isNull()}, otherwise="changed")
-    differing = labels_that_hold({name: ~old[name].eqNullSafe(new[name]) for name in values})
+    differing = labels_that_hold({name: ~old[name].eqNullSafe(new[name]) for name in before.columns if name not in key})
+    changed_columns = F.when(change == "changed", F.array_join(differing, ","))
     return (
-        _side_by_side(before, after, key, values)
+        match(before, after.select(*before.columns), key)
         .where(~old.eqNullSafe(new))
-        .select(*key, change.alias("change"), F.when(change == "changed", F.array_join(differing, ",")).alias("changed_columns"))
+        .select(*key, change.alias("change"), changed_columns.alias("changed_columns"))
     )
-
-
-def _side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    row = F.struct(*values)
-    return old.select(*key, row.alias("_old")).join(new.select(*key, row.alias("_new")), list(key), "full")

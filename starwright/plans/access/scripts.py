@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from starwright.functions.columns import first_label
 from starwright.functions.text import quoted_name, quoted_text, sentence
 from starwright.operators.skew import spread_join
-from starwright.plans.access.entitlements import BUILT_IN_ACCOUNTS, DENIED, GRANTABLE, GRANTED, direct_memberships, roles
+from starwright.plans.access.entitlements import (
+    BUILT_IN_ACCOUNTS,
+    DENIED,
+    GRANTABLE,
+    GRANTED,
+    direct_memberships,
+    roles,
+)
 from starwright.plans.setup import empty_warehouse
 from starwright.sources.schemas import PERMISSIONS, PRINCIPALS
 from starwright.sources.table import Table

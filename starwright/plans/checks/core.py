@@ -11,7 +11,15 @@ from starwright.operators.keys import UNKNOWN_KEY
 from starwright.operators.reconcile import reconcile
 from starwright.operators.skew import spread_join
 from starwright.operators.specs import CURRENT, TYPE1_HASH, TYPE2_HASH
-from starwright.plans.ledger import ACCOUNTS, DIM_ACCOUNT, ENTRIES, FACT_ENTRY, LINE_KEY, conform_accounts, newest_accounts
+from starwright.plans.ledger import (
+    ACCOUNTS,
+    DIM_ACCOUNT,
+    ENTRIES,
+    FACT_ENTRY,
+    LINE_KEY,
+    conform_accounts,
+    newest_accounts,
+)
 from starwright.sources.schemas import ACCOUNT_FEED, CHANGE_ID, STG_ACCOUNT
 
 ACCOUNT_RANGE_LENGTH = 8

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.columns import all_present, money_total, or_default
 from starwright.functions.times import day_of
-from starwright.operators.constraints import column_violations
+from starwright.operators.constraints import column_violations, without_single_keys
 from starwright.operators.reconcile import profile
 from starwright.plans.ledger import FACT_ENTRY, LINE_KEY, LINE_VALUES, REQUIRED_IN_LINE, newest_lines
 from starwright.sources.schemas import ACCOUNT_FEED, CHANGE_ID, ENTRY_FEED, EXTRACT_COLUMNS, LANDED
@@ -19,7 +19,8 @@ TARGET_TEXT_LENGTH = 255
 def merge_source_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger lines that landed more than once and would make a merge fail or insert twice."""
     keyed = ENTRY_FEED.read(spark, data_dir).where(all_present(LINE_KEY))
-    changes = keyed.groupBy(*LINE_KEY, *LINE_VALUES, CHANGE_ID).agg(F.count("*").alias("copies"))
+    repeats = without_single_keys(keyed.select(*LINE_KEY, *LINE_VALUES, CHANGE_ID), LINE_KEY)
+    changes = repeats.groupBy(*repeats.columns).agg(F.count("*").alias("copies"))
     lines = changes.groupBy(*LINE_KEY).agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("change_count"),

@@ -12,9 +12,10 @@ from starwright.control.audit import Procedure
 from starwright.control.registry import LOAD_ID, mark_of, register_load, registered_extracts, store_marks
 from starwright.functions.privacy import mask_contacts, token
 from starwright.functions.times import day_of
+from starwright.operators.actions import Counts
+from starwright.operators.dedup import without_copies
 from starwright.operators.ordered import max_before, over_groups
 from starwright.operators.skew import spread_join
-from starwright.operators.specs import Counts
 from starwright.plans.ledger import LOAD_TIME
 from starwright.plans.setup import DEMO_SALT, raw_copy, trial_warehouse
 from starwright.sources.extract import Mark, last_change
@@ -50,8 +51,8 @@ def extract(transaction: Transaction, feed: Table, source: DataFrame) -> Counts:
     registered = registered_extracts(transaction.read(REGISTRY), [feed.name])
     mark = mark_of(registered[-1]) if registered else Mark()
     reached = Observation()
-    rows = feed.conform(source).where(mark.pending()).distinct().observe(reached, last_change().alias("mark"))
-    row_count = transaction.append(raw_copy(feed), rows)
+    rows = without_copies(feed.conform(source).where(mark.pending()), CHANGE_ID)
+    row_count = transaction.append(raw_copy(feed), rows.observe(reached, last_change().alias("mark")))
     if row_count:
         new_mark = reached.get["mark"].asDict()
         if registered:
@@ -97,7 +98,7 @@ def advance_marks(warehouse: Warehouse) -> None:
 def stage_masked_entries(warehouse: Warehouse, salt: str) -> None:
     """Copy the landed ledger rows to staging with the author tokenised and contacts masked in the memo."""
     with warehouse.transaction() as transaction:
-        rows = transaction.read(ENTRY_FEED).distinct().withColumn("_masked_memo", mask_contacts("memo"))
+        rows = without_copies(transaction.read(ENTRY_FEED), CHANGE_ID).withColumn("_masked_memo", mask_contacts("memo"))
         protected = {
             "entered_by_token": token("entered_by", salt),
             "memo": F.col("_masked_memo"),

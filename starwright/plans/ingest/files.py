@@ -13,7 +13,7 @@ from starwright.functions.columns import computed_once, first_label, or_default
 from starwright.functions.times import moment
 from starwright.operators.dedup import earliest, latest, with_first_of_content
 from starwright.operators.ordered import following, over_groups, position, previous
-from starwright.operators.skew import shuffle_partitions
+from starwright.operators.sizing import shuffle_partitions
 from starwright.plans.ledger import DAY_END, conform_lines
 from starwright.plans.setup import empty_warehouse, quarantine_of, raw_copy
 from starwright.sources.files import (
@@ -32,7 +32,7 @@ from starwright.sources.files import (
 from starwright.sources.schemas import FILE_ARRIVALS
 from starwright.sources.table import Table
 from starwright.storage.scratch import materialize, materialize_and_measure
-from starwright.storage.warehouse import Snapshot, Transaction, Warehouse
+from starwright.storage.warehouse import Snapshot, Warehouse
 
 DELIMITED_CHANNEL = "sftp"
 JSON_CHANNEL = "blob"

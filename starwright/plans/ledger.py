@@ -13,7 +13,7 @@ from starwright.functions.text import replace_text
 from starwright.functions.times import second_text
 from starwright.operators.dedup import earliest, latest
 from starwright.operators.dimension import with_defaults
-from starwright.operators.specs import END, DimensionSpec, FactSpec
+from starwright.operators.specs import END, NK_HASH, DimensionSpec, FactSpec
 from starwright.sources.schemas import CHANGE_ID
 
 # The ready-made queries see the warehouse at this midnight and stamp their loads two hours later.
@@ -89,10 +89,20 @@ def conform_lines(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: value for name, value in cleaned.items() if name in rows.columns})
 
 
+def line_changes(feed: DataFrame, values: Sequence[str] = tuple(LINE_VALUES)) -> DataFrame:
+    """The key, change number and some values of the landed ledger rows that are usable, conformed."""
+    return conform_lines(feed.where(all_present(REQUIRED_IN_LINE)).select(*LINE_KEY, *values, CHANGE_ID))
+
+
 def newest_lines(feed: DataFrame, values: Sequence[str] = tuple(LINE_VALUES)) -> DataFrame:
     """The last usable change of each ledger line, conformed."""
-    usable = feed.where(all_present(REQUIRED_IN_LINE)).select(*LINE_KEY, *values, CHANGE_ID)
-    return conform_lines(latest(usable, LINE_KEY, [CHANGE_ID]))
+    return latest(line_changes(feed, values), LINE_KEY, [CHANGE_ID])
+
+
+def newest_hashed(changes: DataFrame) -> DataFrame:
+    """The last of `line_changes` for each line, hashed. It is found by `nk_hash`, which a merge joins on next."""
+    hashes = ENTRIES.hashes()
+    return latest(changes.withColumn(NK_HASH, hashes.pop(NK_HASH)), [NK_HASH], [CHANGE_ID]).withColumns(hashes)
 
 
 def with_end_as_text(versions: DataFrame) -> DataFrame:

@@ -5,18 +5,19 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.control.audit import AUDIT, Procedure
 from starwright.functions.hashing import row_hash
 from starwright.functions.times import moment
+from starwright.operators.actions import Counts
 from starwright.operators.dedup import latest
-from starwright.operators.dimension import change_actions, merge_dimension, plan_changes
+from starwright.operators.dimension import change_actions, plan_changes
 from starwright.operators.history import build_history
 from starwright.operators.keys import UNKNOWN_KEY, UNKNOWN_TEXT, allocate_keys
-from starwright.operators.specs import CURRENT, END, LOADED, NK_HASH, START, UPDATED, Counts, DimensionSpec
-from starwright.operators.staging import ACTION, INSERT, UPDATE, snapshot_diff, upsert
+from starwright.operators.specs import CURRENT, END, LOADED, NK_HASH, START, UPDATED, DimensionSpec
+from starwright.operators.staging import snapshot_diff
 from starwright.plans.ledger import (
     ACCOUNTS,
     DIM_ACCOUNT,
@@ -29,6 +30,7 @@ from starwright.plans.ledger import (
 )
 from starwright.plans.setup import quarantine_incomplete, trial_warehouse
 from starwright.sources.schemas import ACCOUNT_FEED, CHANGE_ID, CHANGE_TIME, STG_ACCOUNT
+from starwright.storage.loading import load_dimension, load_staging
 from starwright.storage.scratch import materialize
 from starwright.storage.warehouse import Transaction, Warehouse
 
@@ -50,20 +52,7 @@ def landed_snapshot(feed: DataFrame) -> DataFrame:
 def stage_accounts(transaction: Transaction, feed: DataFrame) -> Counts:
     """Upsert landed accounts into staging by primary key and quarantine those without one."""
     quarantine_incomplete(transaction, ACCOUNT_FEED, feed, ["gl_string"])
-    merged = upsert(transaction.read(STG_ACCOUNT), landed_snapshot(feed), ["gl_string"])
-    actions, action = Observation(), F.col(ACTION)
-    counted = merged.observe(actions, F.count_if(action == INSERT).alias("inserted"), F.count_if(action == UPDATE).alias("updated"))
-    transaction.replace(STG_ACCOUNT, counted)
-    return Counts(**actions.get)
-
-
-def load_dimension(
-    transaction: Transaction, spec: DimensionSpec, source: DataFrame, at: datetime, keep_history: bool = True
-) -> Counts:
-    """Merge one hashed row per natural key into a stored dimension, which is created if it is missing."""
-    rows, counts = merge_dimension(transaction.read(spec.table), source, spec, at, keep_history)
-    transaction.replace(spec.table, rows)
-    return counts
+    return load_staging(transaction, STG_ACCOUNT, landed_snapshot(feed), ["gl_string"])
 
 
 def _merge_landed(transaction: Transaction, at: datetime) -> Counts:

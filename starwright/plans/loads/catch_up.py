@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from starwright.control.audit import Procedure
 from starwright.functions.columns import or_default
 from starwright.functions.times import day_of
+from starwright.operators.actions import Counts
 from starwright.operators.replay import replay_loads
-from starwright.operators.specs import CURRENT, END, LOADED, START, Counts
+from starwright.operators.specs import CURRENT, END, LOADED, START
 from starwright.plans.ledger import ACCOUNTS, DIM_ACCOUNT, newest_accounts
 from starwright.plans.loads.accounts import LOAD_ACCOUNTS, PACKAGE, account_versions
 from starwright.plans.setup import quarantine_incomplete, trial_warehouse

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from starwright.control.audit import AUDIT, Procedure, Run
 from starwright.functions.columns import all_present, money_total
 from starwright.functions.times import moment
+from starwright.operators.actions import ACTION, Counts
 from starwright.operators.constraints import ConstraintViolation, enforce, orphans, repeated_keys
+from starwright.operators.dedup import without_copies
 from starwright.operators.dimension import change_actions, plan_changes
-from starwright.operators.fact import merge_fact, plan_fact_changes
+from starwright.operators.fact import plan_fact_changes
 from starwright.operators.keys import UNKNOWN_KEY, allocate_keys, last_key
 from starwright.operators.lookup import VersionLookup
-from starwright.operators.specs import NK_HASH, UPDATED, Counts
-from starwright.operators.staging import ACTION
+from starwright.operators.specs import NK_HASH, UPDATED
 from starwright.plans.ledger import (
     ACCOUNTS,
     DIM_ACCOUNT,
@@ -27,13 +28,14 @@ from starwright.plans.ledger import (
     LINE_VALUES,
     LOAD_TIME,
     REQUIRED_IN_LINE,
-    conform_lines,
+    line_changes,
     newest_accounts,
-    newest_lines,
+    newest_hashed,
 )
 from starwright.plans.setup import quarantine_incomplete, trial_warehouse
 from starwright.sources.schemas import ACCOUNT_FEED, ENTRY_FEED, ERROR_LOG
 from starwright.sources.table import Table
+from starwright.storage.loading import load_fact
 from starwright.storage.scratch import materialize, materialize_and_measure
 from starwright.storage.warehouse import Transaction
 
@@ -49,25 +51,15 @@ KEY_REPAIRS = Table(
 )
 
 
-def load_lines(transaction: Transaction, lines: DataFrame, at: datetime) -> Counts:
-    """Merge conformed lines, one per key, into the fact with the account version valid when each was posted."""
-    accounts = VersionLookup(transaction.read(DIM_ACCOUNT), ACCOUNTS)
-    fact, counts = merge_fact(
-        transaction.read(FACT_ENTRY),
-        ENTRIES.with_hashes(lines),
-        ENTRIES,
-        at,
-        derive=lambda changed: accounts.as_of(changed, "posted_datetime"),
-    )
-    if counts != Counts():
-        transaction.replace(FACT_ENTRY, fact)
-    return counts
-
-
 def load_feed(transaction: Transaction, feed: DataFrame, at: datetime) -> Counts:
-    """Load the last usable change of each line and quarantine the unusable ones."""
+    """Load the last usable change of each line and quarantine the unusable ones.
+
+    A line points to the account version that was valid when it was posted. That is looked up first, so that
+    one shuffle serves both for picking each line's last change and for the merge.
+    """
     quarantine_incomplete(transaction, ENTRY_FEED, feed, REQUIRED_IN_LINE)
-    return load_lines(transaction, newest_lines(feed), at)
+    changes = VersionLookup(transaction.read(DIM_ACCOUNT), ACCOUNTS).as_of(line_changes(feed), "posted_datetime")
+    return load_fact(transaction, ENTRIES, newest_hashed(changes), at)
 
 
 def _load_landed(transaction: Transaction, at: datetime) -> Counts:
@@ -78,8 +70,7 @@ def _load_landed_strictly(transaction: Transaction, at: datetime) -> Counts:
     """For a source that promises one row per line: a repeated key is an error, not a correction."""
     feed = transaction.read(ENTRY_FEED)
     enforce({REPEATED_KEYS: repeated_keys(feed.where(all_present(LINE_KEY)), LINE_KEY)})
-    quarantine_incomplete(transaction, ENTRY_FEED, feed, REQUIRED_IN_LINE)
-    return load_lines(transaction, conform_lines(feed.where(all_present(REQUIRED_IN_LINE)).select(*LINE_KEY, *LINE_VALUES)), at)
+    return load_feed(transaction, feed, at)
 
 
 def key_repairs(fact: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -89,15 +80,17 @@ def key_repairs(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     first lines, the first version that follows.
     """
     members = dimension.where(F.col("account_key") != UNKNOWN_KEY)
-    lost = orphans(fact.select("gl_entry_key", "gl_string", "posted_datetime", "account_key"), members, ["account_key"])
-    lost = materialize(lost.withColumnRenamed("account_key", "old_account_key"))
+    lines = fact.select("gl_entry_key", "gl_string", "posted_datetime", "account_key")
+    lost = orphans(lines, members, ["account_key"]).withColumnRenamed("account_key", "old_account_key")
     versions = VersionLookup(members, ACCOUNTS)
-    valid = versions.as_of(lost, "posted_datetime").withColumnRenamed("account_key", "valid_key")
-    best = F.when(F.col("valid_versions") > 0, F.col("valid_key")).otherwise(F.col("account_key"))
+    looked_up = materialize(versions.as_of(lost, "posted_datetime", probe=lines))
+    is_found = F.col("account_key") != UNKNOWN_KEY
+    later = versions.next_after(looked_up.where(~is_found).drop("account_key"), "posted_datetime")
     return (
-        versions.next_after(valid, "posted_datetime", probe=lost)
-        .select("gl_entry_key", "old_account_key", best.alias("new_account_key"))
-        .where(F.col("new_account_key") != F.col("old_account_key"))
+        looked_up.where(is_found)
+        .unionByName(later)
+        .where(F.col("account_key") != F.col("old_account_key"))
+        .select("gl_entry_key", "old_account_key", F.col("account_key").alias("new_account_key"))
     )
 
 
@@ -190,7 +183,7 @@ def fact_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_change_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and updates that the fact load would make, with the new values, without making them."""
-    source = ENTRIES.with_hashes(newest_lines(ENTRY_FEED.read(spark, data_dir)))
+    source = newest_hashed(line_changes(ENTRY_FEED.read(spark, data_dir)))
     changes = plan_fact_changes(FACT_ENTRY.read(spark, data_dir), source, ENTRIES)
     return changes.select(*LINE_KEY, "gl_entry_key", ACTION, *LINE_VALUES)
 
@@ -216,6 +209,7 @@ def fact_rekey_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_key_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free, repeatable surrogate keys for the landed lines that the fact does not hold yet."""
     fact = FACT_ENTRY.read(spark, data_dir)
-    lines = ENTRY_FEED.read(spark, data_dir).where(all_present(LINE_KEY)).select(*LINE_KEY).distinct()
-    unseen = lines.withColumn(NK_HASH, ENTRIES.hashes()[NK_HASH]).join(fact.select(NK_HASH).distinct(), NK_HASH, "left_anti")
-    return allocate_keys(materialize(unseen.select(*LINE_KEY, NK_HASH)), ENTRIES.key, last_key(fact, ENTRIES.key), NK_HASH)
+    keyed = ENTRY_FEED.read(spark, data_dir).where(all_present(LINE_KEY))
+    lines = without_copies(keyed.select(*LINE_KEY, ENTRIES.hashes()[NK_HASH].alias(NK_HASH)), NK_HASH)
+    unseen = lines.join(fact.select(NK_HASH).distinct(), NK_HASH, "left_anti").select(*lines.columns)
+    return allocate_keys(materialize(unseen), ENTRIES.key, last_key(fact, ENTRIES.key), NK_HASH)

@@ -1,3 +1,4 @@
+-- Every column but gl_entry_key: which new line gets which key is open.
 WITH lines AS (
     SELECT
         journal_no, line_no, posted_datetime, amount,
@@ -25,14 +26,12 @@ WITH lines AS (
     )
     FROM fact_gl_entry AS stored JOIN source ON source.nk_hash = stored.nk_hash
     WHERE stored.update_hash <> source.update_hash
+), loaded AS (
+    FROM fact_gl_entry ANTI JOIN updated USING (gl_entry_key)
+    UNION ALL BY NAME
+    FROM updated
+    UNION ALL BY NAME
+    SELECT *, TIMESTAMP '2025-07-01 02:00:00' AS last_updated_datetime, last_updated_datetime AS load_datetime
+    FROM source ANTI JOIN fact_gl_entry USING (nk_hash)
 )
-FROM fact_gl_entry ANTI JOIN updated USING (gl_entry_key)
-UNION ALL BY NAME
-FROM updated
-UNION ALL BY NAME
-SELECT
-    (SELECT greatest(max(gl_entry_key), 0) FROM fact_gl_entry) + row_number() OVER (ORDER BY nk_hash) AS gl_entry_key,
-    *,
-    TIMESTAMP '2025-07-01 02:00:00' AS last_updated_datetime,
-    last_updated_datetime AS load_datetime
-FROM source ANTI JOIN fact_gl_entry USING (nk_hash)
+SELECT * EXCLUDE (gl_entry_key) FROM loaded

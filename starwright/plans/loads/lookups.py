@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import all_present, first_label, or_default
+from starwright.operators.dedup import without_copies
 from starwright.operators.keys import UNKNOWN_KEY
 from starwright.operators.lookup import VersionLookup, lookup_current
 from starwright.plans.ledger import ACCOUNTS, DIM_ACCOUNT, cleaned_account, line_account
@@ -15,7 +16,7 @@ from starwright.sources.schemas import CHANGE_ID, ENTRY_FEED
 def account_key_lookup_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed ledger row with the key of its account's current version, or of the unknown member."""
     landed = ENTRY_FEED.read(spark, data_dir).select(CHANGE_ID, line_account().alias("gl_string"))
-    found = lookup_current(landed.distinct(), DIM_ACCOUNT.read(spark, data_dir), ACCOUNTS, probe=landed)
+    found = lookup_current(without_copies(landed, CHANGE_ID), DIM_ACCOUNT.read(spark, data_dir), ACCOUNTS, probe=landed)
     return found.select(CHANGE_ID, "gl_string", "account_key", "matches")
 
 
@@ -30,7 +31,7 @@ def account_key_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         "no_version": valid == 0,
         "ambiguous": valid > 1,
     }
-    return versions.as_of(landed.distinct(), "posted_datetime", probe=landed).select(
+    return versions.as_of(without_copies(landed, CHANGE_ID), "posted_datetime", probe=landed).select(
         CHANGE_ID,
         "account_key",
         or_default("cost_center", UNKNOWN_KEY).alias("cost_center"),

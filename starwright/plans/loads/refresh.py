@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from starwright.control.audit import Load, Procedure
 from starwright.functions.columns import all_present
+from starwright.operators.actions import Counts
 from starwright.operators.constraints import current_row_faults, enforce, orphans, repeated_keys
 from starwright.operators.dedup import latest
-from starwright.operators.fact import merge_fact
-from starwright.operators.keys import UNKNOWN_KEY
 from starwright.operators.lookup import lookup_current
 from starwright.operators.reconcile import unequal_totals
-from starwright.operators.specs import Counts
 from starwright.plans.ledger import (
     ACCOUNTS,
     DIM_ACCOUNT,
@@ -25,14 +23,16 @@ from starwright.plans.ledger import (
     LINE_VALUES,
     LOAD_TIME,
     REQUIRED_IN_LINE,
+    cleaned_account,
     conform_lines,
     staged_accounts,
 )
-from starwright.plans.loads.accounts import load_dimension, stage_accounts
+from starwright.plans.loads.accounts import stage_accounts
 from starwright.plans.marts.ledger import LEDGER_MONTHLY, PUBLISH_LEDGER_MART, counted_amounts
 from starwright.plans.setup import quarantine_incomplete, raw_copy, trial_warehouse
 from starwright.sources.schemas import ACCOUNT_FEED, CHANGE_ID, ENTRY_FEED, STG_ACCOUNT
 from starwright.sources.table import Table
+from starwright.storage.loading import load_dimension, load_fact
 from starwright.storage.warehouse import Transaction, Warehouse
 
 PACKAGE = "pkg_warehouse_refresh"
@@ -65,14 +65,8 @@ def _load_fact(transaction: Transaction, at: datetime) -> Counts:
     later than the lines that came with it were posted.
     """
     dimension, staged = transaction.read(DIM_ACCOUNT), transaction.read(STG_ENTRY)
-
-    def with_account_keys(lines: DataFrame) -> DataFrame:
-        account_key = F.when(F.col("has_account"), F.col("account_key")).otherwise(UNKNOWN_KEY)
-        return lookup_current(lines, dimension, ACCOUNTS).withColumn("account_key", account_key)
-
-    source = ENTRIES.with_hashes(conform_lines(staged.withColumn("has_account", F.col("gl_string").isNotNull())))
-    merged, counts = merge_fact(transaction.read(FACT_ENTRY), source, ENTRIES, at, with_account_keys)
-    transaction.replace(FACT_ENTRY, merged)
+    lines = lookup_current(staged.withColumn("gl_string", cleaned_account()), dimension, ACCOUNTS)
+    counts = load_fact(transaction, ENTRIES, ENTRIES.with_hashes(conform_lines(lines)), at)
 
     fact = transaction.read(FACT_ENTRY)
     enforce(

@@ -9,18 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.control.audit import Procedure
-from starwright.functions.columns import or_default
-from starwright.functions.times import day_of
+from starwright.operators.actions import Counts
 from starwright.operators.constraints import enforce, orphans
 from starwright.operators.dimension import with_defaults
 from starwright.operators.keys import UNKNOWN_KEY, with_unknown_member
 from starwright.operators.skew import spread_join
-from starwright.operators.specs import Counts, DimensionSpec
+from starwright.operators.specs import DimensionSpec
 from starwright.plans.ledger import LOAD_TIME
-from starwright.plans.loads.accounts import load_dimension
 from starwright.plans.setup import trial_warehouse
 from starwright.sources.schemas import CUSTOMER, LINEITEM, ORDERS, PART, SUPPLIER
 from starwright.sources.table import Table
+from starwright.storage.loading import load_dimension
 from starwright.storage.warehouse import Transaction, Warehouse
 
 
@@ -62,6 +61,11 @@ class NamedDimension:
         source = self.spec.with_hashes(with_defaults(rows, self.spec))
         return load_dimension(transaction, self.spec, source, at, keep_history=False)
 
+    def look_up(self, transaction: Transaction, lines: DataFrame, probe: DataFrame | None) -> DataFrame:
+        """Add the surrogate key for each line's numeric id, or that of the unknown member."""
+        members = transaction.read(self.spec.table).select(F.col(self.id).try_cast("bigint"), self.spec.key)
+        return spread_join(lines, members, [self.id], "left", probe).fillna({self.spec.key: UNKNOWN_KEY})
+
 
 DIMENSIONS = (
     NamedDimension("customer", CUSTOMER, "c_custkey", "c_name"),
@@ -85,23 +89,15 @@ def _load_star(transaction: Transaction, at: datetime) -> Counts:
     """Load the dimensions, then the fact. Order lines have no reliable key, so the fact is replaced whole."""
     counts = sum((dimension.load(transaction, at) for dimension in DIMENSIONS), Counts())
 
-    orders = transaction.read(ORDERS).select(
-        F.col("o_orderkey").alias("l_orderkey"),
-        F.col("o_custkey").cast("string").alias("customer_id"),
-        day_of("o_orderdate").alias("order_date"),
+    orders = transaction.read(ORDERS).selectExpr(
+        "o_orderkey AS l_orderkey", "o_custkey AS customer_id", "date(o_orderdate) AS order_date"
     )
-    items = transaction.read(LINEITEM).select(
-        "l_orderkey",
-        "l_linenumber",
-        "l_quantity",
-        F.col("l_partkey").cast("string").alias("part_id"),
-        F.col("l_suppkey").cast("string").alias("supplier_id"),
+    items = transaction.read(LINEITEM).selectExpr(
+        "l_orderkey", "l_linenumber", "l_quantity", "l_partkey AS part_id", "l_suppkey AS supplier_id"
     )
-    lines = keyed = spread_join(items, orders, ["l_orderkey"], "left")
+    keyed = spread_join(items, orders, ["l_orderkey"], "left")
     for dimension in DIMENSIONS:
-        key = dimension.spec.key
-        members = transaction.read(dimension.spec.table).select(dimension.id, key)
-        keyed = spread_join(keyed, members, [dimension.id], "left", probe=lines).withColumn(key, or_default(key, UNKNOWN_KEY))
+        keyed = dimension.look_up(transaction, keyed, probe=items if dimension.id in items.columns else None)
     line_count = transaction.replace(FACT_ORDER_LINE, keyed)
 
     fact = transaction.read(FACT_ORDER_LINE)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from starwright.control.audit import Load, Run
 from starwright.control.registry import LOAD_ID, active_loads, register_load, run_order
+from starwright.operators.actions import Counts
 from starwright.operators.keys import UNKNOWN_TEXT
-from starwright.operators.specs import Counts
 from starwright.plans.ingest.extracts import EXTRACT_ACCOUNTS, EXTRACT_ENTRIES
 from starwright.plans.ledger import FACT_ENTRY, LOAD_TIME
 from starwright.plans.loads.accounts import LOAD_STAGED_ACCOUNTS, MERGE_STAGING, stage_accounts

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from starwright.control.audit import Procedure
 from starwright.functions.columns import money_total, or_default, record
 from starwright.functions.times import period_start
+from starwright.operators.actions import Counts
 from starwright.operators.constraints import enforce
 from starwright.operators.dedup import latest
 from starwright.operators.keys import UNKNOWN_KEY, UNKNOWN_TEXT, unknown_value
 from starwright.operators.reconcile import distinct_sketch, unequal_totals
 from starwright.operators.skew import spread_join
-from starwright.operators.specs import CURRENT, Counts
+from starwright.operators.specs import CURRENT
 from starwright.plans.ingest.api import newest_payees
 from starwright.plans.ledger import DIM_ACCOUNT, FACT_ENTRY, LOAD_TIME, MISSING
 from starwright.plans.setup import trial_warehouse

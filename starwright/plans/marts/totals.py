@@ -56,11 +56,10 @@ def build_totals(transaction: Transaction) -> None:
 
 def refresh_totals(transaction: Transaction, feed: DataFrame) -> None:
     """Apply a batch of new and corrected lines. A change older than the one that is counted is ignored."""
-    lines = materialize(newest_lines(feed, COUNTED_VALUES))
-    counted = materialize(COUNTED_LINES.read(transaction, lines.select(*LINE_KEY)).fillna({"copies": 1}))
+    counted = materialize(COUNTED_LINES.read(transaction, feed.select(*LINE_KEY)).fillna({"copies": 1}))
     known = counted.groupBy(*LINE_KEY).agg(F.sum("copies").alias("copies"), F.max(CHANGE_ID).alias("counted_id"))
-    is_news = or_default(F.col(CHANGE_ID) > F.col("counted_id"), True)
-    accepted = materialize(lines.join(known, LINE_KEY, "left").where(is_news).fillna({"copies": 1}).drop("counted_id"))
+    lines = newest_lines(feed, COUNTED_VALUES).join(known, LINE_KEY, "left").fillna({"copies": 1})
+    accepted = COUNTED_LINES.upsert(transaction, lines.where(or_default(F.col(CHANGE_ID) > F.col("counted_id"), True)))
     replaced = spread_join(counted, accepted.select(*LINE_KEY), LINE_KEY, "left_semi")
 
     shifts = _cells(accepted.unionByName(replaced.withColumn("copies", -F.col("copies"))))
@@ -74,7 +73,6 @@ def refresh_totals(transaction: Transaction, feed: DataFrame) -> None:
     transaction.replace(LAST_CHANGES, changes)
     filled = transaction.read(LAST_CHANGES).where(F.col("new_lines") > 0).select(*CELL, "new_lines", "new_amount")
     transaction.replace_partitions(TOTALS, stored.join(shifts, CELL, "left_anti").union(filled), "month", months)
-    COUNTED_LINES.upsert(transaction, accepted)
 
 
 def _cells(lines: DataFrame) -> DataFrame:

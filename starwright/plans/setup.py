@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import all_present, first_label
+from starwright.operators.dedup import without_copies
 from starwright.plans.ledger import DIM_ACCOUNT, FACT_ENTRY
 from starwright.sources import schemas
 from starwright.sources.schemas import CHANGE_ID
@@ -66,7 +67,7 @@ def quarantine_of(table: Table) -> Table:
 def quarantine_incomplete(transaction: Transaction, feed: Table, rows: DataFrame, required: Sequence[str]) -> None:
     """Set aside the changes that lack a required value. Each is kept once, however often it is seen."""
     quarantine = quarantine_of(feed)
-    incomplete = rows.where(~all_present(required)).dropDuplicates([CHANGE_ID])
+    incomplete = without_copies(rows.where(~all_present(required)), CHANGE_ID)
     unseen = incomplete.join(transaction.read(quarantine), CHANGE_ID, "left_anti")
     reason = first_label({f"missing {name}": F.col(name).isNull() for name in required})
     transaction.append(quarantine, unseen.withColumn("reason", reason))

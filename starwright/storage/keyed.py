@@ -34,7 +34,9 @@ class KeyedTable:
 
         def wanted(table: Table) -> DataFrame:
             rows = snapshot.read(table)
-            return rows if matching is None else spread_join(rows, matching, matching.columns, "left_semi")
+            if matching is None or not snapshot.folders(table):
+                return rows
+            return spread_join(rows, matching.distinct(), matching.columns, "left_semi")
 
         rows = wanted(self.base)
         if snapshot.folders(self.changes):
@@ -44,19 +46,21 @@ class KeyedTable:
             rows = unchanged.unionByName(newest.where(~F.col("_removed")).select(*self.base.columns))
         return rows.select(*self.base.columns)
 
-    def upsert(self, transaction: Transaction, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Store `rows`, one per key, and drop the stored keys in `removed`, which must be other ones."""
+    def upsert(self, transaction: Transaction, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+        """Store `rows`, one per key, and return them as stored. The keys in `removed`, other ones, are dropped."""
         if not transaction.has(self.base):
             transaction.replace(self.base, rows)
-            return
+            return transaction.read(self.base)
         revision = len(transaction.folders(self.changes)) + 1
         changes = self.base.conform(rows).withColumn("_removed", F.lit(False))
         if removed is not None:
             gone = removed.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         transaction.append(self.changes, changes.withColumn("_revision", F.lit(revision)))
+        stored = transaction.written(self.changes).where((F.col("_revision") == revision) & ~F.col("_removed"))
         if self.fold_after and revision >= self.fold_after:
             self.rewrite(transaction, self.read(transaction))
+        return stored.select(*self.base.columns)
 
     def rewrite(self, transaction: Transaction, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""

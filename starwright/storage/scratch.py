@@ -50,13 +50,13 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once and cut their lineage; `spark` hands them over to another session.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and cut their lineage.
 
     A Parquet table is used rather than `checkpoint()` because later steps can skip columns of it and the
     optimizer learns its true size. It lasts until the enclosing scope, or else the application, ends.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.parquet(path)
     folder, scope = Location(spark, path), _written_in_scope.get()

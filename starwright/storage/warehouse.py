@@ -99,6 +99,11 @@ class Transaction(Snapshot):
         kept = [old for old in self.folders(table) if _partition_of(old) not in partitions]
         self.point(table, kept + [new for new in written if Location(self.spark, new).exists()])
 
+    def written(self, table: Table) -> DataFrame:
+        """The rows that this transaction has written to a table."""
+        before = set(self._start.folders(table))
+        return self._scan(table, [folder for folder in self.folders(table) if folder not in before])
+
     def take_unread(self, table: Table, reader: str) -> DataFrame:
         """The rows added to an append-only table since `reader` last published a transaction that took them."""
         bookmark, folders = f"{reader} has read {table.path}", self.folders(table)

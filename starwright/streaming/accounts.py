@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.operators.actions import Counts
 from starwright.operators.history import build_history
 from starwright.operators.skew import spread_join
-from starwright.operators.specs import CURRENT, END, START, Counts
+from starwright.operators.specs import CURRENT, END, START
 from starwright.plans.ledger import ACCOUNTS, DIM_ACCOUNT, account_changes, with_end_as_text
-from starwright.plans.loads.accounts import landed_snapshot
 from starwright.plans.setup import quarantine_incomplete, trial_warehouse
 from starwright.sources.schemas import ACCOUNT_FEED, CHANGE_ID, CHANGE_TIME, STG_ACCOUNT
 from starwright.sources.table import Table
@@ -44,7 +44,8 @@ def _seed_staging(transaction: Transaction) -> None:
 def _merge_staging(transaction: Transaction, feed: DataFrame) -> None:
     _seed_staging(transaction)
     quarantine_incomplete(transaction, ACCOUNT_FEED, feed, ["gl_string"])
-    LIVE_STAGING.upsert(transaction, newer_than_stored(transaction, LIVE_STAGING, landed_snapshot(feed)))
+    changes = LIVE_STAGING.base.conform(feed.where(F.col("gl_string").isNotNull()))
+    LIVE_STAGING.upsert(transaction, newer_than_stored(transaction, LIVE_STAGING, changes))
 
 
 def _update_history(transaction: Transaction, changes: DataFrame) -> Counts:
@@ -53,7 +54,7 @@ def _update_history(transaction: Transaction, changes: DataFrame) -> Counts:
     A late change can split a version, move its start or make it needless, so all changes are kept.
     """
     transaction.append(SEEN_CHANGES, changes)
-    touched = changes.select("gl_string").distinct()
+    touched = transaction.written(SEEN_CHANGES).select("gl_string").distinct()
     seen = spread_join(transaction.read(SEEN_CHANGES), touched, ["gl_string"], "left_semi")
     values = F.struct(*VERSION_VALUES)
     rebuilt = build_history(seen, ACCOUNTS, CHANGE_TIME, CHANGE_ID).select(*VERSION, values.alias("new"))

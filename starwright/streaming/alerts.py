@@ -75,7 +75,7 @@ def _update_bursts(transaction: Transaction, errors: DataFrame) -> None:
     """
     transaction.append(SEEN_ERRORS, errors)
     reach = seconds((BURST_ERRORS - 1) * BURST_GAP_SECONDS)
-    touched = errors.groupBy(*ORIGIN).agg((F.min("logged_datetime") - reach).alias("since"))
+    touched = transaction.written(SEEN_ERRORS).groupBy(*ORIGIN).agg((F.min("logged_datetime") - reach).alias("since"))
     reopened = spread_join(BURSTS.read(transaction), touched, ORIGIN).where(F.col("last_logged") >= F.col("since"))
     spans = touched.union(reopened.select(*BURSTS.key)).groupBy(*ORIGIN).agg(F.min("since").alias("since"))
     in_doubt = spread_join(transaction.read(SEEN_ERRORS), spans, ORIGIN).where(F.col("logged_datetime") >= F.col("since"))
@@ -95,7 +95,7 @@ def _update_run_alerts(transaction: Transaction, batch: DataFrame) -> None:
     is_run = F.col("etl_audit_id").isNotNull()
     transaction.append(SEEN_RUNS, batch.where(is_run))
     earlier = RUN_ALERTS.read(transaction).select(*ERROR_DETAILS)
-    waiting = spread_join(earlier, batch.where(is_run).select(GUID).distinct(), [GUID], "left_semi")
+    waiting = spread_join(earlier, transaction.written(SEEN_RUNS).select(GUID).distinct(), [GUID], "left_semi")
     errors = materialize(batch.where(~is_run).select(*ERROR_DETAILS).unionByName(waiting))
 
     runs = spread_join(transaction.read(SEEN_RUNS), errors.select(GUID).distinct(), [GUID], "left_semi")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starwright.functions.columns import all_present
 from starwright.functions.times import hour_start, moment, now, seconds_between
+from starwright.operators.actions import Counts
 from starwright.operators.lookup import VersionLookup
-from starwright.operators.specs import LOADED, UPDATED, Counts
-from starwright.plans.ledger import ACCOUNTS, DIM_ACCOUNT, ENTRIES, FACT_ENTRY, LINE_KEY, REQUIRED_IN_LINE, conform_lines, newest_lines
+from starwright.operators.specs import LOADED, UPDATED
+from starwright.plans.ledger import ACCOUNTS, DIM_ACCOUNT, ENTRIES, FACT_ENTRY, LINE_KEY, REQUIRED_IN_LINE, line_changes
 from starwright.plans.marts.totals import COUNTED_VALUES, TOTALS, refresh_totals
 from starwright.plans.setup import quarantine_incomplete
 from starwright.sources.schemas import CHANGE_ID, CHANGE_TIME, ENTRY_FEED, LANDED
@@ -37,8 +38,8 @@ FEED_HOURS = KeyedTable(
 
 def _load_fact(transaction: Transaction, feed: DataFrame) -> Counts:
     quarantine_incomplete(transaction, ENTRY_FEED, feed, REQUIRED_IN_LINE)
-    lines = newer_than_stored(transaction, LIVE_FACT, newest_lines(feed), ENTRIES.key, LOADED)
-    lines = VersionLookup(transaction.read(DIM_ACCOUNT), ACCOUNTS).as_of(lines, "posted_datetime", probe=conform_lines(feed))
+    changes = VersionLookup(transaction.read(DIM_ACCOUNT), ACCOUNTS).as_of(line_changes(feed), "posted_datetime")
+    lines = newer_than_stored(transaction, LIVE_FACT, changes, ENTRIES.key, LOADED)
     at = moment(now())
     stamped = ENTRIES.with_hashes(lines).withColumns({UPDATED: at, LOADED: F.coalesce(LOADED, at)})
     return upsert_with_keys(transaction, LIVE_FACT, stamped, ENTRIES.key)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import first_label, record
+from starwright.functions.columns import first_label
 from starwright.functions.hashing import sha256
+from starwright.operators.dedup import without_copies
 from starwright.plans.ingest.files import checksum_faults
 from starwright.sources.api import with_items
 from starwright.sources.files import ARRIVAL_ORDER, with_checksum
@@ -47,14 +48,16 @@ PAGES = KeyedTable(
 
 
 def _take_in_files(transaction: Transaction, arrivals: DataFrame) -> None:
-    transaction.append(UNVERIFIED_FILES, arrivals.where(~F.col("verified")).withColumn("reason", first_label(checksum_faults())))
-    verified = arrivals.where("verified")
-    landed_before = CONTENT_LOG.read(transaction, verified.select("sha256").distinct())
-    transaction.append(RAW_CONTENTS, RAW_CONTENTS.conform(verified).dropDuplicates(["sha256"]).join(landed_before, "sha256", "left_anti"))
+    unverified, verified = arrivals.where("NOT verified"), arrivals.where("verified")
+    transaction.append(UNVERIFIED_FILES, unverified.withColumn("reason", first_label(checksum_faults())))
+    sightings = materialize(verified.select("sha256", "bytes", *ARRIVAL_ORDER))
+    landed_before = CONTENT_LOG.read(transaction, sightings.select("sha256"))
+    transaction.append(RAW_CONTENTS, without_copies(verified, "sha256").join(landed_before, "sha256", "left_anti"))
+    entry = {"first": F.struct(*ARRIVAL_ORDER), "arrivals": F.lit(1), "last_arrived": F.col("arrived_datetime")}
     accumulate(
         transaction,
         CONTENT_LOG,
-        verified.withColumns({"first": F.struct(*ARRIVAL_ORDER), "arrivals": F.lit(1), "last_arrived": F.col("arrived_datetime")}),
+        sightings.withColumns(entry),
         bytes=F.max("bytes"),
         first=F.min("first"),
         arrivals=F.sum("arrivals"),
@@ -63,16 +66,13 @@ def _take_in_files(transaction: Transaction, arrivals: DataFrame) -> None:
 
 
 def _land_pages(transaction: Transaction, responses: DataFrame) -> None:
-    seen = transaction.read(SEEN_RESPONSES).join(responses.select("response_id").distinct(), "response_id", "left_semi")
-    unseen = with_items(responses.dropDuplicates(["response_id"]).join(seen, "response_id", "left_anti"))
+    ids = responses.select("response_id").distinct()
+    seen = transaction.read(SEEN_RESPONSES).join(ids, "response_id", "left_semi")
+    transaction.append(SEEN_RESPONSES, ids.join(seen, "response_id", "left_anti"))
+    unseen = with_items(without_copies(responses, "response_id").join(seen, "response_id", "left_anti"))
     good = F.col("items").isNotNull()
-    answer = record(
-        response_id="response_id", request_id="request_id", response_hash=sha256("body"), item_count=F.size("items"), body="body"
-    )
-    calls = materialize(
-        unseen.select("response_id", *PAGES.key, F.lit(1).alias("calls"), good.alias("good_calls"), F.when(good, answer).alias("answer"))
-    )
-    transaction.append(SEEN_RESPONSES, calls)
+    answer = F.struct("response_id", "request_id", sha256("body"), F.size("items"), "body")
+    calls = unseen.withColumns({"calls": F.lit(1), "good_calls": good, "answer": F.when(good, answer)})
     accumulate(transaction, PAGES, calls, calls=F.sum("calls"), good_calls=F.sum("good_calls"), answer=F.max("answer"))
 
 

@@ -6,37 +6,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import or_default
-from starwright.functions.hashing import row_hash
-from starwright.operators.keys import allocate_keys
-from starwright.operators.specs import Counts
+from starwright.operators.actions import Counts
+from starwright.operators.dedup import latest
+from starwright.operators.keys import fill_keys
 from starwright.sources.schemas import CHANGE_ID
 from starwright.storage.keyed import KeyedTable
-from starwright.storage.scratch import materialize_and_measure
+from starwright.storage.scratch import materialize
 from starwright.storage.warehouse import Snapshot, Transaction
 
 
 def newer_than_stored(snapshot: Snapshot, table: KeyedTable, changes: DataFrame, *kept: str) -> DataFrame:
-    """Those of the changes, one per key, that are not outdated, with the `kept` columns of the rows they replace."""
-    stored = table.read(snapshot, changes.select(*table.key)).select(*table.key, *kept, F.col(CHANGE_ID).alias("_stored_id"))
-    is_newer = or_default(F.col(CHANGE_ID) > F.col("_stored_id"), True)
-    return changes.join(stored, table.key, "left").where(is_newer).drop("_stored_id")
+    """The last change of each key unless it is outdated, with the `kept` columns of the row it replaces."""
+    stored = table.read(snapshot, changes.select(*table.key))
+    return (
+        latest(changes, table.key, [CHANGE_ID])
+        .join(stored.select(*table.key, *kept, F.col(CHANGE_ID).alias("_stored_id")), table.key, "left")
+        .where(or_default(F.col(CHANGE_ID) > F.col("_stored_id"), True))
+        .drop("_stored_id")
+    )
 
 
 def accumulate(transaction: Transaction, table: KeyedTable, rows: DataFrame, **merged: Column) -> None:
     """Fold rows shaped like the table's into it; `merged` aggregates each column over stored and new rows."""
-    rows = table.base.conform(rows)
-    stored = table.read(transaction, rows.select(*table.key).distinct())
-    table.upsert(transaction, rows.union(stored).groupBy(*table.key).agg(*(value.alias(name) for name, value in merged.items())))
+    aggregates = [value.alias(name) for name, value in merged.items()]
+    totals = table.base.conform(rows).groupBy(*table.key).agg(*aggregates)
+    if transaction.has(table.base):
+        totals = materialize(totals)
+        stored = table.read(transaction, totals.select(*table.key))
+        totals = stored.unionByName(totals).groupBy(*table.key).agg(*aggregates)
+    table.upsert(transaction, totals)
 
 
 def upsert_with_keys(
     transaction: Transaction, table: KeyedTable, rows: DataFrame, surrogate: str, removed: DataFrame | None = None
 ) -> Counts:
     """Upsert rows, giving those with a null `surrogate` key one that has never been used."""
-    is_new, bookmark = F.col(surrogate).isNull(), f"last key of {table.base.path}"
-    rows, counts = materialize_and_measure(table.base.conform(rows), inserted=F.count_if(is_new), updated=F.count_if(~is_new))
-    last_key = transaction.bookmarks.get(bookmark, 0)
-    transaction.bookmarks[bookmark] = last_key + counts["inserted"]
-    keyed = allocate_keys(rows.where(is_new), surrogate, last_key, row_hash(*table.key))
-    table.upsert(transaction, rows.where(~is_new).unionByName(keyed), removed)
-    return Counts(**counts)
+    bookmark = f"last key of {table.base.path}"
+    used = transaction.bookmarks.get(bookmark, 0)
+    stored = table.upsert(transaction, fill_keys(rows, surrogate, used), removed)
+    is_new = F.col(surrogate) > used
+    inserted, updated, greatest = stored.agg(F.count_if(is_new), F.count_if(~is_new), F.max(surrogate)).first()
+    transaction.bookmarks[bookmark] = greatest if inserted else used
+    return Counts(inserted, updated)

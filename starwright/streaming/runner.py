@@ -12,10 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starwright.control.audit import Procedure
 from starwright.functions.times import now
-from starwright.operators.specs import Counts
+from starwright.operators.actions import Counts
 from starwright.plans.setup import trial_warehouse
 from starwright.sources.table import Table
-from starwright.storage.scratch import materialize
 from starwright.storage.warehouse import Snapshot, Transaction, Warehouse
 
 
@@ -67,8 +66,7 @@ class StreamJob:
 
         def load(transaction: Transaction, at: datetime) -> Counts | None:
             transaction.bookmarks[bookmark] = batch_id
-            # Read once, and handed to the batch session, where joins adapt to the size of the batch.
-            return self.apply(transaction, materialize(batch, warehouse.spark))
+            return self.apply(transaction, batch)
 
         if self.audited:
             Procedure(f"stream.{self.name}", load).run(warehouse, self.name)

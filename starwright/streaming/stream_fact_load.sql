@@ -1,4 +1,4 @@
--- The surrogate keys are those of a stream that fits in one batch.
+-- Every column but gl_entry_key: which line gets which key is open.
 WITH lines AS (
     SELECT
         journal_no, line_no, posted_datetime, amount, source_record_id,
@@ -13,7 +13,4 @@ WITH lines AS (
         AND effective_start_datetime <= posted_datetime AND posted_datetime < effective_end_datetime
     GROUP BY ALL
 )
-SELECT
-    journal_no, line_no, row_number() OVER (ORDER BY sha256(journal_no || '|' || line_no)) AS gl_entry_key,
-    gl_string, account_key, payee_no, posted_datetime, amount, source_record_id
-FROM keyed
+SELECT journal_no, line_no, gl_string, account_key, payee_no, posted_datetime, amount, source_record_id FROM keyed

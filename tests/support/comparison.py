@@ -18,9 +18,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
-def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str, ignoring: tuple[str, ...] = ()) -> None:
+def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     """Both have the same columns in the same order and types, and the same rows equally often."""
-    found, expected = rows.toArrow().drop_columns(list(ignoring)), run_sql(sql, data_dir).drop_columns(list(ignoring))
+    found, expected = rows.toArrow(), run_sql(sql, data_dir)
     assert _columns(found) == _columns(expected), f"{_columns(found)} != {_columns(expected)}"
     found_rows, expected_rows = _tally(found), _tally(expected)
     surplus, missing = list(found_rows - expected_rows), list(expected_rows - found_rows)
