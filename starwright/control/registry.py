@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import getpass
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -23,21 +23,22 @@ def active_loads(registry: DataFrame) -> DataFrame:
     return registry.where("is_active")
 
 
-def register_load(transaction: Transaction, **settings: object) -> int:
-    """Add an active load with the given registry columns, in the calling user's name, and return its id."""
-    greatest = transaction.read(REGISTRY).agg(F.max(LOAD_ID)).first()[0]
-    load_id = 1 if greatest is None else greatest + 1
-    entry = {"is_active": True, "modified_user": getpass.getuser(), **settings, LOAD_ID: load_id}
-    # Replaced rather than appended to, so that two jobs registering at once cannot both take the id.
-    transaction.replace(REGISTRY, transaction.read(REGISTRY).unionByName(REGISTRY.row(transaction.spark, **entry)))
-    return load_id
+def register_loads(transaction: Transaction, entries: Sequence[Mapping[str, object]]) -> None:
+    """Add active loads, each given by its registry columns, under the next ids and in the calling user's name."""
+    registry = transaction.read(REGISTRY)
+    (greatest,) = registry.agg(or_default(F.max(LOAD_ID), 0)).first()
+    defaults = {"is_active": True, "modified_user": getpass.getuser()}
+    numbered = [{**defaults, **entry, LOAD_ID: load_id} for load_id, entry in enumerate(entries, greatest + 1)]
+    # Replaced rather than appended to, so that two jobs registering at once cannot both take an id.
+    transaction.replace(REGISTRY, registry.unionByName(REGISTRY.rows(transaction.spark, numbered)))
 
 
 def dependencies(registry: DataFrame) -> DataFrame:
     """Edges from each active load (`source`) to the active loads that it waits for (`target`)."""
     loads = active_loads(registry)
-    waiting = loads.select(F.col(LOAD_ID).alias("source"), F.explode(F.array_distinct("depends_on")).alias("package_name"))
-    return waiting.join(loads.select("package_name", F.col(LOAD_ID).alias("target")), "package_name").drop("package_name")
+    waiting = loads.select(LOAD_ID, F.explode(F.array_distinct("depends_on"))).toDF("source", "package_name")
+    awaited = loads.select("package_name", F.col(LOAD_ID).alias("target"))
+    return waiting.join(awaited, "package_name").drop("package_name")
 
 
 def run_order(registry: DataFrame) -> DataFrame:

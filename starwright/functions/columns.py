@@ -54,6 +54,11 @@ def money_total(amount: ColumnOrName) -> Column:
     return or_default(F.sum(amount), 0).cast(MONEY_TOTAL)
 
 
+def typed_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Exactly the given columns (name to Spark type), in that order and those types."""
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()))
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters read its result.
 

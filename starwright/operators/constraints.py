@@ -26,7 +26,7 @@ class ConstraintViolation(ValueError):
 def enforce(checks: Mapping[str, DataFrame]) -> None:
     """Raise if any of the named checks returns rows. All of them run together as one query."""
     named = (rows.select(F.lit(rule).alias("rule")) for rule, rows in checks.items())
-    if violations := dict(reduce(DataFrame.union, named).groupBy("rule").count().collect()):
+    if checks and (violations := dict(reduce(DataFrame.union, named).groupBy("rule").count().collect())):
         raise ConstraintViolation(violations)
 
 
@@ -49,7 +49,8 @@ def without_single_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def orphans(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows whose foreign key is no parent's unique `key`. As in SQL, a null foreign key passes."""
-    return spread_join(children.where(all_present(key)), parents.select(*key), key, "left_anti").select(*children.columns)
+    unmatched = spread_join(children.where(all_present(key)), parents.select(*key), key, "left_anti")
+    return unmatched.select(*children.columns)
 
 
 def column_violations(rows: DataFrame, columns: Sequence[str], row_id: str, max_length: int) -> DataFrame:
@@ -108,6 +109,9 @@ def interval_faults(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 def wrong_hashes(rows: DataFrame, spec: CoreSpec) -> DataFrame:
     """Stored hashes that their row's values no longer give, which betrays an edit outside the loads."""
-    compared = (record(hash_column=F.lit(name), stored_hash=name, expected_hash=value) for name, value in spec.hashes().items())
-    hashes = rows.select(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_key"), F.inline(F.array(*compared)))
+    compared = (
+        record(hash_column=F.lit(name), stored_hash=name, expected_hash=value) for name, value in spec.hashes().items()
+    )
+    row = (F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_key"))
+    hashes = rows.select(*row, F.inline(F.array(*compared)))
     return hashes.where(~F.col("stored_hash").eqNullSafe(F.col("expected_hash")))

@@ -32,8 +32,16 @@ class Family:
     estimate: Callable[[Column, Column, Column, float], Column]
 
 
-ADDITIVE = Family(operator.add, 0.0, lambda observed, predicted, rows, damping: (observed - predicted) / (rows + damping))
-MULTIPLICATIVE = Family(operator.mul, 1.0, lambda observed, predicted, rows, damping: (observed + damping) / (predicted + damping))
+def _mean_difference(observed: Column, predicted: Column, rows: Column, damping: float) -> Column:
+    return (observed - predicted) / (rows + damping)
+
+
+def _ratio(observed: Column, predicted: Column, rows: Column, damping: float) -> Column:
+    return (observed + damping) / (predicted + damping)
+
+
+ADDITIVE = Family(operator.add, 0.0, _mean_difference)
+MULTIPLICATIVE = Family(operator.mul, 1.0, _ratio)
 
 
 @dataclass(frozen=True)
@@ -49,7 +57,8 @@ class EffectsModel:
         scored = rows.withColumn("prediction", F.lit(self.mean))
         for feature, table in self.effects:
             adjusted = self.family.combine(F.col("prediction"), or_default("_effect", self.family.no_effect))
-            scored = spread_join(scored, table, [feature], "left", probe=rows).withColumn("prediction", adjusted).drop("_effect")
+            joined = spread_join(scored, table, [feature], "left", probe=rows)
+            scored = joined.withColumn("prediction", adjusted).drop("_effect")
         return scored
 
 
@@ -65,7 +74,8 @@ def fit_effects(rows: DataFrame, features: Sequence[tuple[str, float]], family:
     )
     model = EffectsModel(family, totals["mean"])
     for feature, damping in features:
-        effect = family.estimate(exact_sum("observed"), exact_sum(F.col("prediction") * F.col("rows")), F.sum("rows"), damping)
+        predicted = exact_sum(F.col("prediction") * F.col("rows"))
+        effect = family.estimate(exact_sum("observed"), predicted, F.sum("rows"), damping)
         table = materialize(model.predict(cells).groupBy(feature).agg(effect.alias("_effect")))
         model = EffectsModel(family, model.mean, (*model.effects, (feature, table)))
     return model

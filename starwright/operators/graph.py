@@ -22,7 +22,7 @@ def chain(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def shortest(paths: DataFrame) -> DataFrame:
     """The least depth between each two different nodes."""
-    return paths.where(F.col("source") != F.col("target")).groupBy("source", "target").agg(F.min("depth").alias("depth"))
+    return paths.where("source != target").groupBy("source", "target").agg(F.min("depth").alias("depth"))
 
 
 def reachable(edges: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def longest_chains(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The `depth` of the longest chain from each `source` in `nodes`; null if a cycle can be reached from it."""
     # A walk that has come to a dead end has a null target.
     going_on = F.col("target").isNotNull()
-    walks = nodes.select("source").join(edges, "source", "left").select("source", "target", going_on.cast("int").alias("depth"))
+    first_steps = nodes.select("source").join(edges, "source", "left")
+    walks = first_steps.select("source", "target", going_on.cast("int").alias("depth"))
     walking = None
     while True:
         walks = materialize(walks.groupBy("source", "target").agg(F.max("depth").alias("depth")))

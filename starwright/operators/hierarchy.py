@@ -101,7 +101,8 @@ def roll_up(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
 def _with_above(state: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Add `_above`, the state of the node that each row's `jump` names. Near the top, most rows name the same."""
     fields = columns or [name for name in state.columns if name != "node"]
-    return spread_join(state, state.select(F.col("node").alias("jump"), F.struct(*fields).alias("_above")), ["jump"], "left")
+    targets = state.select(F.col("node").alias("jump"), F.struct(*fields).alias("_above"))
+    return spread_join(state, targets, ["jump"], "left")
 
 
 def _with_cycle_totals(passed: DataFrame, nodes: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -44,7 +44,7 @@ class VersionLookup:
         if not long_keys.isEmpty():
             self._long_keys = materialize(long_keys)
             short_versions, long_versions = self._split(self._versions)
-            self._timeline = _timeline(long_versions, self._key)
+            self._timeline = _timeline(long_versions, self._key, spec.key)
         history = F.collect_list(F.struct(START, END, "member")).alias("_history")
         self._histories = short_versions.groupBy(*self._key).agg(history)
 
@@ -106,15 +106,19 @@ def as_of_join(
     return carried.where("_is_row").select(*rows.columns, F.col("_last").alias("_found"))
 
 
-def _timeline(versions: DataFrame, key: list[str]) -> DataFrame:
+def _timeline(versions: DataFrame, key: list[str], surrogate: str) -> DataFrame:
     """One event per start and end of a version, with how many versions are valid from then on and the winner."""
+    versions = versions.withColumn("version", F.col("member")[surrogate])
     steps = F.array(record(_time=START, step=F.lit(1)), record(_time=END, step=F.lit(-1)))
-    events = versions.where(F.col(START) < F.col(END)).select(*key, "member", F.inline(steps))
-    measures = {"_rank": position(), "open_before": sum_before("step")}
-    events = materialize(over_groups(events, key, ["_time", "step", "member"], measures))
-    found = record(valid=F.col("open_before") + F.col("step"), member="winner")
-    decided = events.join(_winners(events, key), [*key, "_rank"], "left")
-    timeline = decided.select(*key, "_time", "_rank", found.alias("_found"))
+    events = versions.where(F.col(START) < F.col(END)).select(*key, "version", "member", F.inline(steps))
+    events = over_groups(events, key, ["_time", "step", "version"], {"_rank": position(), "open": sum_before("step")})
+    valid = F.col("open") + F.col("step")
+    events, seen = materialize_and_measure(events, overlaps=F.count_if(valid > 1))
+    if seen["overlaps"]:
+        winners = spread_join(_winners(events, key), versions.select("version", "member"), ["version"])
+        events = events.drop("member").join(winners, [*key, "_rank"], "left")
+    found = record(valid=valid, member=F.when(valid > 0, F.col("member")))
+    timeline = events.select(*key, "_time", "_rank", found.alias("_found"))
     # An event without a time sorts first and tells a key with no valid version from an unknown key.
     known = versions.select(*key, record(valid=F.lit(0).cast("bigint")).alias("_found")).distinct()
     return materialize(timeline.unionByName(known, allowMissingColumns=True))
@@ -131,7 +135,7 @@ def _winners(events: DataFrame, key: list[str]) -> DataFrame:
     def block_of(rank: Column) -> Column:
         return F.call_function("shiftright", rank, F.col("level"))
 
-    spans = events.groupBy(*key, "member").agg(F.min("_rank").alias("first"), F.max("_rank").alias("stop"))
+    spans = events.groupBy(*key, "version").agg(F.min("_rank").alias("first"), F.max("_rank").alias("stop"))
     levels = F.sequence(F.lit(0), F.length(F.bin(F.col("stop") - F.col("first"))) - 1)
     lowest, highest = block_of(F.col("first") - 1) + 1, block_of(F.col("stop")) - 1
     blocks, used = materialize_and_measure(
@@ -139,9 +143,9 @@ def _winners(events: DataFrame, key: list[str]) -> DataFrame:
         .where(lowest <= highest)
         .withColumn("block", F.explode(F.array(lowest, highest)))
         .groupBy(*key, "level", "block")
-        .agg(F.max("member").alias("winner")),
+        .agg(F.max("version").alias("version")),
         top_level=or_default(F.max("level"), 0),
     )
     asked = events.select(*key, "_rank", F.explode(F.sequence(F.lit(0), F.lit(used["top_level"]))).alias("level"))
     consulted = asked.withColumn("block", block_of(F.col("_rank"))).join(blocks, [*key, "level", "block"])
-    return consulted.groupBy(*key, "_rank").agg(F.max("winner").alias("winner"))
+    return consulted.groupBy(*key, "_rank").agg(F.max("version").alias("version"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import ColumnOrName, any_of, as_column, or_default, record
+from starwright.functions.columns import ColumnOrName, any_of, as_column, record
 from starwright.functions.hashing import leading_number, row_hash
 
 DIGEST = "decimal(38,0)"
@@ -28,7 +28,7 @@ def reconcile(sides: dict[str, DataFrame], columns: Sequence[str], group: str) -
     one, other = (rows.select(group, F.lit(side).alias("side"), number.alias("number")) for side, rows in sides.items())
     totals = one.union(other).groupBy(group).agg(
         *(F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in sides),
-        *(or_default(F.sum(F.when(F.col("side") == side, F.col("number"))), 0).alias(f"{side}_digest") for side in sides),
+        *(F.sum(F.when(F.col("side") == side, F.col("number")).otherwise(0)).alias(f"{side}_digest") for side in sides),
     )
     differs = any_of(F.col(f"{first}_{total}") != F.col(f"{second}_{total}") for total in ("rows", "digest"))
     return totals.withColumn("agrees", ~differs)
@@ -58,4 +58,5 @@ def profile(rows: DataFrame) -> DataFrame:
             distinct_estimate=F.hll_sketch_estimate(distinct_sketch(name)),
         )
 
-    return rows.agg(F.array(*(describe(*column) for column in rows.dtypes)).alias("columns")).select(F.inline("columns"))
+    columns = F.array(*(describe(*column) for column in rows.dtypes))
+    return rows.agg(columns.alias("columns")).select(F.inline("columns"))

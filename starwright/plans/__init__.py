@@ -1,6 +1,7 @@
 """The jobs of a general-ledger warehouse, built from the general operators.
 
 A job takes a `Warehouse` or DataFrames. A function of `(spark, data_dir)` is a ready-made query: it runs
-a job on a folder of delivered tables and returns the result. A `.sql` file of the same name, where there
-is one, states that result independently in DuckDB's dialect, and the tests compare the two.
+a job on a folder of delivered tables, or on a warehouse, without changing either and returns the result.
+A `.sql` file of the same name, where there is one, states that result independently in DuckDB's dialect,
+and the tests compare the two.
 """

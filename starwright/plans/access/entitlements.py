@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.graph import chain, reachable, shortest
 from starwright.operators.skew import spread_join, spread_many_to_many
+from starwright.plans.setup import read_table
 from starwright.sources.schemas import PERMISSIONS, PRINCIPALS
 from starwright.storage.scratch import materialize
 
@@ -28,7 +29,8 @@ def roles(principals: DataFrame) -> DataFrame:
 
 def direct_memberships(principals: DataFrame) -> DataFrame:
     """One row per principal and existing role that it names."""
-    named = principals.select("principal_id", "name", "type", F.explode(F.array_distinct("member_of")).alias("role_name"))
+    role_name = F.explode(F.array_distinct("member_of")).alias("role_name")
+    named = principals.select("principal_id", "name", "type", role_name)
     return spread_join(named, roles(principals), ["role_name"])
 
 
@@ -49,19 +51,19 @@ def held_roles(principals: DataFrame) -> DataFrame:
 
 def role_membership_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every role that each principal holds, directly or through other roles."""
-    principals = PRINCIPALS.read(spark, data_dir)
+    principals = read_table(spark, data_dir, PRINCIPALS)
     named = spread_join(materialize(held_roles(principals)), roles(principals), ["role_id"])
     return named.select("principal_id", "role_id", "role_name", "depth")
 
 
 def effective_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each account may do through its own permissions and those of all its roles. A deny wins."""
-    principals = PRINCIPALS.read(spark, data_dir)
+    principals = read_table(spark, data_dir, PRINCIPALS)
     accounts = principals.where(F.col("type") != ROLE).select("principal_id")
     through_roles = held_roles(principals).join(accounts, "principal_id", "left_semi").select("principal_id", "role_id")
     holders = materialize(accounts.withColumn("holder", F.col("principal_id")).union(through_roles))
     stated = materialize(
-        PERMISSIONS.read(spark, data_dir)
+        read_table(spark, data_dir, PERMISSIONS)
         .where(F.col("state").isin(GRANTED, GRANTABLE, DENIED))
         .groupBy(F.col("grantee_principal_id").alias("holder"), *ENTITLEMENT)
         .agg(F.bool_and(F.col("state") != DENIED).alias("allowed"))
@@ -77,7 +79,7 @@ def direct_grant_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that hold grants of their own rather than through roles, above all the right to write."""
     state, permission = F.col("state"), F.col("permission_name")
     grants = (
-        PERMISSIONS.read(spark, data_dir)
+        read_table(spark, data_dir, PERMISSIONS)
         .where(state.isin(GRANTED, GRANTABLE) & (permission != "CONNECT"))
         .groupBy(F.col("grantee_principal_id").alias("principal_id"), *ENTITLEMENT)
         .agg(F.bool_or(state == GRANTABLE).alias("grantable"))
@@ -88,5 +90,6 @@ def direct_grant_review(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if("grantable").alias("regrantable"),
         )
     )
-    accounts = PRINCIPALS.read(spark, data_dir).where((F.col("type") != ROLE) & ~F.col("name").isin(*BUILT_IN_ACCOUNTS))
+    is_account = (F.col("type") != ROLE) & ~F.col("name").isin(*BUILT_IN_ACCOUNTS)
+    accounts = read_table(spark, data_dir, PRINCIPALS).where(is_account)
     return accounts.select("principal_id", "name").join(grants, "principal_id")

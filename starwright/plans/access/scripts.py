@@ -16,7 +16,7 @@ from starwright.plans.access.entitlements import (
     direct_memberships,
     roles,
 )
-from starwright.plans.setup import empty_warehouse
+from starwright.plans.setup import empty_warehouse, read_table
 from starwright.sources.schemas import PERMISSIONS, PRINCIPALS
 from starwright.sources.table import Table
 from starwright.storage.scratch import materialize
@@ -45,11 +45,13 @@ def role_statements(principals: DataFrame) -> DataFrame:
 def permission_statements(permissions: DataFrame, principals: DataFrame, database: str) -> DataFrame:
     """Each distinct GRANT and DENY. Permissions on dropped objects, or of built-in accounts, give none."""
     grantees = principals.where((F.col("principal_id") > 0) & ~F.col("name").isin(*BUILT_IN_ACCOUNTS))
-    named = spread_join(permissions, grantees.selectExpr("principal_id AS grantee_principal_id", "name"), ["grantee_principal_id"])
+    names = grantees.selectExpr("principal_id AS grantee_principal_id", "name")
+    named = spread_join(permissions, names, ["grantee_principal_id"])
     state = F.col("state")
     verb = first_label({"GRANT": state.isin(GRANTED, GRANTABLE), "DENY": state == DENIED})
     ending = F.when(state == GRANTABLE, " WITH GRANT OPTION;").otherwise(";")
-    statement = sentence(verb, " ", F.col("permission_name"), " ON ", _securable(database), " TO ", quoted_name("name"), ending)
+    subject = sentence(F.col("permission_name"), " ON ", _securable(database))
+    statement = sentence(verb, " ", subject, " TO ", quoted_name("name"), ending)
     return named.select(statement.alias("statement")).dropna().distinct()
 
 
@@ -74,25 +76,28 @@ def write_role_script(warehouse: Warehouse, statements: DataFrame) -> None:
     members = sentence("SELECT member_principal_id FROM sys.database_role_members WHERE role_principal_id = ", role)
     needed = F.when(is_member, sentence(member, " NOT IN (", members, ")")).otherwise(sentence(role, " IS NULL"))
     ordered = statements.orderBy(is_member, "role_name", "member_name")
+    guarded = ordered.withColumn("statement", sentence("IF ", needed, " ", F.col("statement")))
     with warehouse.transaction() as transaction:
-        transaction.replace(ROLE_SCRIPT, ordered.withColumn("statement", sentence("IF ", needed, " ", F.col("statement"))), "text")
+        transaction.replace(ROLE_SCRIPT, guarded, "text")
 
 
 def write_permission_script(warehouse: Warehouse, statements: DataFrame) -> None:
     """Publish `permission_statements` as text files. Denies come last, because a later grant would lift one."""
+    ordered = statements.orderBy(F.col("statement").startswith("DENY"), "statement")
     with warehouse.transaction() as transaction:
-        transaction.replace(PERMISSION_SCRIPT, statements.orderBy(F.col("statement").startswith("DENY"), "statement"), "text")
+        transaction.replace(PERMISSION_SCRIPT, ordered, "text")
 
 
 def role_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements that recreate all roles and their memberships, also written as a script."""
-    statements = materialize(role_statements(PRINCIPALS.read(spark, data_dir)))
+    statements = materialize(role_statements(read_table(spark, data_dir, PRINCIPALS)))
     write_role_script(empty_warehouse(spark), statements)
     return statements
 
 
 def permission_script(spark: SparkSession, data_dir: str, database: str = "dw") -> DataFrame:
     """The statements that recreate every explicit grant and deny, also written as a script."""
-    statements = materialize(permission_statements(PERMISSIONS.read(spark, data_dir), PRINCIPALS.read(spark, data_dir), database))
+    permissions, principals = (read_table(spark, data_dir, table) for table in (PERMISSIONS, PRINCIPALS))
+    statements = materialize(permission_statements(permissions, principals, database))
     write_permission_script(empty_warehouse(spark), statements)
     return statements

@@ -20,6 +20,7 @@ from starwright.plans.ledger import (
     conform_accounts,
     newest_accounts,
 )
+from starwright.plans.setup import read_table
 from starwright.sources.schemas import ACCOUNT_FEED, CHANGE_ID, STG_ACCOUNT
 
 ACCOUNT_RANGE_LENGTH = 8
@@ -27,15 +28,15 @@ ACCOUNT_RANGE_LENGTH = 8
 
 def fact_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose account key is not in the dimension."""
-    lines = FACT_ENTRY.read(spark, data_dir).select(ENTRIES.key, ACCOUNTS.key, *LINE_KEY, "gl_string")
-    return orphans(lines, DIM_ACCOUNT.read(spark, data_dir), [ACCOUNTS.key])
+    lines = read_table(spark, data_dir, FACT_ENTRY).select(ENTRIES.key, ACCOUNTS.key, *LINE_KEY, "gl_string")
+    return orphans(lines, read_table(spark, data_dir, DIM_ACCOUNT), [ACCOUNTS.key])
 
 
 def fact_duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger lines that the fact holds more than once, and the amount that is counted too often."""
     values = F.struct(*ENTRIES.values)
     return repeated_keys(
-        FACT_ENTRY.read(spark, data_dir),
+        read_table(spark, data_dir, FACT_ENTRY),
         LINE_KEY,
         first_key=F.min(ENTRIES.key),
         excess_amount=(F.sum("amount") - F.min_by("amount", ENTRIES.key)).cast(MONEY_TOTAL),
@@ -45,17 +46,18 @@ def fact_duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_current_row_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts with several current versions, or with none."""
-    return current_row_faults(DIM_ACCOUNT.read(spark, data_dir), ACCOUNTS)
+    return current_row_faults(read_table(spark, data_dir, DIM_ACCOUNT), ACCOUNTS)
 
 
 def dim_interval_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account versions that overlap, leave a gap, are empty, are flagged wrongly or missed a Type 1 change."""
-    return interval_faults(DIM_ACCOUNT.read(spark, data_dir), ACCOUNTS)
+    return interval_faults(read_table(spark, data_dir, DIM_ACCOUNT), ACCOUNTS)
 
 
 def stored_hash_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tampering in the core layer: stored hashes that differ from those of their rows."""
-    return wrong_hashes(DIM_ACCOUNT.read(spark, data_dir), ACCOUNTS).union(wrong_hashes(FACT_ENTRY.read(spark, data_dir), ENTRIES))
+    accounts, entries = (wrong_hashes(read_table(spark, data_dir, spec.table), spec) for spec in (ACCOUNTS, ENTRIES))
+    return accounts.union(entries)
 
 
 def hash_hidden_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +66,10 @@ def hash_hidden_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     The cause is a `collision` if the stored values give that hash too, and otherwise a `stale_hash` left by
     an edit outside the loads.
     """
-    source = newest_accounts(ACCOUNT_FEED.read(spark, data_dir)).select("gl_string", F.struct("*").alias("source"))
-    versions = DIM_ACCOUNT.read(spark, data_dir).select(ACCOUNTS.key, *ACCOUNTS.attributes, TYPE1_HASH, TYPE2_HASH, CURRENT)
+    landed = newest_accounts(read_table(spark, data_dir, ACCOUNT_FEED))
+    source = landed.select("gl_string", F.struct("*").alias("source"))
+    dimension = read_table(spark, data_dir, DIM_ACCOUNT)
+    versions = dimension.select(ACCOUNTS.key, *ACCOUNTS.attributes, TYPE1_HASH, TYPE2_HASH, CURRENT)
     incoming = F.col("source")
 
     def finding(hash_column: str, compared: Column) -> Column:
@@ -87,8 +91,8 @@ def hash_hidden_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account range, whether staging and the current dimension rows agree in count and hash total."""
     layers = {
-        "staging": conform_accounts(STG_ACCOUNT.read(spark, data_dir)),
-        "core": DIM_ACCOUNT.read(spark, data_dir).where(F.col(CURRENT) & (F.col(ACCOUNTS.key) != UNKNOWN_KEY)),
+        "staging": conform_accounts(read_table(spark, data_dir, STG_ACCOUNT)),
+        "core": read_table(spark, data_dir, DIM_ACCOUNT).where(F.col(CURRENT) & (F.col(ACCOUNTS.key) != UNKNOWN_KEY)),
     }
     account_range = F.substring("gl_string", 1, ACCOUNT_RANGE_LENGTH)
     ranged = {layer: rows.withColumn("account_range", account_range) for layer, rows in layers.items()}

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from starwright.operators.constraints import orphans, repeated_keys
 from starwright.operators.specs import CURRENT
 from starwright.plans.ledger import DIM_ACCOUNT, FACT_ENTRY, LINE_KEY
+from starwright.plans.setup import read_table
 from starwright.sources.schemas import AUDIT_LOG, ERROR_LOG, STG_ACCOUNT
 
 
 def key_constraint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each primary, unique and foreign key of the warehouse and its logs, how many rows break it."""
     accounts, entries, audit, errors, staged = (
-        table.read(spark, data_dir) for table in (DIM_ACCOUNT, FACT_ENTRY, AUDIT_LOG, ERROR_LOG, STG_ACCOUNT)
+        read_table(spark, data_dir, table) for table in (DIM_ACCOUNT, FACT_ENTRY, AUDIT_LOG, ERROR_LOG, STG_ACCOUNT)
     )
     rules = (
         _unique(STG_ACCOUNT.name, "primary key", staged, ["gl_string"]),
@@ -38,7 +39,8 @@ def _unique(table: str, rule: str, rows: DataFrame, key: list[str]) -> DataFrame
 
 
 def _foreign(table: str, rows: DataFrame, parents: DataFrame, key: list[str]) -> DataFrame:
-    return _summary(table, "foreign key", key, orphans(rows.select(*key), parents, key).withColumn("row_count", F.lit(1)))
+    violations = orphans(rows.select(*key), parents, key).withColumn("row_count", F.lit(1))
+    return _summary(table, "foreign key", key, violations)
 
 
 def _summary(table: str, rule: str, key: list[str], violations: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from starwright.functions.times import day_of
 from starwright.operators.constraints import column_violations, without_single_keys
 from starwright.operators.reconcile import profile
 from starwright.plans.ledger import FACT_ENTRY, LINE_KEY, LINE_VALUES, REQUIRED_IN_LINE, newest_lines
+from starwright.plans.setup import read_table
 from starwright.sources.schemas import ACCOUNT_FEED, CHANGE_ID, ENTRY_FEED, EXTRACT_COLUMNS, LANDED
 from starwright.sources.table import Table
 
@@ -18,7 +19,7 @@ TARGET_TEXT_LENGTH = 255
 
 def merge_source_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger lines that landed more than once and would make a merge fail or insert twice."""
-    keyed = ENTRY_FEED.read(spark, data_dir).where(all_present(LINE_KEY))
+    keyed = read_table(spark, data_dir, ENTRY_FEED).where(all_present(LINE_KEY))
     repeats = without_single_keys(keyed.select(*LINE_KEY, *LINE_VALUES, CHANGE_ID), LINE_KEY)
     changes = repeats.groupBy(*repeats.columns).agg(F.count("*").alias("copies"))
     lines = changes.groupBy(*LINE_KEY).agg(
@@ -27,7 +28,7 @@ def merge_source_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.struct(*LINE_VALUES)).alias("value_count"),
         F.max(CHANGE_ID).alias("latest_record_id"),
     )
-    stored = FACT_ENTRY.read(spark, data_dir).select(*LINE_KEY).distinct().withColumn("in_target", F.lit(True))
+    stored = read_table(spark, data_dir, FACT_ENTRY).select(*LINE_KEY).distinct().withColumn("in_target", F.lit(True))
     return lines.where(F.col("row_count") > 1).join(stored, LINE_KEY, "left").fillna({"in_target": False})
 
 
@@ -36,7 +37,7 @@ def landing_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def check(feed: Table) -> DataFrame:
         payload = [name for name in feed.columns if name not in EXTRACT_COLUMNS]
-        violations = column_violations(feed.read(spark, data_dir), payload, CHANGE_ID, TARGET_TEXT_LENGTH)
+        violations = column_violations(read_table(spark, data_dir, feed), payload, CHANGE_ID, TARGET_TEXT_LENGTH)
         return violations.select(F.lit(feed.name).alias("table_name"), "*")
 
     return check(ENTRY_FEED).union(check(ACCOUNT_FEED))
@@ -44,8 +45,9 @@ def landing_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day, what becomes of every ledger row: repeated, rejected, superseded or kept."""
-    feed = ENTRY_FEED.read(spark, data_dir).withColumn("landed_date", day_of(LANDED))
-    changes = feed.groupBy(CHANGE_ID, "landed_date", all_present(REQUIRED_IN_LINE).alias("usable")).agg(F.count("*").alias("copies"))
+    feed = read_table(spark, data_dir, ENTRY_FEED).withColumn("landed_date", day_of(LANDED))
+    usable = all_present(REQUIRED_IN_LINE).alias("usable")
+    changes = feed.groupBy(CHANGE_ID, "landed_date", usable).agg(F.count("*").alias("copies"))
     kept = newest_lines(feed, ["landed_date", "amount"]).select("landed_date", "amount")
     return (
         changes.unionByName(kept, allowMissingColumns=True)
@@ -63,4 +65,4 @@ def ledger_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-scan profile of the landed ledger rows, for sizing target columns and spotting candidate keys."""
-    return profile(ENTRY_FEED.read(spark, data_dir))
+    return profile(read_table(spark, data_dir, ENTRY_FEED))

@@ -10,11 +10,11 @@ from starwright.functions.hashing import sha256
 from starwright.functions.payloads import json_type, with_json_object
 from starwright.functions.privacy import token
 from starwright.functions.times import seconds
-from starwright.operators.dedup import earliest, latest, with_first_of_content
+from starwright.operators.dedup import earliest, latest, with_first_of_content, without_copies
 from starwright.operators.keys import UNKNOWN_TEXT
 from starwright.operators.ordered import over_groups, previous
 from starwright.operators.skew import spread_join
-from starwright.plans.setup import DEMO_SALT, empty_warehouse
+from starwright.plans.setup import DEMO_SALT, empty_warehouse, read_table
 from starwright.sources.api import (
     HTTP_OK,
     HTTP_TOO_MANY_REQUESTS,
@@ -33,7 +33,12 @@ CALL_ORDER = ["requested_datetime", "response_id"]
 
 RAW_BODIES = Table("raw/api_bodies", response_id="bigint", body="string")
 CALL_LOG = Table(
-    "admin/api_call_log", response_id="bigint", request_id="string", response_hash="string", action="string", landed_as="bigint"
+    "admin/api_call_log",
+    response_id="bigint",
+    request_id="string",
+    response_hash="string",
+    action="string",
+    landed_as="bigint",
 )
 STG_PAYEE = Table(
     "staging/stg_payee",
@@ -50,16 +55,18 @@ def land_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     """Log each new call with its response hash, and land each body that has not been landed before."""
     with warehouse.transaction() as transaction:
         logged = transaction.read(CALL_LOG)
-        calls = responses.select("response_id", "request_id", sha256("body").alias("response_hash"), answer().isNotNull().alias("good"))
-        calls = materialize(calls.distinct().join(logged, "response_id", "left_anti"))
-        landed_before = logged.where(F.col("action") == "landed")
-        judged = with_first_of_content(calls, "response_hash", ["response_id"], F.col("good"), landed_before, "landed_as")
-        action = first_label({"failed": ~F.col("good"), "landed": F.col("landed_as") == F.col("response_id")}, "repeat")
-        entries = materialize(judged.withColumn("action", action))
+        hashed = responses.withColumns({"response_hash": sha256("body"), "good": answer().isNotNull()})
+        calls = without_copies(hashed.select("response_id", "request_id", "response_hash", "good"), "response_id")
+        calls = materialize(calls.join(logged, "response_id", "left_anti"))
+        good, is_landed = F.col("good"), F.col("action") == "landed"
+        landed_before = logged.where(is_landed)
+        judged = with_first_of_content(calls, "response_hash", ["response_id"], good, landed_before, "landed_as")
+        action = first_label({"failed": ~good, "landed": F.col("landed_as") == F.col("response_id")}, "repeat")
+        transaction.append(CALL_LOG, judged.withColumn("action", action))
 
-        to_land = entries.where(F.col("action") == "landed").select("response_id")
-        transaction.append(RAW_BODIES, RAW_BODIES.conform(responses).distinct().join(to_land, "response_id"))
-        transaction.append(CALL_LOG, entries)
+        to_land = transaction.written(CALL_LOG).where(is_landed).select("response_id")
+        bodies = without_copies(RAW_BODIES.conform(responses), "response_id")
+        transaction.append(RAW_BODIES, bodies.join(to_land, "response_id"))
 
 
 def newest_payees(responses: DataFrame, *fields: str) -> DataFrame:
@@ -78,34 +85,37 @@ def stage_payees(warehouse: Warehouse, responses: DataFrame, salt: str) -> None:
         **{name: or_default(name, UNKNOWN_TEXT) for name in ("city", "country")},
     }
     unreadable = with_items(responses.where(F.col("http_status") == HTTP_OK)).where(F.col("items").isNull())
+    payees = newest_payees(responses, *PERSONAL_FIELDS, "city", "country")
     with warehouse.transaction() as transaction:
-        transaction.replace(STG_PAYEE, newest_payees(responses, *PERSONAL_FIELDS, "city", "country").withColumns(protected))
+        transaction.replace(STG_PAYEE, payees.withColumns(protected))
         transaction.replace(UNREADABLE_RESPONSES, unreadable.select("response_id").distinct())
 
 
 def api_response_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call log: whether each call's body was landed, repeated an earlier one, or failed."""
     warehouse = empty_warehouse(spark)
-    land_responses(warehouse, API_RESPONSES.read(spark, data_dir))
+    land_responses(warehouse, read_table(spark, data_dir, API_RESPONSES))
     return warehouse.read(CALL_LOG)
 
 
 def api_payee_load(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFrame:
     """The staged payees as the API last reported them, with name, e-mail and phone tokenised."""
     warehouse = empty_warehouse(spark)
-    stage_payees(warehouse, API_RESPONSES.read(spark, data_dir), salt)
+    stage_payees(warehouse, read_table(spark, data_dir, API_RESPONSES), salt)
     return warehouse.read(STG_PAYEE)
 
 
 def api_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page that each pull still lacks, which is where it has to resume."""
-    responses = with_json_object(API_RESPONSES.read(spark, data_dir), "document", answer(), [])
-    calls = responses.select(*CALL_ORDER, "sync_id", "page_no", "total_pages", F.col("document").isNotNull().alias("good")).distinct()
+    responses = with_json_object(read_table(spark, data_dir, API_RESPONSES), "document", answer(), [])
+    good = F.col("document").isNotNull().alias("good")
+    calls = responses.select(*CALL_ORDER, "sync_id", "page_no", "total_pages", good).distinct()
 
     # The first gap is page 1 or directly follows a done page, so it is found without ordering the pages.
     page, called = F.col("page_no").cast("bigint"), F.col("called")
     candidate = F.when(F.col("good") & (page > 0), page + 1).otherwise(1)
-    mentions = (record(page=number, called=F.lit(number is page)) for number in (page, candidate, F.lit(1).cast("bigint")))
+    candidates = (record(page=number, called=F.lit(False)) for number in (candidate, F.lit(1).cast("bigint")))
+    mentions = (record(page=page, called=F.lit(True)), *candidates)
     pages = calls.select("*", F.inline(F.array(*mentions))).groupBy("sync_id", "page").agg(
         F.bool_or(called & F.col("good")).alias("done"),
         F.count_if(called & ~F.col("good")).alias("failed_calls"),
@@ -121,25 +131,28 @@ def api_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     complete = or_default(F.col("first_gap") > F.col("total_pages"), False)
     next_page = F.when(~complete, F.col("first_gap")).cast("int")
-    return syncs.select(
-        "sync_id", "total_pages", "pages_done", "failed_calls", next_page.alias("next_page"), complete.alias("complete"), "last_requested"
+    judged = syncs.withColumns({"next_page": next_page, "complete": complete})
+    return judged.select(
+        "sync_id", "total_pages", "pages_done", "failed_calls", "next_page", "complete", "last_requested"
     )
 
 
 def api_call_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls that ignored a back-off header, and retries that got another answer than the first try."""
-    responses = API_RESPONSES.read(spark, data_dir)
+    responses = read_table(spark, data_dir, API_RESPONSES)
     identity = [*CALL_ORDER, "sync_id", "request_id"]
 
     wait = F.when(F.col("http_status") == HTTP_TOO_MANY_REQUESTS, seconds(F.col("retry_after_seconds")))
     calls = responses.select(*identity, (F.col("requested_datetime") + wait).alias("not_before")).distinct()
-    paced = over_groups(calls, ["sync_id"], CALL_ORDER, {"other": previous(F.struct("response_id", "not_before"))}, responses)
+    call_before = {"other": previous(F.struct("response_id", "not_before"))}
+    paced = over_groups(calls, ["sync_id"], CALL_ORDER, call_before, probe=responses)
     too_soon = paced.where(F.col("requested_datetime") < F.col("other.not_before"))
 
     answered = responses.where(answer().isNotNull() & F.col("request_id").isNotNull())
     answers = answered.select(*identity, sha256("body").alias("response_hash")).distinct()
-    firsts = earliest(answers, ["request_id"], CALL_ORDER).select("request_id", F.struct("response_id", "response_hash").alias("other"))
-    changed = spread_join(answers, firsts, ["request_id"], probe=responses).where(F.col("response_hash") != F.col("other.response_hash"))
+    first_answer = F.struct("response_id", "response_hash").alias("other")
+    firsts = earliest(answers, ["request_id"], CALL_ORDER).select("request_id", first_answer)
+    changed = spread_join(answers, firsts, ["request_id"], probe=answered).where("response_hash != other.response_hash")
 
     def report(rows: DataFrame, anomaly: str) -> DataFrame:
         other = F.col("other.response_id").alias("other_response_id")
@@ -150,13 +163,16 @@ def api_call_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types the payees really carry, since when, and whether they were asked for."""
-    answered = API_RESPONSES.read(spark, data_dir).where(answer().isNotNull())
-    items = with_items(answered.select(*CALL_ORDER, "http_status", "body").distinct()).withColumn("item", F.explode("items"))
-    fields = items.select("requested_datetime", F.explode(F.col("item").try_cast("map<string, variant>")).alias("field", "value"))
+    answered = read_table(spark, data_dir, API_RESPONSES).where(answer().isNotNull())
+    pages = with_items(without_copies(answered.select(*CALL_ORDER, "http_status", "body"), "response_id"))
+    field = F.explode(F.col("item").try_cast("map<string, variant>")).alias("field", "value")
+    fields = pages.withColumn("item", F.explode("items")).select("requested_datetime", field)
     seen = fields.groupBy("field", json_type(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("item_count"),
         F.min("requested_datetime").alias("first_seen"),
         F.max("requested_datetime").alias("last_seen"),
     )
-    expected = any_of((F.col("field") == name) & F.col("json_type").isin(kind, "null") for name, kind in REQUESTED_FIELDS.items())
+    expected = any_of(
+        (F.col("field") == name) & F.col("json_type").isin(kind, "null") for name, kind in REQUESTED_FIELDS.items()
+    )
     return seen.withColumn("expected", expected)

@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.control.audit import Procedure
-from starwright.control.registry import LOAD_ID, mark_of, register_load, registered_extracts, store_marks
+from starwright.control.registry import LOAD_ID, mark_of, register_loads, registered_extracts, store_marks
 from starwright.functions.privacy import mask_contacts, token
-from starwright.functions.times import day_of
+from starwright.functions.times import day_of, moment
 from starwright.operators.actions import Counts
 from starwright.operators.dedup import without_copies
 from starwright.operators.ordered import max_before, over_groups
 from starwright.operators.skew import spread_join
 from starwright.plans.ledger import LOAD_TIME
-from starwright.plans.setup import DEMO_SALT, raw_copy, trial_warehouse
+from starwright.plans.setup import DEMO_SALT, raw_copy, read_table, trial_warehouse
 from starwright.sources.extract import Mark, last_change
 from starwright.sources.schemas import ACCOUNT_FEED, CHANGE_ID, CHANGE_TIME, ENTRY_FEED, LANDED, REGISTRY
-from starwright.sources.table import Table, literal
+from starwright.sources.table import Table
 from starwright.storage.scratch import materialize
 from starwright.storage.warehouse import Transaction, Warehouse
 
@@ -59,7 +59,7 @@ def extract(transaction: Transaction, feed: Table, source: DataFrame) -> Counts:
             store_marks(transaction, REGISTRY.row(transaction.spark, etl_config_id=registered[-1][LOAD_ID], **new_mark))
         else:
             names = {"package_name": f"pkg_{feed.name}", "table_name": feed.name, "sproc_name": _procedure_name(feed)}
-            register_load(transaction, table_type="extract", **names, **new_mark)
+            register_loads(transaction, [{"table_type": "extract", **names, **new_mark}])
     return Counts(inserted=row_count)
 
 
@@ -81,13 +81,14 @@ def advance_marks(warehouse: Warehouse) -> None:
         moves = MARK_MOVES.empty(transaction.spark)
         for entry in registered_extracts(transaction.read(REGISTRY), FEEDS):
             mark = mark_of(entry)
-            pending = transaction.read(FEEDS[entry.table_name]).where(mark.pending()).select(CHANGE_ID, CHANGE_TIME).distinct()
+            changes = transaction.read(FEEDS[entry.table_name]).select(CHANGE_ID, CHANGE_TIME)
+            pending = without_copies(changes.where(mark.pending()), CHANGE_ID)
             move = pending.agg(
                 F.lit(entry[LOAD_ID]).alias(LOAD_ID),
                 F.lit(entry.table_name).alias("table_name"),
                 F.count("*").alias("pending_rows"),
-                F.coalesce(last_change()[CHANGE_TIME], literal(mark.date)).alias("new_record_date"),
-                F.coalesce(last_change()[CHANGE_ID], literal(mark.change_id)).alias("new_record_id"),
+                F.coalesce(last_change()[CHANGE_TIME], moment(mark.date)).alias("new_record_date"),
+                F.coalesce(last_change()[CHANGE_ID], F.lit(mark.change_id)).alias("new_record_id"),
             )
             moves = moves.unionByName(move)
         transaction.replace(MARK_MOVES, moves)
@@ -123,14 +124,19 @@ def high_water_mark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rows_behind_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day, the rows that a date mark would have skipped and by how much: the look-back needed."""
-    feed = ENTRY_FEED.read(spark, data_dir).select(CHANGE_ID, CHANGE_TIME, LANDED)
+    feed = read_table(spark, data_dir, ENTRY_FEED).select(CHANGE_ID, CHANGE_TIME, LANDED)
     landings = feed.groupBy(F.lit(ENTRY_FEED.name).alias("feed"), LANDED).agg(F.max(CHANGE_TIME).alias("newest"))
-    marks = over_groups(materialize(landings), ["feed"], [LANDED], {"mark": max_before("newest")}).select(LANDED, "mark")
+    marked = over_groups(materialize(landings), ["feed"], [LANDED], {"mark": max_before("newest")})
+    marks = marked.select(LANDED, "mark")
     behind = F.when(F.col(CHANGE_TIME) < F.col("mark"), (F.col("mark") - F.col(CHANGE_TIME)).cast("bigint"))
     return (
         spread_join(feed.distinct(), marks, [LANDED], probe=feed)
         .groupBy(day_of(LANDED).alias("landed_date"))
-        .agg(F.count("*").alias("row_count"), F.count(behind).alias("behind_rows"), F.max(behind).alias("max_behind_seconds"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count(behind).alias("behind_rows"),
+            F.max(behind).alias("max_behind_seconds"),
+        )
     )
 
 
@@ -138,4 +144,5 @@ def mask_personal_columns(spark: SparkSession, data_dir: str, salt: str = DEMO_S
     """Staged ledger rows with a token for their author and no e-mail address or phone number in the memo."""
     warehouse = trial_warehouse(spark, data_dir)
     stage_masked_entries(warehouse, salt)
-    return warehouse.read(MASKED_ENTRIES).select(CHANGE_ID, "journal_no", "line_no", "amount", "memo", "entered_by_token", "masked")
+    staged = warehouse.read(MASKED_ENTRIES)
+    return staged.select(CHANGE_ID, "journal_no", "line_no", "amount", "memo", "entered_by_token", "masked")

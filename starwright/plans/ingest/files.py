@@ -15,7 +15,7 @@ from starwright.operators.dedup import earliest, latest, with_first_of_content
 from starwright.operators.ordered import following, over_groups, position, previous
 from starwright.operators.sizing import shuffle_partitions
 from starwright.plans.ledger import DAY_END, conform_lines
-from starwright.plans.setup import empty_warehouse, quarantine_of, raw_copy
+from starwright.plans.setup import empty_warehouse, quarantine_of, raw_copy, read_table, trial_warehouse
 from starwright.sources.files import (
     ARRIVAL_ORDER,
     FILE_NAME,
@@ -99,7 +99,8 @@ class LineFormat:
         """The stored lines of both kinds, told apart by `valid`."""
         staged = snapshot.read(self.staged).withColumn("valid", F.lit(True))
         rejected = snapshot.read(self.rejected).withColumn("valid", F.lit(False))
-        return staged.unionByName(rejected, allowMissingColumns=True).select("arrival_id", "file_line", "valid", *LINE_COLUMNS)
+        lines = staged.unionByName(rejected, allowMissingColumns=True)
+        return lines.select("arrival_id", "file_line", "valid", *LINE_COLUMNS)
 
 
 DELIMITED = LineFormat("file_drop_lines", delimited_lines, parse_delimited)
@@ -121,13 +122,14 @@ def land_files(warehouse: Warehouse, arrivals: DataFrame) -> None:
         judged = with_first_of_content(checked, "sha256", ARRIVAL_ORDER, F.col("verified"), accepted_before, "first_id")
         is_replay = F.col("first_id") != F.col("arrival_id")
         verdict = first_label({**checksum_faults(), "replay": is_replay}, otherwise="accepted")
-        entries = materialize(judged.withColumns({"verdict": verdict, "replay_of": F.when(is_replay, F.col("first_id"))}))
+        replay_of = F.when(is_replay, F.col("first_id"))
+        transaction.append(MANIFEST, judged.withColumns({"verdict": verdict, "replay_of": replay_of}))
 
+        entries = transaction.written(MANIFEST)
         refused = entries.where(F.col("verdict") != "accepted").select("arrival_id", F.col("verdict").alias("reason"))
         not_to_land = refused.select("arrival_id").union(logged.select("arrival_id"))
         transaction.append(RAW_FILES, arrivals.join(not_to_land, "arrival_id", "left_anti"))
         transaction.append(REFUSED_FILES, arrivals.join(refused, "arrival_id"))
-        transaction.append(MANIFEST, entries)
 
 
 def load_file_drops(warehouse: Warehouse, source: DataFrame | str) -> None:
@@ -135,7 +137,8 @@ def load_file_drops(warehouse: Warehouse, source: DataFrame | str) -> None:
     arrivals = _arrivals(warehouse.spark, source, DELIMITED_CHANNEL)
     with warehouse.transaction() as transaction:
         verified = with_checksum(arrivals).where("verified").select("sha256", *ARRIVAL_ORDER, "bytes")
-        unloaded = earliest(verified, ["sha256"], ARRIVAL_ORDER).join(transaction.read(LOADED_DROPS), "sha256", "left_anti")
+        firsts = earliest(verified, ["sha256"], ARRIVAL_ORDER)
+        unloaded = firsts.join(transaction.read(LOADED_DROPS), "sha256", "left_anti")
         transaction.append(LOADED_DROPS, DELIMITED.load(transaction.append, arrivals, unloaded))
 
 
@@ -148,11 +151,16 @@ def load_blobs(warehouse: Warehouse, source: DataFrame | str) -> None:
 
 
 def _arrivals(spark: SparkSession, source: DataFrame | str, channel: str) -> DataFrame:
-    return read_drop_folder(spark, source, channel) if isinstance(source, str) else source.where(F.col("channel") == channel)
+    if isinstance(source, str):
+        return read_drop_folder(spark, source, channel)
+    return source.where(F.col("channel") == channel)
 
 
 def sweep_raw_files(
-    warehouse: Warehouse, at: datetime, keep: timedelta = timedelta(days=90), keep_replaced: timedelta = timedelta(days=30)
+    warehouse: Warehouse,
+    at: datetime,
+    keep: timedelta = timedelta(days=90),
+    keep_replaced: timedelta = timedelta(days=30),
 ) -> DataFrame:
     """Publish the raw files without the versions that are too old or long replaced; return each one's fate.
 
@@ -167,7 +175,11 @@ def sweep_raw_files(
         "expire_age": F.col("arrived_datetime") < moment(at - keep),
         "expire_replaced": F.col("replaced") < moment(at - keep_replaced),
     }
-    fates = {"action": first_label(expiries, "keep"), "is_latest": F.col("replaced").isNull(), "swept_datetime": moment(at)}
+    fates = {
+        "action": first_label(expiries, otherwise="keep"),
+        "is_latest": F.col("replaced").isNull(),
+        "swept_datetime": moment(at),
+    }
     decisions = materialize(RETENTION_LOG.conform(versions.withColumns(fates)))
     expired = decisions.where(F.col("action") != "keep")
     transaction.replace(RAW_FILES, files.join(expired, "arrival_id", "left_anti"))
@@ -179,27 +191,28 @@ def sweep_raw_files(
 def file_arrival_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arrival with its size, checksum and verdict: accepted, replay, mismatch or unsigned."""
     warehouse = empty_warehouse(spark)
-    land_files(warehouse, FILE_ARRIVALS.read(spark, data_dir))
+    land_files(warehouse, read_table(spark, data_dir, FILE_ARRIVALS))
     return warehouse.read(MANIFEST)
 
 
 def file_drop_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the verified delimited drops: typed if valid, without values if quarantined."""
     warehouse = empty_warehouse(spark)
-    load_file_drops(warehouse, FILE_ARRIVALS.read(spark, data_dir))
+    load_file_drops(warehouse, read_table(spark, data_dir, FILE_ARRIVALS))
     return DELIMITED.all_lines(warehouse.snapshot())
 
 
 def blob_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the newest version of each JSON-lines object: typed if valid, without values if quarantined."""
     warehouse = empty_warehouse(spark)
-    load_blobs(warehouse, FILE_ARRIVALS.read(spark, data_dir))
+    load_blobs(warehouse, read_table(spark, data_dir, FILE_ARRIVALS))
     return JSON_LINES.all_lines(warehouse.snapshot())
 
 
 def file_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possible tampering: arrivals whose content differs from the one before under the same name."""
-    arrivals = with_checksum(FILE_ARRIVALS.read(spark, data_dir)).select(*FILE_NAME, *ARRIVAL_ORDER, "sha256", "bytes")
+    files = with_checksum(read_table(spark, data_dir, FILE_ARRIVALS))
+    arrivals = files.select(*FILE_NAME, *ARRIVAL_ORDER, "sha256", "bytes")
     measures = {"version": position(), "before": previous(F.struct("arrival_id", "sha256", "bytes"))}
     before = F.col("before")
     return (
@@ -221,15 +234,16 @@ def file_row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silent truncation: files that do not hold the number of rows their sender declared."""
     header_lines = (F.col("channel") == DELIMITED_CHANNEL).cast("int")
     rows = F.filter(file_lines(), lambda line, index: (index >= header_lines) & (line != ""))
-    declared = FILE_ARRIVALS.read(spark, data_dir).where(F.col("declared_rows").isNotNull())
+    declared = read_table(spark, data_dir, FILE_ARRIVALS).where(F.col("declared_rows").isNotNull())
     counted = computed_once(declared, "found_rows", F.size(rows).cast("bigint"))
     missing = F.col("declared_rows") - F.col("found_rows")
-    return counted.where(missing != 0).select("arrival_id", *FILE_NAME, "declared_rows", "found_rows", missing.alias("missing_rows"))
+    wrong = counted.where(missing != 0)
+    return wrong.select("arrival_id", *FILE_NAME, "declared_rows", "found_rows", missing.alias("missing_rows"))
 
 
 def raw_retention_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw file version is kept, or expires by age (90 days) or after being replaced (30 days)."""
-    warehouse = empty_warehouse(spark)
+    warehouse = trial_warehouse(spark, data_dir, [FILE_ARRIVALS])
     with warehouse.transaction() as transaction:
-        transaction.point(RAW_FILES, [FILE_ARRIVALS.location(data_dir)])
+        transaction.point(RAW_FILES, transaction.folders(FILE_ARRIVALS))
     return sweep_raw_files(warehouse, DAY_END).select("arrival_id", "action", "is_latest", "bytes")

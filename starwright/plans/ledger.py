@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from starwright.sources.schemas import CHANGE_ID
 # The ready-made queries see the warehouse at this midnight and stamp their loads two hours later.
 DAY_END = datetime(2025, 7, 1)
 LOAD_TIME = datetime(2025, 7, 1, 2)
+LAST_WEEK = DAY_END - timedelta(days=7)
 
 # Missing text in a fact. Dimensions spell it in lower case.
 MISSING = "UNKNOWN"

@@ -28,7 +28,7 @@ from starwright.plans.ledger import (
     staged_accounts,
     with_end_as_text,
 )
-from starwright.plans.setup import quarantine_incomplete, trial_warehouse
+from starwright.plans.setup import quarantine_incomplete, read_table, trial_warehouse
 from starwright.sources.schemas import ACCOUNT_FEED, CHANGE_ID, CHANGE_TIME, STG_ACCOUNT
 from starwright.storage.loading import load_dimension, load_staging
 from starwright.storage.scratch import materialize
@@ -38,7 +38,10 @@ PACKAGE = "pkg_dim_chart_of_accounts"
 
 # The same accounts with every attribute versioned.
 FULL_HISTORY = DimensionSpec(
-    name="dim_account_history", key=ACCOUNTS.key, natural_key=ACCOUNTS.natural_key, type2={**ACCOUNTS.type1, **ACCOUNTS.type2}
+    name="dim_account_history",
+    key=ACCOUNTS.key,
+    natural_key=ACCOUNTS.natural_key,
+    type2={**ACCOUNTS.type1, **ACCOUNTS.type2},
 )
 DIM_ACCOUNT_HISTORY = FULL_HISTORY.table.at(FULL_HISTORY.table.path, version_no="int")
 
@@ -100,12 +103,13 @@ def stg_account_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that were inserted, changed or dropped between staging and the landed snapshot."""
-    return snapshot_diff(STG_ACCOUNT.read(spark, data_dir), landed_snapshot(ACCOUNT_FEED.read(spark, data_dir)), ["gl_string"])
+    landed = landed_snapshot(read_table(spark, data_dir, ACCOUNT_FEED))
+    return snapshot_diff(read_table(spark, data_dir, STG_ACCOUNT), landed, ["gl_string"])
 
 
 def account_conform_and_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed account change, cleaned and defaulted, with its three change-detection hashes."""
-    changes = ACCOUNT_FEED.read(spark, data_dir).select(CHANGE_ID, *ACCOUNTS.attributes).distinct()
+    changes = read_table(spark, data_dir, ACCOUNT_FEED).select(CHANGE_ID, *ACCOUNTS.attributes).distinct()
     return ACCOUNTS.with_hashes(conform_accounts(changes))
 
 
@@ -140,13 +144,13 @@ def dim_load_manual_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_change_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row-level actions that the dimension load would take, without taking them."""
-    source = newest_accounts(ACCOUNT_FEED.read(spark, data_dir))
-    return change_actions(plan_changes(DIM_ACCOUNT.read(spark, data_dir), source, ACCOUNTS), ACCOUNTS)
+    source = newest_accounts(read_table(spark, data_dir, ACCOUNT_FEED))
+    return change_actions(plan_changes(read_table(spark, data_dir, DIM_ACCOUNT), source, ACCOUNTS), ACCOUNTS)
 
 
 def dim_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every account, rebuilt from the change feed and dated by source time."""
     warehouse = trial_warehouse(spark, data_dir)
     rebuild_history(warehouse, LOAD_TIME)
-    versions = warehouse.read(DIM_ACCOUNT_HISTORY).select("gl_string", "version_no", *FULL_HISTORY.type2, START, END, CURRENT)
-    return with_end_as_text(versions)
+    versions = with_end_as_text(warehouse.read(DIM_ACCOUNT_HISTORY))
+    return versions.select("gl_string", "version_no", *FULL_HISTORY.type2, START, END, CURRENT)

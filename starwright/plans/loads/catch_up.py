@@ -26,7 +26,11 @@ from starwright.storage.warehouse import Transaction, Warehouse
 LOAD_DELAY = timedelta(days=1, hours=2)
 
 APPLIED_DAYS = Table(
-    "admin/dim_account_applied_days", landed_date="date", load_datetime="timestamp_ntz", inserted="bigint", updated="bigint"
+    "admin/dim_account_applied_days",
+    landed_date="date",
+    load_datetime="timestamp_ntz",
+    inserted="bigint",
+    updated="bigint",
 )
 
 

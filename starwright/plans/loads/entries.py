@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.control.audit import AUDIT, Procedure, Run
+from starwright.control.definitions import REPEATED_KEYS
 from starwright.functions.columns import all_present, money_total
 from starwright.functions.times import moment
 from starwright.operators.actions import ACTION, Counts
@@ -32,7 +33,7 @@ from starwright.plans.ledger import (
     newest_accounts,
     newest_hashed,
 )
-from starwright.plans.setup import quarantine_incomplete, trial_warehouse
+from starwright.plans.setup import quarantine_incomplete, read_table, trial_warehouse
 from starwright.sources.schemas import ACCOUNT_FEED, ENTRY_FEED, ERROR_LOG
 from starwright.sources.table import Table
 from starwright.storage.loading import load_fact
@@ -40,7 +41,6 @@ from starwright.storage.scratch import materialize, materialize_and_measure
 from starwright.storage.warehouse import Transaction
 
 PACKAGE = "pkg_fact_gl_entry"
-REPEATED_KEYS = "source keys that occur more than once"
 
 KEY_REPAIRS = Table(
     "admin/fact_key_repairs",
@@ -99,7 +99,10 @@ def _rekey(transaction: Transaction, at: datetime) -> Counts:
     repairs, counts = materialize_and_measure(key_repairs(fact, transaction.read(DIM_ACCOUNT)), updated=F.count("*"))
     if counts["updated"]:
         repairs = repairs.withColumn("repaired_datetime", moment(at))
-        repaired = {"account_key": F.coalesce("new_account_key", "account_key"), UPDATED: F.coalesce("repaired_datetime", UPDATED)}
+        repaired = {
+            "account_key": F.coalesce("new_account_key", "account_key"),
+            UPDATED: F.coalesce("repaired_datetime", UPDATED),
+        }
         transaction.replace(FACT_ENTRY, fact.join(repairs, "gl_entry_key", "left").withColumns(repaired))
         transaction.append(KEY_REPAIRS, repairs)
     return Counts(**counts)
@@ -144,7 +147,9 @@ def load_failure_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     after = warehouse.snapshot()
     audit, errors = AUDIT.read(after), after.read(ERROR_LOG)
     of_this_run = F.col("execution_guid") == run.execution_guid
-    entry = audit.where(of_this_run).selectExpr("execution_guid", "packagename AS audit_packagename", "end_time AS audit_end_time")
+    entry = audit.where(of_this_run).selectExpr(
+        "execution_guid", "packagename AS audit_packagename", "end_time AS audit_end_time"
+    )
     totals = fact_totals(after.read(FACT_ENTRY))
     return errors.where(of_this_run).join(entry, "execution_guid").select(
         F.lit(repeated).cast("bigint").alias("repeated_keys"),
@@ -183,16 +188,17 @@ def fact_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_change_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and updates that the fact load would make, with the new values, without making them."""
-    source = newest_hashed(line_changes(ENTRY_FEED.read(spark, data_dir)))
-    changes = plan_fact_changes(FACT_ENTRY.read(spark, data_dir), source, ENTRIES)
+    source = newest_hashed(line_changes(read_table(spark, data_dir, ENTRY_FEED)))
+    changes = plan_fact_changes(read_table(spark, data_dir, FACT_ENTRY), source, ENTRIES)
     return changes.select(*LINE_KEY, "gl_entry_key", ACTION, *LINE_VALUES)
 
 
 def load_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the night: how many rows the dimension and fact loads would insert and update."""
-    accounts = newest_accounts(ACCOUNT_FEED.read(spark, data_dir))
+    accounts = newest_accounts(read_table(spark, data_dir, ACCOUNT_FEED))
+    account_plan = plan_changes(read_table(spark, data_dir, DIM_ACCOUNT), accounts, ACCOUNTS)
     planned = {
-        ACCOUNTS.name: change_actions(plan_changes(DIM_ACCOUNT.read(spark, data_dir), accounts, ACCOUNTS), ACCOUNTS),
+        ACCOUNTS.name: change_actions(account_plan, ACCOUNTS),
         ENTRIES.name: fact_change_actions(spark, data_dir),
     }
     actions = (rows.select(F.lit(name).alias("table_name"), ACTION) for name, rows in planned.items())
@@ -208,8 +214,8 @@ def fact_rekey_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_key_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free, repeatable surrogate keys for the landed lines that the fact does not hold yet."""
-    fact = FACT_ENTRY.read(spark, data_dir)
-    keyed = ENTRY_FEED.read(spark, data_dir).where(all_present(LINE_KEY))
+    fact = read_table(spark, data_dir, FACT_ENTRY)
+    keyed = read_table(spark, data_dir, ENTRY_FEED).where(all_present(LINE_KEY))
     lines = without_copies(keyed.select(*LINE_KEY, ENTRIES.hashes()[NK_HASH].alias(NK_HASH)), NK_HASH)
     unseen = lines.join(fact.select(NK_HASH).distinct(), NK_HASH, "left_anti").select(*lines.columns)
     return allocate_keys(materialize(unseen), ENTRIES.key, last_key(fact, ENTRIES.key), NK_HASH)

@@ -10,20 +10,23 @@ from starwright.operators.dedup import without_copies
 from starwright.operators.keys import UNKNOWN_KEY
 from starwright.operators.lookup import VersionLookup, lookup_current
 from starwright.plans.ledger import ACCOUNTS, DIM_ACCOUNT, cleaned_account, line_account
+from starwright.plans.setup import read_table
 from starwright.sources.schemas import CHANGE_ID, ENTRY_FEED
 
 
 def account_key_lookup_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed ledger row with the key of its account's current version, or of the unknown member."""
-    landed = ENTRY_FEED.read(spark, data_dir).select(CHANGE_ID, line_account().alias("gl_string"))
-    found = lookup_current(without_copies(landed, CHANGE_ID), DIM_ACCOUNT.read(spark, data_dir), ACCOUNTS, probe=landed)
+    landed = read_table(spark, data_dir, ENTRY_FEED).select(CHANGE_ID, line_account().alias("gl_string"))
+    dimension = read_table(spark, data_dir, DIM_ACCOUNT)
+    found = lookup_current(without_copies(landed, CHANGE_ID), dimension, ACCOUNTS, probe=landed)
     return found.select(CHANGE_ID, "gl_string", "account_key", "matches")
 
 
 def account_key_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed ledger row with the account version valid when it was posted, or why there is none."""
-    landed = ENTRY_FEED.read(spark, data_dir).select(CHANGE_ID, cleaned_account().alias("gl_string"), "posted_datetime")
-    versions = VersionLookup(DIM_ACCOUNT.read(spark, data_dir), ACCOUNTS, ["cost_center"])
+    feed = read_table(spark, data_dir, ENTRY_FEED)
+    landed = feed.select(CHANGE_ID, cleaned_account().alias("gl_string"), "posted_datetime")
+    versions = VersionLookup(read_table(spark, data_dir, DIM_ACCOUNT), ACCOUNTS, ["cost_center"])
     valid = F.col("valid_versions")
     failures = {
         "no_input": ~all_present(["gl_string", "posted_datetime"]),

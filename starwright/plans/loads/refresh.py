@@ -37,7 +37,7 @@ from starwright.storage.warehouse import Transaction, Warehouse
 
 PACKAGE = "pkg_warehouse_refresh"
 
-STG_ENTRY = Table("staging/stg_gl_entry", **{name: ENTRY_FEED.columns[name] for name in (*LINE_KEY, *LINE_VALUES, CHANGE_ID)})
+STG_ENTRY = Table("staging/stg_gl_entry", **ENTRY_FEED.types_of(*LINE_KEY, *LINE_VALUES, CHANGE_ID))
 
 
 def _land(transaction: Transaction, at: datetime) -> Counts:
@@ -118,4 +118,5 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly ledger mart of a warehouse built from the landed extracts, starting with an empty core layer."""
     warehouse = trial_warehouse(spark, data_dir, [ACCOUNT_FEED, ENTRY_FEED, STG_ACCOUNT])
     refresh(warehouse, LOAD_TIME.date().isoformat(), LOAD_TIME)
-    return warehouse.read(LEDGER_MONTHLY).select("month", "account_type", "cost_center", "line_count", F.col("net").alias("amount"))
+    mart = warehouse.read(LEDGER_MONTHLY)
+    return mart.select("month", "account_type", "cost_center", "line_count", F.col("net").alias("amount"))

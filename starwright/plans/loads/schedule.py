@@ -7,12 +7,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.control.audit import Load, Run
-from starwright.control.registry import LOAD_ID, active_loads, register_load, run_order
+from starwright.control.registry import LOAD_ID, active_loads, register_loads, run_order
 from starwright.operators.actions import Counts
 from starwright.operators.keys import UNKNOWN_TEXT
 from starwright.plans.ingest.extracts import EXTRACT_ACCOUNTS, EXTRACT_ENTRIES
@@ -20,7 +19,7 @@ from starwright.plans.ledger import FACT_ENTRY, LOAD_TIME
 from starwright.plans.loads.accounts import LOAD_STAGED_ACCOUNTS, MERGE_STAGING, stage_accounts
 from starwright.plans.loads.entries import LOAD_ENTRIES, load_feed
 from starwright.plans.marts.ledger import PUBLISH_LEDGER_MART
-from starwright.plans.setup import raw_copy, trial_warehouse
+from starwright.plans.setup import raw_copy, read_table, trial_warehouse
 from starwright.sources.schemas import ACCOUNT_FEED, ENTRY_FEED, REGISTRY, STG_ACCOUNT
 from starwright.sources.table import Table
 from starwright.storage.scratch import scratch_scope
@@ -41,6 +40,14 @@ CYCLE_REPORT = Table(
     update_count="bigint",
     detail="string",
 )
+PAYEE_LOAD = {
+    "package_name": "pkg_dim_payee",
+    "table_type": "type1_dim",
+    "db_name": "dw",
+    "schm_name": "dbo",
+    "table_name": "dim_payee",
+    "sproc_name": "dbo.usp_load_dim_payee",
+}
 
 
 def _stage_extracted_accounts(transaction: Transaction, at: datetime) -> Counts:
@@ -97,9 +104,8 @@ def run_active_loads(
         outcomes[task[LOAD_ID]] = outcome
 
     report = [_report_row(task, outcomes[task[LOAD_ID]]) for task in tasks]
-    columns = pa.table({name: [row[name] for row in report] for name in CYCLE_REPORT.columns})
     with warehouse.transaction() as transaction:
-        transaction.replace(CYCLE_REPORT, warehouse.spark.createDataFrame(columns).coalesce(1))
+        transaction.replace(CYCLE_REPORT, CYCLE_REPORT.rows(warehouse.spark, report))
     return warehouse.read(CYCLE_REPORT)
 
 
@@ -123,7 +129,8 @@ def _run_once(warehouse: Warehouse, task: Row, load: Load, cycle: str, at: datet
 
 
 def _report_row(task: Row, outcome: Outcome) -> dict:
-    return task.asDict() | {
+    return {
+        **{name: task[name] for name in (LOAD_ID, "package_name", "sproc_name", "wave")},
         "status": outcome.status,
         "insert_count": outcome.counts.inserted or None,
         "update_count": outcome.counts.updated or None,
@@ -138,21 +145,13 @@ def registry_run_active_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_run_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """A task list for any scheduler: waves of loads that can run together, and loads that can never start."""
-    plan = run_order(REGISTRY.read(spark, data_dir))
+    plan = run_order(read_table(spark, data_dir, REGISTRY))
     return plan.select(LOAD_ID, "package_name", F.size("prerequisites").alias("waits_for"), "wave", "blocked")
 
 
-def registry_add_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active loads after registering one for a payee dimension."""
+def registry_add_load(spark: SparkSession, data_dir: str, entry: Mapping[str, object] = PAYEE_LOAD) -> DataFrame:
+    """The active loads after registering another, by default one for a payee dimension."""
     warehouse = trial_warehouse(spark, data_dir)
     with warehouse.transaction() as transaction:
-        register_load(
-            transaction,
-            package_name="pkg_dim_payee",
-            table_type="type1_dim",
-            db_name="dw",
-            schm_name="dbo",
-            table_name="dim_payee",
-            sproc_name="dbo.usp_load_dim_payee",
-        )
+        register_loads(transaction, [entry])
     return active_loads(warehouse.read(REGISTRY)).drop("is_active", "owner", "sla_seconds", "depends_on")

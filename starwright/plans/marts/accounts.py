@@ -13,6 +13,7 @@ from starwright.operators.hierarchy import flatten, roll_up
 from starwright.operators.keys import UNKNOWN_KEY
 from starwright.operators.specs import END, START
 from starwright.plans.ledger import DIM_ACCOUNT, FACT_ENTRY, cleaned_account
+from starwright.plans.setup import read_table
 from starwright.sources.schemas import STG_ACCOUNT
 from starwright.storage.scratch import materialize
 
@@ -24,7 +25,7 @@ def dim_monthly_snapshots(
     months = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
     midnight = F.col("as_of").cast("timestamp_ntz")
     valid = (
-        DIM_ACCOUNT.read(spark, data_dir)
+        read_table(spark, data_dir, DIM_ACCOUNT)
         .where(F.col("account_key") != UNKNOWN_KEY)
         .withColumn("as_of", F.explode(months))
         .where((F.col(START) <= midnight) & (midnight < F.col(END)))
@@ -35,16 +36,16 @@ def dim_monthly_snapshots(
 
 def account_hierarchy_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's root, depth and path in the chart of accounts, and whether its chain is broken."""
-    accounts = STG_ACCOUNT.read(spark, data_dir).selectExpr("gl_string AS node", "parent_gl_string AS parent")
+    accounts = read_table(spark, data_dir, STG_ACCOUNT).selectExpr("gl_string AS node", "parent_gl_string AS parent")
     return flatten(accounts).withColumnsRenamed({"node": "gl_string", "root": "root_gl_string"})
 
 
 def account_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's own ledger amount and the total of everything below it."""
-    posted = FACT_ENTRY.read(spark, data_dir).groupBy(F.col("gl_string").alias("cleaned"))
+    posted = read_table(spark, data_dir, FACT_ENTRY).groupBy(F.col("gl_string").alias("cleaned"))
     own = posted.agg(F.count("*").alias("lines"), money_total("amount").alias("amount"))
     accounts = materialize(
-        STG_ACCOUNT.read(spark, data_dir)
+        read_table(spark, data_dir, STG_ACCOUNT)
         .withColumn("cleaned", cleaned_account())
         .join(own, "cleaned", "left")
         .select(

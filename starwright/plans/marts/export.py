@@ -70,11 +70,10 @@ class ExportRequest:
 def export_lines(warehouse: Warehouse, request: ExportRequest) -> DataFrame:
     """Write the first matching lines as CSV and return them. File and log entry are published together."""
     transaction, posted = warehouse.begin(), F.col("posted_datetime")
-    lines = transaction.read(FACT_ENTRY).where((posted >= moment(request.posted_from)) & (posted < moment(request.posted_before)))
+    in_span = (posted >= moment(request.posted_from)) & (posted < moment(request.posted_before))
+    lines = transaction.read(FACT_ENTRY).where(in_span).select(*EXPORT_ORDER, *LINE_KEY, "account_key", "amount")
     accounts = transaction.read(DIM_ACCOUNT).where(F.col("account_type") == F.lit(request.account_type))
-    matches = spread_join(
-        lines.select(*EXPORT_ORDER, *LINE_KEY, "account_key", "amount"), accounts.select("account_key", "cost_center"), ["account_key"]
-    )
+    matches = spread_join(lines, accounts.select("account_key", "cost_center"), ["account_key"])
     matched_rows = matches.count()
     attribution = {
         "requested_by": F.lit(request.requested_by),
@@ -88,7 +87,7 @@ def export_lines(warehouse: Warehouse, request: ExportRequest) -> DataFrame:
     target = LEDGER_EXPORT.at(f"{LEDGER_EXPORT.path}_{uuid.uuid4().hex}")
     exported_rows = transaction.replace(target, exported, "csv", header="true", escape='"')
     (folder,) = transaction.folders(target)
-    outcome = {"matched_rows": matched_rows, "exported_rows": exported_rows, "folder": folder, "exported_datetime": now()}
+    outcome = dict(matched_rows=matched_rows, exported_rows=exported_rows, folder=folder, exported_datetime=now())
     transaction.append(EXPORT_LOG, EXPORT_LOG.row(warehouse.spark, **asdict(request), **outcome))
     warehouse.publish(transaction)
     return exported

@@ -19,7 +19,7 @@ from starwright.operators.skew import spread_join
 from starwright.operators.specs import CURRENT
 from starwright.plans.ingest.api import newest_payees
 from starwright.plans.ledger import DIM_ACCOUNT, FACT_ENTRY, LOAD_TIME, MISSING
-from starwright.plans.setup import trial_warehouse
+from starwright.plans.setup import read_table, trial_warehouse
 from starwright.sources.schemas import API_RESPONSES
 from starwright.sources.table import Table
 from starwright.storage.warehouse import Transaction, Warehouse
@@ -58,7 +58,8 @@ def counted_amounts(lines: DataFrame) -> DataFrame:
 def with_account_attributes(lines: DataFrame, dimension: DataFrame, *attributes: str) -> DataFrame:
     """Add attributes of the version that each line points to, or those of the unknown member."""
     described = spread_join(lines, dimension.select("account_key", *attributes), ["account_key"], "left")
-    return described.withColumns({name: F.coalesce(name, unknown_value(dimension.schema[name].dataType)) for name in attributes})
+    unknown = {name: unknown_value(dimension.schema[name].dataType) for name in attributes}
+    return described.withColumns({name: F.coalesce(name, value) for name, value in unknown.items()})
 
 
 def ledger_monthly(fact: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -99,13 +100,13 @@ def account_balances(fact: DataFrame, last_month: date) -> DataFrame:
     )
     # One row per month, so the calendar bounds this window. An active month also stands for the quiet ones after it.
     by_month = Window.partitionBy("gl_string").orderBy("active_month")
-    balances = active.withColumns(
-        {"closing_balance": F.sum("movement").over(by_month), "next_active": F.coalesce(F.lead("active_month").over(by_month), end)}
-    )
+    next_active = F.coalesce(F.lead("active_month").over(by_month), end)
+    balances = active.withColumns({"closing_balance": F.sum("movement").over(by_month), "next_active": next_active})
     months = F.sequence("active_month", F.add_months("next_active", -1), F.expr("INTERVAL 1 MONTH"))
     is_active = F.col("month") == F.col("active_month")
     filled = balances.withColumn("month", F.explode(months))
-    return filled.withColumns({name: F.when(is_active, F.col(name)).otherwise(0) for name in ("line_count", "movement")})
+    own = {name: F.when(is_active, F.col(name)).otherwise(0) for name in ("line_count", "movement")}
+    return filled.withColumns(own)
 
 
 def publish_account_balances(warehouse: Warehouse, last_month: date) -> None:
@@ -130,35 +131,42 @@ def mart_account_balances(spark: SparkSession, data_dir: str, last_month: date =
 
 def mart_ledger_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     """As-was against as-is: amounts by the cost center they were posted to and the one their account has today."""
-    versions = DIM_ACCOUNT.read(spark, data_dir).select("account_key", "gl_string", "cost_center", CURRENT)
-    today = latest(versions.where(CURRENT), ["gl_string"], ["account_key"]).selectExpr("gl_string", "cost_center AS current_cost_center")
-    moves = spread_join(versions, today, ["gl_string"], "left").select("account_key", "cost_center", "current_cost_center")
+    versions = read_table(spark, data_dir, DIM_ACCOUNT).select("account_key", "gl_string", "cost_center", CURRENT)
+    current = latest(versions.where(CURRENT), ["gl_string"], ["account_key"])
+    today = current.selectExpr("gl_string", "cost_center AS current_cost_center")
+    moves = spread_join(versions, today, ["gl_string"], "left").drop("gl_string", CURRENT)
     totals = (
-        FACT_ENTRY.read(spark, data_dir)
+        read_table(spark, data_dir, FACT_ENTRY)
         .groupBy("account_key", F.year("posted_datetime").alias("year"))
         .agg(F.count("*").alias("line_count"), F.sum("amount").alias("amount"))
     )
     posted = or_default("cost_center", UNKNOWN_KEY)
     return (
         totals.join(moves, "account_key", "left")
-        .groupBy("year", posted.alias("posted_cost_center"), F.coalesce("current_cost_center", posted).alias("current_cost_center"))
+        .withColumns({"posted_cost_center": posted, "current_cost_center": F.coalesce("current_cost_center", posted)})
+        .groupBy("year", "posted_cost_center", "current_cost_center")
         .agg(F.sum("line_count").alias("line_count"), money_total("amount").alias("amount"))
     )
 
 
 def mart_spend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Debits per quarter by account type and by the country that the API last reported for the payee."""
-    spend = FACT_ENTRY.read(spark, data_dir).where((F.col("amount") > 0) & (F.col("payee_no") != MISSING))
-    lines = spend.select(period_start("posted_datetime", "quarter").alias("quarter"), "account_key", "payee_no", "amount")
+    spend = read_table(spark, data_dir, FACT_ENTRY).where((F.col("amount") > 0) & (F.col("payee_no") != MISSING))
+    quarter = period_start("posted_datetime", "quarter").alias("quarter")
+    lines = spend.select(quarter, "account_key", "payee_no", "amount")
     per_payee = (
-        with_account_attributes(lines, DIM_ACCOUNT.read(spark, data_dir), "account_type")
+        with_account_attributes(lines, read_table(spark, data_dir, DIM_ACCOUNT), "account_type")
         .groupBy("payee_no", "quarter", "account_type")
         .agg(F.count("*").alias("line_count"), F.sum("amount").alias("amount"))
     )
     return (
-        per_payee.join(newest_payees(API_RESPONSES.read(spark, data_dir), "country"), "payee_no", "left")
+        per_payee.join(newest_payees(read_table(spark, data_dir, API_RESPONSES), "country"), "payee_no", "left")
         .groupBy("quarter", or_default("country", UNKNOWN_TEXT).alias("country"), "account_type")
-        .agg(F.sum("line_count").alias("line_count"), F.count("*").alias("payee_count"), money_total("amount").alias("amount"))
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.count("*").alias("payee_count"),
+            money_total("amount").alias("amount"),
+        )
     )
 
 
@@ -173,8 +181,10 @@ def mart_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame
         "payee_estimate": F.nullif("payee_no", F.lit(MISSING)),
     }
     sketches = (distinct_sketch(value).alias(name) for name, value in counted.items())
-    months = FACT_ENTRY.read(spark, data_dir).groupBy(posted_month()).agg(F.count("*").alias("line_count"), *sketches)
-    periods = (record(grain=F.lit(grain), period_start=period_start("month", grain)) for grain in ("month", "quarter", "year"))
+    fact = read_table(spark, data_dir, FACT_ENTRY)
+    months = fact.groupBy(posted_month()).agg(F.count("*").alias("line_count"), *sketches)
+    grains = ("month", "quarter", "year")
+    periods = (record(grain=F.lit(grain), period_start=period_start("month", grain)) for grain in grains)
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
     return (
         months.select("*", F.inline(F.array(*periods)))

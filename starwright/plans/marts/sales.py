@@ -14,7 +14,12 @@ from starwright.sources.table import Table
 from starwright.storage.warehouse import Snapshot, Warehouse
 
 REVENUE = Table(
-    "serving/mart_revenue_by_region_month", region="string", month="date", line_count="bigint", order_count="bigint", revenue="double"
+    "serving/mart_revenue_by_region_month",
+    region="string",
+    month="date",
+    line_count="bigint",
+    order_count="bigint",
+    revenue="double",
 )
 
 
@@ -27,7 +32,9 @@ def revenue_by_region_month(tables: Snapshot) -> DataFrame:
     totals = [F.sum(name).alias(name) for name in ("line_count", "order_count", "revenue")]
     revenue = F.col("l_extendedprice") * (1 - or_default("l_discount", 0.0))
     per_order = tables.read(LINEITEM).groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(
-        F.count("*").alias("line_count"), F.lit(1).alias("order_count"), or_default(F.sum(revenue), 0.0).alias("revenue")
+        F.count("*").alias("line_count"),
+        F.lit(1).alias("order_count"),
+        or_default(F.sum(revenue), 0.0).alias("revenue"),
     )
     return (
         per_order.join(tables.read(ORDERS), "o_orderkey", "left")

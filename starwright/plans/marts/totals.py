@@ -23,7 +23,9 @@ from starwright.storage.warehouse import Transaction
 CELL = ["gl_string", "month"]
 COUNTED_VALUES = ["gl_string", "posted_datetime", "amount"]
 
-TOTALS = Table("serving/mart_account_months", gl_string="string", month="date", line_count="bigint", amount="decimal(28,2)")
+TOTALS = Table(
+    "serving/mart_account_months", gl_string="string", month="date", line_count="bigint", amount="decimal(28,2)"
+)
 LAST_CHANGES = Table(
     "serving/mart_account_months_last_changes",
     gl_string="string",
@@ -37,7 +39,7 @@ LAST_CHANGES = Table(
 COUNTED_LINES = KeyedTable(
     Table(
         "serving/mart_account_months_lines",
-        **{name: FACT_ENTRY.columns[name] for name in (*LINE_KEY, *COUNTED_VALUES)},
+        **FACT_ENTRY.types_of(*LINE_KEY, *COUNTED_VALUES),
         copies="bigint",
         source_record_id="bigint",
     ),
@@ -68,7 +70,7 @@ def refresh_totals(transaction: Transaction, feed: DataFrame) -> None:
     changes = (
         shifts.join(stored.withColumnsRenamed({"line_count": "old_lines", "amount": "old_amount"}), CELL, "left")
         .withColumns({"old_lines": or_default("old_lines", 0), "old_amount": or_default("old_amount", 0)})
-        .withColumns({"new_lines": F.col("old_lines") + F.col("line_count"), "new_amount": F.col("old_amount") + F.col("amount")})
+        .selectExpr("*", "old_lines + line_count AS new_lines", "old_amount + amount AS new_amount")
     )
     transaction.replace(LAST_CHANGES, changes)
     filled = transaction.read(LAST_CHANGES).where(F.col("new_lines") > 0).select(*CELL, "new_lines", "new_amount")
@@ -77,7 +79,8 @@ def refresh_totals(transaction: Transaction, feed: DataFrame) -> None:
 
 def _cells(lines: DataFrame) -> DataFrame:
     weighted = F.col("amount") * F.col("copies").cast("decimal(16,0)")
-    return lines.groupBy("gl_string", posted_month()).agg(F.sum("copies").alias("line_count"), money_total(weighted).alias("amount"))
+    cells = lines.groupBy("gl_string", posted_month())
+    return cells.agg(F.sum("copies").alias("line_count"), money_total(weighted).alias("amount"))
 
 
 def _with_months(cells: DataFrame) -> tuple[DataFrame, set[str]]:

@@ -8,7 +8,7 @@ match them through hashes, never in pairs.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ from starwright.functions.columns import or_default
 from starwright.functions.hashing import sha256
 from starwright.functions.times import moment
 from starwright.operators.skew import spread_join
-from starwright.plans.ledger import DAY_END
+from starwright.plans.ledger import LAST_WEEK
 from starwright.plans.monitoring.errors import with_message_fields
+from starwright.plans.setup import read_table
 from starwright.sources.schemas import ERROR_LOG
 from starwright.storage.scratch import materialize
 
@@ -90,15 +91,18 @@ def _generalised(forms: DataFrame) -> DataFrame:
     words = forms.withColumn("words", F.split("masked", " ")).where(F.size("words") >= LEAST_WORDS)
 
     def without(place: Column) -> Column:
-        return F.array_join(F.transform("words", lambda word, index: F.when(index == place, BLANK).otherwise(word)), " ")
+        blanked = F.transform("words", lambda word, index: F.when(index == place, BLANK).otherwise(word))
+        return F.array_join(blanked, " ")
 
     holes = words.select(
         F.xxhash64("masked").alias("form"),
         F.posexplode(F.transform("words", lambda word, place: F.xxhash64(without(place)))).alias("place", "rest"),
     )
     varying = holes.groupBy("rest").agg(F.count("*").alias("spellings")).where(F.col("spellings") >= LEAST_SPELLINGS)
-    best = spread_join(holes, varying, ["rest"]).groupBy("form").agg(F.max(F.struct("spellings", "place"))["place"].alias("place"))
-    chosen = forms.withColumns({"form": F.xxhash64("masked"), "words": F.split("masked", " ")}).join(best, "form", "left")
+    most_varied = F.max(F.struct("spellings", "place"))["place"].alias("place")
+    best = spread_join(holes, varying, ["rest"]).groupBy("form").agg(most_varied)
+    split = forms.withColumns({"form": F.xxhash64("masked"), "words": F.split("masked", " ")})
+    chosen = split.join(best, "form", "left")
     return chosen.select(*forms.columns, without(F.col("place")).alias("template"))
 
 
@@ -117,6 +121,6 @@ def _completed(forms: DataFrame) -> DataFrame:
     return forms.where(~F.col("is_cut")).select("masked", "template").union(completed)
 
 
-def error_cause_groups(spark: SparkSession, data_dir: str, new_since: datetime = DAY_END - timedelta(days=7)) -> DataFrame:
+def error_cause_groups(spark: SparkSession, data_dir: str, new_since: datetime = LAST_WEEK) -> DataFrame:
     """Errors grouped into causes whose messages differ only in keys, values and names, with new causes flagged."""
-    return error_causes(ERROR_LOG.read(spark, data_dir), new_since)
+    return error_causes(read_table(spark, data_dir, ERROR_LOG), new_since)

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from starwright.functions.columns import or_default
 from starwright.functions.times import day_of
 from starwright.operators.keys import UNKNOWN_TEXT
+from starwright.plans.setup import read_table
 from starwright.sources.schemas import ERROR_LOG
 
 # The form in which loads log an error: four labelled numbers, the procedure and the text.
 NUMBER_LABELS = {"error_number": "Error", "severity": "Severity", "error_state": "State", "error_line": "Line"}
-MESSAGE_PATTERN = r"(?s)\A" + "".join(f"{label}: (-?[0-9]{{1,9}}) " for label in NUMBER_LABELS.values()) + r"Procedure: (.*?) MSG: (.*)\z"
+NUMBERS_PATTERN = "".join(f"{label}: (-?[0-9]{{1,9}}) " for label in NUMBER_LABELS.values())
+MESSAGE_PATTERN = rf"(?s)\A{NUMBERS_PATTERN}Procedure: (.*?) MSG: (.*)\z"
 
 BASELINE_DAYS = 7
 
@@ -21,30 +23,35 @@ def with_message_fields(errors: DataFrame) -> DataFrame:
     """Split `error_message` into typed fields. A message of any other form is not `parsed` and stays whole."""
     parsed = F.col("parsed")
     *numbers, procedure, text = (
-        F.when(parsed, F.regexp_extract("error_message", MESSAGE_PATTERN, group)) for group in range(1, len(NUMBER_LABELS) + 3)
+        F.when(parsed, F.regexp_extract("error_message", MESSAGE_PATTERN, group))
+        for group in range(1, len(NUMBER_LABELS) + 3)
     )
     fields = {
         **{name: F.nullif(number.cast("int"), F.lit(-1)) for name, number in zip(NUMBER_LABELS, numbers, strict=True)},
         "procedure_name": procedure,
         "message_text": F.coalesce(text, "error_message"),
     }
-    return errors.withColumn("parsed", or_default(F.col("error_message").rlike(MESSAGE_PATTERN), False)).withColumns(fields)
+    has_form = or_default(F.col("error_message").rlike(MESSAGE_PATTERN), False)
+    return errors.withColumn("parsed", has_form).withColumns(fields)
 
 
 def error_message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged message split back into error number, severity, state, line, procedure and text."""
-    return with_message_fields(ERROR_LOG.read(spark, data_dir).select("etl_error_log_id", "error_message")).drop("error_message")
+    messages = read_table(spark, data_dir, ERROR_LOG).select("etl_error_log_id", "error_message")
+    return with_message_fields(messages).drop("error_message")
 
 
 def error_spikes(spark: SparkSession, data_dir: str, least_errors: int = 5, factor: int = 3) -> DataFrame:
     """Each procedure's errors per day; a spike has `least_errors` and over `factor` times the prior week's mean."""
     days = (
-        ERROR_LOG.read(spark, data_dir)
-        .groupBy(or_default("object_name", UNKNOWN_TEXT).alias("object_name"), day_of("logged_datetime").alias("log_date"))
+        read_table(spark, data_dir, ERROR_LOG)
+        .fillna({"object_name": UNKNOWN_TEXT})
+        .groupBy("object_name", day_of("logged_datetime").alias("log_date"))
         .agg(F.count("*").alias("errors"))
     )
     # One row per day, so the calendar bounds this window.
     week_before = Window.partitionBy("object_name").orderBy(F.unix_date("log_date")).rangeBetween(-BASELINE_DAYS, -1)
     errors = F.col("errors")
     compared = days.withColumn("prior_errors", or_default(F.sum(errors).over(week_before), 0))
-    return compared.withColumn("is_spike", (errors >= least_errors) & (errors * BASELINE_DAYS > F.col("prior_errors") * factor))
+    is_spike = (errors >= least_errors) & (errors * BASELINE_DAYS > F.col("prior_errors") * factor)
+    return compared.withColumn("is_spike", is_spike)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from starwright.functions.times import hour_start, moment
 from starwright.operators.effects import exact_sum
 from starwright.operators.ordered import over_groups, position
 from starwright.operators.skew import spread_join
-from starwright.plans.ledger import DAY_END
+from starwright.plans.ledger import LAST_WEEK
 from starwright.plans.monitoring.runs import WORKER, read_runs, rows_written
 from starwright.storage.scratch import materialize
 
@@ -63,14 +63,16 @@ def habit_departures(runs: DataFrame, recent_from: datetime) -> DataFrame:
             "_descending": -score,
         }
     )
-    ranked = over_groups(materialize(explained.drop("top")), ["recent_from"], ["_descending", "userid"], {"rank": position()})
+    unranked = materialize(explained.drop("top"))
+    ranked = over_groups(unranked, ["recent_from"], ["_descending", "userid"], {"rank": position()})
     return ranked.select("rank", *(name for name in ranked.columns if name not in ("rank", "_descending")))
 
 
 def _trait_counts(runs: DataFrame, recent_from: datetime) -> DataFrame:
     """How often each account showed each value of each trait, `earlier` and `recent`."""
     is_recent = (F.col("start_time") >= moment(recent_from)).alias("is_recent")
-    activity = runs.select("userid", is_recent, hour_start("start_time"), *(value.alias(name) for name, value in _traits().items()))
+    traits = (value.alias(name) for name, value in _traits().items())
+    activity = runs.select("userid", is_recent, hour_start("start_time"), *traits)
     shown = activity.distinct().unpivot(["userid", "is_recent"], TRAITS, "trait", "value")
     counts = (F.count_if(~F.col("is_recent")).alias("earlier"), F.count_if("is_recent").alias("recent"))
     return materialize(shown.groupBy("userid", "trait", "value").agg(*counts))
@@ -81,8 +83,9 @@ def _trait_scores(counts: DataFrame) -> DataFrame:
     # Every run shows one value of each trait, so any one trait gives the totals.
     one_trait = counts.where(F.col("trait") == TRAITS[0])
     (everyone_total,) = one_trait.agg(or_default(F.sum("earlier"), 0)).first()
-    totals = one_trait.groupBy("userid").agg(F.sum("earlier").alias("earlier_total"), F.sum("recent").alias("recent_total"))
-    common = counts.groupBy("trait", "value").agg(((F.sum("earlier") + 0.5) / (everyone_total + 0.5)).alias("common_share"))
+    totals = one_trait.groupBy("userid").agg(*(F.sum(name).alias(f"{name}_total") for name in ("earlier", "recent")))
+    common_share = (F.sum("earlier") + 0.5) / (everyone_total + 0.5)
+    common = counts.groupBy("trait", "value").agg(common_share.alias("common_share"))
     cells = spread_join(counts, totals.where(F.col("recent_total") > 0), ["userid"])
     cells = spread_join(cells, common, ["trait", "value"], probe=counts)
 
@@ -98,11 +101,11 @@ def _trait_scores(counts: DataFrame) -> DataFrame:
     # nearly normal (Wilson and Hilferty, 1931).
     ratio = F.col("statistic") / (1 + F.col("recent_total") / evidence) / F.col("freedom")
     variance = 2 / (9 * F.col("freedom"))
-    return tests.withColumn("score", F.round(F.greatest((F.cbrt(ratio) - 1 + variance) / F.sqrt(variance), F.lit(0.0)), 3))
+    deviations = (F.cbrt(ratio) - 1 + variance) / F.sqrt(variance)
+    return tests.withColumn("score", F.round(F.greatest(deviations, F.lit(0.0)), 3))
 
 
-def account_activity_anomalies(
-    spark: SparkSession, data_dir: str, recent_from: datetime = DAY_END - timedelta(days=7)
-) -> DataFrame:
-    """Accounts ranked by how far their last week departs from their usual hours, servers, procedures, volumes and errors."""
-    return habit_departures(read_runs(spark, data_dir, "userid", *WORKER, "start_time", "insert_count", "update_count"), recent_from)
+def account_activity_anomalies(spark: SparkSession, data_dir: str, recent_from: datetime = LAST_WEEK) -> DataFrame:
+    """Accounts ranked by how far they depart from their usual hours, servers, procedures, volumes and errors."""
+    runs = read_runs(spark, data_dir, "userid", *WORKER, "start_time", "insert_count", "update_count")
+    return habit_departures(runs, recent_from)

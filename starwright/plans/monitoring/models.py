@@ -30,7 +30,8 @@ def expected_durations(runs: DataFrame, scored_from: datetime) -> DataFrame:
     last relative to what the procedure usually writes.
     """
     is_training = F.col("start_time") < moment(scored_from)
-    runs = materialize(runs.withColumns({"size": F.log(F.nullif(rows_written(), F.lit(0))), "hour": F.hour("start_time")}))
+    size = F.log(F.nullif(rows_written(), F.lit(0)))
+    runs = materialize(runs.withColumns({"size": size, "hour": F.hour("start_time")}))
     usual_size = F.try_divide(exact_sum("size"), F.count("size")).alias("usual_size")
     usual = materialize(runs.where(is_training).groupBy("sproc_name").agg(usual_size))
     # Bands are narrow around the usual volume, where runs are many, and widen towards the extremes.
@@ -49,7 +50,8 @@ def failure_risks(runs: DataFrame, scored_from: datetime) -> DataFrame:
     runs of a procedure on a server within one clock hour count as one, so a retry storm is one incident.
     """
     is_training = F.col("start_time") < moment(scored_from)
-    runs = materialize(runs.withColumns({"hour": F.hour("start_time"), "by_hand": F.col("packagename") == MANUAL_PACKAGE}))
+    by_hand = F.col("packagename") == MANUAL_PACKAGE
+    runs = materialize(runs.withColumns({"hour": F.hour("start_time"), "by_hand": by_hand}))
     incidents = runs.where(is_training).groupBy(*dict(RISK_FEATURES), hour_start("start_time").alias("clock_hour"))
     model = fit_effects(incidents.agg(_share("failed").alias("outcome")), RISK_FEATURES, MULTIPLICATIVE)
     return model.predict(runs.where(~is_training)).withColumn("risk", 1 - F.exp(-F.col("prediction")))
@@ -62,7 +64,7 @@ def _share(condition: str) -> Column:
 def run_duration_model(spark: SparkSession, data_dir: str, scored_from: datetime = SCORED_FROM) -> DataFrame:
     """How long each recent successful run took and should have taken, to tell slow runs from large ones."""
     runs = read_runs(spark, data_dir, "etl_audit_id", *WORKER, "start_time", "end_time", "insert_count", "update_count")
-    sound = runs.where(~F.col("failed") & (F.col("end_time") >= F.col("start_time"))).withColumn("actual_seconds", run_seconds())
+    sound = runs.where("NOT failed AND end_time >= start_time").withColumn("actual_seconds", run_seconds())
     expected = expected_durations(sound.drop("execution_guid"), scored_from)
     return expected.select("etl_audit_id", "sproc_name", "actual_seconds", "expected_seconds")
 
@@ -70,4 +72,5 @@ def run_duration_model(spark: SparkSession, data_dir: str, scored_from: datetime
 def run_failure_risk(spark: SparkSession, data_dir: str, scored_from: datetime = SCORED_FROM) -> DataFrame:
     """How likely each recent run was to fail, judged only by what was known at its start."""
     runs = read_runs(spark, data_dir, "etl_audit_id", *WORKER, "packagename", "start_time")
-    return failure_risks(runs.drop("execution_guid"), scored_from).select("etl_audit_id", "sproc_name", "failed", "risk")
+    scored = failure_risks(runs.drop("execution_guid"), scored_from)
+    return scored.select("etl_audit_id", "sproc_name", "failed", "risk")

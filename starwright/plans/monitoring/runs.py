@@ -14,7 +14,7 @@ from starwright.functions.times import moment, seconds_between
 from starwright.operators.ordered import max_before, over_groups, sum_before, trailing
 from starwright.operators.skew import spread_join
 from starwright.plans.ledger import LOAD_TIME
-from starwright.plans.setup import trial_warehouse
+from starwright.plans.setup import read_table, trial_warehouse
 from starwright.sources.schemas import AUDIT_LOG, ERROR_LOG, REGISTRY
 from starwright.storage.warehouse import Warehouse
 
@@ -35,7 +35,8 @@ def with_error_rows(runs: DataFrame, errors: DataFrame) -> DataFrame:
 
 def read_runs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some columns of the delivered audit log, `with_error_rows`."""
-    return with_error_rows(AUDIT_LOG.read(spark, data_dir).select("execution_guid", *columns), ERROR_LOG.read(spark, data_dir))
+    runs = read_table(spark, data_dir, AUDIT_LOG).select("execution_guid", *columns)
+    return with_error_rows(runs, read_table(spark, data_dir, ERROR_LOG))
 
 
 def run_seconds() -> Column:
@@ -71,7 +72,8 @@ def audit_close_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's error count, duration and status after closing out the audit log."""
     warehouse = trial_warehouse(spark, data_dir)
     close_out_audit(warehouse, LOAD_TIME)
-    return AUDIT.read(warehouse.snapshot()).select("etl_audit_id", "error_count", "duration_seconds", "status", "modified_datetime")
+    runs = AUDIT.read(warehouse.snapshot())
+    return runs.select("etl_audit_id", "error_count", "duration_seconds", "status", "modified_datetime")
 
 
 def audit_missing_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +86,13 @@ def audit_missing_entries(spark: SparkSession, data_dir: str) -> DataFrame:
         "no_counts": ~is_open & ~failed & ~has_counts(),
         "ends_before_start": F.col("end_time") < F.col("start_time"),
     }
-    on_runs = runs.select(F.explode(labels_that_hold(findings)), "etl_audit_id", "execution_guid", "packagename", "start_time")
+    finding, names = F.explode(labels_that_hold(findings)), ["execution_guid", "packagename"]
+    on_runs = runs.select(finding, "etl_audit_id", *names, "start_time")
 
-    errors = ERROR_LOG.read(spark, data_dir).select("etl_error_log_id", "execution_guid", "packagename", "logged_datetime")
-    guids = AUDIT_LOG.read(spark, data_dir).select("execution_guid").distinct()
-    on_errors = spread_join(errors, guids, ["execution_guid"], "left_anti").select(F.lit("error_without_run"), *errors.columns)
+    errors = read_table(spark, data_dir, ERROR_LOG).select("etl_error_log_id", *names, "logged_datetime")
+    guids = read_table(spark, data_dir, AUDIT_LOG).select("execution_guid").distinct()
+    strays = spread_join(errors, guids, ["execution_guid"], "left_anti")
+    on_errors = strays.select(F.lit("error_without_run"), *errors.columns)
     return on_runs.union(on_errors).toDF("finding", "log_id", "execution_guid", "packagename", "seen_at")
 
 
@@ -97,7 +101,7 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Starts count +1 and ends -1 along the clock, so runs are never paired with one another.
     """
-    runs = AUDIT_LOG.read(spark, data_dir).where(F.col("end_time") > F.col("start_time"))
+    runs = read_table(spark, data_dir, AUDIT_LOG).where(F.col("end_time") > F.col("start_time"))
     steps = F.array(record(at="start_time", step=F.lit(1)), record(at="end_time", step=F.lit(-1)))
     events = runs.select(*WORKER, "etl_audit_id", "end_time", F.inline(steps))
     measures = {"running": sum_before("step"), "busy_until": max_before("end_time")}
@@ -110,8 +114,10 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_volume_outliers(spark: SparkSession, data_dir: str, history: int = 9, factor: int = 10) -> DataFrame:
     """Runs that wrote over `factor` times more, or fewer, rows than the median of the `history` runs before."""
-    runs = AUDIT_LOG.read(spark, data_dir).where(has_counts()).select(*WORKER, *RUN_ORDER, rows_written().alias("row_count"))
-    judged = over_groups(runs, WORKER, RUN_ORDER, {"recent": trailing("row_count", history)}).where(F.size("recent") == history)
+    counted = read_table(spark, data_dir, AUDIT_LOG).where(has_counts())
+    runs = counted.select(*WORKER, *RUN_ORDER, rows_written().alias("row_count"))
+    with_history = over_groups(runs, WORKER, RUN_ORDER, {"recent": trailing("row_count", history)})
+    judged = with_history.where(F.size("recent") == history)
     written, usual = F.col("row_count"), F.col("usual_rows")
     direction = first_label({"low": written * factor < usual, "high": written > usual * factor})
     return (
@@ -127,7 +133,8 @@ def failure_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_runs(spark, data_dir, *WORKER, *RUN_ORDER, "end_time").where(failed | F.col("end_time").isNotNull())
     # A streak of failures and the success that ends it follow the same number of successes.
     measures = {"streak": sum_before((~failed).cast("int"))}
-    numbered = over_groups(runs.drop("execution_guid"), WORKER, RUN_ORDER, measures, probe=AUDIT_LOG.read(spark, data_dir))
+    audit = read_table(spark, data_dir, AUDIT_LOG)
+    numbered = over_groups(runs.drop("execution_guid"), WORKER, RUN_ORDER, measures, probe=audit)
     streaks = numbered.groupBy(*WORKER, "streak").agg(
         F.min(F.struct(*RUN_ORDER)).alias("first"),
         F.count_if(failed).alias("failed_runs"),
@@ -158,7 +165,7 @@ def run_activity_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_start": F.max("start_time"),
     }
     per_scope = runs.groupBy(*scope).agg(*(value.alias(name) for name, value in totals.items()))
-    owners = REGISTRY.read(spark, data_dir).select(F.col(LOAD_ID).alias("package_id"), "owner")
+    owners = read_table(spark, data_dir, REGISTRY).select(F.col(LOAD_ID).alias("package_id"), "owner")
     users = per_scope.join(owners, "package_id", "left").groupBy("userid").agg(
         *(F.sum(name).alias(name) for name in ("runs", "manual_runs", "failed_runs")),
         F.count_distinct("sproc_name").alias("procedures"),
@@ -173,11 +180,12 @@ def run_activity_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and tail run times of each procedure, within 0.1% in rank, as a basis for service levels."""
-    runs = AUDIT_LOG.read(spark, data_dir).where(F.col("end_time") >= F.col("start_time")).withColumn("seconds", run_seconds())
+    runs = read_table(spark, data_dir, AUDIT_LOG).where("end_time >= start_time").withColumn("seconds", run_seconds())
+    shares = [percent / 100 for percent in PERCENTILES]
     summary = runs.groupBy("sproc_name").agg(
         F.count("*").alias("runs"),
         F.max("seconds").alias("max_seconds"),
-        F.percentile_approx("seconds", [percent / 100 for percent in PERCENTILES], PERCENTILE_ACCURACY).alias("estimates"),
+        F.percentile_approx("seconds", shares, PERCENTILE_ACCURACY).alias("estimates"),
     )
     estimates = {f"p{percent}_seconds": F.col("estimates")[place] for place, percent in enumerate(PERCENTILES)}
     return summary.withColumns(estimates).drop("estimates")

@@ -14,6 +14,7 @@ from starwright.operators.keys import UNKNOWN_TEXT
 from starwright.operators.skew import spread_join
 from starwright.plans.ledger import DAY_END
 from starwright.plans.monitoring.runs import read_runs
+from starwright.plans.setup import read_table
 from starwright.sources.schemas import AUDIT_LOG, REGISTRY
 from starwright.storage.scratch import materialize
 
@@ -26,18 +27,19 @@ def _owner() -> Column:
 
 def sla_breaches(spark: SparkSession, data_dir: str, at: datetime = DAY_END) -> DataFrame:
     """Runs that took, or at time `at` have been open, longer than their load allows, with the owner to call."""
-    loads = active_loads(REGISTRY.read(spark, data_dir)).select(F.col(LOAD_ID).alias("package_id"), "package_name", _owner(), "sla_seconds")
-    runs = AUDIT_LOG.read(spark, data_dir).select(
+    registry = active_loads(read_table(spark, data_dir, REGISTRY))
+    loads = registry.select(F.col(LOAD_ID).alias("package_id"), "package_name", _owner(), "sla_seconds")
+    runs = read_table(spark, data_dir, AUDIT_LOG).select(
         "etl_audit_id",
         "package_id",
         seconds_between("start_time", F.coalesce("end_time", moment(at))).alias("elapsed_seconds"),
         F.col("end_time").isNull().alias("still_open"),
     )
-    over = F.col("elapsed_seconds") - F.col("sla_seconds")
     return (
         spread_join(runs, loads, ["package_id"])
-        .where(over > 0)
-        .select("etl_audit_id", "package_name", "owner", "sla_seconds", "elapsed_seconds", over.alias("over_seconds"), "still_open")
+        .withColumn("over_seconds", F.col("elapsed_seconds") - F.col("sla_seconds"))
+        .where("over_seconds > 0")
+        .select("etl_audit_id", "package_name", "owner", "sla_seconds", "elapsed_seconds", "over_seconds", "still_open")
     )
 
 
@@ -58,7 +60,7 @@ def load_freshness(spark: SparkSession, data_dir: str, at: datetime = DAY_END) -
         .groupBy("sproc_name")
         .agg(F.sum("runs").alias("attempts_since"))
     )
-    loads = active_loads(REGISTRY.read(spark, data_dir))
+    loads = active_loads(read_table(spark, data_dir, REGISTRY))
     age = seconds_between("last_success", moment(at))
     return loads.join(successes, "sproc_name", "left").join(attempts_since, "sproc_name", "left").select(
         LOAD_ID,
@@ -75,14 +77,16 @@ def load_idle_spans(
     spark: SparkSession, data_dir: str, first: date = date(2025, 4, 1), last: date = date(2025, 6, 30)
 ) -> DataFrame:
     """The stretches of days, from `first` to `last`, on which an active load left no audit entry at all."""
-    runs = AUDIT_LOG.read(spark, data_dir).select("sproc_name", day_of("start_time").alias("day"))
+    runs = read_table(spark, data_dir, AUDIT_LOG).select("sproc_name", day_of("start_time").alias("day"))
     # A procedure's set holds at most the days of the period.
-    busy = runs.where(F.col("day").between(first, last)).groupBy("sproc_name").agg(F.collect_set("day").alias("busy_days"))
+    busy_days = F.collect_set("day").alias("busy_days")
+    busy = runs.where(F.col("day").between(first, last)).groupBy("sproc_name").agg(busy_days)
     just_outside = F.lit([first - timedelta(days=1), last + timedelta(days=1)])
-    loads = active_loads(REGISTRY.read(spark, data_dir)).join(busy, "sproc_name", "left")
+    loads = active_loads(read_table(spark, data_dir, REGISTRY)).join(busy, "sproc_name", "left")
     loads = loads.withColumn("bounds", F.sort_array(F.concat(or_default("busy_days", []), just_outside)))
     gaps = F.transform(
-        "bounds", lambda day, place: record(first_date=F.date_add(day, 1), last_date=F.date_sub(F.get("bounds", place + 1), 1))
+        "bounds",
+        lambda day, place: record(first_date=F.date_add(day, 1), last_date=F.date_sub(F.get("bounds", place + 1), 1)),
     )
     days = F.datediff("last_date", "first_date") + 1
     spans = loads.select(LOAD_ID, "package_name", F.inline(gaps)).where(days > 0)

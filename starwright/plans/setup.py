@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.control.audit import AUDIT
 from starwright.functions.columns import all_present, first_label
 from starwright.operators.dedup import without_copies
 from starwright.plans.ledger import DIM_ACCOUNT, FACT_ENTRY
@@ -21,29 +22,45 @@ DELIVERABLE_TABLES = (
     *(table for table in vars(schemas).values() if isinstance(table, Table)),
     DIM_ACCOUNT,
     FACT_ENTRY,
+    AUDIT.changes,
 )
 
 # The salt of the ready-made queries. A real one comes from a secret store and is passed to the jobs.
 DEMO_SALT = "demo-salt"
 
 
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A table of `data_dir`, which is a folder of delivered tables or the root of a warehouse."""
+    if not Warehouse.exists(spark, data_dir):
+        return table.read(spark, data_dir)
+    snapshot = Warehouse(spark, data_dir).snapshot()
+    return AUDIT.read(snapshot) if table is AUDIT.base else snapshot.read(table)
+
+
 def attach(warehouse: Warehouse, data_dir: str, tables: Iterable[Table] = DELIVERABLE_TABLES) -> list[Table]:
-    """Take over those of the tables that lie in `data_dir`, in place, and return them. Their files never change.
+    """Take over those of the tables that `data_dir` has, in place, and return them. Their files never change.
 
     Landing tables are replaced by each delivery. Any other table is only taken if the warehouse lacks it.
     """
-    if not Location(warehouse.spark, data_dir).exists():
-        raise FileNotFoundError(data_dir)
     with warehouse.transaction() as transaction:
-        wanted = (table for table in tables if table.is_landing or not transaction.has(table))
-        delivered = [table for table in wanted if Location(warehouse.spark, table.location(data_dir)).exists()]
-        for table in delivered:
-            transaction.point(table, [table.location(data_dir)])
-    return delivered
+        wanted = [table for table in tables if table.is_landing or not transaction.has(table)]
+        found = _locate(warehouse.spark, data_dir, wanted)
+        for table, folders in found.items():
+            transaction.point(table, folders)
+    return list(found)
+
+
+def _locate(spark: SparkSession, data_dir: str, tables: Sequence[Table]) -> dict[Table, list[str]]:
+    if Warehouse.exists(spark, data_dir):
+        snapshot = Warehouse(spark, data_dir).snapshot()
+        return {table: snapshot.folders(table) for table in tables if snapshot.has(table)}
+    folder = Location(spark, data_dir)
+    names, absolute = folder.names(), folder.absolute()
+    return {table: [table.location(absolute)] for table in tables if table.file_name in names}
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, tables: Iterable[Table] = DELIVERABLE_TABLES) -> Warehouse:
-    """A new warehouse in the shared folder that starts with tables of `data_dir`."""
+    """A new warehouse in the shared folder that starts with tables of `data_dir`, which it never changes."""
     warehouse = empty_warehouse(spark)
     attach(warehouse, data_dir, tables)
     return warehouse

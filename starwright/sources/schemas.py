@@ -110,7 +110,9 @@ ERROR_LOG = Table(
     logged_datetime="timestamp_ntz",
 )
 
-PRINCIPALS = Table("landing/db_principals", principal_id="bigint", name="string", type="string", member_of="array<string>")
+PRINCIPALS = Table(
+    "landing/db_principals", principal_id="bigint", name="string", type="string", member_of="array<string>"
+)
 PERMISSIONS = Table(
     "landing/db_permissions",
     grantee_principal_id="bigint",
@@ -127,7 +129,12 @@ PERMISSIONS = Table(
 REGION = Table("landing/region", r_regionkey="int", r_name="string")
 NATION = Table("landing/nation", n_nationkey="int", n_name="string", n_regionkey="int")
 CUSTOMER = Table(
-    "landing/customer", c_custkey="bigint", c_name="string", c_nationkey="int", c_acctbal="double", c_mktsegment="string"
+    "landing/customer",
+    c_custkey="bigint",
+    c_name="string",
+    c_nationkey="int",
+    c_acctbal="double",
+    c_mktsegment="string",
 )
 SUPPLIER = Table("landing/supplier", s_suppkey="bigint", s_name="string", s_nationkey="int", s_acctbal="double")
 PART = Table(

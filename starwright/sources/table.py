@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import json
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.times import moment
+from starwright.functions.columns import typed_columns
 
-STREAM_BATCH_BYTES = 256 * 2**30
-
-
-def literal(value: object) -> Column:
-    """A constant column, with datetimes taken as wall-clock times."""
-    return moment(value) if isinstance(value, datetime) else F.lit(value)
+BATCH_BYTES = 256 * 2**30
 
 
 class Table:
@@ -37,6 +33,11 @@ class Table:
         """Whether the table is delivered from outside rather than written by the warehouse's own jobs."""
         return self.path.startswith("landing/")
 
+    @property
+    def file_name(self) -> str:
+        """Its name in a folder of delivered tables, where it is one Parquet file or a folder of them."""
+        return f"{self.name}.parquet"
+
     @property
     def ddl(self) -> str:
         """The schema in the form that Spark's readers take."""
@@ -46,9 +47,13 @@ class Table:
         """A table with the same columns, and maybe more, in another place."""
         return Table(path, **self.columns, **extra_columns)
 
+    def types_of(self, *names: str) -> dict[str, str]:
+        """Some of the columns, for declaring another table."""
+        return {name: self.columns[name] for name in names}
+
     def location(self, data_dir: str) -> str:
-        """Where the table lies in a folder of delivered tables: one Parquet file or a folder of them."""
-        return f"{data_dir.rstrip('/')}/{self.name}.parquet"
+        """Where the table lies in a folder of delivered tables."""
+        return f"{data_dir.rstrip('/')}/{self.file_name}"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a folder of delivered tables."""
@@ -56,22 +61,27 @@ class Table:
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the delivered table as a stream of files, in batches of bounded size."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": STREAM_BATCH_BYTES}
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
         # A plain path must be a folder, whereas a pattern may also match a single file.
-        pattern = f"{data_dir.rstrip('/')}/{{{self.name}.parquet}}"
+        pattern = f"{data_dir.rstrip('/')}/{{{self.file_name}}}"
         return spark.readStream.schema(self.ddl).options(**limit).parquet(pattern)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns, in their order and types."""
-        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
+        return typed_columns(rows, self.columns)
+
+    def rows(self, spark: SparkSession, entries: Sequence[Mapping[str, object]]) -> DataFrame:
+        """A few rows, such as log entries, in one partition. Columns that an entry leaves out are null."""
+        if strangers := {name for entry in entries for name in entry} - self.columns.keys():
+            raise ValueError(f"{self.name} has no column {', '.join(sorted(strangers))}")
+        # One JSON constant needs no Python worker and leaves wall-clock times as they are.
+        text = F.lit(json.dumps(list(entries), default=str))
+        parsed = F.from_json(text, f"array<struct<{self.ddl}>>", {"mode": "FAILFAST"})
+        return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
     def row(self, spark: SparkSession, /, **values: object) -> DataFrame:
         """One row with the given values and null in the other columns."""
-        if strangers := values.keys() - self.columns.keys():
-            raise ValueError(f"{self.name} has no column {', '.join(sorted(strangers))}")
-        blank = spark.range(1, numPartitions=1).selectExpr(*(f"NULL AS `{name}`" for name in self.columns))
-        given = {name: literal(value) for name, value in values.items() if value is not None}
-        return self.conform(blank.withColumns(given))
+        return self.rows(spark, [values])
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows."""

@@ -9,7 +9,7 @@ class Location:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -20,6 +20,14 @@ class Location:
         """The length of the file in bytes."""
         return self._files.getFileStatus(self._path).getLen()
 
+    def absolute(self) -> str:
+        """The path in a form that means the same from any working directory."""
+        return self._files.makeQualified(self._path).toString()
+
+    def names(self) -> set[str]:
+        """The names of what the folder holds."""
+        return {status.getPath().getName() for status in self._files.listStatus(self._path)}
+
     def count_matches(self) -> int:
         """How many files match the path, taken as a pattern."""
         return len(self._files.globStatus(self._path) or ())

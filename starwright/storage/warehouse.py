@@ -138,9 +138,14 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Location(spark, root).absolute()
         self._newest = self.version(Location(spark, f"{self.root}/_published/*.json").count_matches())
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether anything has been published in the folder."""
+        return Location(spark, f"{root}/_published").exists()
+
     def version(self, number: int) -> Snapshot:
         """The warehouse as it was after its `number`-th publication."""
         content = json.loads(self._listing(number).read_text()) if number else {"tables": {}, "bookmarks": {}}
@@ -185,6 +190,20 @@ class Warehouse:
             yield transaction
             self.publish(transaction)
 
+    def superseded_folders(self, keep_versions: int) -> list[str]:
+        """The warehouse's own folders that were published once but belong to none of the last versions.
+
+        The library deletes no published data; hand this list to whatever expires data in your storage.
+        """
+        newest = self.snapshot().version
+        first_kept = max(newest - max(keep_versions, 1), 0) + 1
+
+        def folders_of(numbers: range) -> set[str]:
+            return {folder for number in numbers for table in self.version(number).tables.values() for folder in table}
+
+        unused = folders_of(range(1, first_kept)) - folders_of(range(first_kept, newest + 1))
+        return sorted(folder for folder in unused if folder.startswith(f"{self.root}/"))
+
     def _listing(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_published/{version:010d}.json")
 

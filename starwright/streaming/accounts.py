@@ -24,10 +24,9 @@ VERSION_VALUES = [END, CURRENT, *ACCOUNTS.type1, *ACCOUNTS.type2]
 
 LIVE_STAGING = KeyedTable(STG_ACCOUNT.at("staging/stg_account_live", source_record_id="bigint"), ["gl_string"])
 LIVE_DIMENSION = KeyedTable(
-    Table("core/dim_account_live", **{name: DIM_ACCOUNT.columns[name] for name in (ACCOUNTS.key, *VERSION, *VERSION_VALUES)}),
-    VERSION,
+    Table("core/dim_account_live", **DIM_ACCOUNT.types_of(ACCOUNTS.key, *VERSION, *VERSION_VALUES)), VERSION
 )
-SEEN_CHANGES = Table("staging/account_changes", **ACCOUNTS.attributes, source_record_date="timestamp_ntz", source_record_id="bigint")
+SEEN_CHANGES = Table("staging/account_changes", **ACCOUNTS.attributes, **ACCOUNT_FEED.types_of(CHANGE_TIME, CHANGE_ID))
 
 
 def start_from_staging(warehouse: Warehouse) -> None:
@@ -59,14 +58,14 @@ def _update_history(transaction: Transaction, changes: DataFrame) -> Counts:
     values = F.struct(*VERSION_VALUES)
     rebuilt = build_history(seen, ACCOUNTS, CHANGE_TIME, CHANGE_ID).select(*VERSION, values.alias("new"))
     stored = LIVE_DIMENSION.read(transaction, touched).select(*VERSION, ACCOUNTS.key, values.alias("old"))
-    differences = materialize(rebuilt.join(stored, VERSION, "full").where(~F.col("new").eqNullSafe(F.col("old"))).drop("old"))
+    differences = materialize(rebuilt.join(stored, VERSION, "full").where("new IS DISTINCT FROM old").drop("old"))
     is_gone = F.col("new").isNull()
     versions = differences.where(~is_gone).select(ACCOUNTS.key, *VERSION, "new.*")
     return upsert_with_keys(transaction, LIVE_DIMENSION, versions, ACCOUNTS.key, removed=differences.where(is_gone))
 
 
 STAGE_ACCOUNTS = StreamJob("stg_account_merge", [ACCOUNT_FEED], _merge_staging)
-ACCOUNT_HISTORY = StreamJob("dim_history", [ACCOUNT_FEED], _update_history, lambda feed: SEEN_CHANGES.conform(account_changes(feed)))
+ACCOUNT_HISTORY = StreamJob("dim_history", [ACCOUNT_FEED], _update_history, account_changes)
 
 
 def stream_stg_account_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,7 @@ RUN_MATCH_SECONDS = 24 * 3600
 ORIGIN = ["server_name", "object_name"]
 GUID = "execution_guid"
 
-SEEN_ERRORS = Table(
-    "staging/errors_seen", server_name="string", object_name="string", execution_guid="string", logged_datetime="timestamp_ntz"
-)
+SEEN_ERRORS = Table("staging/errors_seen", **ERROR_LOG.types_of(*ORIGIN, GUID, "logged_datetime"))
 BURSTS = KeyedTable(
     Table(
         "serving/error_burst_alerts",
@@ -42,10 +40,12 @@ BURSTS = KeyedTable(
     [*ORIGIN, "first_logged"],
 )
 
-RUN_DETAILS = {name: AUDIT_LOG.columns[name] for name in ("etl_audit_id", "sproc_name", "userid", "start_time")}
-ERROR_DETAILS = {name: ERROR_LOG.columns[name] for name in ("etl_error_log_id", GUID, "logged_datetime")}
+RUN_DETAILS = AUDIT_LOG.types_of("etl_audit_id", "sproc_name", "userid", "start_time")
+ERROR_DETAILS = ERROR_LOG.types_of("etl_error_log_id", GUID, "logged_datetime")
 SEEN_RUNS = Table("staging/runs_seen", execution_guid="string", **RUN_DETAILS, package_id="bigint")
-RUN_ALERTS = KeyedTable(Table("serving/failed_run_alerts", **ERROR_DETAILS, **RUN_DETAILS, owner="string"), ["etl_error_log_id"])
+RUN_ALERTS = KeyedTable(
+    Table("serving/failed_run_alerts", **ERROR_DETAILS, **RUN_DETAILS, owner="string"), ["etl_error_log_id"]
+)
 
 
 def find_bursts(errors: DataFrame) -> DataFrame:
@@ -54,12 +54,13 @@ def find_bursts(errors: DataFrame) -> DataFrame:
     Errors within one ten-minute slot of the clock always belong together, so only the slots are put in order.
     """
     errors = errors.withColumn("slot", F.floor(whole_seconds("logged_datetime") / BURST_GAP_SECONDS))
-    slots = errors.groupBy(*ORIGIN, "slot").agg(F.min("logged_datetime").alias("first"), F.max("logged_datetime").alias("last"))
+    logged = F.col("logged_datetime")
+    slots = errors.groupBy(*ORIGIN, "slot").agg(F.min(logged).alias("first"), F.max(logged).alias("last"))
     slots = over_groups(slots, ORIGIN, ["slot"], {"last_before": previous("last")})
     opens_burst = or_default(F.col("first") > F.col("last_before") + seconds(BURST_GAP_SECONDS), True)
     slots = over_groups(slots, ORIGIN, ["slot"], {"first_logged": last_known(F.when(opens_burst, F.col("first")))})
     bursts = spread_join(errors, slots, [*ORIGIN, "slot"]).groupBy(*BURSTS.key).agg(
-        F.max("logged_datetime").alias("last_logged"), F.count("*").alias("errors"), F.count_distinct(GUID).alias("runs")
+        F.max(logged).alias("last_logged"), F.count("*").alias("errors"), F.count_distinct(GUID).alias("runs")
     )
     return bursts.where(F.col("errors") >= BURST_ERRORS)
 
@@ -78,7 +79,7 @@ def _update_bursts(transaction: Transaction, errors: DataFrame) -> None:
     touched = transaction.written(SEEN_ERRORS).groupBy(*ORIGIN).agg((F.min("logged_datetime") - reach).alias("since"))
     reopened = spread_join(BURSTS.read(transaction), touched, ORIGIN).where(F.col("last_logged") >= F.col("since"))
     spans = touched.union(reopened.select(*BURSTS.key)).groupBy(*ORIGIN).agg(F.min("since").alias("since"))
-    in_doubt = spread_join(transaction.read(SEEN_ERRORS), spans, ORIGIN).where(F.col("logged_datetime") >= F.col("since"))
+    in_doubt = spread_join(transaction.read(SEEN_ERRORS), spans, ORIGIN).where("logged_datetime >= since")
     bursts = materialize(find_bursts(materialize(in_doubt)))
     BURSTS.upsert(transaction, bursts, removed=reopened.join(bursts, BURSTS.key, "left_anti"))
 

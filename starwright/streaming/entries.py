@@ -57,23 +57,30 @@ def _first_sightings(feed: DataFrame) -> DataFrame:
         seconds_between(CHANGE_TIME, LANDED).alias("delay"),
         all_present(REQUIRED_IN_LINE).alias("usable"),
     )
-    return changes.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop(CHANGE_ID, "is_new")
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return changes.agg(is_new.alias("is_new")).where("is_new").drop(CHANGE_ID, "is_new")
 
 
 def _count_changes(transaction: Transaction, changes: DataFrame) -> None:
     tallies = {"changes": F.lit(True), "unusable": ~F.col("usable"), "late": F.col("delay") > LATE_AFTER_SECONDS}
     rows = changes.withColumns({**tallies, "max_delay_seconds": F.col("delay")})
-    accumulate(transaction, FEED_HOURS, rows, **{name: F.sum(name) for name in tallies}, max_delay_seconds=F.max("max_delay_seconds"))
+    sums = {name: F.sum(name) for name in tallies}
+    accumulate(transaction, FEED_HOURS, rows, **sums, max_delay_seconds=F.max("max_delay_seconds"))
+
+
+def _counted_columns(feed: DataFrame) -> DataFrame:
+    return feed.select(*LINE_KEY, *COUNTED_VALUES, CHANGE_ID)
 
 
 LOAD_FACT = StreamJob("fact_load", [ENTRY_FEED], _load_fact, audited=True)
-LEDGER_TOTALS = StreamJob("ledger_totals", [ENTRY_FEED], refresh_totals, lambda feed: feed.select(*LINE_KEY, *COUNTED_VALUES, CHANGE_ID))
+LEDGER_TOTALS = StreamJob("ledger_totals", [ENTRY_FEED], refresh_totals, _counted_columns)
 MONITOR_FEED = StreamJob("landing_monitor", [ENTRY_FEED], _count_changes, _first_sightings)
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fact loaded continuously, with point-in-time account keys and surrogate keys that survive corrections."""
-    return LIVE_FACT.read(LOAD_FACT.trial(spark, data_dir, DIM_ACCOUNT)).select(*LINE_KEY, ENTRIES.key, *ENTRIES.values, CHANGE_ID)
+    fact = LIVE_FACT.read(LOAD_FACT.trial(spark, data_dir, DIM_ACCOUNT))
+    return fact.select(*LINE_KEY, ENTRIES.key, *ENTRIES.values, CHANGE_ID)
 
 
 def stream_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:

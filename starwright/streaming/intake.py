@@ -83,7 +83,9 @@ LAND_PAGES = StreamJob("api_pages", [API_RESPONSES], _land_pages)
 def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each verified content that reached the drop zone, its first arrival and how often it was replayed."""
     contents = CONTENT_LOG.read(TAKE_IN_FILES.trial(spark, data_dir))
-    return contents.selectExpr("sha256", "bytes", "first.arrival_id AS first_arrival_id", "arrivals - 1 AS replays", "last_arrived")
+    return contents.selectExpr(
+        "sha256", "bytes", "first.arrival_id AS first_arrival_id", "arrivals - 1 AS replays", "last_arrived"
+    )
 
 
 def stream_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:

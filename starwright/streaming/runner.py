@@ -45,7 +45,9 @@ class StreamJob:
             .start()
         )
 
-    def run(self, warehouse: Warehouse, data_dir: str, files_per_batch: int | None = None, every: str | None = None) -> None:
+    def run(
+        self, warehouse: Warehouse, data_dir: str, files_per_batch: int | None = None, every: str | None = None
+    ) -> None:
         """Process the delivered files that this warehouse has not seen and, with `every`, keep watching for more."""
         streams = (table.stream(warehouse.spark, data_dir, files_per_batch) for table in self.sources)
         self.start(warehouse, *streams, every=every).awaitTermination()
