@@ -18,8 +18,8 @@ from starwright.plans.ledger import DIM_ACCOUNT, FACT_ENTRY
 from starwright.sources import schemas
 from starwright.sources.table import Table
 
-ACCOUNTS = ["1-1", "1001", "1-2", " 1-2", "-", "00", "", "unknown", "UNKNOWN", "～-1", "\U0001f4b0-1"]
-ACCOUNTS += [f"2000-{number}-0" for number in range(20)]
+GL_STRINGS = ["1-1", "1001", "1-2", " 1-2", "-", "00", "", "unknown", "UNKNOWN", "～-1", "\U0001f4b0-1"]
+GL_STRINGS += [f"2000-{number}-0" for number in range(20)]
 NAMES = ["Cash", "cash", "Cash ", "", "unknown", "a|b", "a", "Zoë", "x" * 256, "\U0001f4b0" * 255]
 EMAILS = ["b|c", "c", "", " ", "Ann@Example.org ", "ann@example.org", "ÄNN@example.org"]
 TYPES = ["Expense", "Asset", "expense", "unknown"]
@@ -30,7 +30,7 @@ MEMOS = ["", "a@b.c+12345678 x@y", "to a.b@c.d.e@f.g, +1 234-567 8901 2345 678",
 PROCEDURES = ["dbo.a", "dbo.A", "dbo.b", "unknown"]
 PACKAGES = [*(f"pkg_{letter}" for letter in "abcdefghijklmnop"), "Manual"]
 GUIDS = [f"{{{number}}}" for number in range(150)]
-PRINCIPALS = ["readers", "public", "dbo", "sys", "a]b", "o'neil", *(f"name{number}" for number in range(24))]
+LOGINS = ["readers", "public", "dbo", "sys", "a]b", "o'neil", *(f"name{number}" for number in range(24))]
 
 MOMENTS = [
     datetime(2025, 6, 30, 23, 50),
@@ -81,7 +81,7 @@ def awkward_tables(seed: int, size: int = 200) -> dict[Table, list[dict]]:
     return {
         schemas.ACCOUNT_FEED: draw.with_copies([draw.extract(number) | draw.account() for number in range(size)]),
         schemas.ENTRY_FEED: draw.with_copies([draw.extract(number) | draw.line() for number in range(size)]),
-        schemas.STG_ACCOUNT: [draw.account() | {"gl_string": key} for key in draw.sample(ACCOUNTS, 25)],
+        schemas.STG_ACCOUNT: [draw.account() | {"gl_string": key} for key in draw.sample(GL_STRINGS, 25)],
         DIM_ACCOUNT: draw.rows(draw.version, size // 2),
         FACT_ENTRY: draw.rows(draw.entry, size // 2),
         schemas.FILE_ARRIVALS: draw.rows(draw.arrival, size // 2),
@@ -89,7 +89,7 @@ def awkward_tables(seed: int, size: int = 200) -> dict[Table, list[dict]]:
         schemas.REGISTRY: draw.rows(draw.load, 20),
         schemas.AUDIT_LOG: draw.rows(draw.run, size),
         schemas.ERROR_LOG: draw.rows(draw.error, size),
-        schemas.PRINCIPALS: [draw.principal(number, name) for number, name in enumerate(PRINCIPALS, -1)],
+        schemas.PRINCIPALS: [draw.principal(number, name) for number, name in enumerate(LOGINS, -1)],
         schemas.PERMISSIONS: draw.with_copies([draw.permission() for _ in range(size)]),
         **draw.sales(size),
     }
@@ -120,19 +120,19 @@ class _Draw(random.Random):
 
     def account(self) -> dict:
         return {
-            "gl_string": self.maybe(ACCOUNTS),
+            "gl_string": self.maybe(GL_STRINGS),
             "account_name": self.maybe(NAMES),
             "owner_email": self.maybe(EMAILS),
             "account_type": self.maybe(TYPES),
             "cost_center": self.maybe([10, -1]),
-            "parent_gl_string": self.maybe(ACCOUNTS),
+            "parent_gl_string": self.maybe(GL_STRINGS),
         }
 
     def line(self) -> dict:
         return {
             "journal_no": self.maybe(JOURNALS),
             "line_no": self.maybe([1, 2, 0, -1]),
-            "gl_string": self.maybe(ACCOUNTS),
+            "gl_string": self.maybe(GL_STRINGS),
             "payee_no": self.maybe(PAYEES),
             "posted_datetime": self.maybe([self.time()]),
             "amount": self.maybe(AMOUNTS),
@@ -141,7 +141,7 @@ class _Draw(random.Random):
         }
 
     def version(self, key: int) -> dict:
-        account = self.pick(ACCOUNTS[:-5]).replace("-", "00")
+        account = self.pick(GL_STRINGS[:-5]).replace("-", "00")
         type1 = {"account_name": self.pick(NAMES), "owner_email": self.pick(EMAILS)}
         type2 = {"account_type": self.pick(TYPES), "cost_center": self.pick([10, -1])}
         return {
@@ -159,7 +159,7 @@ class _Draw(random.Random):
 
     def entry(self, key: int) -> dict:
         line = {"journal_no": self.pick(JOURNALS), "line_no": self.pick([1, 2, 3])}
-        account, payee = self.pick(ACCOUNTS).replace("-", "00"), self.pick(PAYEES)
+        account, payee = self.pick(GL_STRINGS).replace("-", "00"), self.pick(PAYEES)
         posted, amount = self.time(), self.choice(AMOUNTS)
         return {
             "gl_entry_key": key,
@@ -271,7 +271,7 @@ class _Draw(random.Random):
         }
 
     def principal(self, number: int, name: str) -> dict:
-        roles = self.maybe([[self.maybe([*PRINCIPALS, "dropped"]) for _ in range(self.randrange(5))]])
+        roles = self.maybe([[self.maybe([*LOGINS, "dropped"]) for _ in range(self.randrange(5))]])
         return {"principal_id": number, "name": name, "type": self.pick("RRRSUGE"), "member_of": roles}
 
     def permission(self) -> dict:

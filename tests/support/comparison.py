@@ -9,6 +9,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starwright.catalog import all_queries, sql_of
+
+# Surrogate keys that are unique but whose values the SQL leaves open.
+OPEN_KEYS = {"fact_gl_entry_load": "gl_entry_key", "stream_fact_load": "gl_entry_key"}
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement with each table of `data_dir` as a view."""
@@ -27,6 +32,14 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
+def assert_query_result(name: str, rows: DataFrame, data_dir: str) -> None:
+    """The rows are those that the SQL beside the named query gives."""
+    if key := OPEN_KEYS.get(name):
+        assert rows.select(key).dropna().distinct().count() == rows.count()
+        rows = rows.drop(key)
+    assert_matches_sql(rows, sql_of(all_queries()[name]), data_dir)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
