@@ -19,7 +19,7 @@ def match(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame
     to broadcast and the target is not, the rows that the source does not name are passed by the join.
     """
     old, new = _packed(target, key, "old"), _packed(source, key, "new")
-    if not fits_broadcast(source) or not target.inputFiles() or is_small(target):
+    if is_small(target) or not fits_broadcast(source):
         return spread_join(old, new, key, "full")
     new = materialize(new)
     named, others = (old.join(new, list(key), how) for how in ("left_semi", "left_anti"))

@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-import math
 import re
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from starwright.storage.filesystem import Location
-
 # Inputs up to this size are quick even for a single task.
 SMALL_INPUT_SETTING = "spark.starwright.smallInputBytes"
 DEFAULT_SMALL_INPUT = "8m"
 
-MOST_FILES_MEASURED = 64
-
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows come from so little data that it does not matter how they are spread."""
@@ -32,12 +26,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _input_bytes(rows: DataFrame) -> float:
-    """The length of the files behind the rows; infinite if there are many, or if the source is not files."""
-    files = rows.inputFiles()
-    if not 0 < len(files) <= MOST_FILES_MEASURED:
-        return math.inf
-    return sum(Location(rows.sparkSession, unquote(file)).size() for file in files)
+def _input_bytes(rows: DataFrame) -> int:
+    """The size that Spark knows for the tables behind the rows. It takes one of unknown size to be enormous."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(place).stats().sizeInBytes())) for place in range(tables.size()))
 
 
 def _byte_setting(rows: DataFrame, name: str, default: str) -> int:

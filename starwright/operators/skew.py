@@ -6,7 +6,7 @@ A sample only decides how work is divided. Results are exact whichever keys it f
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -107,6 +107,16 @@ def spread_many_to_many(left: DataFrame, right: DataFrame, key: Sequence[str]) -
     return left.join(right, [*key, *salts]).drop(*salts)
 
 
+def per_key(rows: DataFrame, key: Sequence[str], compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`compute(rows)`, for a computation that keeps keys apart but would shuffle more than the rows themselves.
+
+    Ordinary keys are gathered first, after which `compute` needs no shuffle. Hot keys go through it as they lie.
+    """
+    hot = find_hot_keys(rows, key)
+    ordinary = compute(rows.where(~hot.is_hot).repartition(shuffle_partitions(rows), *key))
+    return ordinary.union(compute(rows.where(hot.is_hot))) if hot else ordinary
+
+
 def _spelling(key: Sequence[str]) -> Column:
     # Each value stands behind its length, so different keys, nulls included, never read alike.
     texts = (F.col(name).cast("string") for name in key)

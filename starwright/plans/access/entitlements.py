@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.graph import chain, reachable, shortest
+from starwright.operators.sizing import fits_broadcast, shuffle_partitions
 from starwright.operators.skew import spread_join, spread_many_to_many
 from starwright.plans.setup import read_table
 from starwright.sources.schemas import PERMISSIONS, PRINCIPALS
@@ -68,7 +69,12 @@ def effective_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("grantee_principal_id").alias("holder"), *ENTITLEMENT)
         .agg(F.bool_and(F.col("state") != DENIED).alias("allowed"))
     )
-    return spread_many_to_many(holders, stated, ["holder"]).groupBy("principal_id", *ENTITLEMENT).agg(
+    if fits_broadcast(stated):
+        # With each account's holders in one task, the far larger result of the join needs no shuffle.
+        held = holders.repartition(shuffle_partitions(holders), "principal_id").join(F.broadcast(stated), "holder")
+    else:
+        held = spread_many_to_many(holders, stated, ["holder"])
+    return held.groupBy("principal_id", *ENTITLEMENT).agg(
         F.bool_and("allowed").alias("allowed"),
         F.bool_or(F.col("holder") == F.col("principal_id")).alias("direct"),
         F.count("*").alias("holders"),

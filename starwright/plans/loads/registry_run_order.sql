@@ -1,4 +1,4 @@
--- A chain with more loads than the registry has must go round a cycle.
+-- A chain with more loads than the registry has must contain a cycle.
 WITH RECURSIVE loads AS (
     FROM etl_config WHERE is_active
 ), edges AS (

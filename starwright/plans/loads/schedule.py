@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -31,11 +31,13 @@ SUCCEEDED, FAILED, SKIPPED, BLOCKED, NOT_INSTALLED = "succeeded", "failed", "ski
 
 CYCLE_REPORT = Table(
     "admin/cycle_report",
+    cycle="string",
     etl_config_id="bigint",
     package_name="string",
     sproc_name="string",
     wave="int",
     status="string",
+    execution_guid="string",
     insert_count="bigint",
     update_count="bigint",
     detail="string",
@@ -74,6 +76,7 @@ class Outcome:
     """How one registered load fared in a cycle."""
 
     status: str
+    execution_guid: str | None = None
     counts: Counts = Counts()
     detail: str | None = None
 
@@ -103,35 +106,36 @@ def run_active_loads(
             outcome = _run_once(warehouse, task, loads[task.sproc_name], cycle, at)
         outcomes[task[LOAD_ID]] = outcome
 
-    report = [_report_row(task, outcomes[task[LOAD_ID]]) for task in tasks]
+    report = [{"cycle": cycle, **_report_row(task, outcomes[task[LOAD_ID]])} for task in tasks]
     with warehouse.transaction() as transaction:
-        transaction.replace(CYCLE_REPORT, CYCLE_REPORT.rows(warehouse.spark, report))
-    return warehouse.read(CYCLE_REPORT)
+        transaction.append(CYCLE_REPORT, CYCLE_REPORT.rows(warehouse.spark, report))
+    return transaction.written(CYCLE_REPORT)
 
 
 def _run_once(warehouse: Warehouse, task: Row, load: Load, cycle: str, at: datetime | None) -> Outcome:
     bookmark = f"last cycle of load {task[LOAD_ID]}"
     done = warehouse.snapshot().bookmarks.get(bookmark)
     if done and done["cycle"] == cycle:
-        return Outcome(SUCCEEDED, Counts(done["inserted"], done["updated"]))
+        return Outcome(SUCCEEDED, done["run"], Counts(**done["counts"]))
+    run = Run(warehouse, task.sproc_name, task.package_name or UNKNOWN_TEXT, at).open(task[LOAD_ID])
 
     def load_and_note(transaction: Transaction, load_time: datetime) -> Counts:
         counts = load(transaction, load_time)
-        transaction.bookmarks[bookmark] = {"cycle": cycle, "inserted": counts.inserted, "updated": counts.updated}
+        transaction.bookmarks[bookmark] = {"cycle": cycle, "run": run.execution_guid, "counts": asdict(counts)}
         return counts
 
-    run = Run(warehouse, task.sproc_name, task.package_name or UNKNOWN_TEXT, at).open(task[LOAD_ID])
     try:
-        return Outcome(SUCCEEDED, run.execute(load_and_note))
-    except Exception:
+        return Outcome(SUCCEEDED, run.execution_guid, run.execute(load_and_note))
+    except Exception as error:
         logger.exception("load %s (%s) failed", task[LOAD_ID], task.sproc_name)
-        return Outcome(FAILED, detail=f"see the error log for run {run.execution_guid}")
+        return Outcome(FAILED, run.execution_guid, detail=f"{type(error).__name__}; see the error log")
 
 
 def _report_row(task: Row, outcome: Outcome) -> dict:
     return {
         **{name: task[name] for name in (LOAD_ID, "package_name", "sproc_name", "wave")},
         "status": outcome.status,
+        "execution_guid": outcome.execution_guid,
         "insert_count": outcome.counts.inserted or None,
         "update_count": outcome.counts.updated or None,
         "detail": outcome.detail,

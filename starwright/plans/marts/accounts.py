@@ -11,6 +11,7 @@ from starwright.functions.columns import MONEY_TOTAL, money_total, or_default
 from starwright.operators.dedup import latest
 from starwright.operators.hierarchy import flatten, roll_up
 from starwright.operators.keys import UNKNOWN_KEY
+from starwright.operators.skew import per_key
 from starwright.operators.specs import END, START
 from starwright.plans.ledger import DIM_ACCOUNT, FACT_ENTRY, cleaned_account
 from starwright.plans.setup import read_table
@@ -24,14 +25,15 @@ def dim_monthly_snapshots(
     """The account dimension as it stood at the start of every month from `first` to `last`."""
     months = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
     midnight = F.col("as_of").cast("timestamp_ntz")
-    valid = (
-        read_table(spark, data_dir, DIM_ACCOUNT)
-        .where(F.col("account_key") != UNKNOWN_KEY)
-        .withColumn("as_of", F.explode(months))
-        .where((F.col(START) <= midnight) & (midnight < F.col(END)))
-        .select("as_of", "gl_string", "account_key", "account_name", "account_type", "cost_center")
-    )
-    return latest(valid, ["as_of", "gl_string"], ["account_key"])
+
+    def snapshots(versions: DataFrame) -> DataFrame:
+        dated = versions.select(F.explode(months).alias("as_of"), "*")
+        valid = dated.where((F.col(START) <= midnight) & (midnight < F.col(END))).drop(START, END)
+        return latest(valid, ["gl_string", "as_of"], ["account_key"])
+
+    members = read_table(spark, data_dir, DIM_ACCOUNT).where(F.col("account_key") != UNKNOWN_KEY)
+    shown = members.select("gl_string", "account_key", "account_name", "account_type", "cost_center", START, END)
+    return per_key(shown, ["gl_string"], snapshots)
 
 
 def account_hierarchy_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

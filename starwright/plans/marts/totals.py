@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import money_total, or_default
+from starwright.operators.sizing import fits_broadcast
 from starwright.operators.skew import spread_join
-from starwright.plans.ledger import FACT_ENTRY, LINE_KEY, newest_lines
+from starwright.plans.ledger import ENTRIES, FACT_ENTRY, LINE_KEY, newest_lines
 from starwright.plans.marts.ledger import posted_month
 from starwright.plans.setup import trial_warehouse
 from starwright.sources.schemas import CHANGE_ID, ENTRY_FEED
 from starwright.sources.table import Table
 from starwright.storage.keyed import KeyedTable
-from starwright.storage.scratch import materialize, materialize_and_measure
+from starwright.storage.scratch import materialize_and_measure
 from starwright.storage.warehouse import Transaction
 
 CELL = ["gl_string", "month"]
@@ -35,15 +36,16 @@ LAST_CHANGES = Table(
     new_lines="bigint",
     new_amount="decimal(28,2)",
 )
-# Lines taken over from the fact lack the last two columns: each counts once and yields to any change.
+# The list starts as the fact itself, whose key tells apart lines that were loaded twice. Those rows have no
+# change number, so they yield to any change. `replaced` is what a line counted as before its last change.
 COUNTED_LINES = KeyedTable(
     Table(
         "serving/mart_account_months_lines",
-        **FACT_ENTRY.types_of(*LINE_KEY, *COUNTED_VALUES),
-        copies="bigint",
+        **FACT_ENTRY.types_of(*LINE_KEY, ENTRIES.key, *COUNTED_VALUES),
         source_record_id="bigint",
+        replaced="struct<gl_string: string, posted_datetime: timestamp_ntz, amount: decimal(18,2)>",
     ),
-    LINE_KEY,
+    [*LINE_KEY, ENTRIES.key],
 )
 
 
@@ -52,41 +54,44 @@ def build_totals(transaction: Transaction) -> None:
     transaction.point(COUNTED_LINES.base, transaction.folders(FACT_ENTRY))
     transaction.point(COUNTED_LINES.changes, [])
     transaction.point(TOTALS, [])
-    cells, months = _with_months(_cells(transaction.read(COUNTED_LINES.base).fillna({"copies": 1})))
-    transaction.replace_partitions(TOTALS, cells, "month", months)
+    transaction.replace_partitions(TOTALS, _cells(transaction.read(FACT_ENTRY).withColumn("sign", F.lit(1))), "month")
 
 
 def refresh_totals(transaction: Transaction, feed: DataFrame) -> None:
     """Apply a batch of new and corrected lines. A change older than the one that is counted is ignored."""
-    counted = materialize(COUNTED_LINES.read(transaction, feed.select(*LINE_KEY)).fillna({"copies": 1}))
-    known = counted.groupBy(*LINE_KEY).agg(F.sum("copies").alias("copies"), F.max(CHANGE_ID).alias("counted_id"))
-    lines = newest_lines(feed, COUNTED_VALUES).join(known, LINE_KEY, "left").fillna({"copies": 1})
-    accepted = COUNTED_LINES.upsert(transaction, lines.where(or_default(F.col(CHANGE_ID) > F.col("counted_id"), True)))
-    replaced = spread_join(counted, accepted.select(*LINE_KEY), LINE_KEY, "left_semi")
-
-    shifts = _cells(accepted.unionByName(replaced.withColumn("copies", -F.col("copies"))))
-    shifts, months = _with_months(shifts.where((F.col("line_count") != 0) | (F.col("amount") != 0)))
-    stored = transaction.read(TOTALS, months)
-    changes = (
-        shifts.join(stored.withColumnsRenamed({"line_count": "old_lines", "amount": "old_amount"}), CELL, "left")
-        .withColumns({"old_lines": or_default("old_lines", 0), "old_amount": or_default("old_amount", 0)})
-        .selectExpr("*", "old_lines + line_count AS new_lines", "old_amount + amount AS new_amount")
+    accepted = _accept(transaction, feed)
+    added = accepted.select(*COUNTED_VALUES, F.lit(1).alias("sign"))
+    taken_back = accepted.where("replaced IS NOT NULL").select("replaced.*", F.lit(-1).alias("sign"))
+    shifts, touched = materialize_and_measure(
+        _cells(added.unionByName(taken_back)).where("line_count != 0 OR amount != 0"),
+        months=F.collect_set(F.col("month").cast("string")),
     )
-    transaction.replace(LAST_CHANGES, changes)
-    filled = transaction.read(LAST_CHANGES).where(F.col("new_lines") > 0).select(*CELL, "new_lines", "new_amount")
-    transaction.replace_partitions(TOTALS, stored.join(shifts, CELL, "left_anti").union(filled), "month", months)
 
+    stored = transaction.read(TOTALS, touched["months"])
+    transaction.replace(
+        LAST_CHANGES,
+        shifts.join(stored.toDF(*CELL, "old_lines", "old_amount"), CELL, "left")
+        .fillna({"old_lines": 0, "old_amount": 0})
+        .selectExpr("*", "old_lines + line_count AS new_lines", "old_amount + amount AS new_amount"),
+    )
+    filled = transaction.read(LAST_CHANGES).where("new_lines > 0").select(*CELL, "new_lines", "new_amount")
+    cells = stored.join(shifts, CELL, "left_anti").union(filled)
+    transaction.replace_partitions(TOTALS, cells, "month", emptied=touched["months"])
 
-def _cells(lines: DataFrame) -> DataFrame:
-    weighted = F.col("amount") * F.col("copies").cast("decimal(16,0)")
-    cells = lines.groupBy("gl_string", posted_month())
-    return cells.agg(F.sum("copies").alias("line_count"), money_total(weighted).alias("amount"))
 
+def _accept(transaction: Transaction, feed: DataFrame) -> DataFrame:
+    """Enter the new and corrected lines in the list and return their entries."""
+    counted = COUNTED_LINES.read(transaction, feed.select(*LINE_KEY) if fits_broadcast(feed) else None)
+    before = counted.select(
+        *COUNTED_LINES.key, F.col(CHANGE_ID).alias("counted_id"), F.struct(*COUNTED_VALUES).alias("replaced")
+    )
+    lines = spread_join(before, newest_lines(feed, COUNTED_VALUES), LINE_KEY, "right").fillna({ENTRIES.key: 0})
+    return COUNTED_LINES.upsert(transaction, lines.where(or_default(F.col(CHANGE_ID) > F.col("counted_id"), True)))
 
-def _with_months(cells: DataFrame) -> tuple[DataFrame, set[str]]:
-    """The cells, stored, and their months, of which the calendar allows only so many."""
-    cells, found = materialize_and_measure(cells, months=F.collect_set(F.col("month").cast("string")))
-    return cells, set(found["months"])
+
+def _cells(lines: DataFrame) -> DataFrame:
+    cells = lines.groupBy("gl_string", posted_month())
+    return cells.agg(F.sum("sign").alias("line_count"), money_total(F.col("sign") * F.col("amount")).alias("amount"))
 
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,26 +13,27 @@ from starwright.sources.schemas import ERROR_LOG
 
 # The form in which loads log an error: four labelled numbers, the procedure and the text.
 NUMBER_LABELS = {"error_number": "Error", "severity": "Severity", "error_state": "State", "error_line": "Line"}
-NUMBERS_PATTERN = "".join(f"{label}: (-?[0-9]{{1,9}}) " for label in NUMBER_LABELS.values())
-MESSAGE_PATTERN = rf"(?s)\A{NUMBERS_PATTERN}Procedure: (.*?) MSG: (.*)\z"
+NUMBERS_PATTERN = "".join(f"{label}: -?[0-9]{{1,9}} " for label in NUMBER_LABELS.values())
+TEXT_LABEL = " MSG: "
+MESSAGE_PATTERN = rf"(?s)\A{NUMBERS_PATTERN}Procedure: .*?{TEXT_LABEL}"
 
 BASELINE_DAYS = 7
 
 
 def with_message_fields(errors: DataFrame) -> DataFrame:
     """Split `error_message` into typed fields. A message of any other form is not `parsed` and stays whole."""
-    parsed = F.col("parsed")
-    *numbers, procedure, text = (
-        F.when(parsed, F.regexp_extract("error_message", MESSAGE_PATTERN, group))
-        for group in range(1, len(NUMBER_LABELS) + 3)
-    )
+    message, words = F.col("error_message"), F.col("_words")
+    # Labels and values alternate, and the last value is all the rest.
+    rest_place = 2 * len(NUMBER_LABELS) + 1
+    rest = F.split(words[rest_place], TEXT_LABEL, 2)
     fields = {
-        **{name: F.nullif(number.cast("int"), F.lit(-1)) for name, number in zip(NUMBER_LABELS, numbers, strict=True)},
-        "procedure_name": procedure,
-        "message_text": F.coalesce(text, "error_message"),
+        "parsed": words.isNotNull(),
+        **{name: F.nullif(words[2 * place + 1].cast("int"), F.lit(-1)) for place, name in enumerate(NUMBER_LABELS)},
+        "procedure_name": rest[0],
+        "message_text": F.coalesce(rest[1], message),
     }
-    has_form = or_default(F.col("error_message").rlike(MESSAGE_PATTERN), False)
-    return errors.withColumn("parsed", has_form).withColumns(fields)
+    split = errors.withColumn("_words", F.when(message.rlike(MESSAGE_PATTERN), F.split(message, " ", rest_place + 1)))
+    return split.withColumns(fields).drop("_words")
 
 
 def error_message_parse(spark: SparkSession, data_dir: str) -> DataFrame:

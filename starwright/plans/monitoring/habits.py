@@ -41,9 +41,10 @@ def _traits() -> dict[str, Column]:
 def habit_departures(runs: DataFrame, recent_from: datetime) -> DataFrame:
     """One row per account that was active from `recent_from` on, ranked by how unlike itself it behaved.
 
-    For each trait, the recent mix of values is compared with the earlier one by a likelihood-ratio test,
-    expressed in standard deviations so that busy and quiet accounts compare. The score adds up the five.
-    An account without a past is compared with all accounts. Alike runs within one clock hour count once.
+    For each trait, a likelihood-ratio test weighs the values that the account shows more often than it used to,
+    in standard deviations so that busy and quiet accounts compare. The score adds up the five. Doing less is no
+    sign of misuse, so a load that has gone silent raises nothing. An account without a past is compared with
+    all accounts. Alike runs within one clock hour count once.
     """
     per_trait = _trait_scores(_trait_counts(runs, recent_from))
     score = F.col("score")
@@ -82,16 +83,18 @@ def _trait_scores(counts: DataFrame) -> DataFrame:
     """Per account and trait, the `score` and the value that adds most to it."""
     # Every run shows one value of each trait, so any one trait gives the totals.
     one_trait = counts.where(F.col("trait") == TRAITS[0])
-    (everyone_total,) = one_trait.agg(or_default(F.sum("earlier"), 0)).first()
+    all_earlier, all_recent = one_trait.agg(F.sum("earlier"), F.sum("recent")).fillna(0).first()
     totals = one_trait.groupBy("userid").agg(*(F.sum(name).alias(f"{name}_total") for name in ("earlier", "recent")))
-    common_share = (F.sum("earlier") + 0.5) / (everyone_total + 0.5)
+    common_share = (F.sum("earlier") + 0.5) / (all_earlier + 0.5)
     common = counts.groupBy("trait", "value").agg(common_share.alias("common_share"))
     cells = spread_join(counts, totals.where(F.col("recent_total") > 0), ["userid"])
     cells = spread_join(cells, common, ["trait", "value"], probe=counts)
 
     evidence = F.col("earlier_total") + BORROWED_RUNS
-    expected = F.col("recent_total") * (F.col("earlier") + BORROWED_RUNS * F.col("common_share")) / evidence
-    surprise = or_default(2 * F.col("recent") * F.log(F.col("recent") / expected), 0.0)
+    usual_total = F.col("earlier_total") * all_recent / max(all_earlier, 1)
+    usual_share = (F.col("earlier") + BORROWED_RUNS * F.col("common_share")) / evidence
+    seen, expected = F.col("recent"), F.greatest("recent_total", usual_total) * usual_share
+    surprise = F.when(seen > expected, 2 * (seen * F.log(seen / expected) - seen + expected)).otherwise(0.0)
     tests = cells.groupBy("userid", "trait", "earlier_total", "recent_total").agg(
         exact_sum(surprise).alias("statistic"),
         F.greatest(F.count("*") - 1, F.lit(1)).alias("freedom"),

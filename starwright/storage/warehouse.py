@@ -89,15 +89,20 @@ class Transaction(Snapshot):
         self.tables[table.path] = self.folders(table) + ([folder] if row_count else [])
         return row_count
 
-    def replace_partitions(self, table: Table, rows: DataFrame, column: str, partitions: Collection[str]) -> None:
-        """Replace the listed values of `column`, given as text. The other partitions keep their files."""
+    def replace_partitions(self, table: Table, rows: DataFrame, column: str, emptied: Collection[str] = ()) -> None:
+        """Replace the values of `column` that `rows` have or `emptied` lists as text. The others keep their files."""
         folder = self._new_folder(table)
         routed = table.conform(rows).withColumn(PARTITION, F.col(column).cast("string"))
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         routed.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(folder)
-        written = (f"{folder}/{PARTITION}={value}" for value in sorted(partitions))
-        kept = [old for old in self.folders(table) if _partition_of(old) not in partitions]
-        self.point(table, kept + [new for new in written if Location(self.spark, new).exists()])
+        written = [f"{folder}/{name}" for name in Location(self.spark, folder).names() if name.startswith(PARTITION)]
+        replaced = {*emptied, *map(_partition_of, written)}
+        self.point(table, [old for old in self.folders(table) if _partition_of(old) not in replaced] + sorted(written))
+
+    def compact(self, table: Table, most_folders: int) -> None:
+        """Rewrite a table that appends have scattered over too many folders. Not for those read by `take_unread`."""
+        if len(self.folders(table)) > most_folders:
+            self.replace(table, self.read(table))
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this transaction has written to a table."""

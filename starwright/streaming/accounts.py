@@ -10,7 +10,7 @@ from starwright.operators.history import build_history
 from starwright.operators.skew import spread_join
 from starwright.operators.specs import CURRENT, END, START
 from starwright.plans.ledger import ACCOUNTS, DIM_ACCOUNT, account_changes, with_end_as_text
-from starwright.plans.setup import quarantine_incomplete, trial_warehouse
+from starwright.plans.setup import quarantine_incomplete, quarantine_of, trial_warehouse
 from starwright.sources.schemas import ACCOUNT_FEED, CHANGE_ID, CHANGE_TIME, STG_ACCOUNT
 from starwright.sources.table import Table
 from starwright.storage.keyed import KeyedTable
@@ -64,8 +64,8 @@ def _update_history(transaction: Transaction, changes: DataFrame) -> Counts:
     return upsert_with_keys(transaction, LIVE_DIMENSION, versions, ACCOUNTS.key, removed=differences.where(is_gone))
 
 
-STAGE_ACCOUNTS = StreamJob("stg_account_merge", [ACCOUNT_FEED], _merge_staging)
-ACCOUNT_HISTORY = StreamJob("dim_history", [ACCOUNT_FEED], _update_history, account_changes)
+STAGE_ACCOUNTS = StreamJob("stg_account_merge", [ACCOUNT_FEED], _merge_staging, memory=[quarantine_of(ACCOUNT_FEED)])
+ACCOUNT_HISTORY = StreamJob("dim_history", [ACCOUNT_FEED], _update_history, account_changes, memory=[SEEN_CHANGES])
 
 
 def stream_stg_account_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,8 +109,10 @@ def _update_run_alerts(transaction: Transaction, batch: DataFrame) -> None:
     RUN_ALERTS.upsert(transaction, spread_join(matched, owners, ["package_id"], "left").fillna({"owner": UNKNOWN_TEXT}))
 
 
-ALERT_ON_BURSTS = StreamJob("error_bursts", [ERROR_LOG], _update_bursts, _named_errors)
-ALERT_ON_FAILED_RUNS = StreamJob("failed_run_alerts", [ERROR_LOG, AUDIT_LOG], _update_run_alerts, _errors_and_runs)
+ALERT_ON_BURSTS = StreamJob("error_bursts", [ERROR_LOG], _update_bursts, _named_errors, memory=[SEEN_ERRORS])
+ALERT_ON_FAILED_RUNS = StreamJob(
+    "failed_run_alerts", [ERROR_LOG, AUDIT_LOG], _update_run_alerts, _errors_and_runs, memory=[SEEN_RUNS]
+)
 
 
 def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from starwright.operators.lookup import VersionLookup
 from starwright.operators.specs import LOADED, UPDATED
 from starwright.plans.ledger import ACCOUNTS, DIM_ACCOUNT, ENTRIES, FACT_ENTRY, LINE_KEY, REQUIRED_IN_LINE, line_changes
 from starwright.plans.marts.totals import COUNTED_VALUES, TOTALS, refresh_totals
-from starwright.plans.setup import quarantine_incomplete
+from starwright.plans.setup import quarantine_incomplete, quarantine_of
 from starwright.sources.schemas import CHANGE_ID, CHANGE_TIME, ENTRY_FEED, LANDED
 from starwright.sources.table import Table
 from starwright.storage.keyed import KeyedTable
@@ -72,7 +72,7 @@ def _counted_columns(feed: DataFrame) -> DataFrame:
     return feed.select(*LINE_KEY, *COUNTED_VALUES, CHANGE_ID)
 
 
-LOAD_FACT = StreamJob("fact_load", [ENTRY_FEED], _load_fact, audited=True)
+LOAD_FACT = StreamJob("fact_load", [ENTRY_FEED], _load_fact, audited=True, memory=[quarantine_of(ENTRY_FEED)])
 LEDGER_TOTALS = StreamJob("ledger_totals", [ENTRY_FEED], refresh_totals, _counted_columns)
 MONITOR_FEED = StreamJob("landing_monitor", [ENTRY_FEED], _count_changes, _first_sightings)
 

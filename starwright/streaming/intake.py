@@ -48,16 +48,21 @@ PAGES = KeyedTable(
 
 
 def _take_in_files(transaction: Transaction, arrivals: DataFrame) -> None:
-    unverified, verified = arrivals.where("NOT verified"), arrivals.where("verified")
-    transaction.append(UNVERIFIED_FILES, unverified.withColumn("reason", first_label(checksum_faults())))
-    sightings = materialize(verified.select("sha256", "bytes", *ARRIVAL_ORDER))
-    landed_before = CONTENT_LOG.read(transaction, sightings.select("sha256"))
-    transaction.append(RAW_CONTENTS, without_copies(verified, "sha256").join(landed_before, "sha256", "left_anti"))
+    """Hash each content once, and decide on the narrow rows which arrivals to land or quarantine."""
+    checked = materialize(with_checksum(arrivals).drop("content"))
+    refused = checked.where("NOT verified").select("arrival_id", first_label(checksum_faults()).alias("reason"))
+    transaction.append(UNVERIFIED_FILES, arrivals.join(refused, "arrival_id"))
+
+    verified = checked.where("verified")
+    landed_before = CONTENT_LOG.read(transaction, verified.select("sha256"))
+    firsts = verified.groupBy("sha256").agg(F.min("arrival_id").alias("arrival_id"))
+    transaction.append(RAW_CONTENTS, arrivals.join(firsts.join(landed_before, "sha256", "left_anti"), "arrival_id"))
+
     entry = {"first": F.struct(*ARRIVAL_ORDER), "arrivals": F.lit(1), "last_arrived": F.col("arrived_datetime")}
     accumulate(
         transaction,
         CONTENT_LOG,
-        sightings.withColumns(entry),
+        verified.withColumns(entry),
         bytes=F.max("bytes"),
         first=F.min("first"),
         arrivals=F.sum("arrivals"),
@@ -76,8 +81,8 @@ def _land_pages(transaction: Transaction, responses: DataFrame) -> None:
     accumulate(transaction, PAGES, calls, calls=F.sum("calls"), good_calls=F.sum("good_calls"), answer=F.max("answer"))
 
 
-TAKE_IN_FILES = StreamJob("file_intake", [FILE_ARRIVALS], _take_in_files, with_checksum)
-LAND_PAGES = StreamJob("api_pages", [API_RESPONSES], _land_pages)
+TAKE_IN_FILES = StreamJob("file_intake", [FILE_ARRIVALS], _take_in_files)
+LAND_PAGES = StreamJob("api_pages", [API_RESPONSES], _land_pages, memory=[SEEN_RESPONSES])
 
 
 def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ class StreamJob:
 
     A batch's writes are published together with its number. After a stop Spark offers the last batch again,
     and it is applied only if that number is not published yet. An `audited` job returns its counts from
-    `apply` and gets an audit row per batch.
+    `apply` and gets an audit row per batch. Its `memory` is the tables that every batch appends to and reads
+    back; they are compacted every `compact_after` batches.
     """
 
     name: str
@@ -32,6 +33,8 @@ class StreamJob:
     apply: Callable[[Transaction, DataFrame], Counts | None]
     prepare: Callable[..., DataFrame] = lambda stream: stream
     audited: bool = False
+    memory: Sequence[Table] = ()
+    compact_after: int = 32
 
     def start(self, warehouse: Warehouse, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on any streams with the sources' columns: `every` so often, or else until they are drained."""
@@ -68,7 +71,10 @@ class StreamJob:
 
         def load(transaction: Transaction, at: datetime) -> Counts | None:
             transaction.bookmarks[bookmark] = batch_id
-            return self.apply(transaction, batch)
+            counts = self.apply(transaction, batch)
+            for table in self.memory:
+                transaction.compact(table, self.compact_after)
+            return counts
 
         if self.audited:
             Procedure(f"stream.{self.name}", load).run(warehouse, self.name)

@@ -58,7 +58,7 @@ def test_latest_reduces_each_key_before_the_shuffle(lopsided):
 
 
 @pytest.mark.parametrize(("threshold", "fits"), [("10MB", True), ("10485760", True), ("1k", False), ("-1", False)])
-def test_broadcast_check_follows_the_session(spark, lopsided, as_if_huge, threshold, fits):
+def test_broadcast_check_follows_the_session(spark, lopsided, partners, as_if_huge, threshold, fits):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert fits_broadcast(materialize(lopsided)) == fits
-    assert not fits_broadcast(lopsided)
+    assert not fits_broadcast(lopsided.join(partners, "key")), "Spark does not know the size of `partners`"

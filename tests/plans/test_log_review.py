@@ -34,6 +34,8 @@ def test_accounts_that_change_one_habit_rank_first_with_that_trait(spark, tmp_pa
             "insert_count": draw.randrange(500, 2000),
         }
         runs.append(run | DEPARTURES[user](run) if user in DEPARTURES and days_ago <= 5 else run)
+        if user == "a" and days_ago > 7:
+            runs += [run | {"sproc_name": f"dbo.gone_silent_{number}"} for number in range(5)]
     data_dir = deliver(tmp_path, {AUDIT_LOG: runs, ERROR_LOG: [{"execution_guid": "failed"}]})
 
     ranking = sorted(account_activity_anomalies(spark, data_dir).collect())

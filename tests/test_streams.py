@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from unittest.mock import patch
@@ -37,6 +38,7 @@ def dealt_dir(tmp_path_factory):
 
 def run_with_crashes(job, warehouse, data_dir):
     """One file per batch, with a crash just before the second batch is published and another just after."""
+    job = replace(job, compact_after=1)
     publish, bookmark = warehouse.publish, f"last batch of {job.name}"
 
     def drain():
@@ -56,6 +58,7 @@ def run_with_crashes(job, warehouse, data_dir):
             drain()
     drain()
     assert warehouse.snapshot().bookmarks[bookmark] == BATCHES - 1
+    assert all(len(warehouse.snapshot().folders(table)) == 1 for table in job.memory)
 
 
 @pytest.mark.parametrize("name", STREAM_QUERIES)
