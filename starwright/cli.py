@@ -9,10 +9,11 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import functions as F
 
 from starwright.catalog import all_queries
-from starwright.control.audit import MANUAL_PACKAGE
+from starwright.control.audit import MANUAL_PACKAGE, Run, close_run
 from starwright.control.project import Project
 from starwright.functions.times import now
 from starwright.plans.ingest.extracts import EXTRACT_ACCOUNTS, EXTRACT_ENTRIES
+from starwright.plans.ledger import FACT_ENTRY
 from starwright.plans.loads.accounts import LOAD_ACCOUNTS, LOAD_STAGED_ACCOUNTS, MERGE_STAGING, OVERWRITE_ACCOUNTS
 from starwright.plans.loads.catch_up import catch_up
 from starwright.plans.loads.entries import LOAD_ENTRIES, LOAD_UNIQUE_ENTRIES, REKEY_ENTRIES
@@ -23,6 +24,7 @@ from starwright.plans.marts.ledger import PUBLISH_LEDGER_MART
 from starwright.plans.monitoring.runs import close_out_audit
 from starwright.plans.setup import DELIVERABLE_TABLES, attach
 from starwright.session import build_session
+from starwright.storage.loading import bucket_fact
 from starwright.storage.warehouse import Warehouse
 from starwright.streaming.accounts import ACCOUNT_HISTORY, STAGE_ACCOUNTS
 from starwright.streaming.alerts import ALERT_ON_BURSTS, ALERT_ON_FAILED_RUNS
@@ -92,6 +94,17 @@ def _load(options: argparse.Namespace) -> None:
     print(f"{run.execution_guid}: {run.counts.inserted} inserted, {run.counts.updated} updated")
 
 
+def _open_run(options: argparse.Namespace) -> None:
+    """Open an audit row for a scheduled load and print its execution guid."""
+    run = Run(_warehouse(options), PROCEDURES[options.name].name, options.package)
+    print(run.open(options.package_id).execution_guid)
+
+
+def _close_run(options: argparse.Namespace) -> None:
+    """Set the end time of an audit row that was opened with open-run."""
+    close_run(_warehouse(options), options.guid)
+
+
 def _cycle(options: argparse.Namespace) -> int:
     """Run the registry's active loads in dependency order, or resume them."""
     warehouse, project = _warehouse(options), options.project
@@ -122,6 +135,11 @@ def _stream(options: argparse.Namespace) -> None:
     STREAMS[options.name].run(_warehouse(options), options.data, every=options.every)
 
 
+def _bucket(options: argparse.Namespace) -> None:
+    """Store the ledger fact in buckets, so that loads no longer shuffle it."""
+    bucket_fact(_warehouse(options), FACT_ENTRY, options.count)
+
+
 def _superseded(options: argparse.Namespace) -> None:
     """List the folders that recent versions no longer use, for the storage system to expire."""
     print(*_warehouse(options).superseded_folders(options.keep), sep="\n")
@@ -153,9 +171,12 @@ def _parser() -> argparse.ArgumentParser:
     load = add(_load, "warehouse", names=PROCEDURES)
     load.add_argument("--package", default=MANUAL_PACKAGE, help="the caller's name for the error log")
     load.add_argument("--execution-guid", help="the audit row that the caller has opened")
+    add(_open_run, "warehouse", "package", names=PROCEDURES).add_argument("package_id", type=int)
+    add(_close_run, "warehouse", "guid")
     add(_refresh, "warehouse", "label")
     add(_catch_up, "warehouse")
     add(_close_out, "warehouse")
     add(_stream, "warehouse", "data", names=STREAMS).add_argument("--every", help="keep running, as in '1 minute'")
+    add(_bucket, "warehouse").add_argument("count", type=int)
     add(_superseded, "warehouse").add_argument("--keep", type=int, default=100, help="how many versions are recent")
     return parser

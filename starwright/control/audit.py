@@ -93,9 +93,7 @@ class Run:
 
     def join(self, execution_guid: str) -> Run:
         """Work under an audit row that the caller has opened. If there is none, no counts are recorded."""
-        rows = AUDIT.read(self.warehouse.snapshot()).where(F.col("execution_guid") == execution_guid)
-        found = rows.orderBy(F.desc("etl_audit_id")).first()
-        self.execution_guid, self._entry = execution_guid, found and found.asDict()
+        self.execution_guid, self._entry = execution_guid, _find_entry(self.warehouse, execution_guid)
         return self
 
     def execute(self, load: Load) -> Counts:
@@ -103,26 +101,14 @@ class Run:
         try:
             with self.warehouse.transaction() as transaction:
                 counts = load(transaction, self._clock())
-                self._record(transaction, counts)
+                if self._entry is not None:
+                    _update_entry(transaction, self._entry | logged_counts(counts), self._clock(), self._owns_entry)
         except Exception as error:
             self._log(error)
             raise
         self.counts = counts
         return counts
 
-    def _record(self, transaction: Transaction, counts: Counts) -> None:
-        if self._entry is None:
-            return
-        finished = self._clock()
-        entry = self._entry | {
-            "insert_count": counts.inserted or None,
-            "update_count": counts.updated or None,
-            "modified_datetime": finished,
-        }
-        if self._owns_entry:
-            entry["end_time"] = finished
-        AUDIT.upsert(transaction, AUDIT_LOG.row(transaction.spark, **entry))
-
     def _log(self, error: Exception) -> None:
         failed, context = self._clock(), self.warehouse.spark.sparkContext
         object_name = self.procedure.rpartition(".")[2]
@@ -146,6 +132,20 @@ class Run:
             error.add_note(f"The error log could not be written either: {log_error}")
 
 
+def close_run(warehouse: Warehouse, execution_guid: str) -> None:
+    """Set the end time of a run. This is for the caller that opened its audit row and handed the guid to a load."""
+    entry = _find_entry(warehouse, execution_guid)
+    if entry is None:
+        raise LookupError(f"the audit log has no run {execution_guid}")
+    with warehouse.transaction() as transaction:
+        _update_entry(transaction, entry, now(), ends=True)
+
+
+def logged_counts(counts: Counts) -> dict[str, int | None]:
+    """Counts as the logs hold them: zero is null."""
+    return {"insert_count": counts.inserted or None, "update_count": counts.updated or None}
+
+
 def error_message(error: BaseException, procedure: str) -> str:
     """An exception in the error log's fixed form. Numbers that it does not carry are -1."""
     frames = traceback.extract_tb(error.__traceback__)
@@ -160,6 +160,17 @@ def error_message(error: BaseException, procedure: str) -> str:
     return " ".join(f"{label}: {value}" for label, value in fields.items())[:MESSAGE_LENGTH]
 
 
+def _find_entry(warehouse: Warehouse, execution_guid: str) -> dict | None:
+    rows = AUDIT.read(warehouse.snapshot()).where(F.col("execution_guid") == execution_guid)
+    found = rows.orderBy(F.desc("etl_audit_id")).first()
+    return found and found.asDict()
+
+
+def _update_entry(transaction: Transaction, entry: dict, at: datetime, ends: bool) -> None:
+    stamps = {"modified_datetime": at, "end_time": at if ends else entry.get("end_time")}
+    AUDIT.upsert(transaction, AUDIT_LOG.rows(transaction.spark, [entry | stamps]))
+
+
 def _append_numbered(warehouse: Warehouse, log: Table, entry: dict) -> dict:
     """Publish one log row under the next id and return it. Both logs are created if they are missing."""
     id_column, bookmark = f"{log.name}_id", f"last id of {log.path}"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from starwright.functions.columns import all_present, typed_columns
 from starwright.operators.actions import Counts
-from starwright.operators.constraints import enforce, orphans, repeated_keys
+from starwright.operators.constraints import enforce, enforce_foreign_keys, repeated_keys
 from starwright.operators.dimension import with_defaults
 from starwright.operators.lookup import VersionLookup, lookup_current
 from starwright.operators.specs import CURRENT, END, START, UPDATE_HASH, DimensionSpec, FactSpec
@@ -109,10 +109,8 @@ class FactLoad:
         for reference in self.references:
             keyed = reference.look_up(transaction, keyed, probe=rows)
         counts = load_fact(transaction, spec, spec.with_hashes(keyed), at)
-
-        fact = transaction.read(spec.table)
-        keys = {reference.key: reference.members(transaction) for reference in self.references}
-        enforce({f"{key} without a member": orphans(fact.select(key), members, [key]) for key, members in keys.items()})
+        members = {reference.key: reference.members(transaction) for reference in self.references}
+        enforce_foreign_keys(transaction.read(spec.table), members)
         return counts
 
 

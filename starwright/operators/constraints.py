@@ -30,6 +30,11 @@ def enforce(checks: Mapping[str, DataFrame]) -> None:
         raise ConstraintViolation(violations)
 
 
+def enforce_foreign_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
+    """Raise unless every key of the fact is found in its dimension, given by the name of that key."""
+    enforce({f"{key} without a member": unresolved_keys(fact, members, [key]) for key, members in dimensions.items()})
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> DataFrame:
     """Keys that occur more than once, with their `row_count` and any further aggregates."""
     extras = (value.alias(name) for name, value in aggregates.items())
@@ -53,6 +58,12 @@ def orphans(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> Data
     return unmatched.select(*children.columns)
 
 
+def unresolved_keys(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The foreign keys of `orphans` with their `row_count`. Cheaper, as the rows are counted before the join."""
+    counted = children.where(all_present(key)).groupBy(*key).agg(F.count("*").alias("row_count"))
+    return counted.join(parents.select(*key).distinct(), list(key), "left_anti")
+
+
 def column_violations(rows: DataFrame, columns: Sequence[str], row_id: str, max_length: int) -> DataFrame:
     """Per column, how many values are null or too long, and the first row where one is. One scan in all."""
     types = dict(rows.dtypes)

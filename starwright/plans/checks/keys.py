@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.operators.constraints import orphans, repeated_keys
+from starwright.operators.constraints import repeated_keys, unresolved_keys
 from starwright.operators.specs import CURRENT
 from starwright.plans.ledger import DIM_ACCOUNT, FACT_ENTRY, LINE_KEY
 from starwright.plans.setup import read_table
@@ -29,7 +29,7 @@ def key_constraint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         _unique(AUDIT_LOG.name, "primary key", audit, ["etl_audit_id"]),
         _unique(AUDIT_LOG.name, "unique", audit, ["execution_guid"]),
         _unique(ERROR_LOG.name, "primary key", errors, ["etl_error_log_id"]),
-        _foreign(ERROR_LOG.name, errors, audit.select("execution_guid").distinct(), ["execution_guid"]),
+        _foreign(ERROR_LOG.name, errors, audit, ["execution_guid"]),
     )
     return reduce(DataFrame.union, rules).withColumn("holds", F.col("violating_rows") == 0)
 
@@ -39,8 +39,7 @@ def _unique(table: str, rule: str, rows: DataFrame, key: list[str]) -> DataFrame
 
 
 def _foreign(table: str, rows: DataFrame, parents: DataFrame, key: list[str]) -> DataFrame:
-    violations = orphans(rows.select(*key), parents, key).withColumn("row_count", F.lit(1))
-    return _summary(table, "foreign key", key, violations)
+    return _summary(table, "foreign key", key, unresolved_keys(rows, parents, key))
 
 
 def _summary(table: str, rule: str, key: list[str], violations: DataFrame) -> DataFrame:

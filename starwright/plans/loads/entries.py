@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.control.audit import AUDIT, Procedure, Run
+from starwright.control.audit import AUDIT, Procedure, Run, logged_counts
 from starwright.control.definitions import REPEATED_KEYS
 from starwright.functions.columns import all_present, money_total
 from starwright.functions.times import moment
@@ -171,13 +171,9 @@ def fact_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir)
 
     def outcome(attempt: int, run: Run) -> DataFrame:
-        published = run.counts or Counts()
-        return fact_totals(warehouse.read(FACT_ENTRY)).select(
-            F.lit(attempt).alias("attempt"),
-            F.lit(published.inserted or None).cast("bigint").alias("insert_count"),
-            F.lit(published.updated or None).cast("bigint").alias("update_count"),
-            "*",
-        )
+        published = logged_counts(run.counts or Counts())
+        counts = (F.lit(count).cast("bigint").alias(name) for name, count in published.items())
+        return fact_totals(warehouse.read(FACT_ENTRY)).select(F.lit(attempt).alias("attempt"), *counts, "*")
 
     stopped = Run(warehouse, LOAD_ENTRIES.name, PACKAGE, LOAD_TIME).open()
     LOAD_ENTRIES.load(warehouse.begin(), LOAD_TIME)

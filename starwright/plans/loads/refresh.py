@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starwright.control.audit import Load, Procedure
 from starwright.functions.columns import all_present
 from starwright.operators.actions import Counts
-from starwright.operators.constraints import current_row_faults, enforce, orphans, repeated_keys
+from starwright.operators.constraints import current_row_faults, enforce, repeated_keys, unresolved_keys
 from starwright.operators.dedup import latest
 from starwright.operators.lookup import lookup_current
 from starwright.operators.reconcile import unequal_totals
@@ -75,7 +75,7 @@ def _load_fact(transaction: Transaction, at: datetime) -> Counts:
             "accounts with several current rows": current_row_faults(dimension, ACCOUNTS).where("current_rows > 1"),
             "repeated entry keys": repeated_keys(fact, [ENTRIES.key]),
             "repeated ledger lines": repeated_keys(fact, LINE_KEY),
-            "lines without an account": orphans(fact.select(ACCOUNTS.key), dimension, [ACCOUNTS.key]),
+            "account keys without a member": unresolved_keys(fact, dimension, [ACCOUNTS.key]),
             "fact totals that differ from staging": unequal_totals(counted_amounts(fact), counted_amounts(staged)),
         }
     )

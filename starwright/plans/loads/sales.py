@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starwright.control.audit import Procedure
 from starwright.operators.actions import Counts
-from starwright.operators.constraints import enforce, orphans
+from starwright.operators.constraints import enforce_foreign_keys
 from starwright.operators.dimension import with_defaults
 from starwright.operators.keys import UNKNOWN_KEY, with_unknown_member
 from starwright.operators.skew import spread_join
@@ -100,14 +100,8 @@ def _load_star(transaction: Transaction, at: datetime) -> Counts:
         keyed = dimension.look_up(transaction, keyed, probe=items if dimension.id in items.columns else None)
     line_count = transaction.replace(FACT_ORDER_LINE, keyed)
 
-    fact = transaction.read(FACT_ORDER_LINE)
-    specs = (dimension.spec for dimension in DIMENSIONS)
-    enforce(
-        {
-            f"keys missing from {spec.name}": orphans(fact.select(spec.key), transaction.read(spec.table), [spec.key])
-            for spec in specs
-        }
-    )
+    members = {dimension.spec.key: transaction.read(dimension.spec.table) for dimension in DIMENSIONS}
+    enforce_foreign_keys(transaction.read(FACT_ORDER_LINE), members)
     return counts + Counts(inserted=line_count)
 
 

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.control.audit import Load, Run
+from starwright.control.audit import Load, Run, logged_counts
 from starwright.control.registry import LOAD_ID, active_loads, register_loads, run_order
 from starwright.operators.actions import Counts
 from starwright.operators.keys import UNKNOWN_TEXT
@@ -136,8 +136,7 @@ def _report_row(task: Row, outcome: Outcome) -> dict:
         **{name: task[name] for name in (LOAD_ID, "package_name", "sproc_name", "wave")},
         "status": outcome.status,
         "execution_guid": outcome.execution_guid,
-        "insert_count": outcome.counts.inserted or None,
-        "update_count": outcome.counts.updated or None,
+        **logged_counts(outcome.counts),
         "detail": outcome.detail,
     }
 

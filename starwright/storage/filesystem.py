@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import SparkSession
 
+_RENAMING = threading.Lock()
+
 
 class Location:
     """A path on a Hadoop-compatible file system."""
@@ -50,7 +54,9 @@ class Location:
 
     def rename_if_free(self, target: Location) -> bool:
         """Move the file to `target` unless something is there already."""
-        return not target.exists() and self._files.rename(self._path, target._path)
+        # Not every file system refuses to overwrite, so at least the jobs of this process take turns.
+        with _RENAMING:
+            return not target.exists() and self._files.rename(self._path, target._path)
 
     def remove(self) -> None:
         """Delete the folder now."""

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from starwright.operators.actions import Counts, count_actions
 from starwright.operators.dimension import merge_dimension
 from starwright.operators.fact import merge_fact
-from starwright.operators.specs import DimensionSpec, FactSpec
+from starwright.operators.specs import NK_HASH, DimensionSpec, FactSpec
 from starwright.operators.staging import upsert
 from starwright.sources.table import Table
-from starwright.storage.warehouse import Transaction
+from starwright.storage.buckets import Buckets
+from starwright.storage.warehouse import Transaction, Warehouse
 
 
 def load_staging(transaction: Transaction, table: Table, source: DataFrame, key: Sequence[str]) -> Counts:
@@ -32,6 +33,19 @@ def load_dimension(
 
 
 def load_fact(transaction: Transaction, spec: FactSpec, source: DataFrame, at: datetime) -> Counts:
-    """Merge one hashed row per natural key, with its dimension keys, into a fact."""
-    merged = merge_fact(transaction.read(spec.table), source, spec, at)
-    return count_actions(merged, partial(transaction.replace, spec.table))
+    """Merge one hashed row per natural key, with its dimension keys, into a fact. A bucketed fact stays so."""
+    write = partial(transaction.replace, spec.table)
+    if buckets := Buckets.of(transaction.folders(spec.table)):
+        source, write = buckets.gather(source), partial(transaction.replace_bucketed, spec.table, buckets=buckets)
+    return count_actions(merge_fact(transaction.read(spec.table), source, spec, at), write)
+
+
+def bucket_fact(warehouse: Warehouse, table: Table, count: int) -> None:
+    """Shuffle a fact once into `count` buckets of its natural key, after which no load shuffles it again.
+
+    Choose at least as many buckets as the loads have shuffle partitions. All rows of a key share a bucket, so
+    remove repeated keys first if there are very many.
+    """
+    buckets = Buckets(NK_HASH, count)
+    with warehouse.transaction() as transaction:
+        transaction.replace_bucketed(table, buckets.gather(transaction.read(table)), buckets)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.sources.table import Table
+from starwright.storage.buckets import Buckets
 from starwright.storage.filesystem import Location
 from starwright.storage.scratch import scratch_scope
 
@@ -54,6 +55,8 @@ class Snapshot:
         return self._scan(table, folders)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if buckets := Buckets.of(folders):
+            return buckets.read(self.spark, table.ddl, *folders)
         return self.spark.read.schema(table.ddl).parquet(*folders) if folders else table.empty(self.spark)
 
 
@@ -82,6 +85,10 @@ class Transaction(Snapshot):
         self.point(table, [folder])
         return row_count
 
+    def replace_bucketed(self, table: Table, rows: DataFrame, buckets: Buckets) -> None:
+        """Like `replace`, in a layout that later joins need not shuffle."""
+        self.point(table, [buckets.write(table.conform(rows), self._new_folder(table))])
+
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to the table and return their number."""
         folder = self._new_folder(table)

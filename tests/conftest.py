@@ -7,16 +7,12 @@ from pathlib import Path
 
 import pytest
 
-from starwright.operators.sizing import SMALL_INPUT_SETTING
-from starwright.operators.skew import PIECE_ROWS_SETTING
 from starwright.session import build_session
 from starwright.storage.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
+from tests.support.session import AS_IF_HUGE, settings
 from tests.support.tables import deliver
 
-# With these, a few rows take the paths of a huge table: nothing is broadcast and hot keys are split.
-AS_IF_HUGE = {PIECE_ROWS_SETTING: "2", SMALL_INPUT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -40,11 +36,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    for name, value in AS_IF_HUGE.items():
-        spark.conf.set(name, value)
-    yield
-    for name in AS_IF_HUGE:
-        spark.conf.unset(name)
+    with settings(spark, AS_IF_HUGE):
+        yield
 
 
 @pytest.fixture(params=["small", "huge"])

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import re
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.operators.actions import ACTION, INSERT, UPDATE
+from starwright.operators.actions import ACTION, INSERT, UPDATE, Counts
+from starwright.operators.constraints import repeated_keys
 from starwright.operators.fact import merge_fact
 from starwright.operators.sizing import SMALL_INPUT_SETTING
 from starwright.operators.specs import LOADED, UPDATED, FactSpec
 from starwright.plans.ledger import ENTRIES, FACT_ENTRY, line_changes, newest_hashed
 from starwright.sources.schemas import ENTRY_FEED
+from starwright.storage.loading import bucket_fact, load_fact
 from starwright.storage.scratch import materialize
-from tests.support.frames import plan_of, tuples
+from tests.support.frames import plan_of, shuffles, tuples
+from tests.support.session import settings
 
 SPEC = FactSpec(
     name="fact_sale",
@@ -39,9 +41,8 @@ def stored(spark):
 
 @pytest.fixture
 def large_target(spark):
-    spark.conf.set(SMALL_INPUT_SETTING, "0")
-    yield
-    spark.conf.unset(SMALL_INPUT_SETTING)
+    with settings(spark, {SMALL_INPUT_SETTING: "0"}):
+        yield
 
 
 @pytest.mark.parametrize("circumstances", ["spark", "as_if_huge", "large_target"])
@@ -67,4 +68,21 @@ def test_rows_that_a_small_source_leaves_alone_are_not_shuffled(spark, stored, l
 def test_picking_the_newest_lines_and_merging_them_shuffles_each_side_once(spark, sample_dir):
     changes = line_changes(ENTRY_FEED.read(spark, sample_dir)).withColumn("account_key", F.lit(-1))
     merged = merge_fact(FACT_ENTRY.read(spark, sample_dir), newest_hashed(changes), ENTRIES, TUESDAY)
-    assert len(re.findall(r"\(\d+\) Exchange", plan_of(merged))) == 2
+    assert shuffles(merged) == 2
+
+
+@pytest.mark.parametrize("circumstances", ["as_if_huge", "large_target"])
+def test_a_bucketed_fact_stays_so_and_is_never_shuffled(spark, warehouse, request, circumstances):
+    request.getfixturevalue(circumstances)
+    bucket_fact(warehouse, SPEC.table, 12)
+    counts = []
+    for night, receipts in enumerate([range(300), range(200, 400)]):
+        with warehouse.transaction() as transaction:
+            counts.append(load_fact(transaction, SPEC, sales(spark, [(n, night, 7) for n in receipts]), MONDAY))
+
+    fact = warehouse.read(SPEC.table)
+    assert counts == [Counts(300, 0), Counts(100, 100)]
+    assert tuples(fact, "receipt", "amount") == [(number, int(number >= 200)) for number in range(400)]
+    assert repeated_keys(fact, [SPEC.key]).isEmpty()
+    assert len(fact.inputFiles()) <= 2 * 12
+    assert shuffles(merge_fact(fact, sales(spark, [(1, 5, 7)]), SPEC, TUESDAY)) == 1

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import io
+import re
 from collections import Counter
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support.session import settings
+
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in ascending order with nulls first."""
@@ -28,12 +31,13 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffles(rows: DataFrame) -> int:
+    """The number of shuffles in the plan."""
+    return len(re.findall(r"\(\d+\) Exchange", plan_of(rows)))
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task produces when small partitions are not merged."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    rows.sparkSession.conf.set(setting, "false")
-    try:
+    with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         sizes = Counter(task for (task,) in rows.select(F.spark_partition_id()).collect())
-    finally:
-        rows.sparkSession.conf.unset(setting)
     return max(sizes.values()) / sizes.total()

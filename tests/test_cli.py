@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from starwright.catalog import all_queries
 from starwright.cli import main
@@ -39,6 +40,18 @@ def test_a_load_by_hand_and_a_query_on_the_warehouse(spark, command, sample_dir,
     assert AUDIT.changes.path in command("superseded", root, "--keep", 1)
 
 
+def test_a_scheduler_opens_and_closes_its_own_run(spark, command, sample_dir, warehouse):
+    command("attach", warehouse.root, sample_dir)
+    guid = command("open-run", "stage-accounts", warehouse.root, "pkg_stg_account", 3).strip()
+    command("load", "stage-accounts", warehouse.root, "--execution-guid", guid)
+    command("close-run", warehouse.root, guid)
+    (run,) = AUDIT.read(warehouse.snapshot()).where(F.col("execution_guid") == guid).collect()
+    assert (run.packagename, run.package_id) == ("pkg_stg_account", 3)
+    assert run.update_count and run.start_time < run.end_time
+    with pytest.raises(LookupError):
+        command("close-run", warehouse.root, "{no such run}")
+
+
 def test_a_cycle_with_a_failed_load_exits_with_an_error(command, sample_dir, tmp_path):
     mart = {"kind": "mart", "columns": {"regions": "int"}, "query": "SELECT no_such_column FROM {region}"}
     project = tmp_path / "project.json"

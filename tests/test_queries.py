@@ -3,42 +3,62 @@
 from __future__ import annotations
 
 import inspect
+import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from starwright.catalog import all_queries, sql_of
+from starwright.sources.schemas import ENTRY_FEED
 from tests.support.comparison import assert_query_result
-from tests.support.frames import plan_of
+from tests.support.session import AS_IF_HUGE, settings
 
 QUERIES = all_queries()
-STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 
 # Operators that do not scale out, or that move rows through Python.
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_sample_data(spark, sample_dir, name):
-    rows = QUERIES[name](spark, sample_dir)
-    assert_query_result(name, rows, sample_dir)
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan_of(rows)]
+def check(spark, data_dir, name):
+    rows = QUERIES[name](spark, data_dir)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    if sql_of(QUERIES[name]):
+        assert_query_result(name, rows, data_dir)
+    else:
+        # It has to run; its values are the subject of other tests.
+        rows.collect()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_awkward_data_with_hot_keys_split(spark, awkward_dir, as_if_huge, name):
-    assert_query_result(name, QUERIES[name](spark, awkward_dir), awkward_dir)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def outcomes(request, spark):
+    """The checks of all selected queries on one data set. They are small, so they run side by side."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = (item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames)
+    names = [params["name"] for params in selected if params["outcomes"] == request.param]
+    with settings(spark, AS_IF_HUGE if request.param == "awkward" else {}), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, spark, data_dir, name) for name in names}
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir)
-    if name in STATED:
-        assert_query_result(name, rows, empty_dir)
-    else:
-        assert rows.count() == {"landing_profile_approx": 11, "dim_load_manual_run": 1}.get(name, 0)
+def test_query(outcomes, name):
+    outcomes[name].result()
+
+
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not sql_of(query)])
+def test_queries_without_sql_invent_no_rows_for_empty_tables(spark, empty_dir, name):
+    fixed_rows = {"landing_profile_approx": len(ENTRY_FEED.columns), "dim_load_manual_run": 1, "registry_add_load": 1}
+    assert QUERIES[name](spark, empty_dir).count() == fixed_rows.get(name, 0)
 
 
 def test_every_sql_file_belongs_to_a_query():
     package = Path(inspect.getfile(all_queries)).parent
-    assert sorted(path.stem for path in package.rglob("*.sql")) == sorted(STATED)
+    assert sorted(path.stem for path in package.rglob("*.sql")) == sorted(
+        name for name, query in QUERIES.items() if sql_of(query)
+    )
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"\[`(\w+)`\]", listing)) == sorted(QUERIES)
