@@ -11,11 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import ColumnOrName, as_column, computed_once, first_label
+from starwright.functions.columns import ColumnOrName, as_column, computed_once, or_default
 from starwright.functions.text import sentence
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's name for each JSON type but numbers, for which it has several.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
 
 def with_json_object(rows: DataFrame, name: str, text: ColumnOrName, fields: Sequence[str]) -> DataFrame:
     """Add the declared `fields` as struct `name`; null unless `text` is exactly one well-formed object.
@@ -43,6 +46,5 @@ def json_integer(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """One of string, number, boolean, null, object and array."""
-    spark_types = {"string": "STRING", "object": "OBJECT", "null": "VOID", "boolean": "BOOLEAN", "array": "ARRAY"}
-    found = F.schema_of_variant(value)
-    return first_label({label: found.startswith(kind) for label, kind in spark_types.items()}, otherwise="number")
+    names = F.create_map(*(F.lit(text) for pair in JSON_TYPES.items() for text in pair))
+    return or_default(names[F.substring_index(F.schema_of_variant(value), "<", 1)], "number")

@@ -40,7 +40,8 @@ class HotKeys:
 
     def salt(self, rows: DataFrame, name: str) -> DataFrame:
         """Add column `name`, which deals the rows of hot keys out evenly and is 0 for all others."""
-        # No random numbers: a task that is run again must send each row where it went before.
+        # No random numbers: a task that is run again must send each row where it went before. The number of
+        # the task is what spreads rows that are all alike.
         dealt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), max(self.pieces.values()))
         return rows.withColumn(name, F.when(self.is_hot, dealt).otherwise(0))
 

@@ -3,26 +3,28 @@
 A message becomes a template in three steps. Whatever looks like a key, value or name is masked by rule.
 Then the log itself shows which other words vary. Last, a message that the log cut short joins the whole
 template that it begins. Only the first step touches every row; the others work on distinct templates and
-match them through hashes, never in pairs.
+match them through hashes, never in pairs. The hash of some words is the XOR of one hash per word and place,
+so leaving a word out or adding one is a single step and the work is linear in the length of a message.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.control.audit import MESSAGE_LENGTH
 from starwright.functions.columns import or_default
 from starwright.functions.hashing import sha256
 from starwright.functions.times import moment
+from starwright.operators.dedup import latest
 from starwright.operators.skew import spread_join
 from starwright.plans.ledger import LAST_WEEK
 from starwright.plans.monitoring.errors import with_message_fields
 from starwright.plans.setup import read_table
 from starwright.sources.schemas import ERROR_LOG
-from starwright.storage.scratch import materialize
+from starwright.storage.scratch import materialize, materialize_and_measure
 
 BLANK = "<*>"
 NO_MESSAGE = "(no message)"
@@ -72,7 +74,8 @@ def error_causes(errors: DataFrame, new_since: datetime) -> DataFrame:
         )
     )
     forms = sightings.groupBy("masked").agg(F.bool_and("is_cut").alias("is_cut"), F.sum("errors").alias("errors"))
-    templates = _completed(materialize(_generalised(forms)))
+    forms, seen = materialize_and_measure(_generalised(forms), cut=F.count_if("is_cut"))
+    templates = _completed(forms) if seen["cut"] else forms.select("masked", "template")
     template = F.when(F.col("template") == "", NO_MESSAGE).otherwise(F.col("template")).alias("template")
     causes = spread_join(sightings, templates, ["masked"]).groupBy(template).agg(
         F.sum("errors").alias("errors"),
@@ -86,39 +89,41 @@ def error_causes(errors: DataFrame, new_since: datetime) -> DataFrame:
     return causes.select(cause_id, "*", (F.col("first_seen") >= moment(new_since)).alias("is_new"))
 
 
-def _generalised(forms: DataFrame) -> DataFrame:
-    """Add `template`: the masked text with, if there is one, the word blanked that varies most among its like."""
-    words = forms.withColumn("words", F.split("masked", " ")).where(F.size("words") >= LEAST_WORDS)
+def _word_hashes(text: str) -> Column:
+    return F.transform(F.split(text, " "), lambda word, place: F.xxhash64(word, place))
+
+
+def _combined(hashes: Column) -> Column:
+    return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, one: total.bitwiseXOR(one))
 
-    def without(place: Column) -> Column:
-        blanked = F.transform("words", lambda word, index: F.when(index == place, BLANK).otherwise(word))
-        return F.array_join(blanked, " ")
 
-    holes = words.select(
-        F.xxhash64("masked").alias("form"),
-        F.posexplode(F.transform("words", lambda word, place: F.xxhash64(without(place)))).alias("place", "rest"),
+def _generalised(forms: DataFrame) -> DataFrame:
+    """Add `template`: the masked text with, if there is one, the word blanked that varies most among its like."""
+    hashed = forms.select(F.xxhash64("masked").alias("form"), _word_hashes("masked").alias("words"))
+    holes = (
+        hashed.where(F.size("words") >= LEAST_WORDS)
+        .withColumn("whole", _combined(F.col("words")))
+        .select("form", "whole", F.posexplode("words").alias("place", "word"))
+        .selectExpr("form", "place", "whole ^ word AS rest")
     )
     varying = holes.groupBy("rest").agg(F.count("*").alias("spellings")).where(F.col("spellings") >= LEAST_SPELLINGS)
     most_varied = F.max(F.struct("spellings", "place"))["place"].alias("place")
     best = spread_join(holes, varying, ["rest"]).groupBy("form").agg(most_varied)
-    split = forms.withColumns({"form": F.xxhash64("masked"), "words": F.split("masked", " ")})
-    chosen = split.join(best, "form", "left")
-    return chosen.select(*forms.columns, without(F.col("place")).alias("template"))
+    words = F.transform(F.split("masked", " "), lambda word, at: F.when(at == F.col("place"), BLANK).otherwise(word))
+    chosen = forms.withColumn("form", F.xxhash64("masked")).join(best, "form", "left")
+    return chosen.select(*forms.columns, "form", F.array_join(words, " ").alias("template"))
 
 
 def _completed(forms: DataFrame) -> DataFrame:
     """Give each form that was cut short the commonest whole template that begins with all but its last word."""
-    words = F.split("template", " ")
-    beginnings = F.transform(words, lambda word, place: F.xxhash64(F.slice(words, 1, place + 1)))
-    wholes = (
-        forms.where(~F.col("is_cut"))
-        .select("template", "errors", F.explode(beginnings).alias("beginning"))
-        .groupBy("beginning")
-        .agg(F.max(F.struct("errors", "template"))["template"].alias("whole"))
-    )
-    cut = forms.where("is_cut").withColumn("beginning", F.xxhash64(F.slice(words, 1, F.size(words) - 1)))
-    completed = spread_join(cut, wholes, ["beginning"], "left").select("masked", F.coalesce("whole", "template"))
-    return forms.where(~F.col("is_cut")).select("masked", "template").union(completed)
+    wholes, words = forms.where("NOT is_cut"), _word_hashes("template")
+    so_far = F.bit_xor("word").over(Window.partitionBy("form").orderBy("place")).alias("beginning")
+    beginnings = wholes.select("*", F.posexplode(words).alias("place", "word")).select(so_far, "errors", "form")
+    cut = forms.where("is_cut").withColumn("beginning", _combined(words).bitwiseXOR(F.element_at(words, -1)))
+    commonest = latest(beginnings, ["beginning"], ["errors", "form"])
+    completions = commonest.join(wholes, "form").selectExpr("beginning", "template AS whole")
+    completed = spread_join(cut, completions, ["beginning"], "left").select("masked", F.coalesce("whole", "template"))
+    return wholes.select("masked", "template").union(completed)
 
 
 def error_cause_groups(spark: SparkSession, data_dir: str, new_since: datetime = LAST_WEEK) -> DataFrame:

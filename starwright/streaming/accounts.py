@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.actions import Counts
+from starwright.operators.dedup import without_copies
 from starwright.operators.history import build_history
 from starwright.operators.skew import spread_join
 from starwright.operators.specs import CURRENT, END, START
@@ -52,7 +53,7 @@ def _update_history(transaction: Transaction, changes: DataFrame) -> Counts:
 
     A late change can split a version, move its start or make it needless, so all changes are kept.
     """
-    transaction.append(SEEN_CHANGES, changes)
+    transaction.append(SEEN_CHANGES, without_copies(SEEN_CHANGES.conform(changes), CHANGE_ID))
     touched = transaction.written(SEEN_CHANGES).select("gl_string").distinct()
     seen = spread_join(transaction.read(SEEN_CHANGES), touched, ["gl_string"], "left_semi")
     values = F.struct(*VERSION_VALUES)

@@ -6,6 +6,7 @@ import random
 from datetime import datetime, timedelta
 from itertools import product
 
+from starwright.control.audit import MESSAGE_LENGTH
 from starwright.plans.ledger import DAY_END
 from starwright.plans.monitoring.causes import error_cause_groups
 from starwright.plans.monitoring.habits import account_activity_anomalies
@@ -65,6 +66,16 @@ def test_messages_that_differ_only_in_values_form_one_cause(spark, tmp_path, eit
     ]
 
 
+def test_a_message_that_the_log_cut_short_joins_its_whole_form(spark, tmp_path):
+    def message(rows):
+        return f"rejected rows {', '.join(map(str, range(rows)))} because their period is closed"
+
+    cut = next(text for rows in range(500) if len(text := message(rows)) > MESSAGE_LENGTH + 10)[:MESSAGE_LENGTH]
+    errors = [{"error_message": text, "logged_datetime": DAY_END} for text in (message(2), message(5), cut)]
+    found = error_cause_groups(spark, deliver(tmp_path, {ERROR_LOG: errors}))
+    assert tuples(found, "errors", "template") == [(3, "rejected rows <*> because their period is closed")]
+
+
 def test_every_logged_error_belongs_to_one_of_few_causes(spark, large_sample_dir):
     causes = error_cause_groups(spark, large_sample_dir).collect()
     logged = ERROR_LOG.read(spark, large_sample_dir).count()
