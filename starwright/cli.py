@@ -16,8 +16,9 @@ from starwright.plans.ingest.extracts import EXTRACT_ACCOUNTS, EXTRACT_ENTRIES
 from starwright.plans.ledger import FACT_ENTRY
 from starwright.plans.loads.accounts import LOAD_ACCOUNTS, LOAD_STAGED_ACCOUNTS, MERGE_STAGING, OVERWRITE_ACCOUNTS
 from starwright.plans.loads.catch_up import catch_up
-from starwright.plans.loads.entries import LOAD_ENTRIES, LOAD_UNIQUE_ENTRIES, REKEY_ENTRIES
+from starwright.plans.loads.entries import LOAD_ENTRIES, LOAD_UNIQUE_ENTRIES
 from starwright.plans.loads.refresh import refresh
+from starwright.plans.loads.repairs import REKEY_ENTRIES, REMOVE_REPEATED_ENTRIES, REPAIR_ACCOUNTS
 from starwright.plans.loads.sales import LOAD_SALES_STAR
 from starwright.plans.loads.schedule import FAILED, LEDGER_LOADS, run_active_loads
 from starwright.plans.marts.ledger import PUBLISH_LEDGER_MART
@@ -40,7 +41,9 @@ PROCEDURES = {
     "accounts-from-staging": LOAD_STAGED_ACCOUNTS,
     "entries": LOAD_ENTRIES,
     "entries-strict": LOAD_UNIQUE_ENTRIES,
+    "repair-accounts": REPAIR_ACCOUNTS,
     "rekey-entries": REKEY_ENTRIES,
+    "deduplicate-entries": REMOVE_REPEATED_ENTRIES,
     "ledger-mart": PUBLISH_LEDGER_MART,
     "sales-star": LOAD_SALES_STAR,
 }

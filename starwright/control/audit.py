@@ -8,6 +8,7 @@ row, leaves the audit row open and is raised again.
 from __future__ import annotations
 
 import getpass
+import logging
 import socket
 import traceback
 import uuid
@@ -25,6 +26,8 @@ from starwright.sources.table import Table
 from starwright.storage.keyed import KeyedTable
 from starwright.storage.warehouse import ConcurrentChange, Transaction, Warehouse
 
+logger = logging.getLogger(__name__)
+
 # How the logs mark a run by hand and an error caught by a load, and the longest message they keep.
 MANUAL_PACKAGE = "Manual"
 MANUAL_PACKAGE_ID = -1
@@ -102,10 +105,14 @@ class Run:
             with self.warehouse.transaction() as transaction:
                 counts = load(transaction, self._clock())
                 if self._entry is not None:
-                    _update_entry(transaction, self._entry | logged_counts(counts), self._clock(), self._owns_entry)
+                    entry = self._entry | logged_counts(counts)
+                    if counts.deleted:
+                        entry["delete_count"] = counts.deleted
+                    _update_entry(transaction, entry, self._clock(), ends=self._owns_entry)
         except Exception as error:
             self._log(error)
             raise
+        logger.info("%s %s published %s", self.procedure, self.execution_guid, counts)
         self.counts = counts
         return counts
 

@@ -15,13 +15,14 @@ UPDATE = "UPDATE"
 
 @dataclass(frozen=True)
 class Counts:
-    """How many rows a load inserted and updated."""
+    """How many rows a job inserted, updated and, if it is a repair, deleted."""
 
     inserted: int = 0
     updated: int = 0
+    deleted: int = 0
 
     def __add__(self, other: Counts) -> Counts:
-        return Counts(self.inserted + other.inserted, self.updated + other.updated)
+        return Counts(self.inserted + other.inserted, self.updated + other.updated, self.deleted + other.deleted)
 
 
 def count_actions(rows: DataFrame, write: Callable[[DataFrame], object]) -> Counts:

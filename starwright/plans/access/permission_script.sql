@@ -1,5 +1,8 @@
 WITH wordings (state, pattern) AS (
-    VALUES ('G', 'GRANT {} ON {} TO {};'), ('W', 'GRANT {} ON {} TO {} WITH GRANT OPTION;'), ('D', 'DENY {} ON {} TO {};')
+    VALUES
+        ('G', 'GRANT {} ON {} TO {};'),
+        ('W', 'GRANT {} ON {} TO {} WITH GRANT OPTION;'),
+        ('D', 'DENY {} ON {} TO {};')
 ), quoted AS (
     SELECT
         pattern, permission_name, class_desc, major_id, minor_id,

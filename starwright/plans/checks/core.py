@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starwright.functions.columns import MONEY_TOTAL, record
 from starwright.operators.constraints import current_row_faults, interval_faults, orphans, repeated_keys, wrong_hashes
 from starwright.operators.keys import UNKNOWN_KEY
+from starwright.operators.lookup import VersionLookup
 from starwright.operators.reconcile import reconcile
 from starwright.operators.skew import spread_join
 from starwright.operators.specs import CURRENT, TYPE1_HASH, TYPE2_HASH
@@ -32,6 +33,18 @@ def fact_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans(lines, read_table(spark, data_dir, DIM_ACCOUNT), [ACCOUNTS.key])
 
 
+def fact_version_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows that do not point to the account version that was valid when they were posted."""
+    fact = read_table(spark, data_dir, FACT_ENTRY)
+    lines = fact.select(ENTRIES.key, "gl_string", "posted_datetime", F.col(ACCOUNTS.key).alias("stored_key"))
+    return (
+        VersionLookup(read_table(spark, data_dir, DIM_ACCOUNT), ACCOUNTS)
+        .as_of(lines, "posted_datetime")
+        .where("stored_key != account_key")
+        .selectExpr(ENTRIES.key, "gl_string", "stored_key AS account_key", "account_key AS expected_account_key")
+    )
+
+
 def fact_duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger lines that the fact holds more than once, and the amount that is counted too often."""
     values = F.struct(*ENTRIES.values)

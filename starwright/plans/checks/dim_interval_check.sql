@@ -2,7 +2,7 @@ WITH versions AS (
     SELECT
         *,
         max(effective_end_datetime) OVER (history ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach,
-        last_value([account_name, owner_email]) OVER (history ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS newest
+        last([account_name, owner_email]) OVER (history ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS newest
     FROM dim_chart_of_accounts
     WINDOW history AS (PARTITION BY gl_string ORDER BY effective_start_datetime, effective_end_datetime, account_key)
 )

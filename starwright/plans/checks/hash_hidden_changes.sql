@@ -11,7 +11,7 @@ WITH source AS (
     SELECT account_key, 'type1_hash', gl_string, source_record_id, type1_hash, [account_name, owner_email], type1
     FROM matched
     UNION ALL
-    SELECT account_key, 'type2_hash', gl_string, source_record_id, type2_hash, [account_type, cost_center::VARCHAR], type2
+    SELECT account_key, 'type2_hash', gl_string, source_record_id, type2_hash, [account_type, cost_center::TEXT], type2
     FROM matched
     WHERE is_current
 )

@@ -76,7 +76,7 @@ def newest_payees(responses: DataFrame, *fields: str) -> DataFrame:
 
 
 def stage_payees(warehouse: Warehouse, responses: DataFrame, salt: str) -> None:
-    """Stage the payees with tokens for their personal values, and list the responses that cannot be read.
+    """Upsert the payees into staging with tokens for their personal values, and list unreadable responses.
 
     No intermediate result is stored, so neither a clear value nor the salt reaches any table.
     """
@@ -85,10 +85,11 @@ def stage_payees(warehouse: Warehouse, responses: DataFrame, salt: str) -> None:
         **{name: or_default(name, UNKNOWN_TEXT) for name in ("city", "country")},
     }
     unreadable = with_items(responses.where(F.col("http_status") == HTTP_OK)).where(F.col("items").isNull())
-    payees = newest_payees(responses, *PERSONAL_FIELDS, "city", "country")
+    payees = STG_PAYEE.conform(newest_payees(responses, *PERSONAL_FIELDS, "city", "country").withColumns(protected))
     with warehouse.transaction() as transaction:
-        transaction.replace(STG_PAYEE, payees.withColumns(protected))
-        transaction.replace(UNREADABLE_RESPONSES, unreadable.select("response_id").distinct())
+        transaction.replace(STG_PAYEE, latest(payees.union(transaction.read(STG_PAYEE)), ["payee_no"], ["response_id"]))
+        listed = transaction.read(UNREADABLE_RESPONSES)
+        transaction.append(UNREADABLE_RESPONSES, unreadable.select("response_id").distinct().subtract(listed))
 
 
 def api_response_landing(spark: SparkSession, data_dir: str) -> DataFrame:

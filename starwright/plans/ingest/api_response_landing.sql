@@ -1,5 +1,6 @@
 WITH calls AS (
-    SELECT DISTINCT response_id, request_id, sha256(body) AS response_hash, http_status = 200 AND body IS NOT NULL AS good
+    SELECT DISTINCT
+        response_id, request_id, sha256(body) AS response_hash, http_status = 200 AND body IS NOT NULL AS good
     FROM api_responses
 ), judged AS (
     SELECT *, CASE WHEN good THEN min(response_id) OVER (PARTITION BY response_hash, good) END AS landed_as FROM calls

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,18 +42,24 @@ MASKED_ENTRIES = Table(
 )
 
 
-def extract(transaction: Transaction, feed: Table, source: DataFrame) -> Counts:
+def extract(transaction: Transaction, feed: Table, source: DataFrame, look_back: timedelta | None = None) -> Counts:
     """Append the rows of `source` past the feed's registered mark to the raw layer and move the mark.
 
     Rows and mark are published together, so a restart neither loses nor repeats any. A feed that is not
-    registered is read whole and registered with its mark.
+    registered is read whole and registered with its mark. With a `look_back`, rows that turn up late, but
+    no further than that behind the mark, are taken too; `late_rows_behind_mark` shows how much is needed.
     """
     registered = registered_extracts(transaction.read(REGISTRY), [feed.name])
-    mark = mark_of(registered[-1]) if registered else Mark()
+    mark, raw = mark_of(registered[-1]) if registered else Mark(), raw_copy(feed)
+    in_reach = mark.moved_back(look_back).pending() if look_back else mark.pending()
+    rows = without_copies(feed.conform(source).where(in_reach), CHANGE_ID)
+    if look_back:
+        rows = rows.join(transaction.read(raw).where(in_reach), CHANGE_ID, "left_anti")
+
     reached = Observation()
-    rows = without_copies(feed.conform(source).where(mark.pending()), CHANGE_ID)
-    row_count = transaction.append(raw_copy(feed), rows.observe(reached, last_change().alias("mark")))
-    if row_count:
+    progress = (F.count_if(mark.pending()).alias("past_mark"), last_change().alias("mark"))
+    row_count = transaction.append(raw, rows.observe(reached, *progress))
+    if reached.get["past_mark"]:
         new_mark = reached.get["mark"].asDict()
         if registered:
             store_marks(transaction, REGISTRY.row(transaction.spark, etl_config_id=registered[-1][LOAD_ID], **new_mark))

@@ -7,7 +7,8 @@ WITH files AS (
     WHERE channel = 'sftp' AND lower(declared_sha256) = sha256(content)
     QUALIFY row_number() OVER (PARTITION BY content ORDER BY arrived_datetime, arrival_id) = 1
 ), numbered AS (
-    SELECT arrival_id, names, generate_subscripts(lines, 1) AS file_line, regexp_replace(unnest(lines), '\r$', '') AS line
+    SELECT
+        arrival_id, names, generate_subscripts(lines, 1) AS file_line, regexp_replace(unnest(lines), '\r$', '') AS line
     FROM files
 ), fields AS (
     SELECT

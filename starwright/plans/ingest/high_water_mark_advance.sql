@@ -9,7 +9,8 @@ SELECT
     coalesce(change_date, source_record_date) AS new_record_date,
     coalesce(change_id, source_record_id) AS new_record_id
 FROM etl_config
-LEFT JOIN changes ON feed = table_name
-    AND (change_date < source_record_date OR change_date = source_record_date AND change_id <= source_record_id) IS NOT TRUE
+LEFT JOIN changes ON feed = table_name AND (
+    change_date < source_record_date OR change_date = source_record_date AND change_id <= source_record_id
+) IS NOT TRUE
 WHERE is_active AND table_name IN ('gl_entry_intermediate', 'account_intermediate')
 QUALIFY row_number() OVER (PARTITION BY etl_config_id ORDER BY change_date DESC, change_id DESC) = 1

@@ -1,6 +1,7 @@
 WITH versions AS (
-    SELECT *, lead(arrived_datetime) OVER (PARTITION BY sender, file_name ORDER BY arrived_datetime, arrival_id) AS replaced
+    SELECT *, lead(arrived_datetime) OVER file AS replaced
     FROM file_arrivals
+    WINDOW file AS (PARTITION BY sender, file_name ORDER BY arrived_datetime, arrival_id)
 )
 SELECT
     arrival_id,

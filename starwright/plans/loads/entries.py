@@ -1,4 +1,4 @@
-"""Loading and repairing the ledger fact."""
+"""Loading the ledger fact."""
 
 from __future__ import annotations
 
@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 from starwright.control.audit import AUDIT, Procedure, Run, logged_counts
 from starwright.control.definitions import REPEATED_KEYS
 from starwright.functions.columns import all_present, money_total
-from starwright.functions.times import moment
 from starwright.operators.actions import ACTION, Counts
-from starwright.operators.constraints import ConstraintViolation, enforce, orphans, repeated_keys
+from starwright.operators.constraints import ConstraintViolation, enforce, repeated_keys
 from starwright.operators.dedup import without_copies
 from starwright.operators.dimension import change_actions, plan_changes
 from starwright.operators.fact import plan_fact_changes
-from starwright.operators.keys import UNKNOWN_KEY, allocate_keys, last_key
+from starwright.operators.keys import allocate_keys, last_key
 from starwright.operators.lookup import VersionLookup
-from starwright.operators.specs import NK_HASH, UPDATED
+from starwright.operators.specs import NK_HASH
 from starwright.plans.ledger import (
     ACCOUNTS,
     DIM_ACCOUNT,
@@ -35,21 +34,12 @@ from starwright.plans.ledger import (
 )
 from starwright.plans.setup import quarantine_incomplete, read_table, trial_warehouse
 from starwright.sources.schemas import ACCOUNT_FEED, ENTRY_FEED, ERROR_LOG
-from starwright.sources.table import Table
 from starwright.storage.loading import load_fact
-from starwright.storage.scratch import materialize, materialize_and_measure
+from starwright.storage.scratch import materialize
 from starwright.storage.warehouse import Transaction
 
 PACKAGE = "pkg_fact_gl_entry"
 
-KEY_REPAIRS = Table(
-    "admin/fact_key_repairs",
-    gl_entry_key="bigint",
-    old_account_key="bigint",
-    new_account_key="bigint",
-    repaired_datetime="timestamp_ntz",
-)
-
 
 def load_feed(transaction: Transaction, feed: DataFrame, at: datetime) -> Counts:
     """Load the last usable change of each line and quarantine the unusable ones.
@@ -73,44 +63,8 @@ def _load_landed_strictly(transaction: Transaction, at: datetime) -> Counts:
     return load_feed(transaction, feed, at)
 
 
-def key_repairs(fact: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Better account keys for the rows that point to the unknown member or to nothing.
-
-    A line takes the version valid when it was posted or, as accounts can reach the warehouse after their
-    first lines, the first version that follows.
-    """
-    members = dimension.where(F.col("account_key") != UNKNOWN_KEY)
-    lines = fact.select("gl_entry_key", "gl_string", "posted_datetime", "account_key")
-    lost = orphans(lines, members, ["account_key"]).withColumnRenamed("account_key", "old_account_key")
-    versions = VersionLookup(members, ACCOUNTS)
-    looked_up = materialize(versions.as_of(lost, "posted_datetime", probe=lines))
-    is_found = F.col("account_key") != UNKNOWN_KEY
-    later = versions.next_after(looked_up.where(~is_found).drop("account_key"), "posted_datetime")
-    return (
-        looked_up.where(is_found)
-        .unionByName(later)
-        .where(F.col("account_key") != F.col("old_account_key"))
-        .select("gl_entry_key", "old_account_key", F.col("account_key").alias("new_account_key"))
-    )
-
-
-def _rekey(transaction: Transaction, at: datetime) -> Counts:
-    fact = transaction.read(FACT_ENTRY)
-    repairs, counts = materialize_and_measure(key_repairs(fact, transaction.read(DIM_ACCOUNT)), updated=F.count("*"))
-    if counts["updated"]:
-        repairs = repairs.withColumn("repaired_datetime", moment(at))
-        repaired = {
-            "account_key": F.coalesce("new_account_key", "account_key"),
-            UPDATED: F.coalesce("repaired_datetime", UPDATED),
-        }
-        transaction.replace(FACT_ENTRY, fact.join(repairs, "gl_entry_key", "left").withColumns(repaired))
-        transaction.append(KEY_REPAIRS, repairs)
-    return Counts(**counts)
-
-
 LOAD_ENTRIES = Procedure("dbo.usp_load_fact_gl_entry", _load_landed)
 LOAD_UNIQUE_ENTRIES = Procedure(LOAD_ENTRIES.name, _load_landed_strictly)
-REKEY_ENTRIES = Procedure("dbo.usp_rekey_fact_gl_entry", _rekey)
 
 
 def fact_totals(fact: DataFrame) -> DataFrame:
@@ -201,13 +155,6 @@ def load_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, actions).groupBy("table_name", ACTION).agg(F.count("*").alias("row_count"))
 
 
-def fact_rekey_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account keys that were repaired in fact rows whose account has since arrived in the dimension."""
-    warehouse = trial_warehouse(spark, data_dir)
-    REKEY_ENTRIES.run(warehouse, PACKAGE, at=LOAD_TIME)
-    return warehouse.read(KEY_REPAIRS).drop("repaired_datetime")
-
-
 def surrogate_key_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free, repeatable surrogate keys for the landed lines that the fact does not hold yet."""
     fact = read_table(spark, data_dir, FACT_ENTRY)

@@ -10,7 +10,7 @@ WITH lines AS (
     SELECT
         *,
         sha256(journal_no || '|' || line_no) AS nk_hash,
-        sha256(concat_ws('|', gl_string, payee_no, strftime(posted_datetime, '%Y-%m-%d %H:%M:%S'), amount)) AS update_hash
+        sha256(concat_ws('|', gl_string, payee_no, date_trunc('second', posted_datetime), amount)) AS update_hash
     FROM lines
 )
 SELECT

@@ -5,7 +5,7 @@ WITH pages AS (
 ), payees AS (
     SELECT
         json_extract_string(item, '$.payee_no') AS payee_no,
-        if(json_type(item, '$.address.country') = 'VARCHAR', json_extract_string(item, '$.address.country'), NULL) AS country
+        CASE WHEN json_type(item, '$.address.country') = 'VARCHAR' THEN item ->> '$.address.country' END AS country
     FROM (SELECT response_id, unnest(items) AS item, generate_subscripts(items, 1) AS place FROM pages)
     WHERE json_type(item, '$.payee_no') = 'VARCHAR'
     QUALIFY row_number() OVER (PARTITION BY payee_no ORDER BY response_id DESC, place DESC) = 1

@@ -1,7 +1,8 @@
 WITH matched AS (
     SELECT etl_error_log_id, error_message, regexp_extract(
         error_message,
-        '(?s)^Error: (-?\d{1,9}) Severity: (-?\d{1,9}) State: (-?\d{1,9}) Line: (-?\d{1,9}) Procedure: (.*?) MSG: (.*)$',
+        '(?s)^Error: (-?\d{1,9}) Severity: (-?\d{1,9}) State: (-?\d{1,9}) Line: (-?\d{1,9}) '
+        || 'Procedure: (.*?) MSG: (.*)$',
         ['number', 'severity', 'state', 'line', 'name', 'text']
     ) AS parts
     FROM etl_error_log

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ class Mark:
     date: datetime | None = None
     change_id: int | None = None
 
+    def moved_back(self, span: timedelta) -> Mark:
+        """The mark from which all rows of the last `span` are pending again."""
+        return Mark(self.date and self.date - span)
+
     def pending(self) -> Column:
         """True for rows past the mark. It compares with constants only, so the source can skip the rest."""
         if self.date is None:

@@ -20,10 +20,6 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """The length of the file in bytes."""
-        return self._files.getFileStatus(self._path).getLen()
-
     def absolute(self) -> str:
         """The path in a form that means the same from any working directory."""
         return self._files.makeQualified(self._path).toString()
@@ -32,10 +28,6 @@ class Location:
         """The names of what the folder holds."""
         return {status.getPath().getName() for status in self._files.listStatus(self._path)}
 
-    def count_matches(self) -> int:
-        """How many files match the path, taken as a pattern."""
-        return len(self._files.globStatus(self._path) or ())
-
     def read_text(self) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._files.open(self._path)

@@ -151,7 +151,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Location(spark, root).absolute()
-        self._newest = self.version(Location(spark, f"{self.root}/_published/*.json").count_matches())
+        self._newest = self.version(0)
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
@@ -166,9 +166,13 @@ class Warehouse:
     def snapshot(self) -> Snapshot:
         """The newest published version."""
         newest = self._newest
-        number = newest.version
-        while self._listing(number + 1).exists():
-            number += 1
+        number, stride = newest.version, 1
+        # Versions are numbered without gaps, so a few probes find the last of any number of them.
+        while stride:
+            if self._listing(number + stride).exists():
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
         if number > newest.version:
             newest = self._newest = self.version(number)
         return newest

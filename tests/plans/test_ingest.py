@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 
-from starwright.plans.ingest.api import CALL_LOG, RAW_BODIES, UNREADABLE_RESPONSES, land_responses, stage_payees
+from starwright.plans.ingest.api import (
+    CALL_LOG,
+    RAW_BODIES,
+    STG_PAYEE,
+    UNREADABLE_RESPONSES,
+    land_responses,
+    stage_payees,
+)
 from starwright.plans.ingest.extracts import (
     EXTRACT_ACCOUNTS,
     EXTRACT_ENTRIES,
     MARK_MOVES,
     advance_marks,
+    extract,
     stage_masked_entries,
 )
 from starwright.plans.ingest.files import (
@@ -30,7 +38,7 @@ from starwright.plans.ingest.files import (
     sweep_raw_files,
 )
 from starwright.plans.ledger import DAY_END
-from starwright.plans.setup import attach, raw_copy
+from starwright.plans.setup import DEMO_SALT, attach, raw_copy
 from starwright.sources.extract import Mark
 from starwright.sources.files import LINE_COLUMNS
 from starwright.sources.schemas import (
@@ -64,6 +72,17 @@ def test_an_unregistered_feed_is_read_whole_once(warehouse, awkward_dir):
     assert [EXTRACT_ACCOUNTS.run(warehouse, "pkg").counts.inserted for _ in range(2)] == [changes, 0]
 
 
+def test_a_look_back_takes_late_rows_once_and_never_moves_the_mark_back(spark, warehouse):
+    def extract_from(*hours):
+        rows = [{CHANGE_ID: hour, CHANGE_TIME: DAY_END + timedelta(hours=hour)} for hour in hours]
+        with warehouse.transaction() as transaction:
+            return extract(transaction, ENTRY_FEED, ENTRY_FEED.rows(spark, rows), timedelta(hours=3)).inserted
+
+    assert [extract_from(1, 9), extract_from(1, 5, 6, 9), extract_from(1, 5, 6, 9)] == [2, 1, 0]
+    assert tuples(warehouse.read(raw_copy(ENTRY_FEED)), CHANGE_ID) == [(1,), (6,), (9,)]
+    assert tuples(warehouse.read(REGISTRY), CHANGE_ID) == [(9,)]
+
+
 def test_the_mark_is_pushed_into_the_scan(spark, sample_dir):
     pending = ENTRY_FEED.read(spark, sample_dir).where(Mark(datetime(2025, 6, 20), 5).pending())
     assert "GreaterThanOrEqual(source_record_date" in plan_of(pending)
@@ -138,6 +157,13 @@ def test_each_response_body_is_landed_once(spark, warehouse, awkward_dir):
     assert tuples(warehouse.read(RAW_BODIES), "body") == tuples(bodies)
 
 
+def test_payees_keep_their_newest_record_whichever_delivery_it_came_in(spark, warehouse, awkward_dir):
+    responses = API_RESPONSES.read(spark, awkward_dir)
+    for delivery in ("response_id >= 250", "response_id < 250"):
+        stage_payees(warehouse, responses.where(delivery), DEMO_SALT)
+    assert_query_result("api_payee_load", warehouse.read(STG_PAYEE), awkward_dir)
+
+
 def test_neither_the_salt_nor_a_personal_value_is_stored(spark, warehouse, tmp_path):
     payee = {"payee_no": "P1", "name": "Ann Example", "email": "ann@example.org", "phone": "+1 555 010 0000"}
     bodies = {1: json.dumps({"items": [payee]}), 2: json.dumps(payee)[:-1]}

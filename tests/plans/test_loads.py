@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 
 from starwright.control.audit import AUDIT
 from starwright.control.registry import LOAD_ID, active_loads, register_loads
-from starwright.functions.times import moment
 from starwright.operators.actions import Counts
 from starwright.operators.constraints import repeated_keys
 from starwright.operators.keys import last_key
-from starwright.operators.specs import CURRENT, END, START, UPDATED
+from starwright.operators.specs import CURRENT, END, START
 from starwright.plans.ledger import ACCOUNTS, DIM_ACCOUNT, ENTRIES, FACT_ENTRY, LINE_KEY, LOAD_TIME, REQUIRED_IN_LINE
 from starwright.plans.loads.accounts import account_versions
 from starwright.plans.loads.catch_up import APPLIED_DAYS, catch_up
-from starwright.plans.loads.entries import KEY_REPAIRS, LOAD_ENTRIES, REKEY_ENTRIES
+from starwright.plans.loads.entries import LOAD_ENTRIES
 from starwright.plans.loads.refresh import refresh
 from starwright.plans.loads.schedule import (
     BLOCKED,
@@ -54,15 +53,6 @@ def test_the_fact_load_keeps_keys_and_quarantines_each_unusable_row_once(spark,
     assert tuples(warehouse.read(quarantine_of(ENTRY_FEED)), CHANGE_ID) == sorted(zip(unusable))
 
 
-def test_rekeying_stamps_only_repaired_rows_and_a_second_run_finds_nothing(warehouse, awkward_dir):
-    attach(warehouse, awkward_dir)
-    first, second = (REKEY_ENTRIES.run(warehouse, "pkg", at=LOAD_TIME) for _ in range(2))
-    stamped = warehouse.read(FACT_ENTRY).where(F.col(UPDATED) == moment(LOAD_TIME))
-    repairs = tuples(warehouse.read(KEY_REPAIRS), ENTRIES.key, "new_account_key")
-    assert tuples(stamped, ENTRIES.key, "account_key") == repairs
-    assert (first.counts.updated, second.counts.updated) == (len(repairs), 0)
-
-
 def test_catching_up_resumes_after_an_outage(warehouse, awkward_dir):
     attach(warehouse, awkward_dir)
     with outage_when_publishing(warehouse, DIM_ACCOUNT, after=1):

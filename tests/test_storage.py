@@ -34,6 +34,12 @@ def test_writes_appear_together_and_only_when_published(spark, warehouse):
     assert reopened.read(NUMBERS).count() == reopened.read(MORE_NUMBERS).count() == 3
 
 
+def test_the_newest_version_is_found_after_any_number_of_publications(spark, warehouse):
+    for number in range(1, 20):
+        warehouse.publish(warehouse.begin())
+        assert Warehouse(spark, warehouse.root).snapshot().version == number
+
+
 def test_a_failed_transaction_changes_nothing(spark, warehouse):
     publish(warehouse, NUMBERS, 3)
     with pytest.raises(ZeroDivisionError), warehouse.transaction() as transaction:
