@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import labels_that_hold, or_default
@@ -37,12 +37,17 @@ def with_defaults(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
     return rows.withColumns({name: F.coalesce(name, unknown_value(schema[name].dataType)) for name in spec.attributes})
 
 
+def new_dimension(spark: SparkSession, spec: DimensionSpec, at: datetime) -> DataFrame:
+    """A dimension that holds only its unknown member."""
+    member = with_unknown_member(spec.table.empty(spark), spec.key)
+    return open_versions(spec.with_hashes(member), moment(at))
+
+
 def seed(dimension: DataFrame, spec: DimensionSpec, at: datetime) -> tuple[DataFrame, int]:
     """The dimension with its unknown member added if that is missing, and the key that new ones follow."""
     greatest, unknown_members = dimension.agg(F.max(spec.key), F.count_if(F.col(spec.key) == UNKNOWN_KEY)).first()
     if not unknown_members:
-        member = with_unknown_member(spec.table.empty(dimension.sparkSession), spec.key)
-        dimension = dimension.unionByName(open_versions(spec.with_hashes(member), moment(at)))
+        dimension = dimension.unionByName(new_dimension(dimension.sparkSession, spec, at))
     return dimension, max(greatest or 0, 0)
 
 
@@ -85,14 +90,15 @@ def merge_dimension(
 
     An expired version ends at the very moment its successor starts. Without `keep_history`, Type 2
     differences are ignored. Nothing is ever deleted, and loading the same source again changes nothing.
+    A missing unknown member is put back, and is not itself compared with the source.
     """
-    dimension, last_key = seed(dimension, spec, at)
     inserted = F.col("new_member") | F.col("expire")
     changes, counts = materialize_and_measure(
         plan_changes(dimension, source, spec, keep_history),
         inserted=F.count_if(inserted),
         updated=F.count_if("overwrite") + F.count_if("expire"),
     )
+    dimension, last_key = seed(dimension, spec, at)
     if counts["updated"]:
         edits = changes.where("NOT new_member").select(
             spec.key,

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starwright.operators.actions import Counts, count_actions
-from starwright.operators.dimension import merge_dimension
+from starwright.operators.dimension import merge_dimension, new_dimension
 from starwright.operators.fact import merge_fact
 from starwright.operators.specs import NK_HASH, DimensionSpec, FactSpec
 from starwright.operators.staging import upsert
@@ -27,7 +27,8 @@ def load_dimension(
     transaction: Transaction, spec: DimensionSpec, source: DataFrame, at: datetime, keep_history: bool = True
 ) -> Counts:
     """Merge one hashed row per natural key into a dimension."""
-    rows, counts = merge_dimension(transaction.read(spec.table), source, spec, at, keep_history)
+    stored = transaction.read(spec.table) if transaction.has(spec.table) else new_dimension(transaction.spark, spec, at)
+    rows, counts = merge_dimension(stored, source, spec, at, keep_history)
     transaction.replace(spec.table, rows)
     return counts
 

@@ -68,6 +68,12 @@ def test_a_key_without_current_version_is_overwritten_but_not_reopened(shops):
     assert counts == Counts(updated=1)
 
 
+def test_a_restored_unknown_member_is_not_taken_for_a_source_row_of_that_name(shops):
+    loaded, counts = load(shops.where("shop_key != -1"), [("unknown", "Real", 5)], WEDNESDAY)
+    namesakes = tuples(loaded.where("code = 'unknown'"), "shop_key", "name", CURRENT)
+    assert (namesakes, counts) == ([(-1, "unknown", True), (4, "Real", True)], Counts(inserted=1))
+
+
 def test_a_replay_equals_loading_batch_by_batch(spark, awkward_dir, either_size):
     times = [MONDAY + timedelta(days=offset) for offset in range(4)]
     load_time = F.array(*map(moment, times))[F.col(CHANGE_ID) % len(times)]
