@@ -7,7 +7,6 @@ row, leaves the audit row open and is raised again.
 
 from __future__ import annotations
 
-import getpass
 import logging
 import socket
 import traceback
@@ -87,7 +86,7 @@ class Run:
             "package_id": MANUAL_PACKAGE_ID if package_id is None else package_id,
             "machinename": socket.gethostname(),
             "sproc_name": self.procedure,
-            "userid": getpass.getuser(),
+            "userid": self.warehouse.spark.sparkContext.sparkUser(),
             "execution_guid": self.execution_guid,
             **dict.fromkeys(("start_time", "created_datetime", "modified_datetime"), self._started),
         }
@@ -127,7 +126,7 @@ class Run:
             "object_name": object_name,
             "application_name": context.appName,
             "packagename": self.package,
-            "user_name": getpass.getuser(),
+            "user_name": context.sparkUser(),
             "error_message": error_message(error, object_name),
             "server_name": socket.gethostname(),
             "spid": context.applicationId,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import getpass
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -27,7 +26,7 @@ def register_loads(transaction: Transaction, entries: Sequence[Mapping[str, obje
     """Add active loads, each given by its registry columns, under the next ids and in the calling user's name."""
     registry = transaction.read(REGISTRY)
     (greatest,) = registry.agg(or_default(F.max(LOAD_ID), 0)).first()
-    defaults = {"is_active": True, "modified_user": getpass.getuser()}
+    defaults = {"is_active": True, "modified_user": transaction.spark.sparkContext.sparkUser()}
     numbered = [{**defaults, **entry, LOAD_ID: load_id} for load_id, entry in enumerate(entries, greatest + 1)]
     # Replaced rather than appended to, so that two jobs registering at once cannot both take an id.
     transaction.replace(REGISTRY, registry.unionByName(REGISTRY.rows(transaction.spark, numbered)))

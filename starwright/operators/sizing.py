@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 SMALL_INPUT_SETTING = "spark.starwright.smallInputBytes"
 DEFAULT_SMALL_INPUT = "8m"
 
+LEAST_BYTES_TO_DEAL = 256 * 2**10
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows come from so little data that it does not matter how they are spread."""
@@ -21,6 +23,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= _byte_setting(rows, "spark.sql.autoBroadcastJoinThreshold", "10m")
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal the rows out before costly parsing if there is too little input for the scan to occupy every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    enough = cores * _byte_setting(rows, "spark.sql.files.maxPartitionBytes", "128m")
+    return rows.repartition(cores) if LEAST_BYTES_TO_DEAL < _input_bytes(rows) < enough else rows
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

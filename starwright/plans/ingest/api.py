@@ -13,6 +13,7 @@ from starwright.functions.times import seconds
 from starwright.operators.dedup import earliest, latest, with_first_of_content, without_copies
 from starwright.operators.keys import UNKNOWN_TEXT
 from starwright.operators.ordered import over_groups, previous
+from starwright.operators.sizing import on_all_cores
 from starwright.operators.skew import spread_join
 from starwright.plans.setup import DEMO_SALT, empty_warehouse, read_table
 from starwright.sources.api import (
@@ -71,7 +72,8 @@ def land_responses(warehouse: Warehouse, responses: DataFrame) -> None:
 
 def newest_payees(responses: DataFrame, *fields: str) -> DataFrame:
     """Some fields of each payee's last record: that of the latest response, then the last on its page."""
-    records = payee_records(with_items(responses)).select("payee_no", "response_id", "place", *fields)
+    pages = with_items(on_all_cores(responses.select("response_id", "http_status", "body")))
+    records = payee_records(pages).select("payee_no", "response_id", "place", *fields)
     return latest(records, ["payee_no"], ["response_id", "place"]).drop("place")
 
 
@@ -84,7 +86,7 @@ def stage_payees(warehouse: Warehouse, responses: DataFrame, salt: str) -> None:
         **{f"{name}_token": token(name, salt) for name in PERSONAL_FIELDS},
         **{name: or_default(name, UNKNOWN_TEXT) for name in ("city", "country")},
     }
-    unreadable = with_items(responses.where(F.col("http_status") == HTTP_OK)).where(F.col("items").isNull())
+    unreadable = with_items(on_all_cores(responses.where(F.col("http_status") == HTTP_OK))).where("items IS NULL")
     payees = STG_PAYEE.conform(newest_payees(responses, *PERSONAL_FIELDS, "city", "country").withColumns(protected))
     with warehouse.transaction() as transaction:
         transaction.replace(STG_PAYEE, latest(payees.union(transaction.read(STG_PAYEE)), ["payee_no"], ["response_id"]))
@@ -108,7 +110,7 @@ def api_payee_load(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) ->
 
 def api_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page that each pull still lacks, which is where it has to resume."""
-    responses = with_json_object(read_table(spark, data_dir, API_RESPONSES), "document", answer(), [])
+    responses = with_json_object(on_all_cores(read_table(spark, data_dir, API_RESPONSES)), "document", answer(), [])
     good = F.col("document").isNotNull().alias("good")
     calls = responses.select(*CALL_ORDER, "sync_id", "page_no", "total_pages", good).distinct()
 

@@ -13,7 +13,7 @@ from starwright.functions.columns import computed_once, first_label, or_default
 from starwright.functions.times import moment
 from starwright.operators.dedup import earliest, latest, with_first_of_content
 from starwright.operators.ordered import following, over_groups, position, previous
-from starwright.operators.sizing import shuffle_partitions
+from starwright.operators.sizing import on_all_cores, shuffle_partitions
 from starwright.plans.ledger import DAY_END, conform_lines
 from starwright.plans.setup import empty_warehouse, quarantine_of, raw_copy, read_table, trial_warehouse
 from starwright.sources.files import (
@@ -87,7 +87,7 @@ class LineFormat:
     def load(self, store: Callable[[Table, DataFrame], int], arrivals: DataFrame, chosen: DataFrame) -> DataFrame:
         """Parse the arrivals that `chosen` lists by id and size, `store` both kinds of line, and return the list."""
         chosen, sizes = materialize_and_measure(chosen, largest=or_default(F.max("bytes"), 0))
-        lines = self.split(arrivals.join(chosen, "arrival_id", "left_semi"))
+        lines = self.split(on_all_cores(arrivals.join(chosen, "arrival_id", "left_semi")))
         if sizes["largest"] > LARGE_FILE_BYTES:
             lines = lines.repartition(shuffle_partitions(lines), "arrival_id", "file_line")
         parsed = materialize(self.parse(lines))

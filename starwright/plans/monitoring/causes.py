@@ -19,6 +19,7 @@ from starwright.functions.columns import or_default
 from starwright.functions.hashing import sha256
 from starwright.functions.times import moment
 from starwright.operators.dedup import latest
+from starwright.operators.sizing import on_all_cores
 from starwright.operators.skew import spread_join
 from starwright.plans.ledger import LAST_WEEK
 from starwright.plans.monitoring.errors import with_message_fields
@@ -58,7 +59,7 @@ def masked(text: Column) -> Column:
 
 def error_causes(errors: DataFrame, new_since: datetime) -> DataFrame:
     """One row per cause. It `is_new` if it was never logged before `new_since`."""
-    messages = with_message_fields(errors).withColumns(
+    messages = with_message_fields(on_all_cores(errors)).withColumns(
         {
             "masked": or_default(masked(F.col("message_text")), ""),
             "is_cut": or_default(F.length("error_message") >= MESSAGE_LENGTH, False),

@@ -7,10 +7,12 @@ import re
 import pytest
 
 from starwright.operators.dedup import latest
-from starwright.operators.sizing import fits_broadcast
+from starwright.operators.sizing import fits_broadcast, on_all_cores
 from starwright.operators.skew import find_hot_keys, spread_join, spread_many_to_many
+from starwright.sources.schemas import FILE_ARRIVALS
 from starwright.storage.scratch import materialize
-from tests.support.frames import largest_share, plan_of, tuples
+from tests.support.frames import largest_share, plan_of, shuffles, tuples
+from tests.support.session import settings
 
 
 @pytest.fixture
@@ -57,6 +59,14 @@ def test_latest_reduces_each_key_before_the_shuffle(lopsided):
     assert tuples(newest.where("key = 0 OR key IS NULL")) == [(1195, None), (1197, 0)]
 
 
+def test_only_input_that_leaves_cores_idle_is_dealt_out(spark, large_sample_dir):
+    arrivals = FILE_ARRIVALS.read(spark, large_sample_dir)
+    assert largest_share(arrivals) == 1
+    assert largest_share(on_all_cores(arrivals)) < 0.2
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        assert shuffles(on_all_cores(arrivals)) == 0
+
+
 @pytest.mark.parametrize(("threshold", "fits"), [("10MB", True), ("10485760", True), ("1k", False), ("-1", False)])
 def test_broadcast_check_follows_the_session(spark, lopsided, partners, as_if_huge, threshold, fits):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
