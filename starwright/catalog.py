@@ -1,4 +1,4 @@
-"""The ready-made queries: every public function of `(spark, data_dir)` in `plans` and `streaming`."""
+"""What the library offers by name: its ready-made queries, and views of a warehouse's tables."""
 
 from __future__ import annotations
 
@@ -12,12 +12,14 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright import plans, streaming
+from starwright.storage.keyed import KeyedTable
+from starwright.storage.warehouse import Snapshot
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """The queries by name, grouped by module."""
+    """Every public function of `(spark, data_dir)` in `plans` and `streaming` that returns a DataFrame."""
     return {name: value for module in _modules() for name, value in vars(module).items() if _is_query(value, module)}
 
 
@@ -27,6 +29,18 @@ def sql_of(query: Query) -> str | None:
     return path.read_text(encoding="utf-8") if path.exists() else None
 
 
+def create_views(snapshot: Snapshot) -> None:
+    """Make each published table that has data a temporary view named `<layer>_<table>`, for Spark SQL."""
+    keyed = {value for module in _modules() for value in vars(module).values() if isinstance(value, KeyedTable)}
+    views = {table.base.path: table.read(snapshot) for table in keyed if snapshot.has(table.base)}
+    covered = {*views, *(table.changes.path for table in keyed)}
+    for path, folders in snapshot.tables.items():
+        if folders and path not in covered and not path.startswith("exports/"):
+            views[path] = snapshot.spark.read.option("recursiveFileLookup", True).parquet(*folders)
+    for path, rows in views.items():
+        rows.createOrReplaceTempView(path.replace("/", "_"))
+
+
 def _modules() -> Iterator[ModuleType]:
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):

@@ -5,23 +5,35 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict
+from pathlib import Path
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.catalog import all_queries
+from starwright.catalog import all_queries, create_views
 from starwright.control.audit import MANUAL_PACKAGE, Run, close_run
 from starwright.control.project import Project
 from starwright.functions.times import now
-from starwright.plans.ingest.extracts import EXTRACT_ACCOUNTS, EXTRACT_ENTRIES
+from starwright.plans.ingest.api import LAND_RESPONSES, payee_staging
+from starwright.plans.ingest.extracts import ADVANCE_MARKS, EXTRACT_ACCOUNTS, EXTRACT_ENTRIES, entry_masking
+from starwright.plans.ingest.files import LAND_FILES, LOAD_BLOBS, LOAD_FILE_DROPS, SWEEP_RAW_FILES
 from starwright.plans.ledger import FACT_ENTRY
-from starwright.plans.loads.accounts import LOAD_ACCOUNTS, LOAD_STAGED_ACCOUNTS, MERGE_STAGING, OVERWRITE_ACCOUNTS
+from starwright.plans.loads.accounts import (
+    LOAD_ACCOUNTS,
+    LOAD_STAGED_ACCOUNTS,
+    MERGE_STAGING,
+    OVERWRITE_ACCOUNTS,
+    REBUILD_HISTORY,
+)
 from starwright.plans.loads.catch_up import catch_up
 from starwright.plans.loads.entries import LOAD_ENTRIES, LOAD_UNIQUE_ENTRIES
 from starwright.plans.loads.refresh import refresh
 from starwright.plans.loads.repairs import REKEY_ENTRIES, REMOVE_REPEATED_ENTRIES, REPAIR_ACCOUNTS
 from starwright.plans.loads.sales import LOAD_SALES_STAR
 from starwright.plans.loads.schedule import FAILED, LEDGER_LOADS, run_active_loads
-from starwright.plans.marts.ledger import PUBLISH_LEDGER_MART
+from starwright.plans.marts.ledger import PUBLISH_BALANCES, PUBLISH_LEDGER_MART
+from starwright.plans.marts.sales import PUBLISH_REVENUE
 from starwright.plans.monitoring.runs import close_out_audit
 from starwright.plans.setup import DELIVERABLE_TABLES, attach
 from starwright.session import build_session
@@ -35,18 +47,28 @@ from starwright.streaming.intake import LAND_PAGES, TAKE_IN_FILES
 PROCEDURES = {
     "extract-accounts": EXTRACT_ACCOUNTS,
     "extract-entries": EXTRACT_ENTRIES,
+    "advance-marks": ADVANCE_MARKS,
+    "land-files": LAND_FILES,
+    "file-drops": LOAD_FILE_DROPS,
+    "blobs": LOAD_BLOBS,
+    "sweep-raw-files": SWEEP_RAW_FILES,
+    "land-responses": LAND_RESPONSES,
     "stage-accounts": MERGE_STAGING,
     "accounts": LOAD_ACCOUNTS,
     "accounts-type1": OVERWRITE_ACCOUNTS,
     "accounts-from-staging": LOAD_STAGED_ACCOUNTS,
+    "account-history": REBUILD_HISTORY,
     "entries": LOAD_ENTRIES,
     "entries-strict": LOAD_UNIQUE_ENTRIES,
     "repair-accounts": REPAIR_ACCOUNTS,
     "rekey-entries": REKEY_ENTRIES,
     "deduplicate-entries": REMOVE_REPEATED_ENTRIES,
     "ledger-mart": PUBLISH_LEDGER_MART,
+    "balances": PUBLISH_BALANCES,
     "sales-star": LOAD_SALES_STAR,
+    "revenue-mart": PUBLISH_REVENUE,
 }
+SALTED_PROCEDURES = {"entries": entry_masking, "payees": payee_staging}
 STREAMS = {
     job.name: job
     for job in (
@@ -77,11 +99,14 @@ def _list(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query on delivered tables or on a warehouse, changing neither."""
-    rows = all_queries()[options.name](build_session(options.local), options.data)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show()
+    _emit(all_queries()[options.name](build_session(options.local), options.data), options)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run a SQL query on the published tables, which are named like core_fact_gl_entry."""
+    snapshot = _warehouse(options).snapshot()
+    create_views(snapshot)
+    _emit(snapshot.spark.sql(options.statement), options)
 
 
 def _attach(options: argparse.Namespace) -> None:
@@ -93,8 +118,13 @@ def _attach(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     """Run one audited load."""
-    run = PROCEDURES[options.name].run(_warehouse(options), options.package, options.execution_guid)
-    print(f"{run.execution_guid}: {run.counts.inserted} inserted, {run.counts.updated} updated")
+    _report(PROCEDURES[options.name].run(_warehouse(options), options.package, options.execution_guid))
+
+
+def _mask(options: argparse.Namespace) -> None:
+    """Stage landed rows with tokens for their personal values. The salt is read from a file."""
+    salt = Path(options.salt_file).read_text(encoding="utf-8").strip()
+    _report(SALTED_PROCEDURES[options.name](salt).run(_warehouse(options), MANUAL_PACKAGE))
 
 
 def _open_run(options: argparse.Namespace) -> None:
@@ -152,6 +182,17 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(options.local), options.warehouse)
 
 
+def _emit(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show()
+
+
+def _report(run: Run) -> None:
+    print(run.execution_guid, *(f"{action}={count}" for action, count in asdict(run.counts).items()))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starwright", description="Dimensional warehouse jobs on Apache Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with so many cores")
@@ -168,12 +209,14 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add(_list)
-    add(_query, "data", names=all_queries()).add_argument("--output", help="a new folder for the rows, as Parquet")
+    for subparser in (add(_query, "data", names=all_queries()), add(_sql, "warehouse", "statement")):
+        subparser.add_argument("--output", help="a new folder for all the rows, as Parquet")
     for subparser in (add(_attach, "warehouse", "data"), add(_cycle, "warehouse", "label")):
         subparser.add_argument("--project", type=Project.from_file, help="a JSON declaration of other tables")
     load = add(_load, "warehouse", names=PROCEDURES)
     load.add_argument("--package", default=MANUAL_PACKAGE, help="the caller's name for the error log")
     load.add_argument("--execution-guid", help="the audit row that the caller has opened")
+    add(_mask, "warehouse", "salt_file", names=SALTED_PROCEDURES)
     add(_open_run, "warehouse", "package", names=PROCEDURES).add_argument("package_id", type=int)
     add(_close_run, "warehouse", "guid")
     add(_refresh, "warehouse", "label")

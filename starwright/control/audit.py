@@ -15,6 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.times import now
@@ -138,6 +139,11 @@ class Run:
             error.add_note(f"The error log could not be written either: {log_error}")
 
 
+def reading(table: Table, job: Callable[[Transaction, DataFrame], Counts]) -> Load:
+    """The load that hands a whole table to `job`."""
+    return lambda transaction, at: job(transaction, transaction.read(table))
+
+
 def close_run(warehouse: Warehouse, execution_guid: str) -> None:
     """Set the end time of a run. This is for the caller that opened its audit row and handed the guid to a load."""
     entry = _find_entry(warehouse, execution_guid)

@@ -15,7 +15,7 @@ UPDATE = "UPDATE"
 
 @dataclass(frozen=True)
 class Counts:
-    """How many rows a job inserted, updated and, if it is a repair, deleted."""
+    """How many rows a job inserted, updated and, if it is a repair or a sweep, deleted."""
 
     inserted: int = 0
     updated: int = 0

@@ -24,7 +24,7 @@ UNKNOWN_VALUES = (
     ((T.DateType, T.TimestampType, T.TimestampNTZType), date(1900, 1, 1)),
 )
 
-BUCKETS_PER_PARTITION = 8
+BUCKETS_PER_PARTITION = 32
 BUCKET_DIGITS = 7
 
 # `monotonically_increasing_id` counts a task's rows in its low 33 bits.
@@ -41,14 +41,14 @@ def allocate_keys(rows: DataFrame, key: str, after: int, digest: ColumnOrName) -
 
     The same rows get the same keys however they are ordered or partitioned. Ranges of the hash form evenly
     filled buckets, which are numbered in parallel, each continuing where those before it end. The rows
-    are read twice, so pass a stored table. Only the bucket sizes, a few per partition, are fetched.
+    are read twice, so pass a stored table. Only the bucket sizes, 32 per partition, are fetched.
     """
     buckets = BUCKETS_PER_PARTITION * shuffle_partitions(rows)
     bucket = F.shiftright(leading_number(digest, BUCKET_DIGITS) * buckets, 4 * BUCKET_DIGITS).cast("int")
     rows = rows.withColumn("_bucket", bucket)
     sizes = dict(rows.groupBy("_bucket").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(buckets - 1)), initial=after)
-    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[F.col("_bucket")]
+    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[F.col("_bucket")]
     place = F.row_number().over(Window.partitionBy("_bucket").orderBy(as_column(digest)))
     return rows.withColumn(key, start + place).drop("_bucket")
 

@@ -12,16 +12,17 @@ from starwright.operators.actions import ACTION, INSERT, UPDATE
 from starwright.operators.matching import match
 
 
-def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], version: str | None = None) -> DataFrame:
     """Overwrite matched rows whole, nulls included, insert the others and delete nothing.
 
-    The extra column `action_type` is INSERT, UPDATE (changed or not), or null for a row left alone.
+    With a `version` column, a row is only overwritten by one of a greater version. The extra column
+    `action_type` is INSERT, UPDATE (changed or not), or null for a row left alone.
     """
     old, new = F.col("old"), F.col("new")
-    return match(target, source.select(*target.columns), key).select(
-        *(name if name in key else F.coalesce(new, old)[name].alias(name) for name in target.columns),
-        first_label({INSERT: old.isNull(), UPDATE: new.isNotNull()}).alias(ACTION),
-    )
+    action = first_label({INSERT: old.isNull(), UPDATE: new[version] > old[version] if version else new.isNotNull()})
+    row = F.when(action.isNull(), old).otherwise(new)
+    values = (name if name in key else row[name].alias(name) for name in target.columns)
+    return match(target, source.select(*target.columns), key).select(*values, action.alias(ACTION))
 
 
 def snapshot_diff(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

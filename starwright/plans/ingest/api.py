@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.control.audit import Procedure, reading
 from starwright.functions.columns import any_of, first_label, or_default, record
 from starwright.functions.hashing import sha256
 from starwright.functions.payloads import json_type, with_json_object
 from starwright.functions.privacy import token
 from starwright.functions.times import seconds
+from starwright.operators.actions import Counts
 from starwright.operators.dedup import earliest, latest, with_first_of_content, without_copies
 from starwright.operators.keys import UNKNOWN_TEXT
 from starwright.operators.ordered import over_groups, previous
 from starwright.operators.sizing import on_all_cores
 from starwright.operators.skew import spread_join
-from starwright.plans.setup import DEMO_SALT, empty_warehouse, read_table
+from starwright.plans.setup import DEMO_SALT, read_table, trial_warehouse
 from starwright.sources.api import (
     HTTP_OK,
     HTTP_TOO_MANY_REQUESTS,
@@ -27,8 +31,11 @@ from starwright.sources.api import (
 )
 from starwright.sources.schemas import API_RESPONSES
 from starwright.sources.table import Table
+from starwright.storage.loading import load_staging
 from starwright.storage.scratch import materialize
-from starwright.storage.warehouse import Warehouse
+from starwright.storage.warehouse import Transaction
+
+PACKAGE = "pkg_payee_api"
 
 CALL_ORDER = ["requested_datetime", "response_id"]
 
@@ -52,22 +59,20 @@ STG_PAYEE = Table(
 UNREADABLE_RESPONSES = Table("quarantine/unreadable_api_responses", response_id="bigint")
 
 
-def land_responses(warehouse: Warehouse, responses: DataFrame) -> None:
+def land_responses(transaction: Transaction, responses: DataFrame) -> Counts:
     """Log each new call with its response hash, and land each body that has not been landed before."""
-    with warehouse.transaction() as transaction:
-        logged = transaction.read(CALL_LOG)
-        hashed = responses.withColumns({"response_hash": sha256("body"), "good": answer().isNotNull()})
-        calls = without_copies(hashed.select("response_id", "request_id", "response_hash", "good"), "response_id")
-        calls = materialize(calls.join(logged, "response_id", "left_anti"))
-        good, is_landed = F.col("good"), F.col("action") == "landed"
-        landed_before = logged.where(is_landed)
-        judged = with_first_of_content(calls, "response_hash", ["response_id"], good, landed_before, "landed_as")
-        action = first_label({"failed": ~good, "landed": F.col("landed_as") == F.col("response_id")}, "repeat")
-        transaction.append(CALL_LOG, judged.withColumn("action", action))
-
-        to_land = transaction.written(CALL_LOG).where(is_landed).select("response_id")
-        bodies = without_copies(RAW_BODIES.conform(responses), "response_id")
-        transaction.append(RAW_BODIES, bodies.join(to_land, "response_id"))
+    logged = transaction.read(CALL_LOG)
+    hashed = responses.withColumns({"response_hash": sha256("body"), "good": answer().isNotNull()})
+    calls = without_copies(hashed.select("response_id", "request_id", "response_hash", "good"), "response_id")
+    calls = materialize(calls.join(logged, "response_id", "left_anti"))
+    good, is_landed = F.col("good"), F.col("action") == "landed"
+    judged = with_first_of_content(calls, "response_hash", ["response_id"], good, logged.where(is_landed), "landed_as")
+    action = first_label({"failed": ~good, "landed": F.col("landed_as") == F.col("response_id")}, otherwise="repeat")
+    transaction.append(CALL_LOG, judged.withColumn("action", action))
+
+    to_land = transaction.written(CALL_LOG).where(is_landed).select("response_id")
+    bodies = without_copies(RAW_BODIES.conform(responses), "response_id")
+    return Counts(inserted=transaction.append(RAW_BODIES, bodies.join(to_land, "response_id")))
 
 
 def newest_payees(responses: DataFrame, *fields: str) -> DataFrame:
@@ -77,7 +82,7 @@ def newest_payees(responses: DataFrame, *fields: str) -> DataFrame:
     return latest(records, ["payee_no"], ["response_id", "place"]).drop("place")
 
 
-def stage_payees(warehouse: Warehouse, responses: DataFrame, salt: str) -> None:
+def stage_payees(transaction: Transaction, responses: DataFrame, salt: str) -> Counts:
     """Upsert the payees into staging with tokens for their personal values, and list unreadable responses.
 
     No intermediate result is stored, so neither a clear value nor the salt reaches any table.
@@ -87,24 +92,32 @@ def stage_payees(warehouse: Warehouse, responses: DataFrame, salt: str) -> None:
         **{name: or_default(name, UNKNOWN_TEXT) for name in ("city", "country")},
     }
     unreadable = with_items(on_all_cores(responses.where(F.col("http_status") == HTTP_OK))).where("items IS NULL")
-    payees = STG_PAYEE.conform(newest_payees(responses, *PERSONAL_FIELDS, "city", "country").withColumns(protected))
-    with warehouse.transaction() as transaction:
-        transaction.replace(STG_PAYEE, latest(payees.union(transaction.read(STG_PAYEE)), ["payee_no"], ["response_id"]))
-        listed = transaction.read(UNREADABLE_RESPONSES)
-        transaction.append(UNREADABLE_RESPONSES, unreadable.select("response_id").distinct().subtract(listed))
+    listed = transaction.read(UNREADABLE_RESPONSES)
+    transaction.append(UNREADABLE_RESPONSES, unreadable.select("response_id").distinct().subtract(listed))
+
+    payees = newest_payees(responses, *PERSONAL_FIELDS, "city", "country").withColumns(protected)
+    return load_staging(transaction, STG_PAYEE, payees, ["payee_no"], version="response_id")
+
+
+def payee_staging(salt: str) -> Procedure:
+    """The procedure that stages the landed payees with tokens made from `salt`."""
+    return Procedure("ingest.stage_payees", reading(API_RESPONSES, partial(stage_payees, salt=salt)))
+
+
+LAND_RESPONSES = Procedure("ingest.land_responses", reading(API_RESPONSES, land_responses))
 
 
 def api_response_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call log: whether each call's body was landed, repeated an earlier one, or failed."""
-    warehouse = empty_warehouse(spark)
-    land_responses(warehouse, read_table(spark, data_dir, API_RESPONSES))
+    warehouse = trial_warehouse(spark, data_dir, [API_RESPONSES])
+    LAND_RESPONSES.run(warehouse, PACKAGE)
     return warehouse.read(CALL_LOG)
 
 
 def api_payee_load(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFrame:
     """The staged payees as the API last reported them, with name, e-mail and phone tokenised."""
-    warehouse = empty_warehouse(spark)
-    stage_payees(warehouse, read_table(spark, data_dir, API_RESPONSES), salt)
+    warehouse = trial_warehouse(spark, data_dir, [API_RESPONSES])
+    payee_staging(salt).run(warehouse, PACKAGE)
     return warehouse.read(STG_PAYEE)
 
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.control.audit import Procedure
+from starwright.control.audit import Procedure, reading
 from starwright.control.registry import LOAD_ID, mark_of, register_loads, registered_extracts, store_marks
 from starwright.functions.privacy import mask_contacts, token
 from starwright.functions.times import day_of, moment
@@ -22,7 +22,9 @@ from starwright.sources.extract import Mark, last_change
 from starwright.sources.schemas import ACCOUNT_FEED, CHANGE_ID, CHANGE_TIME, ENTRY_FEED, LANDED, REGISTRY
 from starwright.sources.table import Table
 from starwright.storage.scratch import materialize
-from starwright.storage.warehouse import Transaction, Warehouse
+from starwright.storage.warehouse import Transaction
+
+PACKAGE = "pkg_gl_entry_intermediate"
 
 FEEDS = {feed.name: feed for feed in (ACCOUNT_FEED, ENTRY_FEED)}
 
@@ -73,58 +75,63 @@ def _procedure_name(feed: Table) -> str:
     return f"dbo.usp_merge_{feed.name}"
 
 
-def _extract_landed(feed: Table, transaction: Transaction, at: datetime) -> Counts:
-    return extract(transaction, feed, transaction.read(feed))
+def _extraction(feed: Table) -> Procedure:
+    return Procedure(_procedure_name(feed), lambda transaction, at: extract(transaction, feed, transaction.read(feed)))
 
 
-EXTRACT_ACCOUNTS = Procedure(_procedure_name(ACCOUNT_FEED), partial(_extract_landed, ACCOUNT_FEED))
-EXTRACT_ENTRIES = Procedure(_procedure_name(ENTRY_FEED), partial(_extract_landed, ENTRY_FEED))
+def _advance_marks(transaction: Transaction, at: datetime) -> Counts:
+    """Move each active extract's mark past its backlog, as after loading that by other means, and log the moves."""
+    extracts = registered_extracts(transaction.read(REGISTRY), FEEDS)
+    backlogs = (_backlog(entry, transaction.read(FEEDS[entry.table_name])) for entry in extracts)
+    transaction.replace(MARK_MOVES, reduce(DataFrame.unionByName, backlogs, MARK_MOVES.empty(transaction.spark)))
+    renamed = {"new_record_date": CHANGE_TIME, "new_record_id": CHANGE_ID}
+    store_marks(transaction, transaction.read(MARK_MOVES).withColumnsRenamed(renamed))
+    return Counts(updated=len(extracts))
+
+
+def _backlog(entry: Row, feed: DataFrame) -> DataFrame:
+    mark = mark_of(entry)
+    return without_copies(feed.select(CHANGE_ID, CHANGE_TIME).where(mark.pending()), CHANGE_ID).agg(
+        F.lit(entry[LOAD_ID]).alias(LOAD_ID),
+        F.lit(entry.table_name).alias("table_name"),
+        F.count("*").alias("pending_rows"),
+        F.coalesce(last_change()[CHANGE_TIME], moment(mark.date)).alias("new_record_date"),
+        F.coalesce(last_change()[CHANGE_ID], F.lit(mark.change_id)).alias("new_record_id"),
+    )
 
 
-def advance_marks(warehouse: Warehouse) -> None:
-    """Move each active extract's mark past its backlog, as after loading that by other means, and log the moves."""
-    with warehouse.transaction() as transaction:
-        moves = MARK_MOVES.empty(transaction.spark)
-        for entry in registered_extracts(transaction.read(REGISTRY), FEEDS):
-            mark = mark_of(entry)
-            changes = transaction.read(FEEDS[entry.table_name]).select(CHANGE_ID, CHANGE_TIME)
-            pending = without_copies(changes.where(mark.pending()), CHANGE_ID)
-            move = pending.agg(
-                F.lit(entry[LOAD_ID]).alias(LOAD_ID),
-                F.lit(entry.table_name).alias("table_name"),
-                F.count("*").alias("pending_rows"),
-                F.coalesce(last_change()[CHANGE_TIME], moment(mark.date)).alias("new_record_date"),
-                F.coalesce(last_change()[CHANGE_ID], F.lit(mark.change_id)).alias("new_record_id"),
-            )
-            moves = moves.unionByName(move)
-        transaction.replace(MARK_MOVES, moves)
-        renamed = {"new_record_date": CHANGE_TIME, "new_record_id": CHANGE_ID}
-        store_marks(transaction, transaction.read(MARK_MOVES).withColumnsRenamed(renamed))
-
-
-def stage_masked_entries(warehouse: Warehouse, salt: str) -> None:
-    """Copy the landed ledger rows to staging with the author tokenised and contacts masked in the memo."""
-    with warehouse.transaction() as transaction:
-        rows = without_copies(transaction.read(ENTRY_FEED), CHANGE_ID).withColumn("_masked_memo", mask_contacts("memo"))
-        protected = {
-            "entered_by_token": token("entered_by", salt),
-            "memo": F.col("_masked_memo"),
-            "masked": ~F.col("_masked_memo").eqNullSafe(F.col("memo")),
-        }
-        transaction.replace(MASKED_ENTRIES, rows.withColumns(protected))
+def stage_masked_entries(transaction: Transaction, feed: DataFrame, salt: str) -> Counts:
+    """Copy landed ledger rows to staging with the author tokenised and contacts masked in the memo."""
+    rows = without_copies(feed, CHANGE_ID).withColumn("_masked_memo", mask_contacts("memo"))
+    protected = {
+        "entered_by_token": token("entered_by", salt),
+        "memo": F.col("_masked_memo"),
+        "masked": ~F.col("_masked_memo").eqNullSafe(F.col("memo")),
+    }
+    return Counts(inserted=transaction.replace(MASKED_ENTRIES, rows.withColumns(protected)))
+
+
+def entry_masking(salt: str) -> Procedure:
+    """The procedure that stages the landed ledger rows with tokens made from `salt`."""
+    return Procedure("ingest.mask_entries", reading(ENTRY_FEED, partial(stage_masked_entries, salt=salt)))
+
+
+EXTRACT_ACCOUNTS = _extraction(ACCOUNT_FEED)
+EXTRACT_ENTRIES = _extraction(ENTRY_FEED)
+ADVANCE_MARKS = Procedure("ingest.advance_marks", _advance_marks)
 
 
 def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger rows past the registry's high-water mark, as extracted into the raw layer."""
     warehouse = trial_warehouse(spark, data_dir)
-    EXTRACT_ENTRIES.run(warehouse, "pkg_gl_entry_intermediate", at=LOAD_TIME)
+    EXTRACT_ENTRIES.run(warehouse, PACKAGE, at=LOAD_TIME)
     return warehouse.read(raw_copy(ENTRY_FEED))
 
 
 def high_water_mark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog and the next high-water mark of every active extract."""
-    warehouse = trial_warehouse(spark, data_dir)
-    advance_marks(warehouse)
+    warehouse = trial_warehouse(spark, data_dir, [REGISTRY, *FEEDS.values()])
+    ADVANCE_MARKS.run(warehouse, PACKAGE)
     return warehouse.read(MARK_MOVES)
 
 
@@ -148,7 +155,7 @@ def late_rows_behind_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_personal_columns(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFrame:
     """Staged ledger rows with a token for their author and no e-mail address or phone number in the memo."""
-    warehouse = trial_warehouse(spark, data_dir)
-    stage_masked_entries(warehouse, salt)
+    warehouse = trial_warehouse(spark, data_dir, [ENTRY_FEED])
+    entry_masking(salt).run(warehouse, PACKAGE)
     staged = warehouse.read(MASKED_ENTRIES)
     return staged.select(CHANGE_ID, "journal_no", "line_no", "amount", "memo", "entered_by_token", "masked")

@@ -9,13 +9,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import computed_once, first_label, or_default
+from starwright.control.audit import Procedure, reading
+from starwright.functions.columns import computed_once, first_label
 from starwright.functions.times import moment
+from starwright.operators.actions import Counts
 from starwright.operators.dedup import earliest, latest, with_first_of_content
 from starwright.operators.ordered import following, over_groups, position, previous
 from starwright.operators.sizing import on_all_cores, shuffle_partitions
 from starwright.plans.ledger import DAY_END, conform_lines
-from starwright.plans.setup import empty_warehouse, quarantine_of, raw_copy, read_table, trial_warehouse
+from starwright.plans.setup import quarantine_of, raw_copy, read_table, trial_warehouse
 from starwright.sources.files import (
     ARRIVAL_ORDER,
     FILE_NAME,
@@ -31,8 +33,10 @@ from starwright.sources.files import (
 )
 from starwright.sources.schemas import FILE_ARRIVALS
 from starwright.sources.table import Table
-from starwright.storage.scratch import materialize, materialize_and_measure
-from starwright.storage.warehouse import Snapshot, Warehouse
+from starwright.storage.scratch import materialize
+from starwright.storage.warehouse import Snapshot, Transaction
+
+PACKAGE = "pkg_file_intake"
 
 DELIMITED_CHANNEL = "sftp"
 JSON_CHANNEL = "blob"
@@ -53,7 +57,7 @@ MANIFEST = Table(
     verdict="string",
     replay_of="bigint",
 )
-LOADED_DROPS = Table("admin/loaded_file_drops", arrival_id="bigint", sha256="string")
+LOADED_DROPS = Table("admin/loaded_file_drops", arrival_id="bigint", sha256="string", bytes="bigint")
 RETENTION_LOG = Table(
     "admin/retention_log",
     arrival_id="bigint",
@@ -64,6 +68,7 @@ RETENTION_LOG = Table(
     bytes="bigint",
     swept_datetime="timestamp_ntz",
 )
+LAST_SWEEP = RETENTION_LOG.at("admin/last_retention_sweep")
 
 
 @dataclass(frozen=True)
@@ -84,16 +89,14 @@ class LineFormat:
         """The invalid lines as they came, and why."""
         return Table(f"quarantine/{self.name}", arrival_id="bigint", file_line="int", text="string", reason="string")
 
-    def load(self, store: Callable[[Table, DataFrame], int], arrivals: DataFrame, chosen: DataFrame) -> DataFrame:
-        """Parse the arrivals that `chosen` lists by id and size, `store` both kinds of line, and return the list."""
-        chosen, sizes = materialize_and_measure(chosen, largest=or_default(F.max("bytes"), 0))
+    def load(self, store: Callable[[Table, DataFrame], int], arrivals: DataFrame, chosen: DataFrame) -> Counts:
+        """Parse the arrivals that the stored table `chosen` lists by id and size, and `store` both kinds of line."""
         lines = self.split(on_all_cores(arrivals.join(chosen, "arrival_id", "left_semi")))
-        if sizes["largest"] > LARGE_FILE_BYTES:
+        if not chosen.where(F.col("bytes") > LARGE_FILE_BYTES).isEmpty():
             lines = lines.repartition(shuffle_partitions(lines), "arrival_id", "file_line")
         parsed = materialize(self.parse(lines))
-        store(self.staged, conform_lines(parsed.where(F.col("reason").isNull())))
-        store(self.rejected, parsed.where(F.col("reason").isNotNull()))
-        return chosen
+        store(self.rejected, parsed.where("reason IS NOT NULL"))
+        return Counts(inserted=store(self.staged, conform_lines(parsed.where("reason IS NULL"))))
 
     def all_lines(self, snapshot: Snapshot) -> DataFrame:
         """The stored lines of both kinds, told apart by `valid`."""
@@ -112,42 +115,38 @@ def checksum_faults() -> dict[str, Column]:
     return {"unsigned": F.col("declared_sha256").isNull(), "mismatch": ~F.col("verified")}
 
 
-def land_files(warehouse: Warehouse, arrivals: DataFrame) -> None:
+def land_files(transaction: Transaction, arrivals: DataFrame) -> Counts:
     """Log each new arrival in the manifest; land it if it verifies and is no replay, else quarantine it."""
-    with warehouse.transaction() as transaction:
-        logged = transaction.read(MANIFEST)
-        # Contents are hashed once; only these narrow rows go through the search for replays.
-        checked = materialize(with_checksum(arrivals.join(logged, "arrival_id", "left_anti")).drop("content"))
-        accepted_before = logged.where(F.col("verdict") == "accepted")
-        judged = with_first_of_content(checked, "sha256", ARRIVAL_ORDER, F.col("verified"), accepted_before, "first_id")
-        is_replay = F.col("first_id") != F.col("arrival_id")
-        verdict = first_label({**checksum_faults(), "replay": is_replay}, otherwise="accepted")
-        replay_of = F.when(is_replay, F.col("first_id"))
-        transaction.append(MANIFEST, judged.withColumns({"verdict": verdict, "replay_of": replay_of}))
-
-        entries = transaction.written(MANIFEST)
-        refused = entries.where(F.col("verdict") != "accepted").select("arrival_id", F.col("verdict").alias("reason"))
-        not_to_land = refused.select("arrival_id").union(logged.select("arrival_id"))
-        transaction.append(RAW_FILES, arrivals.join(not_to_land, "arrival_id", "left_anti"))
-        transaction.append(REFUSED_FILES, arrivals.join(refused, "arrival_id"))
-
-
-def load_file_drops(warehouse: Warehouse, source: DataFrame | str) -> None:
+    logged = transaction.read(MANIFEST)
+    # Contents are hashed once; only these narrow rows go through the search for replays.
+    checked = materialize(with_checksum(arrivals.join(logged, "arrival_id", "left_anti")).drop("content"))
+    accepted_before = logged.where("verdict = 'accepted'")
+    judged = with_first_of_content(checked, "sha256", ARRIVAL_ORDER, F.col("verified"), accepted_before, "first_id")
+    is_replay = F.col("first_id") != F.col("arrival_id")
+    verdict = first_label({**checksum_faults(), "replay": is_replay}, otherwise="accepted")
+    replay_of = F.when(is_replay, F.col("first_id"))
+    transaction.append(MANIFEST, judged.withColumns({"verdict": verdict, "replay_of": replay_of}))
+
+    refused = transaction.written(MANIFEST).where("verdict != 'accepted'").selectExpr("arrival_id", "verdict AS reason")
+    transaction.append(REFUSED_FILES, arrivals.join(refused, "arrival_id"))
+    not_to_land = refused.select("arrival_id").union(logged.select("arrival_id"))
+    return Counts(inserted=transaction.append(RAW_FILES, arrivals.join(not_to_land, "arrival_id", "left_anti")))
+
+
+def load_file_drops(transaction: Transaction, source: DataFrame | str) -> Counts:
     """Load verified delimited files, given as arrivals or as a folder, into staging. No content loads twice."""
-    arrivals = _arrivals(warehouse.spark, source, DELIMITED_CHANNEL)
-    with warehouse.transaction() as transaction:
-        verified = with_checksum(arrivals).where("verified").select("sha256", *ARRIVAL_ORDER, "bytes")
-        firsts = earliest(verified, ["sha256"], ARRIVAL_ORDER)
-        unloaded = firsts.join(transaction.read(LOADED_DROPS), "sha256", "left_anti")
-        transaction.append(LOADED_DROPS, DELIMITED.load(transaction.append, arrivals, unloaded))
+    arrivals = _arrivals(transaction.spark, source, DELIMITED_CHANNEL)
+    verified = with_checksum(arrivals).where("verified").select("sha256", *ARRIVAL_ORDER, "bytes")
+    firsts = earliest(verified, ["sha256"], ARRIVAL_ORDER)
+    transaction.append(LOADED_DROPS, firsts.join(transaction.read(LOADED_DROPS), "sha256", "left_anti"))
+    return DELIMITED.load(transaction.append, arrivals, transaction.written(LOADED_DROPS))
 
 
-def load_blobs(warehouse: Warehouse, source: DataFrame | str) -> None:
+def load_blobs(transaction: Transaction, source: DataFrame | str) -> Counts:
     """Make staging hold the newest version of each JSON-lines object, given as arrivals or as a folder."""
-    arrivals = _arrivals(warehouse.spark, source, JSON_CHANNEL)
+    arrivals = _arrivals(transaction.spark, source, JSON_CHANNEL)
     versions = arrivals.select(*FILE_NAME, *ARRIVAL_ORDER, file_bytes().alias("bytes"))
-    with warehouse.transaction() as transaction:
-        JSON_LINES.load(transaction.replace, arrivals, latest(versions, FILE_NAME, ARRIVAL_ORDER))
+    return JSON_LINES.load(transaction.replace, arrivals, materialize(latest(versions, FILE_NAME, ARRIVAL_ORDER)))
 
 
 def _arrivals(spark: SparkSession, source: DataFrame | str, channel: str) -> DataFrame:
@@ -157,17 +156,16 @@ def _arrivals(spark: SparkSession, source: DataFrame | str, channel: str) -> Dat
 
 
 def sweep_raw_files(
-    warehouse: Warehouse,
+    transaction: Transaction,
     at: datetime,
     keep: timedelta = timedelta(days=90),
     keep_replaced: timedelta = timedelta(days=30),
-) -> DataFrame:
-    """Publish the raw files without the versions that are too old or long replaced; return each one's fate.
+) -> Counts:
+    """Keep the raw files but for the versions that are too old or long replaced, and note each one's fate.
 
     Expired versions are logged. The folder that held them is no longer published and is left to the storage
     system's own lifecycle rule, so a sweep with a wrong date can still be undone.
     """
-    transaction = warehouse.begin()
     files = transaction.read(RAW_FILES)
     versions = files.select(*FILE_NAME, *ARRIVAL_ORDER, file_bytes().alias("bytes"))
     versions = over_groups(versions, FILE_NAME, ARRIVAL_ORDER, {"replaced": following("arrived_datetime")})
@@ -180,32 +178,36 @@ def sweep_raw_files(
         "is_latest": F.col("replaced").isNull(),
         "swept_datetime": moment(at),
     }
-    decisions = materialize(RETENTION_LOG.conform(versions.withColumns(fates)))
-    expired = decisions.where(F.col("action") != "keep")
+    transaction.replace(LAST_SWEEP, versions.withColumns(fates))
+    expired = transaction.read(LAST_SWEEP).where("action != 'keep'")
     transaction.replace(RAW_FILES, files.join(expired, "arrival_id", "left_anti"))
-    transaction.append(RETENTION_LOG, expired)
-    warehouse.publish(transaction)
-    return decisions
+    return Counts(deleted=transaction.append(RETENTION_LOG, expired))
+
+
+LAND_FILES = Procedure("ingest.land_files", reading(FILE_ARRIVALS, land_files))
+LOAD_FILE_DROPS = Procedure("ingest.load_file_drops", reading(FILE_ARRIVALS, load_file_drops))
+LOAD_BLOBS = Procedure("ingest.load_blobs", reading(FILE_ARRIVALS, load_blobs))
+SWEEP_RAW_FILES = Procedure("ingest.sweep_raw_files", sweep_raw_files)
 
 
 def file_arrival_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arrival with its size, checksum and verdict: accepted, replay, mismatch or unsigned."""
-    warehouse = empty_warehouse(spark)
-    land_files(warehouse, read_table(spark, data_dir, FILE_ARRIVALS))
+    warehouse = trial_warehouse(spark, data_dir, [FILE_ARRIVALS])
+    LAND_FILES.run(warehouse, PACKAGE)
     return warehouse.read(MANIFEST)
 
 
 def file_drop_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the verified delimited drops: typed if valid, without values if quarantined."""
-    warehouse = empty_warehouse(spark)
-    load_file_drops(warehouse, read_table(spark, data_dir, FILE_ARRIVALS))
+    warehouse = trial_warehouse(spark, data_dir, [FILE_ARRIVALS])
+    LOAD_FILE_DROPS.run(warehouse, PACKAGE)
     return DELIMITED.all_lines(warehouse.snapshot())
 
 
 def blob_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the newest version of each JSON-lines object: typed if valid, without values if quarantined."""
-    warehouse = empty_warehouse(spark)
-    load_blobs(warehouse, read_table(spark, data_dir, FILE_ARRIVALS))
+    warehouse = trial_warehouse(spark, data_dir, [FILE_ARRIVALS])
+    LOAD_BLOBS.run(warehouse, PACKAGE)
     return JSON_LINES.all_lines(warehouse.snapshot())
 
 
@@ -246,4 +248,5 @@ def raw_retention_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, [FILE_ARRIVALS])
     with warehouse.transaction() as transaction:
         transaction.point(RAW_FILES, transaction.folders(FILE_ARRIVALS))
-    return sweep_raw_files(warehouse, DAY_END).select("arrival_id", "action", "is_latest", "bytes")
+    SWEEP_RAW_FILES.run(warehouse, PACKAGE, at=DAY_END)
+    return warehouse.read(LAST_SWEEP).select("arrival_id", "action", "is_latest", "bytes")

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.control.audit import AUDIT, Procedure
+from starwright.control.audit import AUDIT, Procedure, reading
 from starwright.functions.hashing import row_hash
 from starwright.functions.times import moment
 from starwright.operators.actions import Counts
@@ -16,7 +16,7 @@ from starwright.operators.dedup import latest
 from starwright.operators.dimension import change_actions, plan_changes
 from starwright.operators.history import build_history
 from starwright.operators.keys import UNKNOWN_KEY, UNKNOWN_TEXT, allocate_keys
-from starwright.operators.specs import CURRENT, END, LOADED, NK_HASH, START, UPDATED, DimensionSpec
+from starwright.operators.specs import CURRENT, END, LOADED, START, UPDATED, DimensionSpec
 from starwright.operators.staging import snapshot_diff
 from starwright.plans.ledger import (
     ACCOUNTS,
@@ -58,10 +58,6 @@ def stage_accounts(transaction: Transaction, feed: DataFrame) -> Counts:
     return load_staging(transaction, STG_ACCOUNT, landed_snapshot(feed), ["gl_string"])
 
 
-def _merge_landed(transaction: Transaction, at: datetime) -> Counts:
-    return stage_accounts(transaction, transaction.read(ACCOUNT_FEED))
-
-
 def _load_landed(transaction: Transaction, at: datetime, keep_history: bool = True) -> Counts:
     feed = transaction.read(ACCOUNT_FEED)
     quarantine_incomplete(transaction, ACCOUNT_FEED, feed, ["gl_string"])
@@ -74,19 +70,20 @@ def _load_staged(transaction: Transaction, at: datetime) -> Counts:
     return load_dimension(transaction, ACCOUNTS, accounts, at)
 
 
-MERGE_STAGING = Procedure("dbo.usp_merge_stg_account", _merge_landed)
+def _rebuild_history(transaction: Transaction, at: datetime) -> Counts:
+    """Rebuild a pure Type 2 dimension from the whole change feed, dated by the source's clock."""
+    changes = account_changes(transaction.read(ACCOUNT_FEED))
+    versions = materialize(build_history(changes, FULL_HISTORY, CHANGE_TIME, CHANGE_ID))
+    keyed = allocate_keys(versions, FULL_HISTORY.key, 0, row_hash("gl_string", "version_no"))
+    stamped = FULL_HISTORY.with_hashes(keyed).withColumns({UPDATED: moment(at), LOADED: moment(at)})
+    return Counts(inserted=transaction.replace(DIM_ACCOUNT_HISTORY, stamped))
+
+
+MERGE_STAGING = Procedure("dbo.usp_merge_stg_account", reading(ACCOUNT_FEED, stage_accounts))
 LOAD_ACCOUNTS = Procedure("dbo.usp_load_dim_chart_of_accounts", _load_landed)
 OVERWRITE_ACCOUNTS = Procedure(LOAD_ACCOUNTS.name, partial(_load_landed, keep_history=False))
 LOAD_STAGED_ACCOUNTS = Procedure(LOAD_ACCOUNTS.name, _load_staged)
-
-
-def rebuild_history(warehouse: Warehouse, at: datetime) -> None:
-    """Rebuild a pure Type 2 dimension from the whole change feed, dated by the source's clock."""
-    with warehouse.transaction() as transaction:
-        changes = account_changes(transaction.read(ACCOUNT_FEED))
-        versions = FULL_HISTORY.with_hashes(materialize(build_history(changes, FULL_HISTORY, CHANGE_TIME, CHANGE_ID)))
-        keyed = allocate_keys(versions, FULL_HISTORY.key, 0, row_hash(NK_HASH, "version_no"))
-        transaction.replace(DIM_ACCOUNT_HISTORY, keyed.withColumns({UPDATED: moment(at), LOADED: moment(at)}))
+REBUILD_HISTORY = Procedure("dbo.usp_rebuild_dim_account_history", _rebuild_history)
 
 
 def account_versions(warehouse: Warehouse) -> DataFrame:
@@ -150,7 +147,7 @@ def dim_change_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every account, rebuilt from the change feed and dated by source time."""
-    warehouse = trial_warehouse(spark, data_dir)
-    rebuild_history(warehouse, LOAD_TIME)
+    warehouse = trial_warehouse(spark, data_dir, [ACCOUNT_FEED])
+    REBUILD_HISTORY.run(warehouse, PACKAGE, at=LOAD_TIME)
     versions = with_end_as_text(warehouse.read(DIM_ACCOUNT_HISTORY))
     return versions.select("gl_string", "version_no", *FULL_HISTORY.type2, START, END, CURRENT)

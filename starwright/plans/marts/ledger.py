@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,9 @@ from starwright.plans.ledger import DIM_ACCOUNT, FACT_ENTRY, LOAD_TIME, MISSING
 from starwright.plans.setup import read_table, trial_warehouse
 from starwright.sources.schemas import API_RESPONSES
 from starwright.sources.table import Table
-from starwright.storage.warehouse import Transaction, Warehouse
+from starwright.storage.warehouse import Transaction
+
+PACKAGE = "pkg_mart_ledger"
 
 LEDGER_MONTHLY = Table(
     "serving/mart_ledger_monthly",
@@ -109,23 +111,26 @@ def account_balances(fact: DataFrame, last_month: date) -> DataFrame:
     return filled.withColumns(own)
 
 
-def publish_account_balances(warehouse: Warehouse, last_month: date) -> None:
-    """Write the periodic snapshot of `account_balances` to the serving layer."""
-    with warehouse.transaction() as transaction:
-        transaction.replace(ACCOUNT_BALANCES, account_balances(transaction.read(FACT_ENTRY), last_month))
+def _publish_account_balances(transaction: Transaction, at: datetime) -> Counts:
+    """The snapshot runs through the last month that was over at the time of the load."""
+    balances = account_balances(transaction.read(FACT_ENTRY), at.date().replace(day=1) - timedelta(days=1))
+    return Counts(inserted=transaction.replace(ACCOUNT_BALANCES, balances))
+
+
+PUBLISH_BALANCES = Procedure("dbo.usp_load_mart_account_balances", _publish_account_balances)
 
 
 def mart_ledger_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly ledger mart, published only after its totals were found to equal the fact's."""
     warehouse = trial_warehouse(spark, data_dir)
-    PUBLISH_LEDGER_MART.run(warehouse, "pkg_mart_ledger", at=LOAD_TIME)
+    PUBLISH_LEDGER_MART.run(warehouse, PACKAGE, at=LOAD_TIME)
     return warehouse.read(LEDGER_MONTHLY)
 
 
-def mart_account_balances(spark: SparkSession, data_dir: str, last_month: date = date(2025, 6, 1)) -> DataFrame:
+def mart_account_balances(spark: SparkSession, data_dir: str, at: datetime = LOAD_TIME) -> DataFrame:
     """Each account's movement and closing balance for every month, quiet months included."""
-    warehouse = trial_warehouse(spark, data_dir)
-    publish_account_balances(warehouse, last_month)
+    warehouse = trial_warehouse(spark, data_dir, [FACT_ENTRY])
+    PUBLISH_BALANCES.run(warehouse, PACKAGE, at=at)
     return warehouse.read(ACCOUNT_BALANCES)
 
 

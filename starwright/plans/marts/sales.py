@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.control.audit import Procedure
+from starwright.control.definitions import MartLoad
 from starwright.functions.columns import or_default
 from starwright.functions.times import period_start
 from starwright.operators.keys import UNKNOWN_TEXT
 from starwright.plans.setup import trial_warehouse
 from starwright.sources.schemas import CUSTOMER, LINEITEM, NATION, ORDERS, REGION
 from starwright.sources.table import Table
-from starwright.storage.warehouse import Snapshot, Warehouse
+from starwright.storage.warehouse import Snapshot
 
 REVENUE = Table(
     "serving/mart_revenue_by_region_month",
@@ -50,14 +52,11 @@ def revenue_by_region_month(tables: Snapshot) -> DataFrame:
     )
 
 
-def publish_revenue(warehouse: Warehouse) -> None:
-    """Write `revenue_by_region_month` to the serving layer."""
-    with warehouse.transaction() as transaction:
-        transaction.replace(REVENUE, revenue_by_region_month(transaction))
+PUBLISH_REVENUE = Procedure("dbo.usp_load_mart_revenue_by_region_month", MartLoad(REVENUE, revenue_by_region_month))
 
 
 def mart_revenue_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published sales mart: revenue by customer region and order month."""
-    warehouse = trial_warehouse(spark, data_dir)
-    publish_revenue(warehouse)
+    warehouse = trial_warehouse(spark, data_dir, [LINEITEM, ORDERS, CUSTOMER, NATION, REGION])
+    PUBLISH_REVENUE.run(warehouse, "pkg_mart_revenue")
     return warehouse.read(REVENUE)

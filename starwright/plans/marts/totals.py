@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.control.audit import Procedure, reading
 from starwright.functions.columns import money_total, or_default
+from starwright.operators.actions import Counts
+from starwright.operators.constraints import enforce
 from starwright.operators.sizing import fits_broadcast
 from starwright.operators.skew import spread_join
 from starwright.plans.ledger import ENTRIES, FACT_ENTRY, LINE_KEY, newest_lines
@@ -37,7 +40,8 @@ LAST_CHANGES = Table(
     new_amount="decimal(28,2)",
 )
 # The list starts as the fact itself, whose key tells apart lines that were loaded twice. Those rows have no
-# change number, so they yield to any change. `replaced` is what a line counted as before its last change.
+# change number, so they yield to any change; lines added later have key 0. `replaced` is what a line counted
+# as before its last change.
 COUNTED_LINES = KeyedTable(
     Table(
         "serving/mart_account_months_lines",
@@ -51,13 +55,15 @@ COUNTED_LINES = KeyedTable(
 
 def build_totals(transaction: Transaction) -> None:
     """Compute the totals afresh from the fact, one partition per month."""
+    fact = transaction.read(FACT_ENTRY)
+    enforce({"fact rows without a key": fact.where(F.col(ENTRIES.key).isNull())})
     transaction.point(COUNTED_LINES.base, transaction.folders(FACT_ENTRY))
     transaction.point(COUNTED_LINES.changes, [])
     transaction.point(TOTALS, [])
-    transaction.replace_partitions(TOTALS, _cells(transaction.read(FACT_ENTRY).withColumn("sign", F.lit(1))), "month")
+    transaction.replace_partitions(TOTALS, _cells(fact.withColumn("sign", F.lit(1))), "month")
 
 
-def refresh_totals(transaction: Transaction, feed: DataFrame) -> None:
+def refresh_totals(transaction: Transaction, feed: DataFrame) -> Counts:
     """Apply a batch of new and corrected lines. A change older than the one that is counted is ignored."""
     accepted = _accept(transaction, feed)
     added = accepted.select(*COUNTED_VALUES, F.lit(1).alias("sign"))
@@ -68,7 +74,7 @@ def refresh_totals(transaction: Transaction, feed: DataFrame) -> None:
     )
 
     stored = transaction.read(TOTALS, touched["months"])
-    transaction.replace(
+    changed_cells = transaction.replace(
         LAST_CHANGES,
         shifts.join(stored.toDF(*CELL, "old_lines", "old_amount"), CELL, "left")
         .fillna({"old_lines": 0, "old_amount": 0})
@@ -77,6 +83,7 @@ def refresh_totals(transaction: Transaction, feed: DataFrame) -> None:
     filled = transaction.read(LAST_CHANGES).where("new_lines > 0").select(*CELL, "new_lines", "new_amount")
     cells = stored.join(shifts, CELL, "left_anti").union(filled)
     transaction.replace_partitions(TOTALS, cells, "month", emptied=touched["months"])
+    return Counts(updated=changed_cells)
 
 
 def _accept(transaction: Transaction, feed: DataFrame) -> DataFrame:
@@ -94,11 +101,13 @@ def _cells(lines: DataFrame) -> DataFrame:
     return cells.agg(F.sum("sign").alias("line_count"), money_total(F.col("sign") * F.col("amount")).alias("amount"))
 
 
+REFRESH_TOTALS = Procedure("dbo.usp_refresh_mart_account_months", reading(ENTRY_FEED, refresh_totals))
+
+
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the stored account totals that the landed lines change, before and after."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data_dir, [FACT_ENTRY, ENTRY_FEED])
     with warehouse.transaction() as transaction:
         build_totals(transaction)
-    with warehouse.transaction() as transaction:
-        refresh_totals(transaction, transaction.read(ENTRY_FEED))
+    REFRESH_TOTALS.run(warehouse, "pkg_mart_account_months")
     return warehouse.read(LAST_CHANGES)

@@ -18,9 +18,11 @@ from starwright.storage.buckets import Buckets
 from starwright.storage.warehouse import Transaction, Warehouse
 
 
-def load_staging(transaction: Transaction, table: Table, source: DataFrame, key: Sequence[str]) -> Counts:
+def load_staging(
+    transaction: Transaction, table: Table, source: DataFrame, key: Sequence[str], version: str | None = None
+) -> Counts:
     """Upsert one row per primary key."""
-    return count_actions(upsert(transaction.read(table), source, key), partial(transaction.replace, table))
+    return count_actions(upsert(transaction.read(table), source, key, version), partial(transaction.replace, table))
 
 
 def load_dimension(

@@ -8,26 +8,29 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 
+from starwright.operators.actions import Counts
 from starwright.plans.ingest.api import (
     CALL_LOG,
     RAW_BODIES,
     STG_PAYEE,
     UNREADABLE_RESPONSES,
     land_responses,
+    payee_staging,
     stage_payees,
 )
 from starwright.plans.ingest.extracts import (
+    ADVANCE_MARKS,
     EXTRACT_ACCOUNTS,
     EXTRACT_ENTRIES,
     MARK_MOVES,
-    advance_marks,
+    entry_masking,
     extract,
-    stage_masked_entries,
 )
 from starwright.plans.ingest.files import (
     DELIMITED,
     JSON_LINES,
     LARGE_FILE_BYTES,
+    LAST_SWEEP,
     MANIFEST,
     RAW_FILES,
     REFUSED_FILES,
@@ -57,6 +60,11 @@ from tests.support.frames import plan_of, tuples
 from tests.support.tables import deliver
 
 
+def publish(warehouse, job, *arguments):
+    with warehouse.transaction() as transaction:
+        return job(transaction, *arguments)
+
+
 def test_an_extract_neither_loses_nor_repeats_rows_across_restarts(warehouse, sample_dir):
     attach(warehouse, sample_dir)
     with outage_when_publishing(warehouse, REGISTRY):
@@ -75,8 +83,7 @@ def test_an_unregistered_feed_is_read_whole_once(warehouse, awkward_dir):
 def test_a_look_back_takes_late_rows_once_and_never_moves_the_mark_back(spark, warehouse):
     def extract_from(*hours):
         rows = [{CHANGE_ID: hour, CHANGE_TIME: DAY_END + timedelta(hours=hour)} for hour in hours]
-        with warehouse.transaction() as transaction:
-            return extract(transaction, ENTRY_FEED, ENTRY_FEED.rows(spark, rows), timedelta(hours=3)).inserted
+        return publish(warehouse, extract, ENTRY_FEED, ENTRY_FEED.rows(spark, rows), timedelta(hours=3)).inserted
 
     assert [extract_from(1, 9), extract_from(1, 5, 6, 9), extract_from(1, 5, 6, 9)] == [2, 1, 0]
     assert tuples(warehouse.read(raw_copy(ENTRY_FEED)), CHANGE_ID) == [(1,), (6,), (9,)]
@@ -92,7 +99,7 @@ def test_advanced_marks_leave_no_backlog_and_the_rest_of_the_registry_alone(ware
     attach(warehouse, awkward_dir)
     settings = tuples(warehouse.read(REGISTRY).drop(CHANGE_TIME, CHANGE_ID))
     for _ in range(2):
-        advance_marks(warehouse)
+        ADVANCE_MARKS.run(warehouse, "pkg")
     assert set(tuples(warehouse.read(MARK_MOVES), "pending_rows")) == {(0,)}
     assert tuples(warehouse.read(REGISTRY).drop(CHANGE_TIME, CHANGE_ID)) == settings
 
@@ -100,7 +107,7 @@ def test_advanced_marks_leave_no_backlog_and_the_rest_of_the_registry_alone(ware
 def test_each_file_is_landed_or_quarantined_once(spark, warehouse, awkward_dir):
     arrivals = FILE_ARRIVALS.read(spark, awkward_dir)
     for delivered in (arrivals.where("arrived_datetime < '2025-06-01'"), arrivals, arrivals):
-        land_files(warehouse, delivered)
+        publish(warehouse, land_files, delivered)
     manifest, refused = warehouse.read(MANIFEST), warehouse.read(REFUSED_FILES)
     assert_query_result("file_arrival_manifest", manifest, awkward_dir)
     assert tuples(warehouse.read(RAW_FILES).union(refused.drop("reason"))) == tuples(arrivals)
@@ -119,7 +126,7 @@ def test_a_folder_of_drops_loads_only_verified_files_and_only_once(warehouse, tm
     (folder / "unsigned.txt").write_text(header + "2|J2|1|10-20|2025-06-01")
 
     for _ in range(2):
-        load_file_drops(warehouse, str(tmp_path / "drops"))
+        publish(warehouse, load_file_drops, str(tmp_path / "drops"))
     assert tuples(warehouse.read(DELIMITED.staged), *LINE_COLUMNS) == [
         ("J1", 1, "100020", date(2025, 6, 1), Decimal("1.50"))
     ]
@@ -133,7 +140,7 @@ def test_a_folder_with_a_large_json_file_is_loaded_whole(warehouse, tmp_path):
     lines = [json.dumps(fields | {"line_no": number}) for number in range(LARGE_FILE_BYTES // 200)]
     (tmp_path / "blobs").mkdir()
     (tmp_path / "blobs" / "large.jsonl").write_text("\n".join([*lines, "{cut"]))
-    load_blobs(warehouse, str(tmp_path / "blobs"))
+    publish(warehouse, load_blobs, str(tmp_path / "blobs"))
     assert warehouse.read(JSON_LINES.staged).where("file_line = line_no + 1").count() == len(lines)
     assert tuples(warehouse.read(JSON_LINES.rejected), "text") == [("{cut",)]
 
@@ -141,9 +148,11 @@ def test_a_folder_with_a_large_json_file_is_loaded_whole(warehouse, tmp_path):
 def test_a_sweep_logs_what_it_expires_and_a_second_one_expires_nothing(spark, warehouse, sample_dir):
     with warehouse.transaction() as transaction:
         transaction.point(RAW_FILES, [FILE_ARRIVALS.location(sample_dir)])
-    fates = sweep_raw_files(warehouse, DAY_END)
+    publish(warehouse, sweep_raw_files, DAY_END)
+    fates = warehouse.read(LAST_SWEEP)
     assert tuples(warehouse.read(RAW_FILES), "arrival_id") == tuples(fates.where("action = 'keep'"), "arrival_id")
-    assert set(tuples(sweep_raw_files(warehouse, DAY_END), "action")) == {("keep",)}
+    assert publish(warehouse, sweep_raw_files, DAY_END) == Counts()
+    assert set(tuples(warehouse.read(LAST_SWEEP), "action")) == {("keep",)}
     assert tuples(warehouse.read(RETENTION_LOG)) == tuples(fates.where("action != 'keep'"))
     assert FILE_ARRIVALS.read(spark, sample_dir).count() == fates.count()
 
@@ -151,7 +160,7 @@ def test_a_sweep_logs_what_it_expires_and_a_second_one_expires_nothing(spark, wa
 def test_each_response_body_is_landed_once(spark, warehouse, awkward_dir):
     responses = API_RESPONSES.read(spark, awkward_dir)
     for called in (responses.where("response_id < 100"), responses, responses):
-        land_responses(warehouse, called)
+        publish(warehouse, land_responses, called)
     assert_query_result("api_response_landing", warehouse.read(CALL_LOG), awkward_dir)
     bodies = responses.where("http_status = 200").select("body").dropna().distinct()
     assert tuples(warehouse.read(RAW_BODIES), "body") == tuples(bodies)
@@ -160,7 +169,7 @@ def test_each_response_body_is_landed_once(spark, warehouse, awkward_dir):
 def test_payees_keep_their_newest_record_whichever_delivery_it_came_in(spark, warehouse, awkward_dir):
     responses = API_RESPONSES.read(spark, awkward_dir)
     for delivery in ("response_id >= 250", "response_id < 250"):
-        stage_payees(warehouse, responses.where(delivery), DEMO_SALT)
+        publish(warehouse, stage_payees, responses.where(delivery), DEMO_SALT)
     assert_query_result("api_payee_load", warehouse.read(STG_PAYEE), awkward_dir)
 
 
@@ -172,8 +181,8 @@ def test_neither_the_salt_nor_a_personal_value_is_stored(spark, warehouse, tmp_p
         ENTRY_FEED: [{CHANGE_ID: 1, "entered_by": payee["email"], "memo": f"{payee['email']}, {payee['phone']}"}],
     }
     attach(warehouse, deliver(tmp_path / "data", tables))
-    stage_payees(warehouse, warehouse.read(API_RESPONSES), "test-salt")
-    stage_masked_entries(warehouse, "test-salt")
+    for procedure in (payee_staging, entry_masking):
+        procedure("test-salt").run(warehouse, "pkg")
 
     stored = "".join(str(pq.read_table(file).to_pylist()) for file in (tmp_path / "warehouse").rglob("*.parquet"))
     assert stored.count(digest("test-salt", payee["email"])) == 2

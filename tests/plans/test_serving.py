@@ -20,7 +20,7 @@ from starwright.plans.access.scripts import (
     write_permission_script,
     write_role_script,
 )
-from starwright.plans.ledger import DIM_ACCOUNT, FACT_ENTRY
+from starwright.plans.ledger import DIM_ACCOUNT, ENTRIES, FACT_ENTRY
 from starwright.plans.marts.export import EXPENSES_OF_2024, EXPORT_LOG, export_lines
 from starwright.plans.marts.ledger import LEDGER_MONTHLY, PUBLISH_LEDGER_MART
 from starwright.plans.marts.totals import LAST_CHANGES, TOTALS, build_totals, refresh_totals
@@ -41,7 +41,8 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, warehouse, tmp_pa
         return {"journal_no": "J", "line_no": number, "gl_string": "1", "posted_datetime": posted, "amount": Decimal(5)}
 
     moved_to_march = line(2, month=3) | {CHANGE_ID: 1}
-    attach(warehouse, deliver(tmp_path, {FACT_ENTRY: [line(1, 1), line(2, 2)], ENTRY_FEED: [moved_to_march]}))
+    fact = [line(number, month=number) | {ENTRIES.key: number} for number in (1, 2)]
+    attach(warehouse, deliver(tmp_path, {FACT_ENTRY: fact, ENTRY_FEED: [moved_to_march]}))
     with warehouse.transaction() as transaction:
         build_totals(transaction)
     folders = [warehouse.snapshot().folders(TOTALS)]
@@ -57,6 +58,12 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, warehouse, tmp_pa
     assert warehouse.read(LAST_CHANGES).isEmpty()
 
 
+def test_totals_are_not_built_on_a_fact_without_keys(warehouse, tmp_path):
+    attach(warehouse, deliver(tmp_path, {FACT_ENTRY: [{"journal_no": "J", "line_no": 1}]}))
+    with pytest.raises(ConstraintViolation, match="without a key"):
+        build_totals(warehouse.begin())
+
+
 def test_a_mart_that_does_not_add_up_is_not_published(warehouse, sample_dir):
     attach(warehouse, sample_dir)
     with warehouse.transaction() as transaction:

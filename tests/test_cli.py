@@ -13,6 +13,7 @@ from starwright.control.audit import AUDIT
 from starwright.plans.ledger import DIM_ACCOUNT
 from starwright.plans.loads.schedule import FAILED
 from starwright.sources.schemas import REGION
+from tests.support.frames import tuples
 
 
 @pytest.fixture
@@ -52,6 +53,19 @@ def test_a_scheduler_opens_and_closes_its_own_run(spark, command, sample_dir, wa
         command("close-run", warehouse.root, "{no such run}")
 
 
+def test_sql_sees_masked_rows_and_closed_audit_entries(spark, command, sample_dir, warehouse, tmp_path):
+    # The salt is made up for the test.
+    (tmp_path / "salt").write_text("test-salt\n")
+    command("attach", warehouse.root, sample_dir)
+    command("mask", "entries", warehouse.root, tmp_path / "salt")
+    statement = """
+        SELECT insert_count = (SELECT count(*) FROM staging_stg_gl_entry_masked) AS agrees
+        FROM admin_etl_audit WHERE sproc_name = 'ingest.mask_entries'
+    """
+    command("sql", warehouse.root, statement, "--output", tmp_path / "result")
+    assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [(True,)]
+
+
 def test_a_cycle_with_a_failed_load_exits_with_an_error(command, sample_dir, tmp_path):
     mart = {"kind": "mart", "columns": {"regions": "int"}, "query": "SELECT no_such_column FROM {region}"}
     project = tmp_path / "project.json"
