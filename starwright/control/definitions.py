@@ -6,7 +6,7 @@ database would: source keys are unique, core columns are never null and foreign
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -20,6 +20,7 @@ from starwright.operators.lookup import VersionLookup, lookup_current
 from starwright.operators.specs import CURRENT, END, START, UPDATE_HASH, DimensionSpec, FactSpec
 from starwright.sources.table import Table
 from starwright.storage.loading import load_dimension, load_fact, load_staging
+from starwright.storage.scratch import materialize
 from starwright.storage.warehouse import Snapshot, Transaction
 
 Transformation = Callable[[Snapshot], DataFrame]
@@ -37,8 +38,7 @@ class StagingLoad:
     source: Transformation
 
     def __call__(self, transaction: Transaction, at: datetime) -> Counts:
-        rows = self.table.conform(self.source(transaction))
-        _check_source(rows, self.key, required=self.key)
+        rows = _checked(self.source(transaction), self.table.columns, self.key, required=self.key)
         return load_staging(transaction, self.table, rows, self.key)
 
 
@@ -56,8 +56,7 @@ class DimensionLoad:
 
     def __call__(self, transaction: Transaction, at: datetime) -> Counts:
         spec = self.spec
-        rows = typed_columns(self.source(transaction), spec.attributes)
-        _check_source(rows, list(spec.natural_key), required=list(spec.natural_key))
+        rows = _checked(self.source(transaction), spec.attributes, spec.natural_key, required=spec.natural_key)
         return load_dimension(transaction, spec, spec.with_hashes(with_defaults(rows, spec)), at)
 
 
@@ -104,8 +103,7 @@ class FactLoad:
     def __call__(self, transaction: Transaction, at: datetime) -> Counts:
         spec = self.spec
         supplied = {**spec.natural_key, **spec.hashed[UPDATE_HASH]}
-        rows = keyed = typed_columns(self.source(transaction), supplied)
-        _check_source(rows, list(spec.natural_key), required=list(supplied))
+        rows = keyed = _checked(self.source(transaction), supplied, spec.natural_key, required=supplied)
         for reference in self.references:
             keyed = reference.look_up(transaction, keyed, probe=rows)
         counts = load_fact(transaction, spec, spec.with_hashes(keyed), at)
@@ -125,5 +123,8 @@ class MartLoad:
         return Counts(inserted=transaction.replace(self.table, self.source(transaction)))
 
 
-def _check_source(rows: DataFrame, key: Sequence[str], required: Sequence[str]) -> None:
-    enforce({REPEATED_KEYS: repeated_keys(rows, key), MISSING_VALUES: rows.where(~all_present(required))})
+def _checked(source: DataFrame, columns: Mapping[str, str], key: Iterable[str], required: Iterable[str]) -> DataFrame:
+    """The transformation's result, computed once, so that the rows that are checked are the rows that are loaded."""
+    rows = materialize(typed_columns(source, columns))
+    enforce({REPEATED_KEYS: repeated_keys(rows, list(key)), MISSING_VALUES: rows.where(~all_present(required))})
+    return rows

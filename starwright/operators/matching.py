@@ -27,4 +27,5 @@ def match(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame
 
 
 def _packed(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    return rows.select(*key, F.struct(*(column for column in rows.columns if column not in key)).alias(name))
+    values = [column for column in rows.columns if column not in key]
+    return rows.select(*key, F.struct(*(values or key)).alias(name))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.control.registry import LOAD_ID
 from starwright.functions.columns import or_default
-from starwright.functions.times import seconds, whole_seconds
+from starwright.functions.times import moment, seconds, whole_seconds
 from starwright.operators.keys import UNKNOWN_TEXT
 from starwright.operators.lookup import as_of_join
 from starwright.operators.ordered import last_known, over_groups, previous
@@ -15,7 +15,7 @@ from starwright.operators.skew import spread_join
 from starwright.sources.schemas import AUDIT_LOG, ERROR_LOG, REGISTRY
 from starwright.sources.table import Table
 from starwright.storage.keyed import KeyedTable
-from starwright.storage.scratch import materialize
+from starwright.storage.scratch import materialize, materialize_and_measure
 from starwright.storage.warehouse import Transaction
 from starwright.streaming.runner import StreamJob
 
@@ -79,8 +79,11 @@ def _update_bursts(transaction: Transaction, errors: DataFrame) -> None:
     touched = transaction.written(SEEN_ERRORS).groupBy(*ORIGIN).agg((F.min("logged_datetime") - reach).alias("since"))
     reopened = spread_join(BURSTS.read(transaction), touched, ORIGIN).where(F.col("last_logged") >= F.col("since"))
     spans = touched.union(reopened.select(*BURSTS.key)).groupBy(*ORIGIN).agg(F.min("since").alias("since"))
-    in_doubt = spread_join(transaction.read(SEEN_ERRORS), spans, ORIGIN).where("logged_datetime >= since")
-    bursts = materialize(find_bursts(materialize(in_doubt)))
+    spans, overall = materialize_and_measure(spans, since=F.min("since"))
+    # A constant bound lets the scan skip the files of older errors.
+    recent = transaction.read(SEEN_ERRORS).where(F.col("logged_datetime") >= moment(overall["since"]))
+    in_doubt = spread_join(recent, spans, ORIGIN).where("logged_datetime >= since")
+    bursts = materialize(find_bursts(in_doubt))
     BURSTS.upsert(transaction, bursts, removed=reopened.join(bursts, BURSTS.key, "left_anti"))
 
 
@@ -97,9 +100,13 @@ def _update_run_alerts(transaction: Transaction, batch: DataFrame) -> None:
     transaction.append(SEEN_RUNS, batch.where(is_run))
     earlier = RUN_ALERTS.read(transaction).select(*ERROR_DETAILS)
     waiting = spread_join(earlier, transaction.written(SEEN_RUNS).select(GUID).distinct(), [GUID], "left_semi")
-    errors = materialize(batch.where(~is_run).select(*ERROR_DETAILS).unionByName(waiting))
+    errors, reach = materialize_and_measure(
+        batch.where(~is_run).select(*ERROR_DETAILS).unionByName(waiting),
+        earliest_start=F.min("logged_datetime") - seconds(RUN_MATCH_SECONDS),
+    )
 
-    runs = spread_join(transaction.read(SEEN_RUNS), errors.select(GUID).distinct(), [GUID], "left_semi")
+    recent = transaction.read(SEEN_RUNS).where(F.col("start_time") >= moment(reach["earliest_start"]))
+    runs = spread_join(recent, errors.select(GUID).distinct(), [GUID], "left_semi")
     starts = runs.selectExpr(GUID, "start_time AS _time", "etl_audit_id AS _rank", "struct(*) AS _found")
     in_time = F.col("logged_datetime") <= F.col("_found.start_time") + seconds(RUN_MATCH_SECONDS)
     matched = as_of_join(errors, starts, [GUID], F.col("logged_datetime")).select(
