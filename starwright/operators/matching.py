@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.sizing import fits_broadcast, is_small
+from starwright.operators.sizing import fits_broadcast
 from starwright.operators.skew import spread_join
 from starwright.storage.scratch import materialize
 
@@ -19,7 +19,7 @@ def match(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame
     to broadcast and the target is not, the rows that the source does not name are passed by the join.
     """
     old, new = _packed(target, key, "old"), _packed(source, key, "new")
-    if is_small(target) or not fits_broadcast(source):
+    if fits_broadcast(target) or not fits_broadcast(source):
         return spread_join(old, new, key, "full")
     new = materialize(new)
     named, others = (old.join(new, list(key), how) for how in ("left_semi", "left_anti"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 # Inputs up to this size are quick even for a single task.
 SMALL_INPUT_SETTING = "spark.starwright.smallInputBytes"
-DEFAULT_SMALL_INPUT = "8m"
+DEFAULT_SMALL_INPUT = "1m"
 
 LEAST_BYTES_TO_DEAL = 256 * 2**10
 

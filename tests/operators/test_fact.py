@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from starwright.operators.actions import ACTION, INSERT, UPDATE, Counts
 from starwright.operators.constraints import repeated_keys
 from starwright.operators.fact import merge_fact
-from starwright.operators.sizing import SMALL_INPUT_SETTING
 from starwright.operators.specs import LOADED, UPDATED, FactSpec
 from starwright.plans.ledger import ENTRIES, FACT_ENTRY, line_changes, newest_hashed
 from starwright.sources.schemas import ENTRY_FEED
@@ -30,7 +29,8 @@ MONDAY, TUESDAY = datetime(2025, 6, 2), datetime(2025, 6, 3)
 
 
 def sales(spark, rows):
-    return SPEC.with_hashes(materialize(spark.createDataFrame(rows, "receipt long, amount int, shop_key long")))
+    source = spark.createDataFrame(rows, "receipt long, amount int, shop_key long")
+    return SPEC.with_hashes(materialize(source.coalesce(1)))
 
 
 @pytest.fixture
@@ -41,7 +41,8 @@ def stored(spark):
 
 @pytest.fixture
 def large_target(spark):
-    with settings(spark, {SMALL_INPUT_SETTING: "0"}):
+    """The sources of these tests can be broadcast; the facts, which also store hashes, cannot."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2600"}):
         yield
 
 

@@ -5,38 +5,42 @@ from __future__ import annotations
 import pytest
 
 from starwright.operators.actions import INSERT, UPDATE
-from starwright.operators.sizing import SMALL_INPUT_SETTING
 from starwright.operators.staging import snapshot_diff, upsert
 from starwright.storage.scratch import materialize
 from tests.support.frames import tuples
-from tests.support.session import AS_IF_HUGE, settings
 
 SCHEMA = "id int, note string, version int"
 
 
-@pytest.fixture(params=[{}, AS_IF_HUGE, {SMALL_INPUT_SETTING: "0"}], ids=["small", "huge", "small_source"])
-def table(spark, request):
-    with settings(spark, request.param):
-        yield lambda rows, schema=SCHEMA: materialize(spark.createDataFrame(rows, schema).coalesce(1))
+@pytest.fixture(params=["small", "huge", "large_target"])
+def tables(spark, request):
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")
+
+    def build(target_rows, source_rows, schema=SCHEMA):
+        target, source = (spark.createDataFrame(rows, schema).coalesce(1) for rows in (target_rows, source_rows))
+        # Until a table is stored, Spark does not know that it is small.
+        return target if request.param == "large_target" else materialize(target), materialize(source)
+
+    return build
 
 
 @pytest.mark.parametrize(("version", "third"), [(None, (3, "stale", 4, UPDATE)), ("version", (3, "c", 5, None))])
-def test_upsert_overwrites_whole_rows_and_deletes_nothing(table, version, third):
-    target = table([(1, "a", 5), (2, "b", 5), (3, "c", 5)])
-    source = table([(2, None, 6), (3, "stale", 4), (4, "d", 1)])
+def test_upsert_overwrites_whole_rows_and_deletes_nothing(tables, version, third):
+    target, source = tables([(1, "a", 5), (2, "b", 5), (3, "c", 5)], [(2, None, 6), (3, "stale", 4), (4, "d", 1)])
     merged = upsert(target, source, ["id"], version)
     assert tuples(merged) == [(1, "a", 5, None), (2, None, 6, UPDATE), third, (4, "d", 1, INSERT)]
 
 
-def test_upsert_of_a_table_that_is_all_key(table):
-    merged = upsert(table([(1,), (2,)], "id int"), table([(2,), (3,)], "id int"), ["id"])
+def test_upsert_of_a_table_that_is_all_key(tables):
+    merged = upsert(*tables([(1,), (2,)], [(2,), (3,)], "id int"), ["id"])
     assert tuples(merged) == [(1, None), (2, UPDATE), (3, INSERT)]
 
 
-def test_snapshot_diff_tells_null_from_empty(table):
-    before = table([(1, None, None), (2, None, 1), (3, "gone", 1)])
-    after = table([(1, None, None), (2, "", None), (4, None, None)])
-    assert tuples(snapshot_diff(before, after, ["id"])) == [
+def test_snapshot_diff_tells_null_from_empty(tables):
+    before = [(1, None, None), (2, None, 1), (3, "gone", 1)]
+    after = [(1, None, None), (2, "", None), (4, None, None)]
+    assert tuples(snapshot_diff(*tables(before, after), ["id"])) == [
         (2, "changed", "note,version"),
         (3, "missing", None),
         (4, "inserted", None),
