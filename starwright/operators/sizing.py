@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Inputs up to this size are quick even for a single task.
 SMALL_INPUT_SETTING = "spark.starwright.smallInputBytes"
@@ -15,21 +15,26 @@ LEAST_BYTES_TO_DEAL = 256 * 2**10
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows come from so little data that it does not matter how they are spread."""
-    return _input_bytes(rows) <= _byte_setting(rows, SMALL_INPUT_SETTING, DEFAULT_SMALL_INPUT)
+    return _input_bytes(rows) <= _byte_setting(rows.sparkSession, SMALL_INPUT_SETTING, DEFAULT_SMALL_INPUT)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows come from no more data than the session allows Spark to broadcast."""
-    return _input_bytes(rows) <= _byte_setting(rows, "spark.sql.autoBroadcastJoinThreshold", "10m")
+    return _input_bytes(rows) <= _byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "10m")
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal the rows out before costly parsing if there is too little input for the scan to occupy every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    enough = cores * _byte_setting(rows, "spark.sql.files.maxPartitionBytes", "128m")
+    enough = cores * split_bytes(rows.sparkSession)
     return rows.repartition(cores) if LEAST_BYTES_TO_DEAL < _input_bytes(rows) < enough else rows
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file the session gives to one task."""
+    return _byte_setting(spark, "spark.sql.files.maxPartitionBytes", "128m")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -41,6 +46,6 @@ def _input_bytes(rows: DataFrame) -> int:
     return sum(int(str(tables.apply(place).stats().sizeInBytes())) for place in range(tables.size()))
 
 
-def _byte_setting(rows: DataFrame, name: str, default: str) -> int:
-    number, unit = re.match(r"(-?\d+)(\w?)", rows.sparkSession.conf.get(name, default).strip().lower()).groups()
+def _byte_setting(spark: SparkSession, name: str, default: str) -> int:
+    number, unit = re.match(r"(-?\d+)(\w?)", spark.conf.get(name, default).strip().lower()).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit)

@@ -50,7 +50,7 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once and cut their lineage.
 
     A Parquet table is used rather than `checkpoint()` because later steps can skip columns of it and the
@@ -58,7 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     folder, scope = Location(spark, path), _written_in_scope.get()
     if scope is None:
         folder.remove_at_exit()
