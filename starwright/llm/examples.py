@@ -16,18 +16,23 @@ def agreed_labels(labels: DataFrame, label: ColumnOrName, key: str) -> DataFrame
     return verdicts.agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("label")).dropna()
 
 
-def sample_texts(docs: DataFrame, candidates: DataFrame, limit: int, key: str, text: ColumnOrName) -> DataFrame:
-    """Up to `limit` of the `candidates`, which have one row per `key`, with the `text` of their document.
+def keys_of(docs: DataFrame, key: str) -> DataFrame:
+    """Each `key` that is not null, once."""
+    return docs.select(F.col(key).alias("key")).dropna().distinct()
 
-    A hash of the key chooses among those that have a document, so the sample does not depend on the partitioning,
-    and only the chosen texts are moved. Of several texts under one key the least is used; null is the empty text.
+
+def choose(candidates: DataFrame, limit: int) -> DataFrame:
+    """Up to `limit` rows, by a hash of their `key`, so that the choice does not depend on the partitioning."""
+    return candidates.orderBy(F.xxhash64("key"), "key").limit(limit)
+
+
+def with_texts(chosen: DataFrame, docs: DataFrame, key: str, text: ColumnOrName) -> DataFrame:
+    """Add the `text` of each key that `choose` gave. Its limit bounds the broadcast, and no other text is moved.
+
+    Of several texts under one key the least is used; null is the empty text.
     """
     texts = docs.select(F.col(key).alias("key"), or_default(text, "").alias("text"))
-    present = candidates.join(texts.select("key").distinct(), "key", "semi")
-    chosen = present.orderBy(F.xxhash64("key"), "key").limit(limit)
-    # At most `limit` rows.
-    found = texts.join(F.broadcast(chosen), "key")
-    return found.groupBy(*candidates.columns).agg(F.min("text").alias("text"))
+    return texts.join(F.broadcast(chosen), "key").groupBy(*chosen.columns).agg(F.min("text").alias("text"))
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.columns import ColumnOrName, computed_once, or_default
 from starwright.llm.columns import WORD, pack, unpack
-from starwright.llm.examples import agreed_labels, sample_texts
+from starwright.llm.examples import agreed_labels, choose, keys_of, with_texts
 from starwright.llm.rules import RuleEnsemble, fit_rules
 
 
@@ -31,7 +31,8 @@ def train_quality_rules(
     Only the statistics of those documents are fetched. Null keys, null labels and keys that are labelled both ways
     teach nothing, and a repeated key counts once. Without any example, every text scores 0.5.
     """
-    examples = sample_texts(docs, agreed_labels(labels, label, key), max_examples, key, text)
+    labelled = agreed_labels(labels, label, key).join(keys_of(docs, key), "key", "semi")
+    examples = with_texts(choose(labelled, max_examples), docs, key, text)
     table = with_statistics(examples).drop("text").toArrow().sort_by("key")
     statistics = {name: table[name].to_numpy() for name in table.column_names if name not in examples.columns}
     return fit_rules(statistics, table["label"].to_numpy(), trees, depth, penalty)

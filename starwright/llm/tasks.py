@@ -37,21 +37,23 @@ def ship_library(spark: SparkSession) -> None:
     _shipments[context] = folder
 
 
-def in_python(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
-    """`compute`, applied slice by slice to a binary or array column without nulls. Only that column leaves the JVM."""
+def in_python(
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], values: Column, returns: str, rows: int = SLICE_LENGTH
+) -> Column:
+    """`compute`, applied slice by slice to texts or arrays that are not null. Only that column leaves the JVM."""
 
     def by_slice(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(piece) for piece in slices(batch)])
+        return pa.concat_arrays([compute(piece) for piece in slices(batch, rows)])
 
     ship_library(spark)
     return F.arrow_udf(by_slice, returns)(values)
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive parts of a binary or list array, each of about `SLICE_LENGTH`."""
+def slices(values: pa.Array, rows: int = SLICE_LENGTH) -> Iterator[pa.Array]:
+    """Consecutive parts of an array of texts or lists, each of about `SLICE_LENGTH` and at most so many `rows`."""
     lengths = (pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length)(values).to_numpy()
     starts = np.cumsum(lengths, dtype=np.int64) - lengths
-    cuts = np.flatnonzero(np.diff(starts // SLICE_LENGTH)) + 1
+    cuts = np.flatnonzero(np.diff(starts // SLICE_LENGTH + np.arange(len(values)) // rows)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(values)]):
         yield values[start:end]
 
