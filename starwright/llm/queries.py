@@ -11,20 +11,27 @@ from pyspark.sql import functions as F
 from starwright.functions.columns import or_default
 from starwright.llm.bpe import Vocabulary, decode_tokens, encode_texts
 from starwright.llm.columns import utf8, word_count
+from starwright.llm.exact_search import exact_top_k
+from starwright.llm.examples import agreed_labels, keys_of
 from starwright.llm.mixing import mix_sources
+from starwright.llm.posting_lists import approximate_top_k, build_index, tune_ratio
 from starwright.llm.quality import score_quality, train_quality_rules
 from starwright.llm.sharding import assign_shards
-from starwright.llm.tables import DOCUMENTS, LABELS, PAGES
+from starwright.llm.simhash import near_duplicate_groups
+from starwright.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from starwright.llm.templates import extract_main_text
+from starwright.llm.toxicity import score_toxicity, train_toxicity
+from starwright.llm.vectors import is_finite
 from starwright.llm.warc import key_of, read_warc, write_warc
 from starwright.storage.filesystem import Location
-from starwright.storage.scratch import materialize, new_folder
+from starwright.storage.scratch import materialize, materialize_and_measure, new_folder
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 # Dealt in turn to the sources in the order of their names.
 SOURCE_WEIGHTS = (1, 2, 3)
 # The score from which a classifier predicts label 1.
 THRESHOLD = 0.3
+SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
 SHARDS = 40
 # What a document takes in a shard besides its text.
 ROW_OVERHEAD_BYTES = 16
@@ -73,6 +80,33 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a classifier learned without a quarter of the labels."""
+    scored = with_toxicity(DOCUMENTS.read(spark, data_dir), data_dir)
+    return _predictions(scored, "toxicity_score", _held_out_of_toxicity())
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document in hex, and the least id among the documents that it is linked to."""
+    groups = near_duplicate_groups(DOCUMENTS.read(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector, scored in fixed point with ten bits after the point."""
+    vectors = EMBEDDINGS.read(spark, data_dir).where(is_finite("embedding"))
+    fixed = vectors.withColumn("embedding", F.transform("embedding", lambda value: F.floor(1024 * value)))
+    return exact_top_k(fixed.where("vec_id % 100 = 0"), fixed, 10)
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty near neighbours of every twentieth vector, with the recall that a sample of those queries reached."""
+    vectors, k = EMBEDDINGS.read(spark, data_dir), 20
+    index, queries = build_index(vectors), vectors.where("vec_id % 20 = 0")
+    ratio, recall = tune_ratio(index, queries, k)
+    return approximate_top_k(index, queries, k, ratio).withColumn("sample_recall", F.lit(recall))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forty shards of equal row counts that can be pruned by source, language and size.
 
@@ -102,6 +136,15 @@ def with_quality(docs: DataFrame, data_dir: str) -> DataFrame:
     return score_quality(docs, train_quality_rules(docs, labels))
 
 
+def with_toxicity(docs: DataFrame, data_dir: str) -> DataFrame:
+    """Add `toxicity_score`. The training labels of these documents give the confirmed ones and the toxic share."""
+    labels = LABELS.read(docs.sparkSession, data_dir).where(~_held_out_of_toxicity())
+    labelled = agreed_labels(labels, "toxic", "doc_id").join(keys_of(docs, "doc_id"), "key", "semi")
+    labelled, found = materialize_and_measure(labelled, prior=F.avg("label"))
+    confirmed = labelled.where("label = 1").select(F.col("key").alias("doc_id"))
+    return score_toxicity(docs, train_toxicity(docs, confirmed, found["prior"] or 0.0))
+
+
 def corpus_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vocabulary:
     """The multilingual vocabulary, from a folder of this machine; by default the one that TOKENIZER_DIR names."""
     path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
@@ -112,6 +155,10 @@ def _held_out_of_quality() -> Column:
     return _in_fold(0, of=5)
 
 
+def _held_out_of_toxicity() -> Column:
+    return _in_fold(2, of=4)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return or_default(F.crc32(F.col("doc_id").cast("string")) % of == fold, False)
 
