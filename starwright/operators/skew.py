@@ -5,6 +5,7 @@ A sample only decides how work is divided. Results are exact whichever keys it f
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -42,12 +43,13 @@ class HotKeys:
         """Add column `name`, which deals the rows of hot keys out evenly and is 0 for all others."""
         # No random numbers: a task that is run again must send each row where it went before. The number of
         # the task is what spreads rows that are all alike.
-        dealt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), max(self.pieces.values()))
+        hashable = (column for column, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+        dealt = F.pmod(F.hash(*hashable, F.spark_partition_id()), self._own_pieces())
         return rows.withColumn(name, F.when(self.is_hot, dealt).otherwise(0))
 
     def repeat(self, rows: DataFrame, name: str) -> DataFrame:
         """Add column `name` with one copy of a row for each salt that its join partners can have."""
-        last_salt = F.when(self.is_joinable, max(self.pieces.values()) - 1).otherwise(0)
+        last_salt = F.when(self.is_joinable, self._own_pieces() - 1).otherwise(0)
         return rows.withColumn(name, F.explode(F.sequence(F.lit(0), last_salt)))
 
     @property
@@ -55,6 +57,9 @@ class HotKeys:
         """Whether a row has one of the keys and no null in it."""
         return self.is_hot & all_present(self.key)
 
+    def _own_pieces(self) -> Column:
+        return F.from_json(F.lit(json.dumps(self.pieces)), "map<string, int>")[_spelling(self.key)]
+
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """The keys that would fill over half of an average shuffle partition, estimated from a sample.

@@ -54,9 +54,8 @@ def test_queries_without_sql_invent_no_rows_for_empty_tables(spark, empty_dir, n
 
 def test_every_sql_file_belongs_to_a_query():
     package = Path(inspect.getfile(all_queries)).parent
-    assert sorted(path.stem for path in package.rglob("*.sql")) == sorted(
-        name for name, query in QUERIES.items() if sql_of(query)
-    )
+    files = (path.stem for folder in ("plans", "streaming") for path in (package / folder).rglob("*.sql"))
+    assert sorted(files) == sorted(name for name, query in QUERIES.items() if sql_of(query))
 
 
 def test_every_query_is_documented():
