@@ -14,6 +14,9 @@ from starwright.llm.columns import WORD, pack, unpack
 from starwright.llm.examples import agreed_labels, choose, keys_of, with_texts
 from starwright.llm.rules import RuleEnsemble, fit_rules
 
+# Words are told apart within stretches of this many, since any long text repeats most of its words.
+STRETCH_WORDS = 100
+
 
 def train_quality_rules(
     docs: DataFrame,
@@ -63,7 +66,7 @@ def with_statistics(rows: DataFrame) -> DataFrame:
         "words": word_count,
         "word_length": _ratio(length, word_count),
         "line_length": _ratio(word_count, line_count),
-        "distinct_words": _ratio(F.size(F.array_distinct(words)), word_count),
+        "distinct_words": _ratio(_distinct_by_stretch(words), word_count),
         "doubled_words": _ratio(F.size(F.filter(words, lambda word, n: word == F.get(words, n + 1))), word_count),
         "distinct_lines": _ratio(F.size(F.array_distinct(lines)), line_count),
         "finished_lines": _ratio(F.size(F.filter(lines, _ends_a_sentence)), line_count),
@@ -78,6 +81,13 @@ def with_statistics(rows: DataFrame) -> DataFrame:
     return parts.select(*rows.columns, *(value.cast("double").alias(name) for name, value in statistics.items()))
 
 
+def _distinct_by_stretch(words: Column) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(STRETCH_WORDS))
+    return F.aggregate(
+        starts, F.lit(0), lambda total, start: total + F.size(F.array_distinct(F.slice(words, start, STRETCH_WORDS)))
+    )
+
+
 def _ends_a_sentence(line: Column) -> Column:
     return F.right(line, F.lit(3)).rlike(r"""[.!?。！？]["')”»]?\s*$""")
 

@@ -28,8 +28,9 @@ from starwright.storage.scratch import materialize_and_measure, scratch_scope
 
 # More occurrences of a term in one text add nothing.
 SATURATION = 7
-# The length, in characters, from which a text begins to hold suspicious stems by chance.
-TYPICAL_LENGTH = 2000
+# Between these lengths in characters, a text holds more and more suspicious stems by chance. Further length excuses
+# nothing, so that abuse cannot be hidden by padding it.
+TYPICAL_LENGTH, GREAT_LENGTH = 2_000, 20_000
 
 # A term must occur in so many confirmed texts, so much more than chance has it, with so high a G statistic.
 LEAST_TEXTS, LEAST_LIFT, LEAST_EVIDENCE = 3, 1.5, 8.0
@@ -180,7 +181,7 @@ def _features(texts: pa.Array, lexicon: pa.Array) -> Features:
     return Features(
         np.r_[counts.text, np.arange(len(texts))],
         np.r_[counts.term, np.full(len(texts), len(lexicon))],
-        np.r_[_strength(counts.count), -np.log1p(lengths / TYPICAL_LENGTH)],
+        np.r_[_strength(counts.count), -np.log1p(np.minimum(lengths, GREAT_LENGTH) / TYPICAL_LENGTH)],
     )
 
 
