@@ -56,12 +56,19 @@ def mix_sources(
         size=F.greatest(as_column(size).cast("bigint"), F.lit(0)),
     )
     sizes = materialize(rows.drop("row"))
-    targets = _targets(_weighted_sources(sizes, weights), budgets, max_epochs)
+    sources, total = materialize_and_measure(
+        _weighted_sources(sizes, weights).withColumn("weight", F.col("weight") * F.sign("source_size")),
+        size=F.sum("source_size"),
+        weight=F.sum("weight"),
+    )
+    amounts = {name: float(share) * (total["size"] or 0) for name, share in budgets.items()}
+    targets = _targets(sources.where("weight > 0"), total["weight"] or 0.0, amounts, max_epochs)
     cut = F.struct("budget", F.struct("target", "epochs", "threshold"))
-    plan = _thresholds(sizes, targets).groupBy("source", "source_size").agg(F.collect_list(cut).alias("cuts"))
-    planned = spread_join(rows.drop("size"), materialize(plan), ["source"], "left", probe=sizes)
+    cuts = _thresholds(sizes, targets).groupBy("source").agg(F.collect_list(cut).alias("cuts"))
+    plan = materialize(sources.join(cuts, "source", "left"))
+    planned = spread_join(rows.drop("size"), plan, ["source"], probe=sizes)
     mixes = {name: _decision(F.map_from_entries("cuts")[name], max_epochs) for name in budgets}
-    return unpack(planned, source_size=or_default("source_size", 0), **mixes)
+    return unpack(planned, source_size="source_size", **mixes)
 
 
 def repeat_rows(rows: DataFrame, copies: ColumnOrName) -> DataFrame:
@@ -80,25 +87,18 @@ def _weighted_sources(sizes: DataFrame, weights: Weights) -> DataFrame:
     return placed.select("source", "source_size", weight.alias("weight"))
 
 
-def _targets(sources: DataFrame, budgets: Mapping[str, float], max_epochs: int) -> DataFrame:
-    """The `target` of each source that can be taken at all, for each `budget`.
+def _targets(sources: DataFrame, all_weight: float, amounts: Mapping[str, float], max_epochs: int) -> DataFrame:
+    """The `target` of each source for each `budget`.
 
     Sources are lined up by how soon they run out. Were all before one of them to run out, the rest would get a
     certain `level` per unit of weight. It rises for as long as that is true, so its peak is the real level.
     """
-    stored, total = materialize_and_measure(
-        sources, size=F.sum("source_size"), weight=F.sum(F.when(F.col("source_size") > 0, F.col("weight")))
-    )
-    amounts = (
-        record(budget=F.lit(name), amount=F.lit(float(share) * (total["size"] or 0))) for name, share in budgets.items()
-    )
+    budgets = F.array(*(record(budget=F.lit(name), amount=F.lit(amount)) for name, amount in amounts.items()))
     supply = F.col("source_size") * max_epochs
-    lined_up = stored.where("source_size > 0 AND weight > 0").select(
-        "*", (supply / F.col("weight")).alias("lasts"), F.inline(F.array(*amounts))
-    )
+    lined_up = sources.select("*", (supply / F.col("weight")).alias("lasts"), F.inline(budgets))
     order = ["lasts", "source"]
     before = over_groups(lined_up, ["budget"], order, {"supplied": sum_before(supply), "spent": sum_before("weight")})
-    level = F.try_divide(F.col("amount") - F.col("supplied"), (total["weight"] or 0.0) - F.col("spent"))
+    level = F.try_divide(F.col("amount") - F.col("supplied"), all_weight - F.col("spent"))
     peaked = over_groups(before.withColumn("level", level), ["budget"], order, {"peak": max_before("level")})
     target = F.least(supply.cast("double"), F.col("weight") * F.greatest("level", "peak"))
     return peaked.select("source", "source_size", "budget", target.alias("target"))
