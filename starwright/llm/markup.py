@@ -90,26 +90,25 @@ class Block:
     is_link: bool
 
 
-def page_blocks(html: str, use_marks: bool = True) -> list[tuple[str | None, int, bool]]:
-    """Each block in page order: its text, the hash of its element, and whether that is within the marked article.
+def page_blocks(html: str, use_marks: bool = True) -> list[tuple[str | None, int, int, bool]]:
+    """Each block in page order: its text, its element's `subtree` and `path`, and whether it is in a marked article.
 
     With `use_marks`, the text is null where the page's own markup says that the block is not main text.
     """
     page = _Page(html)
     if not use_marks:
-        return [(block.text, block.element.subtree, False) for block in page.blocks]
+        return [(block.text, block.element.subtree, block.element.path, False) for block in page.blocks]
     _apply_marks(page.elements)
     scope = _scope(page)
 
-    def is_main_text(block: Block) -> bool:
+    def judged(block: Block) -> tuple[str | None, int, int, bool]:
         element = block.element
         in_scope = not element.is_furniture and (scope is None or scope in element.within)
-        return in_scope and (not block.is_link or scope == "article" or element.tag == "h1")
+        is_menu = block.is_link and scope != "article" and element.tag != "h1"
+        text = block.text if in_scope and not is_menu else None
+        return text, element.subtree, element.path, "article" in element.within
 
-    return [
-        (block.text if is_main_text(block) else None, block.element.subtree, "article" in block.element.within)
-        for block in page.blocks
-    ]
+    return list(map(judged, page.blocks))
 
 
 class _Page:

@@ -22,35 +22,39 @@ from starwright.operators.sizing import on_all_cores
 from starwright.operators.skew import spread_join
 from starwright.storage.scratch import materialize
 
-BLOCKS = "array<struct<text: string, subtree: bigint, in_article: boolean>>"
-ARROW_BLOCKS = pa.list_(pa.struct({"text": pa.string(), "subtree": pa.int64(), "in_article": pa.bool_()}))
+BLOCKS = "array<struct<text: string, subtree: bigint, path: bigint, in_article: boolean>>"
+BLOCK = pa.struct({"text": pa.string(), "subtree": pa.int64(), "path": pa.int64(), "in_article": pa.bool_()})
+
+# Subtrees that take turns in one place, such as the menus of a site's sections, are each on this share of its pages.
+LEAST_TURN = 0.005
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """On how many different pages of a host, and on what share of them, a subtree must occur to be template."""
+    """When a subtree that is on at least so many different `pages` of a host is template.
+
+    Either it is on `share` of the host's pages, or it takes turns with others in a place of the layout where
+    `rotation` of all subtrees recur.
+    """
 
     pages: int
     share: float
-
-    def is_met(self, pages: Column, host_pages: Column) -> Column:
-        """Whether a subtree on so many of so many pages is template."""
-        return (pages >= self.pages) & (pages >= self.share * host_pages)
+    rotation: float
 
 
 def extract_main_text(
     pages: DataFrame,
     html: str = "html",
     url: ColumnOrName = "url",
-    around_article: Recurrence = Recurrence(3, 0.5),
-    within_article: Recurrence = Recurrence(8, 0.9),
+    around_article: Recurrence = Recurrence(3, 0.5, 0.8),
+    within_article: Recurrence = Recurrence(8, 0.9, 0.95),
     use_marks: bool = True,
 ) -> DataFrame:
     """Replace the column `html` by the main `text` and the number of `template_blocks` that were removed.
 
     Blocks are joined in page order by an empty line, with character references decoded and white space collapsed.
     Articles do quote one another, so more recurrence is asked within an `<article>` than around it. Counting cannot
-    find adverts and comments, which differ from page to page, nor the template of a host with few pages; with
+    find comments and adverts that differ on every page, nor the template of a host with few pages; with
     `use_marks`, what the tags, roles and class names of a page declare as such goes too.
 
     Null or empty html gives an empty text, and pages of any length or depth are read whole. A page whose url is null
@@ -61,7 +65,7 @@ def extract_main_text(
     blocks = in_python(pages.sparkSession, parse, utf8(html), BLOCKS)
     parsed = pack(on_all_cores(pages), host=host_of(url), blocks=blocks)
     parsed = materialize(parsed.withColumn("row", F.col("row").dropFields(html)), compression="zstd")
-    templates = materialize(_templates(parsed, around_article, within_article))
+    templates = materialize(_templates(_subtree_counts(parsed), around_article, within_article))
     own = F.filter("blocks", lambda block: ~or_default(F.array_contains("template", block["subtree"]), False))
     cleared = spread_join(parsed, templates, ["host"], "left").withColumn("own", own)
     # Blocks that are marked as furniture have no text, which the join skips.
@@ -75,27 +79,38 @@ def host_of(url: ColumnOrName) -> Column:
 
 
 def _parse(pages: pa.Array, use_marks: bool) -> pa.Array:
-    return pa.array([page_blocks(html.decode(errors="replace"), use_marks) for html in pages.to_pylist()], ARROW_BLOCKS)
+    texts = (html.decode(errors="replace") for html in pages.to_pylist())
+    return pa.array([page_blocks(html, use_marks) for html in texts], pa.list_(BLOCK))
 
 
-def _templates(parsed: DataFrame, around_article: Recurrence, within_article: Recurrence) -> DataFrame:
-    """The `template` hashes of each `host`: at most as many as its average page has subtrees, over the share."""
+def _subtree_counts(parsed: DataFrame) -> DataFrame:
+    """On how many `pages` of a host each subtree is, and how many different `host_pages` there are."""
     main_text = F.filter("blocks", lambda block: block["text"].isNotNull())
     outlines = parsed.where("host IS NOT NULL").select(
         "host",
         F.xxhash64(main_text["subtree"]).alias("content"),
-        F.transform("blocks", lambda block: block.dropFields("text")).alias("outline"),
+        F.sort_array(F.transform("blocks", lambda block: block.dropFields("text"))).alias("outline"),
     )
     different = materialize(outlines.groupBy("host", "content").agg(F.min("outline").alias("outline")))
     host_pages = materialize(different.groupBy("host").agg(F.count("*").alias("host_pages")))
+    once_each = F.filter("outline", lambda block, place: ~block.eqNullSafe(F.get("outline", place - 1)))
+    subtrees = different.select("host", F.inline(once_each))
+    counts = subtrees.groupBy(*subtrees.columns).agg(F.count("*").alias("pages"))
+    return spread_join(counts, host_pages, ["host"], probe=different)
 
-    def subtrees(in_article: bool) -> DataFrame:
-        hashes = F.array_distinct(F.filter("outline", lambda block: block["in_article"] == in_article)["subtree"])
-        return different.select("host", F.lit(in_article).alias("in_article"), F.explode(hashes).alias("subtree"))
 
-    counts = subtrees(True).union(subtrees(False)).groupBy("host", "in_article", "subtree").count()
-    recurring = counts.where(F.col("count") >= min(around_article.pages, within_article.pages))
-    tally = F.col("count"), F.col("host_pages")
-    is_template = F.when(F.col("in_article"), within_article.is_met(*tally)).otherwise(around_article.is_met(*tally))
-    found = spread_join(recurring, host_pages, ["host"], probe=different).where(is_template)
-    return found.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+def _templates(counts: DataFrame, around_article: Recurrence, within_article: Recurrence) -> DataFrame:
+    """The `template` hashes of each `host`: at most as many as its average page has subtrees, over `LEAST_TURN`."""
+
+    def limit(name: str) -> Column:
+        return F.when(F.col("in_article"), getattr(within_article, name)).otherwise(getattr(around_article, name))
+
+    pages, host_pages = F.col("pages"), F.col("host_pages")
+    recurs = pages >= F.greatest(limit("pages"), LEAST_TURN * host_pages)
+    places = counts.groupBy("host", "path", "in_article").agg(
+        (F.sum(F.when(recurs, pages)) / F.sum(pages)).alias("rotation"),
+        F.collect_list(F.when(recurs, F.col("subtree"))).alias("recurring"),
+        F.collect_list(F.when(recurs & (pages >= limit("share") * host_pages), F.col("subtree"))).alias("constant"),
+    )
+    found = F.when(F.col("rotation") >= limit("rotation"), F.col("recurring")).otherwise(F.col("constant"))
+    return places.where(F.size(found) > 0).groupBy("host").agg(F.flatten(F.collect_list(found)).alias("template"))
