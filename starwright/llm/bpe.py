@@ -117,7 +117,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: ColumnOrName = "
     """Add `token_ids`, the ids of the whole text, to every row, repeated or not.
 
     There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD.
-    An empty table gives an empty result.
+    An empty table gives an empty result. What is a letter follows the Unicode version of the `regex` package, so a
+    tokenizer with older tables may split the very newest characters otherwise.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     ids = in_python(docs.sparkSession, lambda texts: shared.value.encode(texts), utf8(text), "array<int>")
