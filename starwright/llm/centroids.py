@@ -54,7 +54,8 @@ class CentroidGraph:
         found = Nearby(np.empty(0, int), np.empty(0, int), np.empty(0))
         while len(fresh):
             seen[fresh], known = True, len(found.point)
-            pool = Nearby(*map(np.concatenate, zip(found, self._measure(points, *np.divmod(fresh, count)), strict=True)))
+            measured = self._measure(points, *np.divmod(fresh, count))
+            pool = Nearby(*map(np.concatenate, zip(found, measured, strict=True)))
             # No two points of the sphere are 4 apart, so one sort orders by point and then by distance.
             pool = pool.only(order := np.argsort(4 * pool.point + pool.distance))
             qualifies = (places_in_runs(pool.point) < BEAM) | pool.within(ratio)

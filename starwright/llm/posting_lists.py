@@ -40,7 +40,7 @@ class Router:
     residents: np.ndarray
 
     def lists_for(self, vectors: pa.Array, ratio: float, k: int) -> pa.Array:
-        """The lists that each query reads: those within `ratio`, and the next nearest while they hold under `k` others."""
+        """The lists that each query reads: those within `ratio`, and the next nearest until they hold `k` others."""
         centroids = self.graph.centroids
         points = on_sphere(np.pad(as_matrix(vectors, centroids.shape[1] - 1), ((0, 0), (0, 1))))
         nearby = self.graph.search(points, ratio)
@@ -186,7 +186,8 @@ def _lists_to_join(graph: CentroidGraph, points: np.ndarray, replicas: int, boun
     chosen, count = np.tile(nearby.centroid[places == 0, None], replicas), np.ones(len(points), int)
     for place in range(1, places.max(initial=0) + 1):
         point, centroid, distance = nearby.only((places == place) & (count[nearby.point] < replicas))
-        is_new_direction = norms(graph.centroids[chosen[point]] - graph.centroids[centroid, None]).min(axis=1) > distance
+        apart = norms(graph.centroids[chosen[point]] - graph.centroids[centroid, None]).min(axis=1)
+        is_new_direction = apart > distance
         point, centroid = point[is_new_direction], centroid[is_new_direction]
         chosen[point, count[point]] = centroid
         count[point] += 1

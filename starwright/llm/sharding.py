@@ -148,7 +148,7 @@ def _in_curve_order(packed: DataFrame) -> tuple[DataFrame, int]:
     stretch = F.spark_partition_id()
     within = F.monotonically_increasing_id() - F.shiftleft(stretch.cast("bigint"), 33)
     # Range bounds come from a sample, so the stretches are stored for all of their readers to see the same.
-    stored = materialize(ordered.select("row", "curve_index", "weight", stretch.alias("stretch"), within.alias("place")))
+    stored = materialize(ordered.withColumns({"stretch": stretch, "place": within}).drop("ties"))
     totals = {row["stretch"]: row for row in stored.groupBy("stretch").agg(F.count("*"), F.sum("weight")).collect()}
     rows_before, weight_before = (
         list(accumulate((totals[n][field] if n in totals else 0 for n in range(count)), initial=0)) for field in (1, 2)

@@ -156,7 +156,8 @@ def _finer(mask: Column, varying: Column, max_distance: int) -> Column:
     free, parts = F.filter(bits, lambda bit: bit.bitwiseAND(varying) != 0), max_distance + 1
 
     def extended(part: Column) -> Column:
-        return F.aggregate(F.filter(free, lambda _, n: n % parts == part), mask, lambda union, bit: union.bitwiseOR(bit))
+        own = F.filter(free, lambda _, place: place % parts == part)
+        return F.aggregate(own, mask, lambda union, bit: union.bitwiseOR(bit))
 
     return F.transform(F.sequence(F.lit(0), F.lit(max_distance)), extended)
 

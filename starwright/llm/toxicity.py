@@ -161,7 +161,8 @@ def _telling_terms(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarra
     found, expected = F.col("found"), F.col("overall") * (total["share"] or 1.0)
     # Rounded, so that the order in which tasks add up cannot change the ranking.
     evidence = F.round(2 * (found * F.log(found / expected) - found + expected), 4)
-    telling = terms.where((F.col("texts") >= LEAST_TEXTS) & (found > LEAST_LIFT * expected) & (evidence > LEAST_EVIDENCE))
+    commoner = terms.where((F.col("texts") >= LEAST_TEXTS) & (found > LEAST_LIFT * expected))
+    telling = commoner.where(evidence > LEAST_EVIDENCE)
     best = telling.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term").take(limit)
     return pa.array([row.term for row in best], pa.string()), np.array([row.evidence for row in best])
 

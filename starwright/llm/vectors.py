@@ -40,7 +40,10 @@ class Vectors:
         unique = usable.groupBy("id").agg(F.min("vector").cast(f"array<{kind}>").alias("vector"))
         square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
         stored, found = materialize_and_measure(
-            unique.withColumn("norm", F.sqrt(square)), count=F.count("*"), width=F.max(F.size("vector")), norm=F.max("norm")
+            unique.withColumn("norm", F.sqrt(square)),
+            count=F.count("*"),
+            width=F.max(F.size("vector")),
+            norm=F.max("norm"),
         )
         return cls(stored.drop("norm"), found["count"], found["width"] or 1, found["norm"] or 1.0)
 
@@ -119,7 +122,8 @@ def search_cells(
         if len(queries) and len(candidates):
             search(hits, queries, candidates)
         query, candidate, scores = hits.settle()
-        return pa.table({"query_id": queries["id"].take(query), "id": candidates["id"].take(candidate), "score": scores})
+        pairs = {"query_id": queries["id"].take(query), "id": candidates["id"].take(candidate)}
+        return pa.table({**pairs, "score": scores})
 
     block_rows = max(1, min(BLOCK_ROWS, BLOCK_VALUES // width))
     grid = F.broadcast(pieces(members, block_rows, "across").join(pieces(probes, BLOCK_QUERIES, "down"), "cell"))

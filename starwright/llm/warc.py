@@ -169,7 +169,7 @@ def _read_ranges(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
 
 
 def _read_range(uri: str, start: int, length: int) -> Iterator[Record]:
-    files, path = FileSystem.from_uri(quote(uri, safe="/:@%"))
+    files, path = FileSystem.from_uri(quote(uri, safe="/:@"))
     with files.open_input_file(path) as file:
         try:
             yield from records_starting_in(file, start, start + length)

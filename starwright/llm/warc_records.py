@@ -51,7 +51,8 @@ def split_message(message: bytes) -> tuple[dict[str, str], bytes]:
 
 def records_starting_in(file: BinaryIO, start: int, end: int) -> Iterator[Record]:
     """The records whose first byte lies in a range, wherever they end. Adjoining ranges share and miss none."""
-    first = next((found for found in _magic_offsets(file, start, end) if _is_boundary(file, found)), None) if start else 0
+    boundaries = (found for found in _magic_offsets(file, start, end) if _is_boundary(file, found))
+    first = next(boundaries, None) if start else 0
     if first is None:
         return
     for record in _records_from(file, first):

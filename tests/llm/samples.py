@@ -26,7 +26,8 @@ def frame(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
 
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns that are named like an operator's own, one with a dot in its name, and a map."""
-    return rows.withColumns({name: F.lit("mine") for name in (*names, "row", "a.b")}).withColumn("tags", F.expr("map(1, 2)"))
+    clashing = dict.fromkeys((*names, "row", "a.b"), F.lit("mine"))
+    return rows.withColumns({**clashing, "tags": F.expr("map(1, 2)")})
 
 
 def assert_columns_survive(rows: DataFrame, *names: str) -> None:

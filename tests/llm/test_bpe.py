@@ -55,7 +55,7 @@ def test_every_established_character_is_split_alike(vocabulary, expected_ids):
     points = [point for point in range(0x34000) if unicodedata.category(chr(point)) not in ("Cn", "Cs")]
     texts = [f"{chr(point)}'s" for point in points]
     found = vocabulary.encode(pa.array(texts, pa.binary())).to_pylist()
-    assert [hex(point) for point, text, ids in zip(points, texts, found, strict=True) if ids != expected_ids(text)] == []
+    assert [text for text, ids in zip(texts, found, strict=True) if ids != expected_ids(text)] == []
 
 
 def test_a_whole_entry_wins_even_if_no_merges_lead_to_it():

@@ -48,8 +48,10 @@ def test_the_lasso_finds_a_conjunction_and_compiles_it(spark):
     labels = ((statistics["a"] > 0.6) & (statistics["b"] <= 0.3)).astype(int)
     model = fit_rules(statistics, labels, trees=40, depth=3, penalty=0.005)
     assert len(model.weights) <= 8
-    assert {(test.statistic, test.above) for test in max(model.weights, key=model.weights.get)} == {("a", True), ("b", False)}
-    points = frame(spark, [(a, b, 0.5, 0.5) for a in (0.2, 0.9) for b in (0.1, 0.8)], "a double, b double, c double, d double")
+    strongest = max(model.weights, key=model.weights.get)
+    assert {(test.statistic, test.above) for test in strongest} == {("a", True), ("b", False)}
+    corners = [(a, b, 0.5, 0.5) for a in (0.2, 0.9) for b in (0.1, 0.8)]
+    points = frame(spark, corners, "a double, b double, c double, d double")
     assert [round(score) for *_, score in tuples(points, "a", "b", model.probability())] == [0, 0, 1, 0]
 
 
@@ -103,7 +105,9 @@ def test_without_examples_nothing_is_rejected(training, unseen):
         assert set(tuples(scored, "quality_score", "toxicity_score")) == {(0.5, 0.0)}
 
 
-@pytest.mark.parametrize(("query", "label", "least"), [(quality_scores, "quality", 0.99), (toxicity_scores, "toxic", 0.98)])
+@pytest.mark.parametrize(
+    ("query", "label", "least"), [(quality_scores, "quality", 0.99), (toxicity_scores, "toxic", 0.98)]
+)
 def test_held_out_accuracy_on_the_sample(spark, large_sample_dir, query, label, least):
     held_out = query(spark, large_sample_dir).where("held_out").join(LABELS.read(spark, large_sample_dir), "doc_id")
     assert held_out.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least

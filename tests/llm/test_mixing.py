@@ -23,7 +23,7 @@ def reshared(sizes, weights, budget):
     while True:
         rest = budget - sum(3 * sizes[name] for name in full)
         weight = sum(weights[name] for name in sizes if name not in full)
-        targets = {name: 3 * sizes[name] if name in full else weight and rest * weights[name] / weight for name in sizes}
+        targets = {name: 3 * sizes[name] if name in full else rest * weights[name] / weight for name in sizes}
         if not (over := {name for name in sizes if targets[name] > 3 * sizes[name]}):
             return targets
         full |= over
@@ -73,5 +73,5 @@ def test_the_sample_sources_come_near_their_targets(spark, sample_dir):
     targets = reshared(sizes, {name: n % 3 + 1 for n, name in enumerate(names)}, sum(sizes.values()))
     for name in names:
         own = [row for row in rows if row.source == name]
-        assert [(row.source_size, row.target) for row in own] == [(sizes[name], pytest.approx(targets[name]))] * len(own)
+        assert all((row.source_size, row.target) == (sizes[name], pytest.approx(targets[name])) for row in own)
         assert abs(sum(row.taken for row in own) - targets[name]) <= max(row.size for row in own) / 2 + 1

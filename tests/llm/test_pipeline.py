@@ -52,7 +52,8 @@ def test_from_documents_to_tokens(spark, corpus_dir):
 def test_odd_rows(spark, corpus_dir, name, stage):
     sound, long_text = (1, ROWS[2]["text"], None, None, None), prose(random.Random(1), 20_000)
     rows = [(None,) * 5, (2, "", "", "", 0), sound, sound, (3, long_text, "en", None, None)]
-    docs = with_clashing_columns(frame(spark, rows, DOCUMENTS.ddl), "quality_score", "toxicity_score", "mix", "token_ids")
+    names = "quality_score", "toxicity_score", "mix", "token_ids"
+    docs = with_clashing_columns(frame(spark, rows, DOCUMENTS.ddl), *names)
     result = stage(spark, docs.unionByName(DOCUMENTS.read(spark, corpus_dir).where("doc_id > 3"), True), corpus_dir)
     found = Counter(number for (number,) in result.select("doc_id").collect())
     if name == "mixing":

@@ -81,7 +81,8 @@ def test_the_dual_walk_prunes_most_pairs_of_clustered_vectors():
 def test_exact_search_over_many_cells_and_a_crowd_of_copies(spark, small_blocks, kind):
     vectors = clustered(3000, 6, 12)
     vectors[::3] = vectors[0]
-    vectors = {"doubles": vectors, "ties": (vectors / 4).astype(int), "beyond doubles": vectors.astype(int) + 2**29}[kind]
+    if kind != "doubles":
+        vectors = (vectors / 4).astype(int) if kind == "ties" else vectors.astype(int) + 2**29
     rows = table(spark, vectors)
     found = exact_top_k(rows.where("vec_id % 20 = 0"), rows, 7, cell_rows=200)
     assert tuples(found) == brute_force(vectors, range(0, 3000, 20), 7)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -31,7 +32,8 @@ def plain_fingerprint(text):
 
 
 def all_close_pairs(values, distance=3):
-    return [(i, j) for j in range(len(values)) for i in range(j) if ((values[i] ^ values[j]) % 2**64).bit_count() <= distance]
+    pairs = combinations(range(len(values)), 2)
+    return [(i, j) for i, j in pairs if ((values[i] ^ values[j]) % 2**64).bit_count() <= distance]
 
 
 def groups_of(pairs):
@@ -77,7 +79,8 @@ def test_the_walk_finds_each_close_pair_of_a_trie_once(distance):
 def test_dividing_crowded_tries_loses_no_link(spark, distance, trie_size):
     values = np.array(crowds(random.Random(4), 900), np.uint64).view(np.int64).tolist()
     with session.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        links = link_fingerprints(frame(spark, list(zip(values * 2)), "fingerprint long"), distance, trie_size).collect()
+        rows = frame(spark, list(zip(values * 2)), "fingerprint long")
+        links = link_fingerprints(rows, distance, trie_size).collect()
     assert groups_of(links) == groups_of((values[i], values[j]) for i, j in all_close_pairs(values, distance))
 
 
@@ -99,7 +102,8 @@ def test_odd_rows(spark, either_size):
         *[(4, 4), (5, 4)],
     ]
     kept = drop_near_duplicates(docs)
-    assert tuples(kept, "doc_id", "text") == [(None, "alone"), (1, ""), (3, "other"), (3, "twice"), (4, story + " more")]
+    expected = [(None, "alone"), (1, ""), (3, "other"), (3, "twice"), (4, story + " more")]
+    assert tuples(kept, "doc_id", "text") == expected
     assert_columns_survive(kept, "fingerprint", "identity", "count")
     assert near_duplicate_groups(docs.limit(0)).collect() == drop_near_duplicates(docs.limit(0)).collect() == []
 

@@ -108,5 +108,6 @@ def test_the_sample_pages_give_their_articles(spark, large_sample_dir):
     result = page_main_text(spark, large_sample_dir)
     expected = [(number, url, article(page), len(article(page))) for number, url, page in pages]
     assert tuples(result, "page_id", "url", "text", "n_chars") == expected
-    hosts = result.groupBy(host_of("url")).agg(F.count("*").alias("pages"), F.median("template_blocks").alias("removed"))
-    assert hosts.orderBy(F.desc("pages")).first().removed > 0
+    hosts = result.groupBy(host_of("url")).agg(F.count("*").alias("pages"), F.median("template_blocks"))
+    *_, removed_on_largest_host = hosts.orderBy(F.desc("pages")).first()
+    assert removed_on_largest_host > 0

@@ -43,7 +43,9 @@ def test_a_large_archive_within_a_record_is_not_taken_apart():
 
 
 @pytest.mark.parametrize("length", [40, 333, 10**6])
-@pytest.mark.parametrize("damage", [lambda data: data[:-3], lambda data: data[:700] + data[705:], lambda data: b"x" + data])
+@pytest.mark.parametrize(
+    "damage", [lambda data: data[:-3], lambda data: data[:700] + data[705:], lambda data: b"x" + data]
+)
 def test_damage_is_never_passed_over(length, damage):
     with pytest.raises(DamagedArchive):
         read_in_ranges(damage(archive([b"some text"] * 20)), length)
@@ -53,7 +55,7 @@ def test_odd_rows_come_back_from_small_ranges(spark, tmp_path, either_size):
     page, long_page = "é" * 500, "long " * 700_000
     rows = [(None, None, page), (1, "http://a/\r\nb", page), *[(2, "u", page)] * 2, (3, "", None), (4, "u", long_page)]
     rows += [(number, "u", page[1:] + "x") for number in (5, 6)]
-    folder = str(tmp_path / "an archive")
+    folder = str(tmp_path / "an archive%41")
     write_warc(with_clashing_columns(frame(spark, rows, PAGES.ddl), "id", "digest", "first"), folder)
     records = read_warc(spark, folder, range_bytes=200)
     found = tuples(records, key_of("record_id"), "url", "record_type", key_of("refers_to"), "payload")
@@ -64,7 +66,7 @@ def test_odd_rows_come_back_from_small_ranges(spark, tmp_path, either_size):
         *((str(number), url, "response", None, (html or "").encode()) for number, url, html in rows[4:]),
     ]
     assert records.where(records.payload_digest == sha1(page.encode()).hexdigest()).count() == 4
-    plain = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "an archive").glob("*.warc.gz"))
+    plain = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "an archive%41").glob("*.warc.gz"))
     assert plain.count(b"WARC/1.1\r\n") == len(rows)
     with pytest.raises(FileExistsError):
         write_warc(frame(spark, rows, PAGES.ddl), folder)
@@ -81,7 +83,7 @@ def test_a_task_that_dies_halfway_leaves_no_record_twice(spark, tmp_path):
     assert tuples(read_warc(spark, str(tmp_path / "out")), key_of("record_id").cast("int")) == list(zip(range(30_000)))
 
 
-@pytest.mark.parametrize("pages", [[], [None, "", "x" * 999, "x" * 999, "y" * 1000, "y" * 1000, "y" * 1000, "z" * 1000]])
+@pytest.mark.parametrize("pages", [[], [None, "", *["x" * 999] * 2, *["y" * 1000] * 3, "z" * 1000]])
 def test_the_round_trip_equals_its_sql(spark, tmp_path, pages):
     data_dir = deliver(tmp_path, {PAGES: [{"page_id": -number, "html": html} for number, html in enumerate(pages)]})
     assert_matches_sql(archive_round_trip(spark, data_dir), sql_of(archive_round_trip), data_dir)
