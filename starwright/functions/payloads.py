@@ -6,7 +6,7 @@ one field of the wrong type does not void the others.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,26 +14,44 @@ from pyspark.sql import functions as F
 from starwright.functions.columns import ColumnOrName, as_column, computed_once, or_default
 from starwright.functions.text import sentence
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# What the parser cannot do: a variant is built by recursion, and Spark limits its size.
+GREATEST_DEPTH, GREATEST_VALUE_BYTES = 1500, 128 * 2**20
+PARSER_LIMITS = "may exceed the parser's limits"
+
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(GREATEST_DEPTH + 1),
+}
 
 # Spark's name for each JSON type but numbers, for which it has several.
 JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 
 
-def with_json_object(rows: DataFrame, name: str, text: ColumnOrName, fields: Sequence[str]) -> DataFrame:
-    """Add the declared `fields` as struct `name`; null unless `text` is exactly one well-formed object.
+def with_json_object(rows: DataFrame, name: str, text: ColumnOrName, fields: Mapping[str, str]) -> DataFrame:
+    """Add the `fields` (name to type) as struct `name`; null unless `text` is exactly one well-formed object.
 
     Spark's reader stops after the first value and would accept anything behind it. The text is therefore
     read as the first element of an array that must end, right after it, with a hash of that same text.
     """
+    # Otherwise a name that is repeated anywhere within a variant voids it. There is no option for this per call.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
-    declared = ", ".join([*(f"`{field}`: variant" for field in fields), "_seal: variant"])
+    declared = ", ".join([*(f"`{field}`: {kind}" for field, kind in fields.items()), "_seal: variant"])
     sealed = sentence("[", as_column(text), ',{"_seal":', seal.cast("string"), "}]")
     rows = computed_once(rows, name, F.from_json(sealed, f"array<struct<{declared}>>", STRICT_JSON))
     whole = (F.size(name) == 2) & (F.get(name, 1)["_seal"].try_cast("bigint") == seal)
     return rows.withColumn(name, F.when(whole, F.get(name, 0)))
 
 
+def may_exceed_parser(text: ColumnOrName) -> Column:
+    """Whether a text that could not be read is so large, or opens so many brackets, that it may still be sound."""
+    brackets = F.length(text) - F.length(F.translate(text, "[{", ""))
+    return (F.octet_length(text) > GREATEST_VALUE_BYTES // 2) | (brackets > GREATEST_DEPTH)
+
+
 def json_string(value: Column) -> Column:
     """The text of a JSON string; null for any other value."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

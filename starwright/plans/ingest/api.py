@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starwright.control.audit import Procedure, reading
 from starwright.functions.columns import any_of, first_label, or_default, record
 from starwright.functions.hashing import sha256
-from starwright.functions.payloads import json_type, with_json_object
+from starwright.functions.payloads import PARSER_LIMITS, json_type, may_exceed_parser, with_json_object
 from starwright.functions.privacy import token
 from starwright.functions.times import seconds
 from starwright.operators.actions import Counts
@@ -26,7 +26,7 @@ from starwright.sources.api import (
     PERSONAL_FIELDS,
     REQUESTED_FIELDS,
     answer,
-    payee_records,
+    item_records,
     with_items,
 )
 from starwright.sources.schemas import API_RESPONSES
@@ -56,7 +56,7 @@ STG_PAYEE = Table(
     city="string",
     country="string",
 )
-UNREADABLE_RESPONSES = Table("quarantine/unreadable_api_responses", response_id="bigint")
+UNREADABLE_RESPONSES = Table("quarantine/unreadable_api_responses", response_id="bigint", reason="string")
 
 
 def land_responses(transaction: Transaction, responses: DataFrame) -> Counts:
@@ -78,25 +78,30 @@ def land_responses(transaction: Transaction, responses: DataFrame) -> Counts:
 def newest_payees(responses: DataFrame, *fields: str) -> DataFrame:
     """Some fields of each payee's last record: that of the latest response, then the last on its page."""
     pages = with_items(on_all_cores(responses.select("response_id", "http_status", "body")))
-    records = payee_records(pages).select("payee_no", "response_id", "place", *fields)
-    return latest(records, ["payee_no"], ["response_id", "place"]).drop("place")
+    return _last_records(item_records(pages).select("payee_no", "response_id", "place", *fields))
+
+
+def _last_records(records: DataFrame) -> DataFrame:
+    return latest(records.where("payee_no IS NOT NULL"), ["payee_no"], ["response_id", "place"]).drop("place")
 
 
 def stage_payees(transaction: Transaction, responses: DataFrame, salt: str) -> Counts:
     """Upsert the payees into staging with tokens for their personal values, and list unreadable responses.
 
-    No intermediate result is stored, so neither a clear value nor the salt reaches any table.
+    Each body is parsed once. Only tokenised records are stored, so neither a clear value nor the salt reaches a file.
     """
     protected = {
         **{f"{name}_token": token(name, salt) for name in PERSONAL_FIELDS},
         **{name: or_default(name, UNKNOWN_TEXT) for name in ("city", "country")},
     }
-    unreadable = with_items(on_all_cores(responses.where(F.col("http_status") == HTTP_OK))).where("items IS NULL")
-    listed = transaction.read(UNREADABLE_RESPONSES)
-    transaction.append(UNREADABLE_RESPONSES, unreadable.select("response_id").distinct().subtract(listed))
+    answered = responses.where(F.col("http_status") == HTTP_OK).select("response_id", "http_status", "body")
+    cause = first_label({PARSER_LIMITS: may_exceed_parser("body")}, otherwise="no array of items")
+    pages = with_items(on_all_cores(answered)).withColumn("reason", F.when(F.col("items").isNull(), cause))
+    records = materialize(item_records(pages, "reason").withColumns(protected).drop(*PERSONAL_FIELDS))
 
-    payees = newest_payees(responses, *PERSONAL_FIELDS, "city", "country").withColumns(protected)
-    return load_staging(transaction, STG_PAYEE, payees, ["payee_no"], version="response_id")
+    unreadable = UNREADABLE_RESPONSES.conform(records.where("reason IS NOT NULL"))
+    transaction.append(UNREADABLE_RESPONSES, unreadable.subtract(transaction.read(UNREADABLE_RESPONSES)))
+    return load_staging(transaction, STG_PAYEE, _last_records(records), ["payee_no"], version="response_id")
 
 
 def payee_staging(salt: str) -> Procedure:
@@ -123,7 +128,7 @@ def api_payee_load(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) ->
 
 def api_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page that each pull still lacks, which is where it has to resume."""
-    responses = with_json_object(on_all_cores(read_table(spark, data_dir, API_RESPONSES)), "document", answer(), [])
+    responses = with_json_object(on_all_cores(read_table(spark, data_dir, API_RESPONSES)), "document", answer(), {})
     good = F.col("document").isNotNull().alias("good")
     calls = responses.select(*CALL_ORDER, "sync_id", "page_no", "total_pages", good).distinct()
 

@@ -26,11 +26,12 @@ from starwright.sources.files import (
     explode_lines,
     file_bytes,
     file_lines,
+    folder_arrivals,
     parse_delimited,
     parse_json_lines,
-    read_drop_folder,
     with_checksum,
 )
+from starwright.sources.folders import DropFolder
 from starwright.sources.schemas import FILE_ARRIVALS
 from starwright.sources.table import Table
 from starwright.storage.scratch import materialize
@@ -58,6 +59,8 @@ MANIFEST = Table(
     replay_of="bigint",
 )
 LOADED_DROPS = Table("admin/loaded_file_drops", arrival_id="bigint", sha256="string", bytes="bigint")
+# Files of a folder that Spark cannot read, because their names begin with `_` or `.`.
+SKIPPED_FILES = Table("quarantine/skipped_files", path="string")
 RETENTION_LOG = Table(
     "admin/retention_log",
     arrival_id="bigint",
@@ -91,9 +94,18 @@ class LineFormat:
 
     def load(self, store: Callable[[Table, DataFrame], int], arrivals: DataFrame, chosen: DataFrame) -> Counts:
         """Parse the arrivals that the stored table `chosen` lists by id and size, and `store` both kinds of line."""
-        lines = self.split(on_all_cores(arrivals.join(chosen, "arrival_id", "left_semi")))
-        if not chosen.where(F.col("bytes") > LARGE_FILE_BYTES).isEmpty():
-            lines = lines.repartition(shuffle_partitions(lines), "arrival_id", "file_line")
+
+        def lines_of(files: DataFrame) -> DataFrame:
+            return self.split(on_all_cores(arrivals.join(files, "arrival_id", "left_semi")))
+
+        is_large = F.col("bytes") > LARGE_FILE_BYTES
+        lines = lines_of(chosen.where(~is_large))
+        if not (large := chosen.where(is_large)).isEmpty():
+            lines = lines.union(lines_of(large).repartition(shuffle_partitions(lines), "arrival_id", "file_line"))
+        return self.load_lines(store, lines)
+
+    def load_lines(self, store: Callable[[Table, DataFrame], int], lines: DataFrame) -> Counts:
+        """Parse numbered lines and `store` both kinds."""
         parsed = materialize(self.parse(lines))
         store(self.rejected, parsed.where("reason IS NOT NULL"))
         return Counts(inserted=store(self.staged, conform_lines(parsed.where("reason IS NULL"))))
@@ -135,7 +147,9 @@ def land_files(transaction: Transaction, arrivals: DataFrame) -> Counts:
 
 def load_file_drops(transaction: Transaction, source: DataFrame | str) -> Counts:
     """Load verified delimited files, given as arrivals or as a folder, into staging. No content loads twice."""
-    arrivals = _arrivals(transaction.spark, source, DELIMITED_CHANNEL)
+    if isinstance(source, str):
+        source = folder_arrivals(_open_folder(transaction, source), DELIMITED_CHANNEL)
+    arrivals = source.where(F.col("channel") == DELIMITED_CHANNEL)
     verified = with_checksum(arrivals).where("verified").select("sha256", *ARRIVAL_ORDER, "bytes")
     firsts = earliest(verified, ["sha256"], ARRIVAL_ORDER)
     transaction.append(LOADED_DROPS, firsts.join(transaction.read(LOADED_DROPS), "sha256", "left_anti"))
@@ -144,15 +158,20 @@ def load_file_drops(transaction: Transaction, source: DataFrame | str) -> Counts
 
 def load_blobs(transaction: Transaction, source: DataFrame | str) -> Counts:
     """Make staging hold the newest version of each JSON-lines object, given as arrivals or as a folder."""
-    arrivals = _arrivals(transaction.spark, source, JSON_CHANNEL)
+    if isinstance(source, str):
+        lines = _open_folder(transaction, source).numbered_lines()
+        return JSON_LINES.load_lines(transaction.replace, lines.where(F.col("text") != ""))
+    arrivals = source.where(F.col("channel") == JSON_CHANNEL)
     versions = arrivals.select(*FILE_NAME, *ARRIVAL_ORDER, file_bytes().alias("bytes"))
     return JSON_LINES.load(transaction.replace, arrivals, materialize(latest(versions, FILE_NAME, ARRIVAL_ORDER)))
 
 
-def _arrivals(spark: SparkSession, source: DataFrame | str, channel: str) -> DataFrame:
-    if isinstance(source, str):
-        return read_drop_folder(spark, source, channel)
-    return source.where(F.col("channel") == channel)
+def _open_folder(transaction: Transaction, root: str) -> DropFolder:
+    folder = DropFolder(transaction.spark, root)
+    if folder.skipped:
+        skipped = SKIPPED_FILES.rows(transaction.spark, [{"path": path} for path in folder.skipped])
+        transaction.append(SKIPPED_FILES, skipped.subtract(transaction.read(SKIPPED_FILES)))
+    return folder
 
 
 def sweep_raw_files(

@@ -12,8 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even if the step after it then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A name repeated inside a nested JSON object takes its last value instead of voiding the object.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A table has a folder per month, and listing those is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Streams never drop late rows, so their state grows with the keys and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

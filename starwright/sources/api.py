@@ -27,18 +27,22 @@ def answer() -> Column:
 
 def with_items(responses: DataFrame) -> DataFrame:
     """Add `items`, an array of JSON values; null unless the call succeeded and its body holds such an array."""
-    parsed = with_json_object(responses, "items", answer(), ["items"])
-    return parsed.withColumn("items", F.col("items")["items"].try_cast("array<variant>"))
+    # Each item is a value of its own, so the limit on the size of one does not apply to the page.
+    parsed = with_json_object(responses, "items", answer(), {"items": "array<variant>"})
+    return parsed.withColumn("items", F.col("items")["items"])
 
 
-def payee_records(pages: DataFrame) -> DataFrame:
-    """One row per payee on the pages of `with_items`, with its `place` there. Values that are not strings are null."""
-    items = pages.select("response_id", F.posexplode("items").alias("place", "item"))
+def item_records(pages: DataFrame, *carried: str) -> DataFrame:
+    """One row per item on the pages of `with_items`, with its `place` there, and one for each page without any.
+
+    Values that are not strings are null, so an item is a payee if it has a `payee_no`.
+    """
+    items = pages.select("response_id", *carried, F.posexplode_outer("items").alias("place", "item"))
     payee = F.col("payee")
-    records = computed_once(items, "payee", F.col("item").try_cast(PAYEE_SCHEMA)).select(
+    return computed_once(items, "payee", F.col("item").try_cast(PAYEE_SCHEMA)).select(
         "response_id",
+        *carried,
         "place",
         *(json_string(payee[name]).alias(name) for name in ("payee_no", *PERSONAL_FIELDS)),
         *(json_string(payee["address"][name]).alias(name) for name in ("city", "country")),
     )
-    return records.where(F.col("payee_no").isNotNull())

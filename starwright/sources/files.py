@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import any_of, first_label, record
 from starwright.functions.hashing import sha256
-from starwright.functions.payloads import json_integer, json_string, with_json_object
+from starwright.functions.payloads import PARSER_LIMITS, json_integer, json_string, may_exceed_parser, with_json_object
 from starwright.functions.text import AMOUNT_FORMAT, DATE_FORMAT, INTEGER_FORMAT, ascii_lower, replace_text, strict_cast
+from starwright.sources.folders import DropFolder, arrival_id
 from starwright.sources.schemas import FILE_ARRIVALS
 
 CHECKSUM_SUFFIX = ".sha256"
@@ -26,26 +27,22 @@ LINE_COLUMNS = {
 }
 
 
-def read_drop_folder(spark: SparkSession, folder: str, channel: str) -> DataFrame:
-    """The files under `folder` as arrivals.
+def folder_arrivals(folder: DropFolder, channel: str) -> DataFrame:
+    """The files of a folder as arrivals. One task reads each file whole, so Spark refuses one over 2 GB.
 
-    The sender is the name of the folder that a file lies in, and the declared checksum is the first word of
-    `<file>.sha256`, as `sha256sum` writes it. The arrival id is a hash of path, length and modification
-    time, so a file keeps its id from one run to the next.
+    The declared checksum is the first word of `<file>.sha256`, as `sha256sum` writes it.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = folder.files()
     path, text = F.col("path"), F.col("content").cast("string")
     is_checksum = path.endswith(CHECKSUM_SUFFIX)
     declared = files.where(is_checksum).select(
         F.left(path, F.length(path) - len(CHECKSUM_SUFFIX)).alias("path"),
         F.regexp_extract(text, r"\S+", 0).alias("declared_sha256"),
     )
-    parts = F.split(path, "/")
     described = {
-        "arrival_id": F.xxhash64(path, "length", "modificationTime"),
+        "arrival_id": arrival_id(path, F.col("length"), F.col("modificationTime")),
         "channel": F.lit(channel),
-        "sender": F.element_at(parts, -2),
-        "file_name": F.element_at(parts, -1),
+        **folder.names(),
         "arrived_datetime": F.col("modificationTime"),
         "declared_rows": F.lit(None),
     }
@@ -99,8 +96,8 @@ def parse_delimited(lines: DataFrame) -> DataFrame:
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
     """Type lines that each hold one JSON object. An invalid line gets a `reason` and no values."""
-    lines = with_json_object(lines, "_object", "text", ["journal_no", "line_no", "account", "posted_date", "amount"])
-    found = F.col("_object")
+    declared = dict.fromkeys(["journal_no", "line_no", "account", "posted_date", "amount"], "variant")
+    lines, found = with_json_object(lines, "_object", "text", declared), F.col("_object")
     number = json_integer(found["line_no"])
     # JSON's -0 reads as 0 but is not written as digits only.
     minus_zero = (number == 0) & F.get_json_object(replace_text("text", "-0", "-1"), "$.line_no").eqNullSafe("-1")
@@ -111,7 +108,8 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
         "posted_date": json_string(found["posted_date"]),
         "amount": json_string(found["amount"]),
     }
-    return _typed(lines, fields, {"not one JSON object": found.isNull()})
+    faults = {PARSER_LIMITS: found.isNull() & may_exceed_parser("text"), "not one JSON object": found.isNull()}
+    return _typed(lines, fields, faults)
 
 
 def _typed(lines: DataFrame, fields: Mapping[str, Column], faults: Mapping[str, Column]) -> DataFrame:

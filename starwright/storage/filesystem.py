@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import re
 import threading
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 _RENAMING = threading.Lock()
 
 
+def literal_glob(path: str) -> str:
+    """A pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._named = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._named(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -28,14 +36,30 @@ class Location:
         """The names of what the folder holds."""
         return {status.getPath().getName() for status in self._files.listStatus(self._path)}
 
-    def read_text(self) -> str:
-        """The whole of a small UTF-8 file."""
+    def size(self) -> int:
+        """The bytes in the file or folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def hidden(self) -> Iterator[tuple[str, bool]]:
+        """What Spark skips below the folder for a leading `_` or `.`: each path, and whether it is a folder."""
+        level = literal_glob(self.absolute())
+        while self._files.globStatus(self._named(f"{level}/*")):
+            for status in self._files.globStatus(self._named(f"{level}/[_.]*")):
+                yield status.getPath().toString(), status.isDirectory()
+            level += "/*"
+
+    def read_start(self, length: int) -> bytes:
+        """The first bytes of a file."""
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(length))
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The whole of a small UTF-8 file."""
+        return self.read_start(2**31 - 1).decode()
+
     def write_new(self, text: str) -> None:
         """Create a small UTF-8 file; fails if it exists."""
         stream = self._files.create(self._path, False)
