@@ -18,13 +18,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.control.rules import enforce_rules
+from starwright.functions.columns import record
 from starwright.functions.times import now
 from starwright.operators.actions import Counts
 from starwright.operators.keys import last_key
 from starwright.sources.schemas import AUDIT_LOG, ERROR_LOG
 from starwright.sources.table import Table
 from starwright.storage.keyed import KeyedTable
-from starwright.storage.warehouse import ConcurrentChange, Transaction, Warehouse
+from starwright.storage.warehouse import ConcurrentChange, Snapshot, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -34,8 +36,41 @@ MANUAL_PACKAGE_ID = -1
 LOAD_ERROR_ID = 100000
 MESSAGE_LENGTH = 1000
 
-# Loads only ever append to the audit log, so they can run side by side. The close-out job folds it.
-AUDIT = KeyedTable(AUDIT_LOG, ["etl_audit_id"], fold_after=None)
+COUNT_COLUMNS = ("insert_count", "update_count", "delete_count")
+
+
+class AuditLog(KeyedTable):
+    """The audit rows. An update holds only the columns that it sets, so jobs that overlap lose none of each other's.
+
+    Jobs only ever append, rows and updates alike. The close-out job folds both into one folder.
+    """
+
+    def read(self, snapshot: Snapshot, matching: DataFrame | None = None) -> DataFrame:
+        """The rows with the last value that was set in each column. A count of zero is shown as null."""
+        rows = snapshot.read(self.base)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if not snapshot.folders(self.changes):
+            return rows
+        names, order = (*COUNT_COLUMNS, "end_time", "modified_datetime"), F.struct("_revision", "modified_datetime")
+        last = record(**{name: F.max_by(name, F.when(F.col(name).isNotNull(), order)) for name in names})
+        updates, update = snapshot.read(self.changes).groupBy(*self.key).agg(last.alias("_update")), F.col("_update")
+        shown = {name: F.nullifzero(update[name]) if name in COUNT_COLUMNS else update[name] for name in names}
+        values = {name: F.when(update[name].isNull(), F.col(name)).otherwise(shown[name]) for name in names}
+        return rows.join(updates, self.key, "left").withColumns(values).select(*self.base.columns)
+
+    def update(self, transaction: Transaction, audit_id: int, at: datetime, **values: object) -> None:
+        """Set some of the counts or the end time of one row, and stamp it."""
+        stamps = {"etl_audit_id": audit_id, "modified_datetime": at, "_revision": transaction.version}
+        transaction.append(self.changes, self.changes.row(transaction.spark, **stamps, **values))
+
+    def fold(self, transaction: Transaction, rows: DataFrame) -> None:
+        """Put `rows` in the place of what the transaction has read. Runs may open and close meanwhile."""
+        transaction.consolidate(self.base, rows)
+        transaction.consolidate(self.changes, None)
+
+
+AUDIT = AuditLog(AUDIT_LOG, ["etl_audit_id"])
 
 Load = Callable[[Transaction, datetime], Counts]
 """Writes its results into a transaction, stamping them with the given time."""
@@ -77,7 +112,7 @@ class Run:
         self.counts: Counts | None = None
         self._clock = (lambda: at) if at else now
         self._started = self._clock()
-        self._entry: dict | None = None
+        self.audit_id: int | None = None
         self._owns_entry = False
 
     def open(self, package_id: int | None = None) -> Run:
@@ -91,24 +126,22 @@ class Run:
             "execution_guid": self.execution_guid,
             **dict.fromkeys(("start_time", "created_datetime", "modified_datetime"), self._started),
         }
-        self._entry, self._owns_entry = _append_numbered(self.warehouse, AUDIT_LOG, entry), True
+        self.audit_id, self._owns_entry = _append_numbered(self.warehouse, AUDIT_LOG, entry), True
         return self
 
     def join(self, execution_guid: str) -> Run:
         """Work under an audit row that the caller has opened. If there is none, no counts are recorded."""
-        self.execution_guid, self._entry = execution_guid, _find_entry(self.warehouse, execution_guid)
+        self.execution_guid, self.audit_id = execution_guid, _find_id(self.warehouse, execution_guid)
         return self
 
     def execute(self, load: Load) -> Counts:
-        """Run `load` in a transaction and publish its writes together with its counts."""
+        """Run `load` in a transaction and, unless they break an enabled rule, publish its writes with its counts."""
         try:
             with self.warehouse.transaction() as transaction:
                 counts = load(transaction, self._clock())
-                if self._entry is not None:
-                    entry = self._entry | logged_counts(counts)
-                    if counts.deleted:
-                        entry["delete_count"] = counts.deleted
-                    _update_entry(transaction, entry, self._clock(), ends=self._owns_entry)
+                enforce_rules(transaction)
+                if self.audit_id is not None:
+                    self._record(transaction, counts)
         except Exception as error:
             self._log(error)
             raise
@@ -116,6 +149,18 @@ class Run:
         self.counts = counts
         return counts
 
+    def _record(self, transaction: Transaction, counts: Counts) -> None:
+        ended = self._clock()
+        AUDIT.update(
+            transaction,
+            self.audit_id,
+            ended,
+            insert_count=counts.inserted,
+            update_count=counts.updated,
+            delete_count=counts.deleted or None,
+            end_time=ended if self._owns_entry else None,
+        )
+
     def _log(self, error: Exception) -> None:
         failed, context = self._clock(), self.warehouse.spark.sparkContext
         object_name = self.procedure.rpartition(".")[2]
@@ -146,11 +191,11 @@ def reading(table: Table, job: Callable[[Transaction, DataFrame], Counts]) -> Lo
 
 def close_run(warehouse: Warehouse, execution_guid: str) -> None:
     """Set the end time of a run. This is for the caller that opened its audit row and handed the guid to a load."""
-    entry = _find_entry(warehouse, execution_guid)
-    if entry is None:
+    audit_id, ended = _find_id(warehouse, execution_guid), now()
+    if audit_id is None:
         raise LookupError(f"the audit log has no run {execution_guid}")
     with warehouse.transaction() as transaction:
-        _update_entry(transaction, entry, now(), ends=True)
+        AUDIT.update(transaction, audit_id, ended, end_time=ended)
 
 
 def logged_counts(counts: Counts) -> dict[str, int | None]:
@@ -172,19 +217,13 @@ def error_message(error: BaseException, procedure: str) -> str:
     return " ".join(f"{label}: {value}" for label, value in fields.items())[:MESSAGE_LENGTH]
 
 
-def _find_entry(warehouse: Warehouse, execution_guid: str) -> dict | None:
-    rows = AUDIT.read(warehouse.snapshot()).where(F.col("execution_guid") == execution_guid)
-    found = rows.orderBy(F.desc("etl_audit_id")).first()
-    return found and found.asDict()
-
-
-def _update_entry(transaction: Transaction, entry: dict, at: datetime, ends: bool) -> None:
-    stamps = {"modified_datetime": at, "end_time": at if ends else entry.get("end_time")}
-    AUDIT.upsert(transaction, AUDIT_LOG.rows(transaction.spark, [entry | stamps]))
+def _find_id(warehouse: Warehouse, execution_guid: str) -> int | None:
+    rows = warehouse.read(AUDIT_LOG).where(F.col("execution_guid") == execution_guid)
+    return rows.agg(F.max("etl_audit_id")).first()[0]
 
 
-def _append_numbered(warehouse: Warehouse, log: Table, entry: dict) -> dict:
-    """Publish one log row under the next id and return it. Both logs are created if they are missing."""
+def _append_numbered(warehouse: Warehouse, log: Table, entry: dict) -> int:
+    """Publish one log row under the next id and return that. Both logs are created if they are missing."""
     id_column, bookmark = f"{log.name}_id", f"last id of {log.path}"
     while True:
         transaction = warehouse.begin()
@@ -200,4 +239,4 @@ def _append_numbered(warehouse: Warehouse, log: Table, entry: dict) -> dict:
             warehouse.publish(transaction)
         except ConcurrentChange:
             continue  # Another run took the id.
-        return numbered
+        return last_id + 1

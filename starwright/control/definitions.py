@@ -11,13 +11,25 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starwright.functions.columns import all_present, typed_columns
+from starwright.functions.times import moment
 from starwright.operators.actions import Counts
 from starwright.operators.constraints import enforce, enforce_foreign_keys, repeated_keys
 from starwright.operators.dimension import with_defaults
 from starwright.operators.lookup import VersionLookup, lookup_current
-from starwright.operators.specs import CURRENT, END, START, UPDATE_HASH, DimensionSpec, FactSpec
+from starwright.operators.specs import (
+    CURRENT,
+    END,
+    NK_HASH,
+    START,
+    UPDATE_HASH,
+    UPDATED,
+    CoreSpec,
+    DimensionSpec,
+    FactSpec,
+)
 from starwright.sources.table import Table
 from starwright.storage.loading import load_dimension, load_fact, load_staging
 from starwright.storage.scratch import materialize
@@ -38,7 +50,7 @@ class StagingLoad:
     source: Transformation
 
     def __call__(self, transaction: Transaction, at: datetime) -> Counts:
-        rows = _checked(self.source(transaction), self.table.columns, self.key, required=self.key)
+        rows = _checked(self.table.conform(self.source(transaction)), self.key, required=self.key)
         return load_staging(transaction, self.table, rows, self.key)
 
 
@@ -56,8 +68,9 @@ class DimensionLoad:
 
     def __call__(self, transaction: Transaction, at: datetime) -> Counts:
         spec = self.spec
-        rows = _checked(self.source(transaction), spec.attributes, spec.natural_key, required=spec.natural_key)
-        return load_dimension(transaction, spec, spec.with_hashes(with_defaults(rows, spec)), at)
+        source = typed_columns(self.source(transaction), spec.attributes)
+        defaulted = with_defaults(source, replace(spec, natural_key={}))
+        return load_dimension(transaction, spec, _hashed(defaulted, spec.attributes, spec, spec.natural_key), at)
 
 
 @dataclass(frozen=True)
@@ -89,7 +102,7 @@ class Reference:
 
 @dataclass(frozen=True)
 class FactLoad:
-    """Loads a fact whose derived columns are the keys of its `references`."""
+    """Loads a fact. Its derived columns are the keys of its `references`, or else come from the source."""
 
     spec: FactSpec
     source: Transformation
@@ -102,13 +115,19 @@ class FactLoad:
 
     def __call__(self, transaction: Transaction, at: datetime) -> Counts:
         spec = self.spec
-        supplied = {**spec.natural_key, **spec.hashed[UPDATE_HASH]}
-        rows = keyed = _checked(self.source(transaction), supplied, spec.natural_key, required=supplied)
-        for reference in self.references:
-            keyed = reference.look_up(transaction, keyed, probe=rows)
-        counts = load_fact(transaction, spec, spec.with_hashes(keyed), at)
+        looked_up = [reference.key for reference in self.references]
+        supplied = {name: kind for name, kind in {**spec.natural_key, **spec.values}.items() if name not in looked_up}
+        required = [*spec.natural_key, *spec.hashed[UPDATE_HASH]]
+        rows = _hashed(self.source(transaction), supplied, spec, required)
+
+        def with_keys(changes: DataFrame) -> DataFrame:
+            for reference in self.references:
+                changes = reference.look_up(transaction, changes, probe=rows)
+            return changes
+
+        counts = load_fact(transaction, spec, rows, at, with_keys)
         members = {reference.key: reference.members(transaction) for reference in self.references}
-        enforce_foreign_keys(transaction.read(spec.table), members)
+        enforce_foreign_keys(transaction.written(spec.table).where(F.col(UPDATED) == moment(at)), members)
         return counts
 
 
@@ -123,8 +142,13 @@ class MartLoad:
         return Counts(inserted=transaction.replace(self.table, self.source(transaction)))
 
 
-def _checked(source: DataFrame, columns: Mapping[str, str], key: Iterable[str], required: Iterable[str]) -> DataFrame:
+def _hashed(source: DataFrame, columns: Mapping[str, str], spec: CoreSpec, required: Iterable[str]) -> DataFrame:
+    # The merge joins on the hash, so it is the hash that has to be unique.
+    return _checked(spec.with_hashes(typed_columns(source, columns)), [NK_HASH], required)
+
+
+def _checked(source: DataFrame, key: Iterable[str], required: Iterable[str]) -> DataFrame:
     """The transformation's result, computed once, so that the rows that are checked are the rows that are loaded."""
-    rows = materialize(typed_columns(source, columns))
+    rows = materialize(source)
     enforce({REPEATED_KEYS: repeated_keys(rows, list(key)), MISSING_VALUES: rows.where(~all_present(required))})
     return rows

@@ -31,10 +31,16 @@ def row_hash(*values: ColumnOrName, escaped: bool = False) -> Column:
     return sha256(F.concat_ws(SEPARATOR, *texts))
 
 
-def typed_hash(columns: Mapping[str, str], escaped: bool = False) -> Column:
-    """The row hash of declared columns (name to type), with timestamps written to the second."""
-    values = (second_text(name) if kind.startswith("timestamp") else name for name, kind in columns.items())
-    return row_hash(*values, escaped=escaped)
+def typed_hash(columns: Mapping[str, str], escaped: bool = False, whole_seconds: bool = False) -> Column:
+    """The row hash of declared columns (name to type). Only with `whole_seconds` do fractions of a second not count."""
+
+    def spelled(name: str, kind: str) -> ColumnOrName:
+        if whole_seconds and kind.startswith("timestamp"):
+            return second_text(name)
+        # The text of an instant depends on the session's time zone, and repeats when the clocks go back.
+        return F.unix_micros(name) if kind in ("timestamp", "timestamp_ltz") else name
+
+    return row_hash(*(spelled(name, kind.lower()) for name, kind in columns.items()), escaped=escaped)
 
 
 def leading_number(digest: ColumnOrName, hex_digits: int) -> Column:

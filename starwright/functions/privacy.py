@@ -28,3 +28,13 @@ def mask_contacts(text: ColumnOrName) -> Column:
     text = as_column(text)
     masked = F.regexp_replace(F.regexp_replace(text, EMAIL_PATTERN, "[email]"), PHONE_PATTERN, "[phone]")
     return F.when(text.contains("@") | text.contains("+"), masked).otherwise(text)
+
+
+def holds_email(text: ColumnOrName) -> Column:
+    """Whether there is an e-mail address anywhere in the text."""
+    return as_column(text).contains("@") & as_column(text).rlike(EMAIL_PATTERN)
+
+
+def holds_phone(text: ColumnOrName) -> Column:
+    """Whether there is a phone number anywhere in the text."""
+    return as_column(text).contains("+") & as_column(text).rlike(PHONE_PATTERN)

@@ -58,8 +58,8 @@ def compare(dimension: DataFrame, source: DataFrame, spec: DimensionSpec, keep_h
     marks a Type 1 change, which reaches expired versions too, and `expire` a Type 2 change, which only a
     current version can undergo: a key without one is never reopened.
     """
-    stored = dimension.select(NK_HASH, spec.key, CURRENT, F.struct(TYPE1_HASH, TYPE2_HASH).alias("_stored"))
-    old = F.col("_stored")
+    hashes, old = F.struct(TYPE1_HASH, TYPE2_HASH).alias("_stored"), F.col("_stored")
+    stored = spec.members(dimension).select(NK_HASH, spec.key, CURRENT, hashes)
     flags = {
         "new_member": old.isNull(),
         "overwrite": or_default(old[TYPE1_HASH] != F.col(TYPE1_HASH), False),
@@ -90,7 +90,8 @@ def merge_dimension(
 
     An expired version ends at the very moment its successor starts. Without `keep_history`, Type 2
     differences are ignored. Nothing is ever deleted, and loading the same source again changes nothing.
-    A missing unknown member is put back, and is not itself compared with the source.
+    A missing unknown member is put back, and is not itself compared with the source. If there is nothing at all to
+    do, the very DataFrame that was passed is returned.
     """
     inserted = F.col("new_member") | F.col("expire")
     changes, counts = materialize_and_measure(

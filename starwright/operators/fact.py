@@ -4,53 +4,49 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import first_label
 from starwright.functions.times import moment
 from starwright.operators.actions import ACTION, INSERT, UPDATE
 from starwright.operators.keys import fill_keys, last_key
-from starwright.operators.matching import match
+from starwright.operators.sizing import fits_broadcast
 from starwright.operators.skew import spread_join
 from starwright.operators.specs import LOADED, NK_HASH, UPDATE_HASH, UPDATED, FactSpec
 
+FORMER_PARTITION = "former_partition"
 
-def plan_fact_changes(fact: DataFrame, source: DataFrame, spec: FactSpec) -> DataFrame:
-    """One row per stored row to UPDATE and per line to INSERT, with the source's values.
 
-    `source` has one hashed row per natural key. The surrogate key is the stored row's, null for an insert.
-    """
-    stored = fact.select(NK_HASH, spec.key, F.struct(UPDATE_HASH).alias("old"))
-    return (
-        spread_join(stored, source, [NK_HASH], "right")
-        .withColumn(ACTION, _action(F.col(UPDATE_HASH)))
-        .where(F.col(ACTION).isNotNull())
-        .drop("old")
-    )
+def named_rows(fact: DataFrame, source: DataFrame) -> DataFrame:
+    """At least the rows of `fact` that `source` names. If it can be broadcast, the others go before any shuffle."""
+    is_worthwhile = fits_broadcast(source) and not fits_broadcast(fact)
+    return fact.join(source.select(NK_HASH), NK_HASH, "left_semi") if is_worthwhile else fact
 
 
-def merge_fact(fact: DataFrame, source: DataFrame, spec: FactSpec, at: datetime) -> DataFrame:
-    """The whole fact after loading `source` at time `at`, each row with its `action_type` or null.
+def plan_fact_changes(fact: DataFrame, source: DataFrame, spec: FactSpec, at: datetime) -> DataFrame:
+    """One row per stored row to UPDATE and per line to INSERT, as a load at time `at` would leave it.
 
-    `source` has one hashed row per natural key. The merge is a single join, and a source that is already
-    partitioned by `nk_hash` is not shuffled again. New rows are numbered by `fill_keys`, so write the
-    result once and read it from there.
+    `source` has one hashed row per natural key. The surrogate key and the `former_partition` are the stored row's,
+    null for an insert. Of the fact, only keys and hashes are read, and a source that is already partitioned by
+    `nk_hash` is not shuffled again.
     """
-    old, new, is_written = F.col("old"), F.col("new"), F.col(ACTION).isNotNull()
-    changing = [*spec.values, UPDATE_HASH]
-    values = {
-        spec.key: old[spec.key],
-        **{name: F.coalesce(old[name], new[name]) for name in spec.natural_key},
-        **{name: F.when(is_written, new[name]).otherwise(old[name]) for name in changing},
-        UPDATED: F.when(is_written, moment(at)).otherwise(old[UPDATED]),
+    kept = F.struct(UPDATE_HASH, LOADED, *spec.natural_key).alias("old")
+    partition = spec.table.partition_label.alias(FORMER_PARTITION)
+    stored = named_rows(fact, source).select(NK_HASH, spec.key, kept, partition)
+    old = F.col("old")
+    planned = {
+        ACTION: first_label({INSERT: old.isNull(), UPDATE: old[UPDATE_HASH] != F.col(UPDATE_HASH)}),
+        **{name: F.coalesce(old[name], name) for name in spec.natural_key},
+        UPDATED: moment(at),
         LOADED: F.coalesce(old[LOADED], moment(at)),
     }
-    pairs = match(fact, source.select(NK_HASH, *spec.natural_key, *changing), [NK_HASH])
-    merged = pairs.withColumn(ACTION, _action(new[UPDATE_HASH])).withColumns(values)
-    return fill_keys(merged.select(*spec.table.columns, ACTION), spec.key, last_key(fact, spec.key))
+    pairs = spread_join(stored, source, [NK_HASH], "right")
+    return pairs.withColumns(planned).where(F.col(ACTION).isNotNull()).drop("old")
 
 
-def _action(incoming_hash: Column) -> Column:
-    old = F.col("old")
-    return first_label({INSERT: old.isNull(), UPDATE: old[UPDATE_HASH] != incoming_hash})
+def merge_fact(fact: DataFrame, source: DataFrame, spec: FactSpec, at: datetime) -> DataFrame:
+    """The whole fact after loading `source` at time `at`, each row with its `action_type` or null."""
+    planned = plan_fact_changes(fact, source, spec, at).select(*spec.table.columns, ACTION)
+    changes = fill_keys(planned, spec.key, last_key(fact, spec.key))
+    return changes.unionByName(fact.join(changes.select(spec.key), spec.key, "left_anti"), allowMissingColumns=True)

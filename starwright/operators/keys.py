@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from itertools import accumulate
 
@@ -12,6 +13,7 @@ from pyspark.sql import types as T
 from starwright.functions.columns import ColumnOrName, as_column
 from starwright.functions.hashing import leading_number
 from starwright.operators.sizing import shuffle_partitions
+from starwright.storage.scratch import materialize
 
 UNKNOWN_KEY = -1
 UNKNOWN_TEXT = "unknown"
@@ -27,8 +29,8 @@ UNKNOWN_VALUES = (
 BUCKETS_PER_PARTITION = 32
 BUCKET_DIGITS = 7
 
-# `monotonically_increasing_id` counts a task's rows in its low 33 bits.
-IDS_PER_TASK = 2**33
+# `monotonically_increasing_id` counts a task's rows in its low bits and has the task's number above them.
+TASK_BITS = 33
 
 
 def last_key(table: DataFrame, key: str) -> int:
@@ -47,25 +49,28 @@ def allocate_keys(rows: DataFrame, key: str, after: int, digest: ColumnOrName) -
     bucket = F.shiftright(leading_number(digest, BUCKET_DIGITS) * buckets, 4 * BUCKET_DIGITS).cast("int")
     rows = rows.withColumn("_bucket", bucket)
     sizes = dict(rows.groupBy("_bucket").count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(buckets - 1)), initial=after)
-    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[F.col("_bucket")]
+    start = _starts(sizes, after)[F.col("_bucket")]
     place = F.row_number().over(Window.partitionBy("_bucket").orderBy(as_column(digest)))
     return rows.withColumn(key, start + place).drop("_bucket")
 
 
 def fill_keys(rows: DataFrame, key: str, after: int) -> DataFrame:
-    """Give each row whose `key` is null a unique one above `after`, without moving or counting any row.
+    """Store the rows, and give each whose `key` is null one of the next keys above `after`, without a shuffle.
 
-    The tasks take the numbers in turns, so there are gaps, as in a database's identity column, and which row
-    gets which number depends on the partitioning. Make this the last step before a write: a task's output
-    is committed once, so a retry cannot repeat a number. This suits facts, whose keys nothing refers to;
+    Each task counts its own rows, and continues where those before it end. Which row gets which number depends on
+    the partitioning, but is settled once they are stored. This suits facts, whose keys nothing refers to;
     dimensions use `allocate_keys`.
     """
-    lanes = shuffle_partitions(rows)
-    task = F.spark_partition_id()
-    # If there are more tasks than lanes, those that share a lane use separate stretches of it.
-    turn = F.floor(task / lanes) * IDS_PER_TASK + F.monotonically_increasing_id() % IDS_PER_TASK
-    return rows.withColumn(key, F.coalesce(key, turn * lanes + task % lanes + (after + 1)))
+    task, place = F.shiftright("_place", TASK_BITS).cast("int"), F.col("_place") % 2**TASK_BITS + 1
+    stored = materialize(rows.withColumn("_place", F.when(F.col(key).isNull(), F.monotonically_increasing_id())))
+    sizes = dict(stored.where("_place IS NOT NULL").groupBy(task).agg(F.max(place)).collect())
+    return stored.withColumn(key, F.coalesce(key, _starts(sizes, after)[task] + place)).drop("_place")
+
+
+def _starts(sizes: Mapping[int, int], after: int) -> Column:
+    """An array of the last key before each numbered group of these sizes."""
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=after)
+    return F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
 
 
 def unknown_value(data_type: T.DataType) -> Column:

@@ -23,8 +23,8 @@ def lookup_current(
     rows: DataFrame, dimension: DataFrame, spec: DimensionSpec, probe: DataFrame | None = None
 ) -> DataFrame:
     """Add the greatest surrogate key among the current versions, or -1, and their number as `matches`."""
-    key = list(spec.natural_key)
-    current = dimension.where(CURRENT).groupBy(*key).agg(F.max(spec.key).alias(spec.key), F.count("*").alias("matches"))
+    key, versions = list(spec.natural_key), spec.members(dimension)
+    current = versions.where(CURRENT).groupBy(*key).agg(F.max(spec.key).alias(spec.key), F.count("*").alias("matches"))
     return spread_join(rows, current, key, "left", probe).fillna({spec.key: UNKNOWN_KEY, "matches": 0})
 
 
@@ -37,6 +37,7 @@ class VersionLookup:
 
     def __init__(self, dimension: DataFrame, spec: DimensionSpec, attributes: Sequence[str] = ()) -> None:
         self._key, self._surrogate, self._attributes = list(spec.natural_key), spec.key, list(attributes)
+        dimension = spec.members(dimension)
         self._versions = dimension.select(*self._key, START, END, F.struct(spec.key, *attributes).alias("member"))
         long_keys = dimension.groupBy(*self._key).count().where(F.col("count") > SHORT_HISTORY).drop("count")
         self._long_keys = self._timeline = None

@@ -9,6 +9,8 @@ import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,24 +63,47 @@ class HotKeys:
         return F.from_json(F.lit(json.dumps(self.pieces)), "map<string, int>")[_spelling(self.key)]
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """The keys that would fill over half of an average shuffle partition, estimated from a sample.
+class KeySample:
+    """The hot values of several keys of one table, all from one pass that is made when the first is asked for.
 
-    However large the table, there are fewer than two such keys per partition, and only those are fetched.
+    A value is hot if it would fill over half of an average shuffle partition. However large the table, a key has
+    fewer than two such values per partition, and only those are fetched.
     """
-    if is_small(rows):
-        return HotKeys(key)
-    least_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-    rate = min(1.0, SAMPLED_ROWS_PER_PIECE / least_rows)
-    piece_count = PIECES_PER_PARTITION * shuffle_partitions(rows)
-    counts = rows.select(*key).sample(rate, seed=1).select(_spelling(key).alias("key")).rollup("key").count()
-    sizes = dict(counts.orderBy(F.desc("count")).take(piece_count // 2 + 1))
-    piece = max(least_rows * rate, sizes.pop(None, 0) / piece_count)
-    return HotKeys(key, {value: math.ceil(size / piece) for value, size in sizes.items() if size > 2 * piece})
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]) -> None:
+        self._rows, self._keys = rows, [list(key) for key in keys]
+
+    def hot(self, key: Sequence[str]) -> HotKeys:
+        """The hot values of one of the keys."""
+        number = self._keys.index(list(key))
+        return HotKeys(key, {value: count for (of_key, value), count in self._pieces.items() if of_key == number})
+
+    @cached_property
+    def _pieces(self) -> dict[tuple[int, str], int]:
+        rows = self._rows
+        if is_small(rows):
+            return {}
+        least_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+        rate = min(1.0, SAMPLED_ROWS_PER_PIECE / least_rows)
+        piece_count = PIECES_PER_PARTITION * shuffle_partitions(rows) * len(self._keys)
+        sample = rows.select(*dict.fromkeys(chain(*self._keys))).sample(rate, seed=1)
+        values = sample.select(F.posexplode(F.array(*map(_spelling, self._keys)))).select(F.struct("*").alias("value"))
+        sizes = dict(values.rollup("value").count().orderBy(F.desc("count")).take(piece_count // 2 + 1))
+        piece = max(least_rows * rate, sizes.pop(None, 0) / piece_count)
+        return {tuple(value): math.ceil(size / piece) for value, size in sizes.items() if size > 2 * piece}
+
+
+def find_hot_keys(rows: DataFrame | KeySample, key: Sequence[str]) -> HotKeys:
+    """The hot values of one key, from a sample that is taken now or shared with other keys."""
+    return (rows if isinstance(rows, KeySample) else KeySample(rows, key)).hot(key)
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner", probe: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    probe: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """A join of any type that stays balanced when keys of `left` are hot.
 

@@ -6,8 +6,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starwright.functions.hashing import typed_hash
+from starwright.operators.keys import UNKNOWN_KEY
 from starwright.sources.table import Table
 
 NK_HASH = "nk_hash"
@@ -20,6 +22,8 @@ CURRENT = "is_current"
 UPDATED = "last_updated_datetime"
 LOADED = "load_datetime"
 
+KEYS_PER_PARTITION = 2**28
+
 LINEAGE_COLUMNS = {NK_HASH: "string", UPDATED: "timestamp_ntz", LOADED: "timestamp_ntz"}
 VERSION_COLUMNS = {
     TYPE1_HASH: "string",
@@ -38,6 +42,8 @@ class CoreSpec:
     key: str
     natural_key: Mapping[str, str]
     escaped_hashes: bool = False
+    hashes_whole_seconds: bool = False
+    """Whether a change of under a second is none. Natural keys are always hashed in full."""
 
     @property
     def hashed(self) -> dict[str, Mapping[str, str]]:
@@ -46,7 +52,10 @@ class CoreSpec:
 
     def hashes(self) -> dict[str, Column]:
         """Each hash column as computed from a row's values."""
-        return {name: typed_hash(columns, self.escaped_hashes) for name, columns in self.hashed.items()}
+        return {
+            name: typed_hash(columns, self.escaped_hashes, self.hashes_whole_seconds and name != NK_HASH)
+            for name, columns in self.hashed.items()
+        }
 
     def with_hashes(self, rows: DataFrame) -> DataFrame:
         """Attach the hash columns to conformed source rows."""
@@ -59,6 +68,12 @@ class DimensionSpec(CoreSpec):
 
     type1: Mapping[str, str] = field(default_factory=dict)
     type2: Mapping[str, str] = field(default_factory=dict)
+    reserves_unknown_key: bool = False
+    """Whether the natural key of the unknown member stands for it in the source too, and not for a real member."""
+
+    def members(self, versions: DataFrame) -> DataFrame:
+        """The versions that a natural key can match."""
+        return versions if self.reserves_unknown_key else versions.where(F.col(self.key) != UNKNOWN_KEY)
 
     @property
     def attributes(self) -> dict[str, str]:
@@ -82,10 +97,12 @@ class FactSpec(CoreSpec):
     """A fact whose `values` are overwritten when they change.
 
     Those named in `derived`, such as looked-up dimension keys, are written along but never count as change.
+    The table is partitioned by the `months_of` a column or else by ranges of its key, which is the order of loading.
     """
 
     values: Mapping[str, str]
     derived: tuple[str, ...] = ()
+    months_of: str | None = None
 
     @property
     def hashed(self) -> dict[str, Mapping[str, str]]:
@@ -97,4 +114,5 @@ class FactSpec(CoreSpec):
     def table(self) -> Table:
         """The stored table: one row per natural key."""
         columns = {self.key: "bigint", **self.natural_key, **self.values, UPDATE_HASH: "string", **LINEAGE_COLUMNS}
-        return Table(f"core/{self.name}", **columns)
+        month, key_range = f"trunc(date(`{self.months_of}`), 'month')", f"`{self.key}` div {KEYS_PER_PARTITION}"
+        return Table(f"core/{self.name}", **columns).partitioned(month if self.months_of else key_range)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.control.audit import Procedure
 from starwright.functions.columns import first_label
 from starwright.functions.text import quoted_name, quoted_text, sentence
+from starwright.operators.actions import Counts
 from starwright.operators.skew import spread_join
 from starwright.plans.access.entitlements import (
     BUILT_IN_ACCOUNTS,
@@ -20,7 +24,7 @@ from starwright.plans.setup import empty_warehouse, read_table
 from starwright.sources.schemas import PERMISSIONS, PRINCIPALS
 from starwright.sources.table import Table
 from starwright.storage.scratch import materialize
-from starwright.storage.warehouse import Warehouse
+from starwright.storage.warehouse import Transaction, Warehouse
 
 # The catalog's codes for the members that are scripted: SQL users, Windows users and Windows groups.
 MEMBER_TYPES = ("S", "U", "G")
@@ -77,15 +81,21 @@ def write_role_script(warehouse: Warehouse, statements: DataFrame) -> None:
     needed = F.when(is_member, sentence(member, " NOT IN (", members, ")")).otherwise(sentence(role, " IS NULL"))
     ordered = statements.orderBy(is_member, "role_name", "member_name")
     guarded = ordered.withColumn("statement", sentence("IF ", needed, " ", F.col("statement")))
-    with warehouse.transaction() as transaction:
-        transaction.replace(ROLE_SCRIPT, guarded, "text")
+    _publish_script(warehouse, ROLE_SCRIPT, guarded)
 
 
 def write_permission_script(warehouse: Warehouse, statements: DataFrame) -> None:
     """Publish `permission_statements` as text files. Denies come last, because a later grant would lift one."""
     ordered = statements.orderBy(F.col("statement").startswith("DENY"), "statement")
-    with warehouse.transaction() as transaction:
-        transaction.replace(PERMISSION_SCRIPT, ordered, "text")
+    _publish_script(warehouse, PERMISSION_SCRIPT, ordered)
+
+
+def _publish_script(warehouse: Warehouse, script: Table, statements: DataFrame) -> None:
+    def write(transaction: Transaction, at: datetime) -> Counts:
+        transaction.replace(script, statements, "text")
+        return Counts()
+
+    Procedure(f"admin.{script.name}", write).run(warehouse, "pkg_access")
 
 
 def role_script(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starwright.control.audit import Procedure, reading
 from starwright.control.registry import LOAD_ID, mark_of, register_loads, registered_extracts, store_marks
+from starwright.functions.columns import or_default
 from starwright.functions.privacy import mask_contacts, token
 from starwright.functions.times import day_of, moment
 from starwright.operators.actions import Counts
@@ -17,7 +18,7 @@ from starwright.operators.dedup import without_copies
 from starwright.operators.ordered import max_before, over_groups
 from starwright.operators.skew import spread_join
 from starwright.plans.ledger import LOAD_TIME
-from starwright.plans.setup import DEMO_SALT, raw_copy, read_table, trial_warehouse
+from starwright.plans.setup import DEMO_SALT, quarantine, raw_copy, read_table, trial_warehouse
 from starwright.sources.extract import Mark, last_change
 from starwright.sources.schemas import ACCOUNT_FEED, CHANGE_ID, CHANGE_TIME, ENTRY_FEED, LANDED, REGISTRY
 from starwright.sources.table import Table
@@ -49,34 +50,48 @@ def extract(transaction: Transaction, feed: Table, source: DataFrame, look_back:
 
     Rows and mark are published together, so a restart neither loses nor repeats any. A feed that is not
     registered is read whole and registered with its mark. With a `look_back`, rows that turn up late, but
-    no further than that behind the mark, are taken too; `late_rows_behind_mark` shows how much is needed.
+    no further than that behind the mark, are taken too, and those that are later still are quarantined;
+    `late_rows_behind_mark` shows how much is needed.
     """
     registered = registered_extracts(transaction.read(REGISTRY), [feed.name])
     mark, raw = mark_of(registered[-1]) if registered else Mark(), raw_copy(feed)
-    in_reach = mark.moved_back(look_back).pending() if look_back else mark.pending()
-    rows = without_copies(feed.conform(source).where(in_reach), CHANGE_ID)
-    if look_back:
-        rows = rows.join(transaction.read(raw).where(in_reach), CHANGE_ID, "left_anti")
+    if look_back is None:
+        rows = without_copies(feed.conform(source).where(mark.pending()), CHANGE_ID)
+    else:
+        rows, in_reach = _not_in_raw(transaction, feed, source), mark.moved_back(look_back).pending()
+        quarantine(transaction, feed, rows.where(~or_default(in_reach, False)), F.lit("behind the look-back"))
+        rows = rows.where(in_reach)
 
     reached = Observation()
-    progress = (F.count_if(mark.pending()).alias("past_mark"), last_change().alias("mark"))
-    row_count = transaction.append(raw, rows.observe(reached, *progress))
-    if reached.get["past_mark"]:
-        new_mark = reached.get["mark"].asDict()
-        if registered:
-            store_marks(transaction, REGISTRY.row(transaction.spark, etl_config_id=registered[-1][LOAD_ID], **new_mark))
-        else:
-            names = {"package_name": f"pkg_{feed.name}", "table_name": feed.name, "sproc_name": _procedure_name(feed)}
-            register_loads(transaction, [{"table_type": "extract", **names, **new_mark}])
+    if row_count := transaction.append(raw, rows.observe(reached, last_change().alias("mark"))):
+        advance_mark(transaction, feed, reached.get["mark"])
     return Counts(inserted=row_count)
 
 
-def _procedure_name(feed: Table) -> str:
-    return f"dbo.usp_merge_{feed.name}"
+def advance_mark(transaction: Transaction, feed: Table, reached: Row) -> None:
+    """Move a feed's mark to the change that `last_change` found, but never back. A new feed is registered with it."""
+    spark, registered = transaction.spark, registered_extracts(transaction.read(REGISTRY), [feed.name])
+    if not registered:
+        names = {"package_name": f"pkg_{feed.name}", "table_name": feed.name, "sproc_name": extraction(feed).name}
+        register_loads(transaction, [{"table_type": "extract", **names, **reached.asDict()}])
+    elif mark_of(registered[-1]).is_before(mark_of(reached)):
+        store_marks(transaction, REGISTRY.row(spark, etl_config_id=registered[-1][LOAD_ID], **reached.asDict()))
 
 
-def _extraction(feed: Table) -> Procedure:
-    return Procedure(_procedure_name(feed), lambda transaction, at: extract(transaction, feed, transaction.read(feed)))
+def extraction(feed: Table, look_back: timedelta | None = None) -> Procedure:
+    """The procedure that runs `extract` on a landed feed."""
+
+    def load(transaction: Transaction, at: datetime) -> Counts:
+        return extract(transaction, feed, transaction.read(feed), look_back)
+
+    return Procedure(f"dbo.usp_merge_{feed.name}", load)
+
+
+def _not_in_raw(transaction: Transaction, feed: Table, source: DataFrame) -> DataFrame:
+    # A constant bound lets the scan skip the files of older deliveries.
+    (earliest,) = source.agg(F.min(CHANGE_TIME)).first()
+    taken = transaction.read(raw_copy(feed)).where(F.col(CHANGE_TIME) >= moment(earliest))
+    return materialize(without_copies(feed.conform(source), CHANGE_ID).join(taken, CHANGE_ID, "left_anti"))
 
 
 def _advance_marks(transaction: Transaction, at: datetime) -> Counts:
@@ -116,8 +131,8 @@ def entry_masking(salt: str) -> Procedure:
     return Procedure("ingest.mask_entries", reading(ENTRY_FEED, partial(stage_masked_entries, salt=salt)))
 
 
-EXTRACT_ACCOUNTS = _extraction(ACCOUNT_FEED)
-EXTRACT_ENTRIES = _extraction(ENTRY_FEED)
+EXTRACT_ACCOUNTS = extraction(ACCOUNT_FEED)
+EXTRACT_ENTRIES = extraction(ENTRY_FEED)
 ADVANCE_MARKS = Procedure("ingest.advance_marks", _advance_marks)
 
 

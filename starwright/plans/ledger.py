@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +31,10 @@ ACCOUNTS = DimensionSpec(
     natural_key={"gl_string": "string"},
     type1={"account_name": "string", "owner_email": "string"},
     type2={"account_type": "string", "cost_center": "int"},
+    reserves_unknown_key=True,
 )
+# The same table for the jobs that take an account numbered 'unknown' as one like any other.
+ALL_ACCOUNTS = replace(ACCOUNTS, reserves_unknown_key=False)
 ENTRIES = FactSpec(
     name="fact_gl_entry",
     key="gl_entry_key",
@@ -43,6 +47,8 @@ ENTRIES = FactSpec(
         "amount": "decimal(18,2)",
     },
     derived=("account_key",),
+    months_of="posted_datetime",
+    hashes_whole_seconds=True,
 )
 DIM_ACCOUNT = ACCOUNTS.table
 FACT_ENTRY = ENTRIES.table
@@ -52,9 +58,9 @@ LINE_VALUES = ["gl_string", "payee_no", "posted_datetime", "amount"]
 REQUIRED_IN_LINE = [*LINE_KEY, "posted_datetime", "amount"]
 
 
-def cleaned_account() -> Column:
+def cleaned_account(number: str = "gl_string") -> Column:
     """The account number as the core layer spells it, with `00` for each dash."""
-    return replace_text("gl_string", "-", "00")
+    return replace_text(number, "-", "00")
 
 
 def line_account() -> Column:

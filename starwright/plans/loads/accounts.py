@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from starwright.functions.hashing import row_hash
 from starwright.functions.times import moment
 from starwright.operators.actions import Counts
 from starwright.operators.dedup import latest
-from starwright.operators.dimension import change_actions, plan_changes
+from starwright.operators.dimension import change_actions, new_dimension, plan_changes
 from starwright.operators.history import build_history
 from starwright.operators.keys import UNKNOWN_KEY, UNKNOWN_TEXT, allocate_keys
 from starwright.operators.specs import CURRENT, END, LOADED, START, UPDATED, DimensionSpec
@@ -30,12 +29,17 @@ from starwright.plans.ledger import (
 )
 from starwright.plans.setup import quarantine_incomplete, read_table, trial_warehouse
 from starwright.sources.schemas import ACCOUNT_FEED, CHANGE_ID, CHANGE_TIME, STG_ACCOUNT
-from starwright.storage.loading import load_dimension, load_staging
+from starwright.sources.table import Table
+from starwright.storage.loading import accept_changes, load_dimension, load_staging, newer_than_applied
 from starwright.storage.scratch import materialize
 from starwright.storage.warehouse import Transaction, Warehouse
 
 PACKAGE = "pkg_dim_chart_of_accounts"
 
+# The changes that each delivery has brought to staging, as sent, and to the dimension, conformed.
+STAGED_CHANGES = STG_ACCOUNT.at("staging/stg_account_accepted", source_record_id="bigint")
+LOADED_CHANGES = Table("staging/dim_account_accepted", **ACCOUNTS.attributes, source_record_id="bigint")
+
 # The same accounts with every attribute versioned.
 FULL_HISTORY = DimensionSpec(
     name="dim_account_history",
@@ -53,15 +57,40 @@ def landed_snapshot(feed: DataFrame) -> DataFrame:
 
 
 def stage_accounts(transaction: Transaction, feed: DataFrame) -> Counts:
-    """Upsert landed accounts into staging by primary key and quarantine those without one."""
+    """Upsert landed accounts by primary key, unless a newer change came before; quarantine those without a key."""
     quarantine_incomplete(transaction, ACCOUNT_FEED, feed, ["gl_string"])
-    return load_staging(transaction, STG_ACCOUNT, landed_snapshot(feed), ["gl_string"])
+    if not accept_changes(transaction, STAGED_CHANGES, feed.where(F.col("gl_string").isNotNull()), ["gl_string"]):
+        return Counts()
+    return load_staging(transaction, STG_ACCOUNT, transaction.written(STAGED_CHANGES), ["gl_string"])
+
+
+def load_accounts(transaction: Transaction, feed: DataFrame, at: datetime, spec: DimensionSpec = ACCOUNTS) -> Counts:
+    """Merge the last landed change of each account into the dimension, unless a newer one came before."""
+    accept_changes(transaction, LOADED_CHANGES, account_changes(feed), ["gl_string"])
+    return load_dimension(transaction, spec, spec.with_hashes(transaction.written(LOADED_CHANGES)), at)
 
 
-def _load_landed(transaction: Transaction, at: datetime, keep_history: bool = True) -> Counts:
+def _load_landed(transaction: Transaction, at: datetime) -> Counts:
     feed = transaction.read(ACCOUNT_FEED)
     quarantine_incomplete(transaction, ACCOUNT_FEED, feed, ["gl_string"])
-    return load_dimension(transaction, ACCOUNTS, newest_accounts(feed), at, keep_history)
+    return load_accounts(transaction, feed, at)
+
+
+def _overwrite_with_landed(transaction: Transaction, at: datetime) -> Counts:
+    """The changes are not noted as loaded, since a full load may yet have to version them."""
+    feed = transaction.read(ACCOUNT_FEED)
+    quarantine_incomplete(transaction, ACCOUNT_FEED, feed, ["gl_string"])
+    changes = newer_than_applied(transaction, LOADED_CHANGES, newest_accounts(feed), ["gl_string"])
+    return load_dimension(transaction, ACCOUNTS, changes, at, keep_history=False)
+
+
+def _add_unknown_member(transaction: Transaction, at: datetime) -> Counts:
+    dimension = transaction.read(DIM_ACCOUNT)
+    if not dimension.where(F.col(ACCOUNTS.key) == UNKNOWN_KEY).isEmpty():
+        return Counts()
+    # Replaced rather than appended to, so that two jobs cannot both add the member.
+    transaction.replace(DIM_ACCOUNT, dimension.unionByName(new_dimension(transaction.spark, ACCOUNTS, at)))
+    return Counts(inserted=1)
 
 
 def _load_staged(transaction: Transaction, at: datetime) -> Counts:
@@ -81,8 +110,9 @@ def _rebuild_history(transaction: Transaction, at: datetime) -> Counts:
 
 MERGE_STAGING = Procedure("dbo.usp_merge_stg_account", reading(ACCOUNT_FEED, stage_accounts))
 LOAD_ACCOUNTS = Procedure("dbo.usp_load_dim_chart_of_accounts", _load_landed)
-OVERWRITE_ACCOUNTS = Procedure(LOAD_ACCOUNTS.name, partial(_load_landed, keep_history=False))
+OVERWRITE_ACCOUNTS = Procedure(LOAD_ACCOUNTS.name, _overwrite_with_landed)
 LOAD_STAGED_ACCOUNTS = Procedure(LOAD_ACCOUNTS.name, _load_staged)
+ADD_UNKNOWN_ACCOUNT = Procedure("dbo.usp_add_unknown_account", _add_unknown_member)
 REBUILD_HISTORY = Procedure("dbo.usp_rebuild_dim_account_history", _rebuild_history)
 
 

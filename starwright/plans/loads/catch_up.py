@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from starwright.control.audit import Procedure
 from starwright.functions.columns import or_default
-from starwright.functions.times import day_of
+from starwright.functions.times import day_of, now
 from starwright.operators.actions import Counts
 from starwright.operators.replay import replay_loads
+from starwright.operators.skew import spread_join
 from starwright.operators.specs import CURRENT, END, LOADED, START
 from starwright.plans.ledger import ACCOUNTS, DIM_ACCOUNT, newest_accounts
 from starwright.plans.loads.accounts import LOAD_ACCOUNTS, PACKAGE, account_versions
-from starwright.plans.setup import quarantine_incomplete, trial_warehouse
-from starwright.sources.schemas import ACCOUNT_FEED, LANDED
+from starwright.plans.setup import quarantine, quarantine_incomplete, trial_warehouse
+from starwright.sources.schemas import ACCOUNT_FEED, CHANGE_ID, LANDED
 from starwright.sources.table import Table
 from starwright.storage.scratch import materialize_and_measure
 from starwright.storage.warehouse import Transaction, Warehouse
@@ -32,23 +33,35 @@ APPLIED_DAYS = Table(
     inserted="bigint",
     updated="bigint",
 )
+APPLIED_CHANGES = Table("admin/dim_account_applied_changes", **ACCOUNT_FEED.types_of(CHANGE_ID))
 
 
-def catch_up(warehouse: Warehouse, days_at_once: int = 31) -> list[date]:
-    """Apply each landed day that is not applied yet, in order and as if loaded on time; return those days.
+def catch_up(warehouse: Warehouse, days_at_once: int = 31, today: date | None = None) -> list[date]:
+    """Apply each landed day that is over and not applied yet, in order and as if loaded on time; return those days.
 
     Up to `days_at_once` days are replayed in one pass over the dimension and published together with their
-    entries in `APPLIED_DAYS`, so a restart neither repeats a day nor finds half of one.
+    entries in `APPLIED_DAYS`, so a restart neither repeats a day nor finds half of one. Changes that turn up for a
+    day that has been applied are quarantined.
     """
-    snapshot = warehouse.snapshot()
-    landed = snapshot.read(ACCOUNT_FEED).select(day_of(LANDED).alias("landed_date")).distinct()
-    pending = sorted(day for (day,) in landed.join(snapshot.read(APPLIED_DAYS), "landed_date", "left_anti").collect())
+    snapshot, day = warehouse.snapshot(), day_of(LANDED).alias("landed_date")
+    landed = snapshot.read(ACCOUNT_FEED).where(day < (today or now().date())).select(day).distinct()
+    days = landed.join(snapshot.read(APPLIED_DAYS), "landed_date", "left").select("landed_date", LOADED).collect()
+    pending = sorted(day for day, loaded in days if loaded is None)
+    if len(pending) < len(days):
+        Procedure("dbo.usp_quarantine_late_accounts", _quarantine_latecomers).run(warehouse, PACKAGE)
     for first in range(0, len(pending), days_at_once):
         apply_days = partial(_apply_days, days=pending[first : first + days_at_once])
         Procedure(LOAD_ACCOUNTS.name, apply_days).run(warehouse, PACKAGE)
     return pending
 
 
+def _quarantine_latecomers(transaction: Transaction, at: datetime) -> Counts:
+    feed = transaction.read(ACCOUNT_FEED).withColumn("landed_date", day_of(LANDED))
+    of_applied_days = spread_join(feed, transaction.read(APPLIED_DAYS), ["landed_date"], "left_semi")
+    late = spread_join(of_applied_days, transaction.read(APPLIED_CHANGES), [CHANGE_ID], "left_anti", probe=feed)
+    return Counts(inserted=quarantine(transaction, ACCOUNT_FEED, late, F.lit("its day was already applied")))
+
+
 def _load_time(day: Column) -> Column:
     return day.cast("timestamp_ntz") + F.lit(LOAD_DELAY)
 
@@ -56,6 +69,7 @@ def _load_time(day: Column) -> Column:
 def _apply_days(transaction: Transaction, at: datetime, days: list[date]) -> Counts:
     feed = transaction.read(ACCOUNT_FEED).where(day_of(LANDED).between(days[0], days[-1]) & day_of(LANDED).isin(days))
     quarantine_incomplete(transaction, ACCOUNT_FEED, feed, ["gl_string"])
+    transaction.append(APPLIED_CHANGES, feed.select(CHANGE_ID).distinct())
     batches = newest_accounts(feed.withColumn(LOADED, _load_time(day_of(LANDED))), per=[LOADED])
     first_load = datetime.combine(days[0], time()) + LOAD_DELAY
     dimension, counts = replay_loads(transaction.read(DIM_ACCOUNT), batches, ACCOUNTS, first_load)
@@ -74,5 +88,5 @@ def _apply_days(transaction: Transaction, at: datetime, days: list[date]) -> Cou
 def dim_account_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account dimension after applying every missed daily batch in order."""
     warehouse = trial_warehouse(spark, data_dir)
-    catch_up(warehouse)
+    catch_up(warehouse, today=date.max)
     return account_versions(warehouse).select(*ACCOUNTS.attributes, START, END, CURRENT)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from starwright.control.audit import AUDIT, Procedure, Run, logged_counts
 from starwright.control.definitions import REPEATED_KEYS
 from starwright.functions.columns import all_present, money_total
+from starwright.functions.times import moment
 from starwright.operators.actions import ACTION, Counts
-from starwright.operators.constraints import ConstraintViolation, enforce, repeated_keys
+from starwright.operators.constraints import ConstraintViolation, enforce, repeated_keys, unresolved_keys
 from starwright.operators.dedup import without_copies
 from starwright.operators.dimension import change_actions, plan_changes
-from starwright.operators.fact import plan_fact_changes
+from starwright.operators.fact import named_rows, plan_fact_changes
 from starwright.operators.keys import allocate_keys, last_key
 from starwright.operators.lookup import VersionLookup
-from starwright.operators.specs import NK_HASH
+from starwright.operators.specs import NK_HASH, UPDATE_HASH, UPDATED
 from starwright.plans.ledger import (
     ACCOUNTS,
     DIM_ACCOUNT,
@@ -28,28 +29,62 @@ from starwright.plans.ledger import (
     LINE_VALUES,
     LOAD_TIME,
     REQUIRED_IN_LINE,
+    conform_lines,
     line_changes,
     newest_accounts,
     newest_hashed,
 )
 from starwright.plans.setup import quarantine_incomplete, read_table, trial_warehouse
-from starwright.sources.schemas import ACCOUNT_FEED, ENTRY_FEED, ERROR_LOG
-from starwright.storage.loading import load_fact
+from starwright.sources.schemas import ACCOUNT_FEED, CHANGE_ID, ENTRY_FEED, ERROR_LOG
+from starwright.sources.table import Table
+from starwright.storage.loading import accept_changes, load_fact
 from starwright.storage.scratch import materialize
 from starwright.storage.warehouse import Transaction
 
 PACKAGE = "pkg_fact_gl_entry"
 
+# Each delivery adds the changes that it accepted, as the source sent them.
+STG_ENTRY = Table("staging/stg_gl_entry", **ENTRY_FEED.types_of(*LINE_KEY, *LINE_VALUES, CHANGE_ID))
 
-def load_feed(transaction: Transaction, feed: DataFrame, at: datetime) -> Counts:
-    """Load the last usable change of each line and quarantine the unusable ones.
 
-    A line points to the account version that was valid when it was posted. That is looked up first, so that
-    one shuffle serves both for picking each line's last change and for the merge.
-    """
+def stage_entries(transaction: Transaction, feed: DataFrame) -> Counts:
+    """Stage the last usable change of each line, unless a newer one came before, and quarantine the unusable ones."""
     quarantine_incomplete(transaction, ENTRY_FEED, feed, REQUIRED_IN_LINE)
-    changes = VersionLookup(transaction.read(DIM_ACCOUNT), ACCOUNTS).as_of(line_changes(feed), "posted_datetime")
-    return load_fact(transaction, ENTRIES, newest_hashed(changes), at)
+    return Counts(inserted=accept_changes(transaction, STG_ENTRY, feed.where(all_present(REQUIRED_IN_LINE)), LINE_KEY))
+
+
+def take_staged_lines(transaction: Transaction) -> tuple[DataFrame, DataFrame]:
+    """What the fact has not seen yet: one hashed row per line, and the conformed changes that those come from."""
+    unread = transaction.take_unread(STG_ENTRY, FACT_ENTRY.name)
+    staged = conform_lines(unread.withColumn("has_account", F.col("gl_string").isNotNull()))
+    return newest_hashed(staged), staged
+
+
+def load_lines(transaction: Transaction, lines: DataFrame, staged: DataFrame, at: datetime) -> Counts:
+    """Load what `take_staged_lines` gave. A line points to the account version that was valid when it was posted."""
+    versions = VersionLookup(transaction.read(DIM_ACCOUNT), ACCOUNTS)
+    return load_fact(transaction, ENTRIES, lines, at, partial(versions.as_of, time="posted_datetime", probe=staged))
+
+
+def load_feed(transaction: Transaction, feed: DataFrame, at: datetime) -> Counts:
+    """Stage landed changes and load them into the fact."""
+    stage_entries(transaction, feed)
+    return load_lines(transaction, *take_staged_lines(transaction), at)
+
+
+def reconcile_lines(transaction: Transaction, lines: DataFrame, at: datetime) -> None:
+    """Raise unless the fact holds each of the lines and what it wrote `at` this time is sound. Old faults may stay."""
+    stored = named_rows(transaction.read(FACT_ENTRY), lines)
+    written = transaction.written(FACT_ENTRY).where(F.col(UPDATED) == moment(at))
+    version = F.xxhash64(NK_HASH, UPDATE_HASH).alias("version")
+    missing = unresolved_keys(lines.select(version), stored.select(version), ["version"])
+    enforce(
+        {
+            "staged lines that the fact lacks": missing,
+            "repeated entry keys": repeated_keys(written, [ENTRIES.key]),
+            "account keys without a member": unresolved_keys(written, transaction.read(DIM_ACCOUNT), [ACCOUNTS.key]),
+        }
+    )
 
 
 def _load_landed(transaction: Transaction, at: datetime) -> Counts:
@@ -139,7 +174,7 @@ def fact_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_change_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and updates that the fact load would make, with the new values, without making them."""
     source = newest_hashed(line_changes(read_table(spark, data_dir, ENTRY_FEED)))
-    changes = plan_fact_changes(read_table(spark, data_dir, FACT_ENTRY), source, ENTRIES)
+    changes = plan_fact_changes(read_table(spark, data_dir, FACT_ENTRY), source, ENTRIES, LOAD_TIME)
     return changes.select(*LINE_KEY, "gl_entry_key", ACTION, *LINE_VALUES)
 
 

@@ -1,43 +1,32 @@
-"""One job that takes landed data through the raw, staging, core and serving layers."""
+"""One job that takes landed data through the raw, staging, core and serving layers.
+
+Each step works on what the one before it has added, so a delivery costs what it changes.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.control.audit import Load, Procedure
-from starwright.functions.columns import all_present
 from starwright.operators.actions import Counts
-from starwright.operators.constraints import current_row_faults, enforce, repeated_keys, unresolved_keys
-from starwright.operators.dedup import latest
 from starwright.operators.lookup import lookup_current
-from starwright.operators.reconcile import unequal_totals
-from starwright.plans.ledger import (
-    ACCOUNTS,
-    DIM_ACCOUNT,
-    ENTRIES,
-    FACT_ENTRY,
-    LINE_KEY,
-    LINE_VALUES,
-    LOAD_TIME,
-    REQUIRED_IN_LINE,
-    cleaned_account,
-    conform_lines,
-    staged_accounts,
-)
+from starwright.plans.ledger import ALL_ACCOUNTS, DIM_ACCOUNT, ENTRIES, LOAD_TIME, conform_lines, staged_accounts
 from starwright.plans.loads.accounts import stage_accounts
-from starwright.plans.marts.ledger import LEDGER_MONTHLY, PUBLISH_LEDGER_MART, counted_amounts
-from starwright.plans.setup import quarantine_incomplete, raw_copy, trial_warehouse
-from starwright.sources.schemas import ACCOUNT_FEED, CHANGE_ID, ENTRY_FEED, STG_ACCOUNT
-from starwright.sources.table import Table
+from starwright.plans.loads.entries import reconcile_lines, stage_entries, take_staged_lines
+from starwright.plans.marts.ledger import LEDGER_MONTHLY, REFRESH_LEDGER_MART
+from starwright.plans.setup import raw_copy, trial_warehouse
+from starwright.sources.schemas import ACCOUNT_FEED, ENTRY_FEED, STG_ACCOUNT
 from starwright.storage.loading import load_dimension, load_fact
 from starwright.storage.warehouse import Transaction, Warehouse
 
 PACKAGE = "pkg_warehouse_refresh"
 
-STG_ENTRY = Table("staging/stg_gl_entry", **ENTRY_FEED.types_of(*LINE_KEY, *LINE_VALUES, CHANGE_ID))
+# The name under which staging notes how far it has read the raw layer.
+STAGING = "staging"
 
 
 def _land(transaction: Transaction, at: datetime) -> Counts:
@@ -46,39 +35,28 @@ def _land(transaction: Transaction, at: datetime) -> Counts:
 
 
 def _stage(transaction: Transaction, at: datetime) -> Counts:
-    accounts = stage_accounts(transaction, transaction.take_unread(raw_copy(ACCOUNT_FEED), STG_ACCOUNT.name))
-    feed, staged = transaction.take_unread(raw_copy(ENTRY_FEED), STG_ENTRY.name), transaction.read(STG_ENTRY)
-    quarantine_incomplete(transaction, ENTRY_FEED, feed, REQUIRED_IN_LINE)
-    usable = STG_ENTRY.conform(feed.where(all_present(REQUIRED_IN_LINE)))
-    line_count = transaction.replace(STG_ENTRY, latest(staged.union(usable), LINE_KEY, [CHANGE_ID]))
-    return accounts + Counts(inserted=line_count - staged.count())
+    accounts, entries = (transaction.take_unread(raw_copy(feed), STAGING) for feed in (ACCOUNT_FEED, ENTRY_FEED))
+    return stage_accounts(transaction, accounts) + stage_entries(transaction, entries)
 
 
 def _load_dimension(transaction: Transaction, at: datetime) -> Counts:
-    return load_dimension(transaction, ACCOUNTS, staged_accounts(transaction.read(STG_ACCOUNT)), at)
+    return load_dimension(transaction, ALL_ACCOUNTS, staged_accounts(transaction.read(STG_ACCOUNT)), at)
 
 
 def _load_fact(transaction: Transaction, at: datetime) -> Counts:
-    """Load the staged lines and check the core layer before it is published.
+    """Load the newly staged lines and check them in the fact before it is published.
 
     Lines take their account's current version: the first version starts at the first load, which is
     later than the lines that came with it were posted.
     """
-    dimension, staged = transaction.read(DIM_ACCOUNT), transaction.read(STG_ENTRY)
-    lines = lookup_current(staged.withColumn("gl_string", cleaned_account()), dimension, ACCOUNTS)
-    counts = load_fact(transaction, ENTRIES, ENTRIES.with_hashes(conform_lines(lines)), at)
-
-    fact = transaction.read(FACT_ENTRY)
-    enforce(
-        {
-            "repeated account keys": repeated_keys(dimension, [ACCOUNTS.key]),
-            "accounts with several current rows": current_row_faults(dimension, ACCOUNTS).where("current_rows > 1"),
-            "repeated entry keys": repeated_keys(fact, [ENTRIES.key]),
-            "repeated ledger lines": repeated_keys(fact, LINE_KEY),
-            "account keys without a member": unresolved_keys(fact, dimension, [ACCOUNTS.key]),
-            "fact totals that differ from staging": unequal_totals(counted_amounts(fact), counted_amounts(staged)),
-        }
-    )
+    lines, staged = take_staged_lines(transaction)
+
+    def with_account_keys(changes: DataFrame) -> DataFrame:
+        numbered = changes.withColumn("gl_string", F.when(F.col("has_account"), F.col("gl_string")))
+        return conform_lines(lookup_current(numbered, transaction.read(DIM_ACCOUNT), ALL_ACCOUNTS, probe=staged))
+
+    counts = load_fact(transaction, ENTRIES, lines, at, with_account_keys)
+    reconcile_lines(transaction, lines, at)
     return counts
 
 
@@ -87,28 +65,28 @@ STEPS = (
     Procedure("refresh.staging", _stage),
     Procedure("refresh.dimension", _load_dimension),
     Procedure("refresh.fact", _load_fact),
-    Procedure("refresh.serving", PUBLISH_LEDGER_MART.load),
+    Procedure("refresh.serving", REFRESH_LEDGER_MART.load),
 )
 
 
-def refresh(warehouse: Warehouse, delivery: str, at: datetime | None = None) -> list[str]:
+def refresh(
+    warehouse: Warehouse, delivery: str, at: datetime | None = None, steps: Sequence[Procedure] = STEPS
+) -> list[str]:
     """Take the landing tables through all layers, one audited step each, and return the steps that ran.
 
     `delivery` names the landed data, for example by its date. Each step notes it when it publishes, so
-    calling again for the same delivery resumes at the first step that has not.
+    calling again for that delivery, or any earlier one, resumes at the first step that has not.
     """
-    ran = []
-    for step in STEPS:
-        bookmark = f"last delivery through {step.name}"
-        if warehouse.snapshot().bookmarks.get(bookmark) != delivery:
-            Procedure(step.name, _noting(step.load, bookmark, delivery)).run(warehouse, PACKAGE, at=at)
-            ran.append(step.name)
-    return ran
+    bookmark = f"steps done for delivery {delivery}"
+    done = warehouse.snapshot().bookmarks.get(bookmark, 0)
+    for number, step in enumerate(steps[done:], done + 1):
+        Procedure(step.name, _noting(step.load, bookmark, number)).run(warehouse, PACKAGE, at=at)
+    return [step.name for step in steps[done:]]
 
 
-def _noting(load: Load, bookmark: str, delivery: str) -> Load:
+def _noting(load: Load, bookmark: str, number: int) -> Load:
     def load_and_note(transaction: Transaction, at: datetime) -> Counts:
-        transaction.bookmarks[bookmark] = delivery
+        transaction.bookmarks[bookmark] = number
         return load(transaction, at)
 
     return load_and_note

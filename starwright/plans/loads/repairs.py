@@ -14,11 +14,11 @@ from starwright.operators.constraints import orphans
 from starwright.operators.keys import UNKNOWN_KEY
 from starwright.operators.lookup import VersionLookup
 from starwright.operators.repair import repaired_versions, surplus_rows
-from starwright.operators.specs import UPDATED
 from starwright.plans.ledger import ACCOUNTS, DIM_ACCOUNT, ENTRIES, FACT_ENTRY, LINE_KEY, LOAD_TIME, with_end_as_text
 from starwright.plans.setup import trial_warehouse
 from starwright.sources.table import Table
-from starwright.storage.scratch import materialize, materialize_and_measure
+from starwright.storage.loading import overwrite_rows
+from starwright.storage.scratch import materialize
 from starwright.storage.warehouse import Transaction
 
 PACKAGE = "pkg_repair_ledger"
@@ -57,16 +57,10 @@ def key_repairs(fact: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def _rekey(transaction: Transaction, at: datetime) -> Counts:
     fact = transaction.read(FACT_ENTRY)
-    repairs, counts = materialize_and_measure(key_repairs(fact, transaction.read(DIM_ACCOUNT)), updated=F.count("*"))
-    if counts["updated"]:
-        repairs = repairs.withColumn("repaired_datetime", moment(at))
-        repaired = {
-            "account_key": F.coalesce("new_account_key", "account_key"),
-            UPDATED: F.coalesce("repaired_datetime", UPDATED),
-        }
-        transaction.replace(FACT_ENTRY, fact.join(repairs, "gl_entry_key", "left").withColumns(repaired))
-        transaction.append(KEY_REPAIRS, repairs)
-    return Counts(**counts)
+    repairs = key_repairs(fact, transaction.read(DIM_ACCOUNT))
+    transaction.append(KEY_REPAIRS, repairs.withColumn("repaired_datetime", moment(at)))
+    rows = fact.join(transaction.written(KEY_REPAIRS), ENTRIES.key).withColumn("account_key", F.col("new_account_key"))
+    return overwrite_rows(transaction, FACT_ENTRY, ENTRIES.key, rows, at)
 
 
 def _repair_history(transaction: Transaction, at: datetime) -> Counts:
@@ -80,7 +74,7 @@ def _repair_history(transaction: Transaction, at: datetime) -> Counts:
 def _remove_repeats(transaction: Transaction, at: datetime) -> Counts:
     fact = transaction.read(FACT_ENTRY)
     if surplus_count := transaction.append(REMOVED_ENTRIES, surplus_rows(fact, ENTRIES)):
-        transaction.replace(FACT_ENTRY, fact.join(transaction.written(REMOVED_ENTRIES), ENTRIES.key, "left_anti"))
+        transaction.amend(FACT_ENTRY, transaction.written(REMOVED_ENTRIES).select(ENTRIES.key), fact.limit(0))
     return Counts(deleted=surplus_count)
 
 

@@ -13,7 +13,7 @@ from starwright.operators.actions import Counts
 from starwright.operators.constraints import enforce_foreign_keys
 from starwright.operators.dimension import with_defaults
 from starwright.operators.keys import UNKNOWN_KEY, with_unknown_member
-from starwright.operators.skew import spread_join
+from starwright.operators.skew import KeySample, spread_join
 from starwright.operators.specs import DimensionSpec
 from starwright.plans.ledger import LOAD_TIME
 from starwright.plans.setup import trial_warehouse
@@ -34,7 +34,7 @@ class NamedDimension:
 
     @property
     def id(self) -> str:
-        """The natural key. It is text, so that no source id, not even -1, is taken for the unknown member's."""
+        """The natural key."""
         return f"{self.role}_id"
 
     @property
@@ -48,22 +48,20 @@ class NamedDimension:
         return DimensionSpec(
             name=f"dim_{self.role}",
             key=f"{self.role}_key",
-            natural_key={self.id: "string"},
+            natural_key={self.id: "bigint"},
             type1={self.name: "string"},
             escaped_hashes=True,
         )
 
     def load(self, transaction: Transaction, at: datetime) -> Counts:
         """Add new members and overwrite changed names."""
-        rows = transaction.read(self.source).select(
-            F.col(self.source_id).cast("string").alias(self.id), F.col(self.source_name).alias(self.name)
-        )
+        rows = transaction.read(self.source).select(self.source_id, self.source_name).toDF(self.id, self.name)
         source = self.spec.with_hashes(with_defaults(rows, self.spec))
         return load_dimension(transaction, self.spec, source, at, keep_history=False)
 
-    def look_up(self, transaction: Transaction, lines: DataFrame, probe: DataFrame | None) -> DataFrame:
-        """Add the surrogate key for each line's numeric id, or that of the unknown member."""
-        members = transaction.read(self.spec.table).select(F.col(self.id).try_cast("bigint"), self.spec.key)
+    def look_up(self, transaction: Transaction, lines: DataFrame, probe: DataFrame | KeySample) -> DataFrame:
+        """Add the surrogate key for each row's id, or that of the unknown member."""
+        members = self.spec.members(transaction.read(self.spec.table)).select(self.id, self.spec.key)
         return spread_join(lines, members, [self.id], "left", probe).fillna({self.spec.key: UNKNOWN_KEY})
 
 
@@ -95,9 +93,11 @@ def _load_star(transaction: Transaction, at: datetime) -> Counts:
     items = transaction.read(LINEITEM).selectExpr(
         "l_orderkey", "l_linenumber", "l_quantity", "l_partkey AS part_id", "l_suppkey AS supplier_id"
     )
-    keyed = spread_join(items, orders, ["l_orderkey"], "left")
-    for dimension in DIMENSIONS:
-        keyed = dimension.look_up(transaction, keyed, probe=items if dimension.id in items.columns else None)
+    customer, *item_dimensions = DIMENSIONS
+    sample = KeySample(items, ["l_orderkey"], *([dimension.id] for dimension in item_dimensions))
+    keyed = spread_join(items, customer.look_up(transaction, orders, orders), ["l_orderkey"], "left", sample)
+    for dimension in item_dimensions:
+        keyed = dimension.look_up(transaction, keyed, sample)
     line_count = transaction.replace(FACT_ORDER_LINE, keyed)
 
     members = {dimension.spec.key: transaction.read(dimension.spec.table) for dimension in DIMENSIONS}
@@ -110,8 +110,14 @@ LOAD_SALES_STAR = Procedure("dbo.usp_load_fact_order_line", _load_star)
 
 def keep_unknown_member(warehouse: Warehouse, table: Table, key: str) -> None:
     """Add the unknown member to any stored table, or reset it if someone has edited it."""
-    with warehouse.transaction() as transaction:
-        transaction.replace(table, with_unknown_member(transaction.read(table), key))
+
+    def reset(transaction: Transaction, at: datetime) -> Counts:
+        rows = transaction.read(table)
+        found = rows.where(F.col(key) == UNKNOWN_KEY).count()
+        transaction.replace(table, with_unknown_member(rows, key))
+        return Counts(updated=1, deleted=found - 1) if found else Counts(inserted=1)
+
+    Procedure("admin.keep_unknown_member", reset).run(warehouse, f"pkg_{table.name}")
 
 
 def order_line_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,9 +125,10 @@ def order_line_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir)
     LOAD_SALES_STAR.run(warehouse, "pkg_fact_order_line", at=LOAD_TIME)
     fact = named = warehouse.read(FACT_ORDER_LINE)
+    sample = KeySample(fact, *([dimension.spec.key] for dimension in DIMENSIONS))
     for dimension in DIMENSIONS:
-        key = dimension.spec.key
-        named = spread_join(named, warehouse.read(dimension.spec.table).select(key, dimension.name), [key], probe=fact)
+        names = warehouse.read(dimension.spec.table).select(dimension.spec.key, dimension.name)
+        named = spread_join(named, names, [dimension.spec.key], probe=sample)
     return named.select(
         "l_orderkey",
         "l_linenumber",

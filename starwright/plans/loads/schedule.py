@@ -5,22 +5,23 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.control.audit import Load, Run, logged_counts
+from starwright.control.audit import Load, Procedure, Run, logged_counts
 from starwright.control.registry import LOAD_ID, active_loads, register_loads, run_order
 from starwright.operators.actions import Counts
 from starwright.operators.keys import UNKNOWN_TEXT
-from starwright.plans.ingest.extracts import EXTRACT_ACCOUNTS, EXTRACT_ENTRIES
-from starwright.plans.ledger import FACT_ENTRY, LOAD_TIME
+from starwright.plans.ingest.extracts import extraction
+from starwright.plans.ledger import LOAD_TIME
 from starwright.plans.loads.accounts import LOAD_STAGED_ACCOUNTS, MERGE_STAGING, stage_accounts
 from starwright.plans.loads.entries import LOAD_ENTRIES, load_feed
-from starwright.plans.marts.ledger import PUBLISH_LEDGER_MART
+from starwright.plans.loads.refresh import STAGING
+from starwright.plans.marts.ledger import REFRESH_LEDGER_MART
 from starwright.plans.setup import raw_copy, read_table, trial_warehouse
-from starwright.sources.schemas import ACCOUNT_FEED, ENTRY_FEED, REGISTRY, STG_ACCOUNT
+from starwright.sources.schemas import ACCOUNT_FEED, ENTRY_FEED, REGISTRY
 from starwright.sources.table import Table
 from starwright.storage.scratch import scratch_scope
 from starwright.storage.warehouse import Transaction, Warehouse
@@ -29,6 +30,9 @@ logger = logging.getLogger(__name__)
 
 SUCCEEDED, FAILED, SKIPPED, BLOCKED, NOT_INSTALLED = "succeeded", "failed", "skipped", "blocked", "not_installed"
 
+# How far behind the high-water mark a change may land and still be loaded rather than quarantined.
+LOOK_BACK = timedelta(days=31)
+
 CYCLE_REPORT = Table(
     "admin/cycle_report",
     cycle="string",
@@ -53,22 +57,24 @@ PAYEE_LOAD = {
 
 
 def _stage_extracted_accounts(transaction: Transaction, at: datetime) -> Counts:
-    return stage_accounts(transaction, transaction.take_unread(raw_copy(ACCOUNT_FEED), STG_ACCOUNT.name))
+    return stage_accounts(transaction, transaction.take_unread(raw_copy(ACCOUNT_FEED), STAGING))
 
 
 def _load_extracted_entries(transaction: Transaction, at: datetime) -> Counts:
-    return load_feed(transaction, transaction.take_unread(raw_copy(ENTRY_FEED), FACT_ENTRY.name), at)
+    return load_feed(transaction, transaction.take_unread(raw_copy(ENTRY_FEED), STAGING), at)
 
 
-# The registry's procedure names and what they run. Each load reads what the one before it published.
-LEDGER_LOADS: Mapping[str, Load] = {
-    EXTRACT_ACCOUNTS.name: EXTRACT_ACCOUNTS.load,
-    EXTRACT_ENTRIES.name: EXTRACT_ENTRIES.load,
-    MERGE_STAGING.name: _stage_extracted_accounts,
-    LOAD_STAGED_ACCOUNTS.name: LOAD_STAGED_ACCOUNTS.load,
-    LOAD_ENTRIES.name: _load_extracted_entries,
-    PUBLISH_LEDGER_MART.name: PUBLISH_LEDGER_MART.load,
-}
+def ledger_loads(look_back: timedelta = LOOK_BACK) -> dict[str, Load]:
+    """The registry's procedure names and what they run. Each load reads what the one before it published."""
+    extracts = (extraction(feed, look_back) for feed in (ACCOUNT_FEED, ENTRY_FEED))
+    return {
+        **{procedure.name: procedure.load for procedure in (*extracts, LOAD_STAGED_ACCOUNTS, REFRESH_LEDGER_MART)},
+        MERGE_STAGING.name: _stage_extracted_accounts,
+        LOAD_ENTRIES.name: _load_extracted_entries,
+    }
+
+
+LEDGER_LOADS = ledger_loads()
 
 
 @dataclass(frozen=True)
@@ -141,6 +147,16 @@ def _report_row(task: Row, outcome: Outcome) -> dict:
     }
 
 
+def add_load(warehouse: Warehouse, entry: Mapping[str, object]) -> None:
+    """Register one load, given by its registry columns, on the record."""
+
+    def register(transaction: Transaction, at: datetime) -> Counts:
+        register_loads(transaction, [entry])
+        return Counts(inserted=1)
+
+    Procedure("admin.register_load", register).run(warehouse, "pkg_registry")
+
+
 def registry_run_active_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each active registered load fared when all were run in dependency order."""
     return run_active_loads(trial_warehouse(spark, data_dir), LOAD_TIME.date().isoformat(), at=LOAD_TIME)
@@ -155,6 +171,5 @@ def registry_run_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_add_load(spark: SparkSession, data_dir: str, entry: Mapping[str, object] = PAYEE_LOAD) -> DataFrame:
     """The active loads after registering another, by default one for a payee dimension."""
     warehouse = trial_warehouse(spark, data_dir)
-    with warehouse.transaction() as transaction:
-        register_loads(transaction, [entry])
+    add_load(warehouse, entry)
     return active_loads(warehouse.read(REGISTRY)).drop("is_active", "owner", "sla_seconds", "depends_on")

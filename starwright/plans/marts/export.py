@@ -5,17 +5,20 @@ from __future__ import annotations
 import uuid
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starwright.functions.times import moment, now
+from starwright.control.audit import Procedure
+from starwright.functions.times import moment
+from starwright.operators.actions import Counts
 from starwright.operators.skew import spread_join
 from starwright.plans.ledger import DIM_ACCOUNT, FACT_ENTRY, LINE_KEY
 from starwright.plans.setup import trial_warehouse
 from starwright.sources.table import Table
 from starwright.storage.scratch import materialize
-from starwright.storage.warehouse import Warehouse
+from starwright.storage.warehouse import Transaction, Warehouse
 
 # No request may ask for more. The rows of an export are put in order by one task.
 GREATEST_LIMIT = 1_000_000
@@ -60,7 +63,8 @@ class ExportRequest:
     posted_before: datetime
     row_limit: int
 
-    def __post_init__(self) -> None:
+    def check(self) -> None:
+        """Raise unless the request names who asks and a permitted limit."""
         if not (self.requested_by or "").strip():
             raise ValueError("an export needs a requester")
         if not isinstance(self.row_limit, int) or not 0 < self.row_limit <= GREATEST_LIMIT:
@@ -68,8 +72,16 @@ class ExportRequest:
 
 
 def export_lines(warehouse: Warehouse, request: ExportRequest) -> DataFrame:
-    """Write the first matching lines as CSV and return them. File and log entry are published together."""
-    transaction, posted = warehouse.begin(), F.col("posted_datetime")
+    """Write the first matching lines as CSV and return them. A refused request is logged like any failure."""
+    target = LEDGER_EXPORT.at(f"{LEDGER_EXPORT.path}_{uuid.uuid4().hex}")
+    Procedure("serving.export_lines", partial(_export, request=request, target=target)).run(warehouse, "pkg_export")
+    return warehouse.read(target)
+
+
+def _export(transaction: Transaction, at: datetime, request: ExportRequest, target: Table) -> Counts:
+    """Publish the file together with its log entry and, in `target`, a record of the rows that left."""
+    request.check()
+    posted = F.col("posted_datetime")
     in_span = (posted >= moment(request.posted_from)) & (posted < moment(request.posted_before))
     lines = transaction.read(FACT_ENTRY).where(in_span).select(*EXPORT_ORDER, *LINE_KEY, "account_key", "amount")
     accounts = transaction.read(DIM_ACCOUNT).where(F.col("account_type") == F.lit(request.account_type))
@@ -82,15 +94,14 @@ def export_lines(warehouse: Warehouse, request: ExportRequest) -> DataFrame:
     }
     first = materialize(matches.orderBy(*EXPORT_ORDER).limit(request.row_limit).withColumns(attribution))
     place = F.row_number().over(Window.partitionBy("requested_by").orderBy(*EXPORT_ORDER))
-    exported = LEDGER_EXPORT.conform(first.withColumn("position", place))
-
-    target = LEDGER_EXPORT.at(f"{LEDGER_EXPORT.path}_{uuid.uuid4().hex}")
-    exported_rows = transaction.replace(target, exported, "csv", header="true", escape='"')
-    (folder,) = transaction.folders(target)
-    outcome = dict(matched_rows=matched_rows, exported_rows=exported_rows, folder=folder, exported_datetime=now())
-    transaction.append(EXPORT_LOG, EXPORT_LOG.row(warehouse.spark, **asdict(request), **outcome))
-    warehouse.publish(transaction)
-    return exported
+    exported_rows = transaction.replace(target, first.withColumn("position", place))
+
+    file = target.at(f"{target.path}_csv")
+    transaction.replace(file, transaction.read(target), "csv", header="true", escape='"')
+    (folder,) = transaction.folders(file)
+    outcome = dict(matched_rows=matched_rows, exported_rows=exported_rows, folder=folder, exported_datetime=at)
+    transaction.append(EXPORT_LOG, EXPORT_LOG.row(transaction.spark, **asdict(request), **outcome))
+    return Counts(inserted=exported_rows)
 
 
 EXPENSES_OF_2024 = ExportRequest("analyst_07", "Expense", datetime(2024, 1, 1), datetime(2025, 1, 1), 500)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.control.audit import Procedure
@@ -81,15 +82,24 @@ def ledger_monthly(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def _publish_ledger_monthly(transaction: Transaction, at: datetime) -> Counts:
-    fact = transaction.read(FACT_ENTRY)
-    cell_count = transaction.replace(LEDGER_MONTHLY, ledger_monthly(fact, transaction.read(DIM_ACCOUNT)))
-    written = transaction.read(LEDGER_MONTHLY).select("line_count", F.col("net").alias("amount"))
-    enforce({"mart totals that differ from the fact": unequal_totals(written, counted_amounts(fact))})
-    return Counts(inserted=cell_count)
-
-
-PUBLISH_LEDGER_MART = Procedure("dbo.usp_load_mart_ledger", _publish_ledger_monthly)
+def _publish_ledger_monthly(transaction: Transaction, at: datetime, afresh: bool) -> Counts:
+    """Compute the months whose part of the fact has been rewritten since the last time, or else all of them."""
+    months = transaction.take_changed_partitions(FACT_ENTRY, LEDGER_MONTHLY.name)
+    months = None if afresh else months
+    if months == set():
+        return Counts()
+    is_due = F.lit(True) if months is None else or_default(F.col("month").cast("string").isin(*months), False)
+    fact, written = transaction.read(FACT_ENTRY, months), Observation()
+    unchanged = transaction.read(LEDGER_MONTHLY).where(~is_due)
+    cells = ledger_monthly(fact, transaction.read(DIM_ACCOUNT)).unionByName(unchanged)
+    transaction.replace(LEDGER_MONTHLY, cells.observe(written, F.count_if(is_due).alias("cells")))
+    totals = transaction.read(LEDGER_MONTHLY).where(is_due).select("line_count", F.col("net").alias("amount"))
+    enforce({"mart totals that differ from the fact": unequal_totals(totals, counted_amounts(fact))})
+    return Counts(inserted=written.get["cells"])
+
+
+PUBLISH_LEDGER_MART = Procedure("dbo.usp_load_mart_ledger", partial(_publish_ledger_monthly, afresh=True))
+REFRESH_LEDGER_MART = Procedure(PUBLISH_LEDGER_MART.name, partial(_publish_ledger_monthly, afresh=False))
 
 
 def account_balances(fact: DataFrame, last_month: date) -> DataFrame:

@@ -29,7 +29,7 @@ COUNTED_VALUES = ["gl_string", "posted_datetime", "amount"]
 
 TOTALS = Table(
     "serving/mart_account_months", gl_string="string", month="date", line_count="bigint", amount="decimal(28,2)"
-)
+).partitioned("month")
 LAST_CHANGES = Table(
     "serving/mart_account_months_last_changes",
     gl_string="string",
@@ -48,7 +48,7 @@ COUNTED_LINES = KeyedTable(
         **FACT_ENTRY.types_of(*LINE_KEY, ENTRIES.key, *COUNTED_VALUES),
         source_record_id="bigint",
         replaced="struct<gl_string: string, posted_datetime: timestamp_ntz, amount: decimal(18,2)>",
-    ),
+    ).partitioned(FACT_ENTRY.partition),
     [*LINE_KEY, ENTRIES.key],
 )
 
@@ -59,8 +59,7 @@ def build_totals(transaction: Transaction) -> None:
     enforce({"fact rows without a key": fact.where(F.col(ENTRIES.key).isNull())})
     transaction.point(COUNTED_LINES.base, transaction.folders(FACT_ENTRY))
     transaction.point(COUNTED_LINES.changes, [])
-    transaction.point(TOTALS, [])
-    transaction.replace_partitions(TOTALS, _cells(fact.withColumn("sign", F.lit(1))), "month")
+    transaction.replace(TOTALS, _cells(fact.withColumn("sign", F.lit(1))))
 
 
 def refresh_totals(transaction: Transaction, feed: DataFrame) -> Counts:
@@ -82,7 +81,7 @@ def refresh_totals(transaction: Transaction, feed: DataFrame) -> Counts:
     )
     filled = transaction.read(LAST_CHANGES).where("new_lines > 0").select(*CELL, "new_lines", "new_amount")
     cells = stored.join(shifts, CELL, "left_anti").union(filled)
-    transaction.replace_partitions(TOTALS, cells, "month", emptied=touched["months"])
+    transaction.replace_partitions(TOTALS, cells, emptied=touched["months"])
     return Counts(updated=changed_cells)
 
 

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.control.audit import AUDIT, MANUAL_PACKAGE
+from starwright.control.audit import AUDIT, MANUAL_PACKAGE, Run
 from starwright.control.registry import LOAD_ID
 from starwright.functions.columns import first_label, labels_that_hold, or_default, record
 from starwright.functions.times import moment, seconds_between
+from starwright.operators.actions import ACTION, UPDATE, Counts, count_actions
 from starwright.operators.ordered import max_before, over_groups, sum_before, trailing
 from starwright.operators.skew import spread_join
 from starwright.plans.ledger import LOAD_TIME
 from starwright.plans.setup import read_table, trial_warehouse
 from starwright.sources.schemas import AUDIT_LOG, ERROR_LOG, REGISTRY
-from starwright.storage.warehouse import Warehouse
+from starwright.storage.warehouse import Transaction, Warehouse
 
 # One procedure on one server, and the order of its runs.
 WORKER = ["sproc_name", "machinename"]
@@ -54,25 +56,34 @@ def has_counts() -> Column:
     return F.coalesce("insert_count", "update_count").isNotNull()
 
 
-def close_out_audit(warehouse: Warehouse, at: datetime) -> None:
-    """Fill in the error count, duration and status that no load writes. Stored values are kept."""
+def close_out_audit(warehouse: Warehouse, at: datetime | None = None) -> Run:
+    """Fill in the error count, duration and status of all other runs, which no load writes. Stored values are kept."""
+    run = Run(warehouse, "admin.close_out_audit", "pkg_audit", at).open()
+    run.execute(partial(_close_out, own_id=run.audit_id))
+    return run
+
+
+def _close_out(transaction: Transaction, at: datetime, own_id: int) -> Counts:
     derived = {
         "error_count": F.col("error_rows"),
         "duration_seconds": run_seconds(),
         "status": first_label({"Failed": F.col("failed"), "Open": F.col("end_time").isNull()}, "Succeeded"),
     }
-    filled = {name: F.coalesce(name, value) for name, value in derived.items()}
-    modified = F.when(record(**filled) != F.struct(*filled), moment(at)).otherwise(F.col("modified_datetime"))
-    with warehouse.transaction() as transaction:
-        runs = with_error_rows(AUDIT.read(transaction), transaction.read(ERROR_LOG))
-        AUDIT.rewrite(transaction, runs.withColumns({**filled, "modified_datetime": modified}))
+    filled = {name: F.coalesce(name, F.when(F.col("etl_audit_id") != own_id, value)) for name, value in derived.items()}
+    changes = record(**filled) != F.struct(*filled)
+    stamps = {
+        "modified_datetime": F.when(changes, moment(at)).otherwise(F.col("modified_datetime")),
+        ACTION: F.when(changes, UPDATE),
+    }
+    runs = with_error_rows(AUDIT.read(transaction), transaction.read(ERROR_LOG))
+    return count_actions(runs.withColumns(filled | stamps), partial(AUDIT.fold, transaction))
 
 
 def audit_close_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's error count, duration and status after closing out the audit log."""
     warehouse = trial_warehouse(spark, data_dir)
-    close_out_audit(warehouse, LOAD_TIME)
-    runs = AUDIT.read(warehouse.snapshot())
+    own_id = close_out_audit(warehouse, LOAD_TIME).audit_id
+    runs = AUDIT.read(warehouse.snapshot()).where(F.col("etl_audit_id") != own_id)
     return runs.select("etl_audit_id", "error_count", "duration_seconds", "status", "modified_datetime")
 
 

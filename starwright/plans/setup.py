@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.control.audit import AUDIT
@@ -81,10 +81,14 @@ def quarantine_of(table: Table) -> Table:
     return table.at(f"quarantine/{table.name}", reason="string")
 
 
+def quarantine(transaction: Transaction, feed: Table, rows: DataFrame, reason: Column) -> int:
+    """Set changes aside and count those that are new there. Each is kept once, however often it is seen."""
+    table = quarantine_of(feed)
+    unseen = without_copies(rows, CHANGE_ID).join(transaction.read(table), CHANGE_ID, "left_anti")
+    return transaction.append(table, unseen.withColumn("reason", reason))
+
+
 def quarantine_incomplete(transaction: Transaction, feed: Table, rows: DataFrame, required: Sequence[str]) -> None:
-    """Set aside the changes that lack a required value. Each is kept once, however often it is seen."""
-    quarantine = quarantine_of(feed)
-    incomplete = without_copies(rows.where(~all_present(required)), CHANGE_ID)
-    unseen = incomplete.join(transaction.read(quarantine), CHANGE_ID, "left_anti")
+    """Set aside the changes that lack a required value."""
     reason = first_label({f"missing {name}": F.col(name).isNull() for name in required})
-    transaction.append(quarantine, unseen.withColumn("reason", reason))
+    quarantine(transaction, feed, rows.where(~all_present(required)), reason)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starwright.functions.times import moment
-from starwright.sources.schemas import CHANGE_ID, CHANGE_TIME
+from starwright.sources.schemas import CHANGE_ID, CHANGE_TIME, LANDED
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,12 @@ class Mark:
         """The mark from which all rows of the last `span` are pending again."""
         return Mark(self.date and self.date - span)
 
+    def is_before(self, reached: Mark) -> bool:
+        """Whether the change at `reached` is pending."""
+        if self.date is None or reached.date is None:
+            return self.date is None
+        return self.date <= reached.date if self.change_id is None else astuple(self) < astuple(reached)
+
     def pending(self) -> Column:
         """True for rows past the mark. It compares with constants only, so the source can skip the rest."""
         if self.date is None:
@@ -36,3 +42,9 @@ class Mark:
 def last_change() -> Column:
     """The aggregate that gives the next mark: date and id of one and the same row, not two maxima."""
     return F.max(F.struct(CHANGE_TIME, CHANGE_ID))
+
+
+def landed_between(start: datetime | None, end: datetime | None) -> Column:
+    """True for the rows that landed from `start` until just before `end`. Either may be open."""
+    after_start = F.col(LANDED) >= moment(start) if start else F.lit(True)
+    return after_start & (F.col(LANDED) < moment(end)) if end else after_start

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import typed_columns
@@ -19,6 +19,7 @@ class Table:
     def __init__(self, path: str, /, **columns: str) -> None:
         self.path = path
         self.columns = columns
+        self.partition: str | None = None
 
     def __repr__(self) -> str:
         return f"Table({self.path!r})"
@@ -47,6 +48,17 @@ class Table:
         """A table with the same columns, and maybe more, in another place."""
         return Table(path, **self.columns, **extra_columns)
 
+    def partitioned(self, expression: str) -> Table:
+        """The same table, stored in one folder per value of a SQL expression that gives a date or a number."""
+        table = self.at(self.path)
+        table.partition = expression
+        return table
+
+    @property
+    def partition_label(self) -> Column:
+        """The name of a row's partition; empty in a table without partitions."""
+        return F.expr(f"coalesce(string({self.partition}), 'none')") if self.partition else F.lit("")
+
     def types_of(self, *names: str) -> dict[str, str]:
         """Some of the columns, for declaring another table."""
         return {name: self.columns[name] for name in names}

@@ -1,6 +1,6 @@
 """Tables that take frequent small updates: a base table plus a table of recent changes.
 
-An update writes only the changed rows, so a stream batch or an audit entry costs what it changes rather
+An update writes only the changed rows, so a stream batch costs what it changes rather
 than a rewrite of the table. Reading lays the changes over the base; from time to time they are folded in.
 """
 
@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from starwright.operators.dedup import latest
 from starwright.operators.skew import spread_join
 from starwright.sources.table import Table
+from starwright.storage.scratch import materialize
 from starwright.storage.warehouse import Snapshot, Transaction
 
 
 class KeyedTable:
     """A table whose rows are replaced or removed by a non-null `key`.
 
-    The changes are folded into the base after `fold_after` updates; with None, only by `rewrite`.
+    The changes are folded in after `fold_after` updates. Of a partitioned base, that rewrites only what they touch.
     """
 
-    def __init__(self, base: Table, key: Sequence[str], fold_after: int | None = 32) -> None:
+    def __init__(self, base: Table, key: Sequence[str], fold_after: int = 32) -> None:
         self.base = base
         self.key = list(key)
         self.fold_after = fold_after
@@ -49,7 +50,8 @@ class KeyedTable:
     def upsert(self, transaction: Transaction, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """Store `rows`, one per key, and return them as stored. The keys in `removed`, other ones, are dropped."""
         if not transaction.has(self.base):
-            transaction.replace(self.base, rows)
+            transaction.point(self.base, [])
+            transaction.append(self.base, rows)
             return transaction.read(self.base)
         revision = len(transaction.folders(self.changes)) + 1
         changes = self.base.conform(rows).withColumn("_removed", F.lit(False))
@@ -58,11 +60,8 @@ class KeyedTable:
             changes = changes.unionByName(gone, allowMissingColumns=True)
         transaction.append(self.changes, changes.withColumn("_revision", F.lit(revision)))
         stored = transaction.written(self.changes).where((F.col("_revision") == revision) & ~F.col("_removed"))
-        if self.fold_after and revision >= self.fold_after:
-            self.rewrite(transaction, self.read(transaction))
+        if revision >= self.fold_after:
+            newest = materialize(latest(transaction.read(self.changes), self.key, ["_revision"]))
+            transaction.amend(self.base, newest.select(*self.key), newest.where(~F.col("_removed")))
+            transaction.point(self.changes, [])
         return stored.select(*self.base.columns)
-
-    def rewrite(self, transaction: Transaction, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content."""
-        transaction.replace(self.base, rows)
-        transaction.point(self.changes, [])

@@ -2,20 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from starwright.operators.actions import Counts, count_actions
+from starwright.functions.times import moment
+from starwright.operators.actions import ACTION, INSERT, UPDATE, Counts, count_actions
+from starwright.operators.dedup import latest
 from starwright.operators.dimension import merge_dimension, new_dimension
-from starwright.operators.fact import merge_fact
-from starwright.operators.specs import NK_HASH, DimensionSpec, FactSpec
+from starwright.operators.fact import FORMER_PARTITION, plan_fact_changes
+from starwright.operators.keys import fill_keys, last_key
+from starwright.operators.skew import spread_join
+from starwright.operators.specs import NK_HASH, UPDATED, DimensionSpec, FactSpec
 from starwright.operators.staging import upsert
+from starwright.sources.schemas import CHANGE_ID
 from starwright.sources.table import Table
 from starwright.storage.buckets import Buckets
-from starwright.storage.warehouse import Transaction, Warehouse
+from starwright.storage.scratch import materialize, materialize_and_measure
+from starwright.storage.warehouse import Snapshot, Transaction, Warehouse
+
+
+def newer_than_applied(snapshot: Snapshot, applied: Table, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The changes whose number is greater than any that the log `applied` holds for their key.
+
+    Only entries from the least of these numbers on can matter, so the scan skips the files of older deliveries.
+    """
+    if not snapshot.folders(applied):
+        return changes
+    (oldest,) = changes.agg(F.min(CHANGE_ID)).first()
+    recent = snapshot.read(applied).where(F.col(CHANGE_ID) >= oldest)
+    newest = materialize(recent.groupBy(*key).agg(F.max(CHANGE_ID).alias("_applied")))
+    compared = spread_join(changes, newest, key, "left")
+    return compared.where(F.col("_applied").isNull() | (F.col(CHANGE_ID) > F.col("_applied"))).select(*changes.columns)
+
+
+def accept_changes(transaction: Transaction, accepted: Table, changes: DataFrame, key: Sequence[str]) -> int:
+    """Add each key's newest change to the log `accepted`, unless an earlier delivery had as new a one; count them."""
+    newer = newer_than_applied(transaction, accepted, accepted.conform(changes), key)
+    return transaction.append(accepted, latest(newer, key, [CHANGE_ID]))
 
 
 def load_staging(
@@ -28,24 +55,57 @@ def load_staging(
 def load_dimension(
     transaction: Transaction, spec: DimensionSpec, source: DataFrame, at: datetime, keep_history: bool = True
 ) -> Counts:
-    """Merge one hashed row per natural key into a dimension."""
+    """Merge one hashed row per natural key into a dimension. Without any change, its files stay."""
     stored = transaction.read(spec.table) if transaction.has(spec.table) else new_dimension(transaction.spark, spec, at)
     rows, counts = merge_dimension(stored, source, spec, at, keep_history)
-    transaction.replace(spec.table, rows)
+    if rows is not stored or not transaction.has(spec.table):
+        transaction.replace(spec.table, rows)
+    return counts
+
+
+def load_fact(
+    transaction: Transaction,
+    spec: FactSpec,
+    source: DataFrame,
+    at: datetime,
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Counts:
+    """Merge one hashed row per natural key into a fact, rewriting only the partitions in which something changes.
+
+    `derive` adds the dimension keys, to the changed rows alone. The source should be stored, so that its size is
+    known: if it is small, no part of the fact is shuffled.
+    """
+    fact, seen, action = transaction.read(spec.table), Observation(), F.col(ACTION)
+    planned = derive(plan_fact_changes(fact, source, spec, at)).observe(
+        seen,
+        F.count_if(action == INSERT).alias(INSERT),
+        F.count_if(action == UPDATE).alias(UPDATE),
+        F.collect_set(FORMER_PARTITION).alias("left"),
+        F.collect_set(spec.table.partition_label).alias("entered"),
+    )
+    after = last_key(fact, spec.key) if transaction.folders(spec.table) else 0
+    changes = fill_keys(planned.select(*spec.table.columns, ACTION), spec.key, after)
+    counts = Counts(seen.get[INSERT], seen.get[UPDATE])
+    transaction.create(spec.table)
+    if counts != Counts():
+        # A partition by key is not known before the row has its key.
+        touched = {*seen.get["left"], *seen.get["entered"]} if spec.months_of else None
+        transaction.amend(spec.table, changes.where(action == UPDATE).select(spec.key), changes, touched)
     return counts
 
 
-def load_fact(transaction: Transaction, spec: FactSpec, source: DataFrame, at: datetime) -> Counts:
-    """Merge one hashed row per natural key, with its dimension keys, into a fact. A bucketed fact stays so."""
-    write = partial(transaction.replace, spec.table)
-    if buckets := Buckets.of(transaction.folders(spec.table)):
-        source, write = buckets.gather(source), partial(transaction.replace_bucketed, spec.table, buckets=buckets)
-    return count_actions(merge_fact(transaction.read(spec.table), source, spec, at), write)
+def overwrite_rows(transaction: Transaction, table: Table, key: str, rows: DataFrame, at: datetime) -> Counts:
+    """Put corrected rows of a dimension or fact in the place of those with their surrogate `key`, and stamp them."""
+    rows, counts = materialize_and_measure(table.conform(rows.withColumn(UPDATED, moment(at))), updated=F.count("*"))
+    if counts["updated"]:
+        transaction.amend(table, rows.select(key), rows)
+    return Counts(**counts)
 
 
 def bucket_fact(warehouse: Warehouse, table: Table, count: int) -> None:
-    """Shuffle a fact once into `count` buckets of its natural key, after which no load shuffles it again.
+    """Shuffle a fact once into `count` buckets of its natural key, in place of its partitions.
 
+    This suits a fact whose deliveries restate much of it: comparing needs no shuffle, but any change rewrites it all.
     Choose at least as many buckets as the loads have shuffle partitions. All rows of a key share a bucket, so
     remove repeated keys first if there are very many.
     """

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import uuid
+import zlib
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,10 +51,12 @@ class Snapshot:
         """The rows of a table, or of some of its partitions. One that no job has written yet is empty."""
         if table.is_landing and not self.has(table):
             raise LookupError(f"{table.name} has not been delivered")
-        folders = self.folders(table)
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        return self._scan(table, folders)
+        if partitions is None:
+            return self._scan(table, self.folders(table))
+        # A folder that was attached or appended belongs to no partition and can hold rows of any.
+        folders = [folder for folder in self.folders(table) if _partition_of(folder) in {"", *partitions}]
+        rows = self._scan(table, folders)
+        return rows if all(map(_partition_of, folders)) else rows.where(table.partition_label.isin(list(partitions)))
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if buckets := Buckets.of(folders):
@@ -66,8 +70,9 @@ class Transaction(Snapshot):
     def __init__(self, root: str, start: Snapshot) -> None:
         super().__init__(start.spark, start.version, dict(start.tables), dict(start.bookmarks))
         self._root = root
-        self._start = start
+        self.start = start
         self._replaced: set[str] = set()
+        self._consolidated: set[str] = set()
 
     def create(self, table: Table) -> None:
         """Create an empty table unless it exists."""
@@ -80,6 +85,8 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame, file_format: str = "parquet", **options: str) -> int:
         """Make `rows` the table's whole content and return their number. Other formats are for exports."""
+        if table.partition:
+            return self.replace_partitions(table, rows, {_partition_of(folder) for folder in self.folders(table)})
         folder = self._new_folder(table)
         row_count = _write(table.conform(rows), folder, file_format, **options)
         self.point(table, [folder])
@@ -96,24 +103,55 @@ class Transaction(Snapshot):
         self.tables[table.path] = self.folders(table) + ([folder] if row_count else [])
         return row_count
 
-    def replace_partitions(self, table: Table, rows: DataFrame, column: str, emptied: Collection[str] = ()) -> None:
-        """Replace the values of `column` that `rows` have or `emptied` lists as text. The others keep their files."""
-        folder = self._new_folder(table)
-        routed = table.conform(rows).withColumn(PARTITION, F.col(column).cast("string"))
-        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        routed.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(folder)
-        written = [f"{folder}/{name}" for name in Location(self.spark, folder).names() if name.startswith(PARTITION)]
-        replaced = {*emptied, *map(_partition_of, written)}
-        self.point(table, [old for old in self.folders(table) if _partition_of(old) not in replaced] + sorted(written))
+    def replace_partitions(self, table: Table, rows: DataFrame, emptied: Collection[str] = ()) -> int:
+        """Replace the partitions that `rows` fall into or `emptied` names. The others keep their files."""
+        return self._write_partitions(table, _gathered(table, rows), emptied)
+
+    def amend(
+        self, table: Table, replaced: DataFrame, rows: DataFrame, partitions: Collection[str] | None = None
+    ) -> None:
+        """Take out the rows whose key is in `replaced`, and put in `rows`. Both should be stored.
+
+        Only the `partitions` that lose or gain a row are rewritten; they are looked up unless the caller knows them.
+        If the keys are few enough to broadcast, the rows that stay are not shuffled. A table that does not lie in
+        partitions yet is put into them, and a bucketed one stays so.
+        """
+        key, label, folders = replaced.columns, table.partition_label, self.folders(table)
+        staying = self.read(table).join(replaced, key, "left_anti")
+        if buckets := Buckets.of(folders):
+            self.replace_bucketed(table, buckets.gather(staying).unionByName(buckets.gather(rows), True), buckets)
+        elif not table.partition or not folders or not all(map(_partition_of, folders)):
+            self.replace(table, table.conform(staying).union(table.conform(rows)))
+        else:
+            if partitions is None:
+                labels = self.read(table).join(replaced, key, "left_semi").select(label).union(rows.select(label))
+                partitions = [name for (name,) in labels.distinct().collect()]
+            staying = table.conform(self.read(table, partitions).join(replaced, key, "left_anti"))
+            labelled = staying.withColumn(PARTITION, label).union(_gathered(table, rows))
+            self._write_partitions(table, labelled, partitions)
+
+    def consolidate(self, table: Table, rows: DataFrame | None) -> None:
+        """Put `rows`, if any, in the place of what this transaction sees. What others append meanwhile is kept."""
+        self.point(table, [])
+        self._consolidated.add(table.path)
+        if rows is not None:
+            self.append(table, rows)
 
     def compact(self, table: Table, most_folders: int) -> None:
-        """Rewrite a table that appends have scattered over too many folders. Not for those read by `take_unread`."""
-        if len(self.folders(table)) > most_folders:
-            self.replace(table, self.read(table))
+        """Merge the newest folders of a table that has too many. Not for tables that are read by `take_unread`.
+
+        An older folder joins in only once the newer ones add up to its size, so a row is rewritten log n times.
+        """
+        folders = self.folders(table)
+        if len(folders) > most_folders:
+            sizes = [Location(self.spark, folder).size() for folder in folders]
+            kept = next((n for n in range(most_folders - 1) if sizes[n] <= sum(sizes[n + 1 :])), most_folders - 1)
+            self.point(table, folders[:kept])
+            self.append(table, self._scan(table, folders[kept:]))
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this transaction has written to a table."""
-        before = set(self._start.folders(table))
+        before = set(self.start.folders(table))
         return self._scan(table, [folder for folder in self.folders(table) if folder not in before])
 
     def take_unread(self, table: Table, reader: str) -> DataFrame:
@@ -123,24 +161,42 @@ class Transaction(Snapshot):
         self.bookmarks[bookmark] = len(folders)
         return self._scan(table, unread)
 
+    def take_changed_partitions(self, table: Table, reader: str) -> set[str] | None:
+        """The partitions that were rewritten since `reader` last took them; None if that may be any."""
+        bookmark = f"{reader} has read {table.path}"
+        before = self.bookmarks.get(bookmark)
+        current = {_partition_of(folder): zlib.crc32(folder.encode()) for folder in self.folders(table)}
+        self.bookmarks[bookmark] = current
+        if before is None or "" in {*before, *current}:
+            return None
+        return {name for name, _ in before.items() ^ current.items()}
+
     def applied_to(self, newest: Snapshot) -> Snapshot:
         """The version that follows `newest`. Appends always combine with other jobs' work; replacements do not."""
         tables, bookmarks = dict(newest.tables), dict(newest.bookmarks)
         for path, folders in self.tables.items():
-            before = self._start.tables.get(path, [])
+            before = self.start.tables.get(path, [])
             if path not in self._replaced:
                 tables[path] = tables.get(path, []) + folders[len(before) :]
-            elif tables.get(path, []) == before:
-                tables[path] = folders
+            elif tables.get(path, [])[: len(before) if path in self._consolidated else None] == before:
+                tables[path] = folders + tables.get(path, [])[len(before) :]
             else:
                 raise ConcurrentChange(f"{path} was changed by another job")
         for name, value in self.bookmarks.items():
-            if value != self._start.bookmarks.get(name):
-                if bookmarks.get(name) != self._start.bookmarks.get(name):
+            if value != self.start.bookmarks.get(name):
+                if bookmarks.get(name) != self.start.bookmarks.get(name):
                     raise ConcurrentChange(f"bookmark '{name}' was moved by another job")
                 bookmarks[name] = value
         return Snapshot(self.spark, newest.version + 1, tables, bookmarks)
 
+    def _write_partitions(self, table: Table, labelled: DataFrame, emptied: Collection[str]) -> int:
+        folder = self._new_folder(table)
+        row_count = _write(labelled, folder, partitionBy=PARTITION)
+        written = [f"{folder}/{name}" for name in Location(self.spark, folder).names() if name.startswith(PARTITION)]
+        replaced = {*emptied, *map(_partition_of, written)}
+        self.point(table, [old for old in self.folders(table) if _partition_of(old) not in replaced] + sorted(written))
+        return row_count
+
     def _new_folder(self, table: Table) -> str:
         return f"{self._root}/{table.path}/{uuid.uuid4().hex}"
 
@@ -226,9 +282,15 @@ class Warehouse:
 
 def _write(rows: DataFrame, folder: str, file_format: str = "parquet", **options: str) -> int:
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.format(file_format).options(**options).save(folder)
+    rows.observe(written, F.count("*").alias("rows")).write.save(folder, file_format, **options)
     return written.get["rows"]
 
 
+def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+    # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+    return table.conform(rows).withColumn(PARTITION, table.partition_label).hint("rebalance", PARTITION)
+
+
 def _partition_of(folder: str) -> str:
-    return folder.rpartition(f"/{PARTITION}=")[2]
+    name = folder.rpartition("/")[2]
+    return unquote(name.partition("=")[2]) if name.startswith(f"{PARTITION}=") else ""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.operators.actions import Counts
+from starwright.operators.actions import Counts, count_actions
 from starwright.operators.dedup import without_copies
 from starwright.operators.history import build_history
 from starwright.operators.skew import spread_join
@@ -41,11 +43,12 @@ def _seed_staging(transaction: Transaction) -> None:
         transaction.point(LIVE_STAGING.base, transaction.folders(STG_ACCOUNT))
 
 
-def _merge_staging(transaction: Transaction, feed: DataFrame) -> None:
+def _merge_staging(transaction: Transaction, feed: DataFrame) -> Counts:
     _seed_staging(transaction)
     quarantine_incomplete(transaction, ACCOUNT_FEED, feed, ["gl_string"])
     changes = LIVE_STAGING.base.conform(feed.where(F.col("gl_string").isNotNull()))
-    LIVE_STAGING.upsert(transaction, newer_than_stored(transaction, LIVE_STAGING, changes))
+    accepted = newer_than_stored(transaction, LIVE_STAGING, changes)
+    return count_actions(accepted, partial(LIVE_STAGING.upsert, transaction))
 
 
 def _update_history(transaction: Transaction, changes: DataFrame) -> Counts:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starwright.control.registry import LOAD_ID
 from starwright.functions.columns import or_default
 from starwright.functions.times import moment, seconds, whole_seconds
+from starwright.operators.actions import Counts
 from starwright.operators.keys import UNKNOWN_TEXT
 from starwright.operators.lookup import as_of_join
 from starwright.operators.ordered import last_known, over_groups, previous
@@ -15,7 +16,7 @@ from starwright.operators.skew import spread_join
 from starwright.sources.schemas import AUDIT_LOG, ERROR_LOG, REGISTRY
 from starwright.sources.table import Table
 from starwright.storage.keyed import KeyedTable
-from starwright.storage.scratch import materialize, materialize_and_measure
+from starwright.storage.scratch import materialize_and_measure
 from starwright.storage.warehouse import Transaction
 from starwright.streaming.runner import StreamJob
 
@@ -69,29 +70,32 @@ def _named_errors(errors: DataFrame) -> DataFrame:
     return SEEN_ERRORS.conform(errors.fillna(dict.fromkeys(ORIGIN, UNKNOWN_TEXT)))
 
 
-def _update_bursts(transaction: Transaction, errors: DataFrame) -> None:
+def _update_bursts(transaction: Transaction, errors: DataFrame) -> Counts:
     """Find the bursts again, for each origin in the batch from as far back as its errors can have an effect.
 
     That is the reach of a run of errors too short for an alert, or the start of an alert that ends within it.
+    Such an alert counts as deleted, and whatever takes its place as inserted.
     """
     transaction.append(SEEN_ERRORS, errors)
     reach = seconds((BURST_ERRORS - 1) * BURST_GAP_SECONDS)
     touched = transaction.written(SEEN_ERRORS).groupBy(*ORIGIN).agg((F.min("logged_datetime") - reach).alias("since"))
-    reopened = spread_join(BURSTS.read(transaction), touched, ORIGIN).where(F.col("last_logged") >= F.col("since"))
+    in_reach = spread_join(BURSTS.read(transaction), touched, ORIGIN).where(F.col("last_logged") >= F.col("since"))
+    reopened, withdrawn = materialize_and_measure(in_reach, alerts=F.count("*"))
     spans = touched.union(reopened.select(*BURSTS.key)).groupBy(*ORIGIN).agg(F.min("since").alias("since"))
     spans, overall = materialize_and_measure(spans, since=F.min("since"))
     # A constant bound lets the scan skip the files of older errors.
     recent = transaction.read(SEEN_ERRORS).where(F.col("logged_datetime") >= moment(overall["since"]))
     in_doubt = spread_join(recent, spans, ORIGIN).where("logged_datetime >= since")
-    bursts = materialize(find_bursts(in_doubt))
+    bursts, found = materialize_and_measure(find_bursts(in_doubt), alerts=F.count("*"))
     BURSTS.upsert(transaction, bursts, removed=reopened.join(bursts, BURSTS.key, "left_anti"))
+    return Counts(inserted=found["alerts"], deleted=withdrawn["alerts"])
 
 
 def _errors_and_runs(errors: DataFrame, runs: DataFrame) -> DataFrame:
     return errors.select(*ERROR_DETAILS).unionByName(SEEN_RUNS.conform(runs), allowMissingColumns=True)
 
 
-def _update_run_alerts(transaction: Transaction, batch: DataFrame) -> None:
+def _update_run_alerts(transaction: Transaction, batch: DataFrame) -> Counts:
     """Alert on each new error at once, and complete the earlier alerts whose run has only now arrived.
 
     A stream-stream outer join would need a watermark, which delays unmatched errors and drops late rows.
@@ -101,7 +105,9 @@ def _update_run_alerts(transaction: Transaction, batch: DataFrame) -> None:
     earlier = RUN_ALERTS.read(transaction).select(*ERROR_DETAILS)
     waiting = spread_join(earlier, transaction.written(SEEN_RUNS).select(GUID).distinct(), [GUID], "left_semi")
     errors, reach = materialize_and_measure(
-        batch.where(~is_run).select(*ERROR_DETAILS).unionByName(waiting),
+        batch.where(~is_run).select(*ERROR_DETAILS, F.lit(True).alias("is_new")).unionByName(waiting, True),
+        new=F.count("is_new"),
+        all=F.count("*"),
         earliest_start=F.min("logged_datetime") - seconds(RUN_MATCH_SECONDS),
     )
 
@@ -114,6 +120,7 @@ def _update_run_alerts(transaction: Transaction, batch: DataFrame) -> None:
     )
     owners = transaction.read(REGISTRY).select(F.col(LOAD_ID).alias("package_id"), "owner")
     RUN_ALERTS.upsert(transaction, spread_join(matched, owners, ["package_id"], "left").fillna({"owner": UNKNOWN_TEXT}))
+    return Counts(inserted=reach["new"], updated=reach["all"] - reach["new"])
 
 
 ALERT_ON_BURSTS = StreamJob("error_bursts", [ERROR_LOG], _update_bursts, _named_errors, memory=[SEEN_ERRORS])

@@ -22,7 +22,9 @@ from starwright.streaming.runner import StreamJob
 
 LATE_AFTER_SECONDS = 7200
 
-LIVE_FACT = KeyedTable(FACT_ENTRY.at("core/fact_gl_entry_live", source_record_id="bigint"), LINE_KEY)
+LIVE_FACT = KeyedTable(
+    FACT_ENTRY.at("core/fact_gl_entry_live", source_record_id="bigint").partitioned(FACT_ENTRY.partition), LINE_KEY
+)
 FEED_HOURS = KeyedTable(
     Table(
         "admin/gl_entry_feed_hours",
@@ -38,8 +40,9 @@ FEED_HOURS = KeyedTable(
 
 def _load_fact(transaction: Transaction, feed: DataFrame) -> Counts:
     quarantine_incomplete(transaction, ENTRY_FEED, feed, REQUIRED_IN_LINE)
-    changes = VersionLookup(transaction.read(DIM_ACCOUNT), ACCOUNTS).as_of(line_changes(feed), "posted_datetime")
-    lines = newer_than_stored(transaction, LIVE_FACT, changes, ENTRIES.key, LOADED)
+    changes = line_changes(feed)
+    accepted = newer_than_stored(transaction, LIVE_FACT, changes, ENTRIES.key, LOADED)
+    lines = VersionLookup(transaction.read(DIM_ACCOUNT), ACCOUNTS).as_of(accepted, "posted_datetime", probe=changes)
     at = moment(now())
     stamped = ENTRIES.with_hashes(lines).withColumns({UPDATED: at, LOADED: F.coalesce(LOADED, at)})
     return upsert_with_keys(transaction, LIVE_FACT, stamped, ENTRIES.key)
@@ -61,18 +64,18 @@ def _first_sightings(feed: DataFrame) -> DataFrame:
     return changes.agg(is_new.alias("is_new")).where("is_new").drop(CHANGE_ID, "is_new")
 
 
-def _count_changes(transaction: Transaction, changes: DataFrame) -> None:
+def _count_changes(transaction: Transaction, changes: DataFrame) -> Counts:
     tallies = {"changes": F.lit(True), "unusable": ~F.col("usable"), "late": F.col("delay") > LATE_AFTER_SECONDS}
     rows = changes.withColumns({**tallies, "max_delay_seconds": F.col("delay")})
     sums = {name: F.sum(name) for name in tallies}
-    accumulate(transaction, FEED_HOURS, rows, **sums, max_delay_seconds=F.max("max_delay_seconds"))
+    return accumulate(transaction, FEED_HOURS, rows, **sums, max_delay_seconds=F.max("max_delay_seconds"))
 
 
 def _counted_columns(feed: DataFrame) -> DataFrame:
     return feed.select(*LINE_KEY, *COUNTED_VALUES, CHANGE_ID)
 
 
-LOAD_FACT = StreamJob("fact_load", [ENTRY_FEED], _load_fact, audited=True, memory=[quarantine_of(ENTRY_FEED)])
+LOAD_FACT = StreamJob("fact_load", [ENTRY_FEED], _load_fact, memory=[quarantine_of(ENTRY_FEED)])
 LEDGER_TOTALS = StreamJob("ledger_totals", [ENTRY_FEED], refresh_totals, _counted_columns)
 MONITOR_FEED = StreamJob("landing_monitor", [ENTRY_FEED], _count_changes, _first_sightings)
 

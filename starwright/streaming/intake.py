@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.columns import first_label
 from starwright.functions.hashing import sha256
+from starwright.operators.actions import Counts
 from starwright.operators.dedup import without_copies
 from starwright.plans.ingest.files import checksum_faults
 from starwright.sources.api import with_items
@@ -19,6 +20,8 @@ from starwright.storage.warehouse import Transaction
 from starwright.streaming.merging import accumulate
 from starwright.streaming.runner import StreamJob
 
+SYNCS_PER_PARTITION = 100_000
+
 RAW_CONTENTS = Table("raw/file_contents", sha256="string", content="string")
 UNVERIFIED_FILES = FILE_ARRIVALS.at("quarantine/unverified_files", reason="string")
 CONTENT_LOG = KeyedTable(
@@ -42,12 +45,12 @@ PAGES = KeyedTable(
         calls="bigint",
         good_calls="bigint",
         answer="struct<response_id: bigint, request_id: string, response_hash: string, item_count: int, body: string>",
-    ),
+    ).partitioned(f"sync_id div {SYNCS_PER_PARTITION}"),
     ["sync_id", "page_no"],
 )
 
 
-def _take_in_files(transaction: Transaction, arrivals: DataFrame) -> None:
+def _take_in_files(transaction: Transaction, arrivals: DataFrame) -> Counts:
     """Hash each content once, and decide on the narrow rows which arrivals to land or quarantine."""
     checked = materialize(with_checksum(arrivals).drop("content"))
     refused = checked.where("NOT verified").select("arrival_id", first_label(checksum_faults()).alias("reason"))
@@ -59,7 +62,7 @@ def _take_in_files(transaction: Transaction, arrivals: DataFrame) -> None:
     transaction.append(RAW_CONTENTS, arrivals.join(firsts.join(landed_before, "sha256", "left_anti"), "arrival_id"))
 
     entry = {"first": F.struct(*ARRIVAL_ORDER), "arrivals": F.lit(1), "last_arrived": F.col("arrived_datetime")}
-    accumulate(
+    return accumulate(
         transaction,
         CONTENT_LOG,
         verified.withColumns(entry),
@@ -70,7 +73,7 @@ def _take_in_files(transaction: Transaction, arrivals: DataFrame) -> None:
     )
 
 
-def _land_pages(transaction: Transaction, responses: DataFrame) -> None:
+def _land_pages(transaction: Transaction, responses: DataFrame) -> Counts:
     ids = responses.select("response_id").distinct()
     seen = transaction.read(SEEN_RESPONSES).join(ids, "response_id", "left_semi")
     transaction.append(SEEN_RESPONSES, ids.join(seen, "response_id", "left_anti"))
@@ -78,7 +81,8 @@ def _land_pages(transaction: Transaction, responses: DataFrame) -> None:
     good = F.col("items").isNotNull()
     answer = F.struct("response_id", "request_id", sha256("body"), F.size("items"), "body")
     calls = unseen.withColumns({"calls": F.lit(1), "good_calls": good, "answer": F.when(good, answer)})
-    accumulate(transaction, PAGES, calls, calls=F.sum("calls"), good_calls=F.sum("good_calls"), answer=F.max("answer"))
+    sums = {name: F.sum(name) for name in ("calls", "good_calls")}
+    return accumulate(transaction, PAGES, calls, **sums, answer=F.max("answer"))
 
 
 TAKE_IN_FILES = StreamJob("file_intake", [FILE_ARRIVALS], _take_in_files)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import or_default
-from starwright.operators.actions import Counts
+from starwright.functions.columns import or_default, record
+from starwright.operators.actions import ACTION, INSERT, UPDATE, Counts, count_actions
 from starwright.operators.dedup import latest
 from starwright.operators.keys import fill_keys
 from starwright.sources.schemas import CHANGE_ID
@@ -16,25 +18,30 @@ from starwright.storage.warehouse import Snapshot, Transaction
 
 
 def newer_than_stored(snapshot: Snapshot, table: KeyedTable, changes: DataFrame, *kept: str) -> DataFrame:
-    """The last change of each key unless it is outdated, with the `kept` columns of the row it replaces."""
-    stored = table.read(snapshot, changes.select(*table.key))
+    """The last change of each key unless it is outdated, with its `action_type` and the stored `kept` columns."""
+    newest = latest(changes, table.key, [CHANGE_ID])
+    if snapshot.folders(table.base):
+        newest = materialize(newest)
+    matched = table.read(snapshot, newest.select(*table.key))
+    stored = matched.select(*table.key, *kept, record(id=CHANGE_ID).alias("_old"))
     return (
-        latest(changes, table.key, [CHANGE_ID])
-        .join(stored.select(*table.key, *kept, F.col(CHANGE_ID).alias("_stored_id")), table.key, "left")
-        .where(or_default(F.col(CHANGE_ID) > F.col("_stored_id"), True))
-        .drop("_stored_id")
+        newest.join(stored, table.key, "left")
+        .where(or_default(F.col(CHANGE_ID) > F.col("_old.id"), True))
+        .withColumn(ACTION, F.when(F.col("_old").isNull(), INSERT).otherwise(UPDATE))
+        .drop("_old")
     )
 
 
-def accumulate(transaction: Transaction, table: KeyedTable, rows: DataFrame, **merged: Column) -> None:
+def accumulate(transaction: Transaction, table: KeyedTable, rows: DataFrame, **merged: Column) -> Counts:
     """Fold rows shaped like the table's into it; `merged` aggregates each column over stored and new rows."""
     aggregates = [value.alias(name) for name, value in merged.items()]
-    totals = table.base.conform(rows).groupBy(*table.key).agg(*aggregates)
+    totals = table.base.conform(rows).groupBy(*table.key).agg(*aggregates, F.lit(INSERT).alias(ACTION))
     if transaction.has(table.base):
-        totals = materialize(totals)
+        totals = materialize(totals.drop(ACTION))
         stored = table.read(transaction, totals.select(*table.key))
-        totals = stored.unionByName(totals).groupBy(*table.key).agg(*aggregates)
-    table.upsert(transaction, totals)
+        action = F.when(F.count("*") == 1, INSERT).otherwise(UPDATE).alias(ACTION)
+        totals = stored.unionByName(totals).groupBy(*table.key).agg(*aggregates, action)
+    return count_actions(totals, partial(table.upsert, transaction))
 
 
 def upsert_with_keys(

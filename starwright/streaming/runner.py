@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starwright.control.audit import Procedure
-from starwright.functions.times import now
 from starwright.operators.actions import Counts
 from starwright.plans.setup import trial_warehouse
 from starwright.sources.table import Table
@@ -23,16 +22,15 @@ class StreamJob:
     """A continuous job: `prepare` turns the streams of `sources` into one, and `apply` merges each batch of it.
 
     A batch's writes are published together with its number. After a stop Spark offers the last batch again,
-    and it is applied only if that number is not published yet. An `audited` job returns its counts from
-    `apply` and gets an audit row per batch. Its `memory` is the tables that every batch appends to and reads
-    back; they are compacted every `compact_after` batches.
+    and it is applied only if that number is not published yet. Each batch gets an audit row with the counts
+    that `apply` returns, and an error row if it fails. The job's `memory` is the tables that every batch appends to
+    and reads back; their newest folders are merged when there are more than `compact_after`.
     """
 
     name: str
     sources: Sequence[Table]
-    apply: Callable[[Transaction, DataFrame], Counts | None]
+    apply: Callable[[Transaction, DataFrame], Counts]
     prepare: Callable[..., DataFrame] = lambda stream: stream
-    audited: bool = False
     memory: Sequence[Table] = ()
     compact_after: int = 32
 
@@ -69,15 +67,11 @@ class StreamJob:
             batch.write.format("noop").mode("append").save()
             return
 
-        def load(transaction: Transaction, at: datetime) -> Counts | None:
+        def load(transaction: Transaction, at: datetime) -> Counts:
             transaction.bookmarks[bookmark] = batch_id
             counts = self.apply(transaction, batch)
             for table in self.memory:
                 transaction.compact(table, self.compact_after)
             return counts
 
-        if self.audited:
-            Procedure(f"stream.{self.name}", load).run(warehouse, self.name)
-        else:
-            with warehouse.transaction() as transaction:
-                load(transaction, now())
+        Procedure(f"stream.{self.name}", load).run(warehouse, self.name)
