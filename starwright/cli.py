@@ -6,20 +6,20 @@ import argparse
 import inspect
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starwright.catalog import all_queries, create_views
 from starwright.control.audit import MANUAL_PACKAGE, Run, close_run
 from starwright.control.project import Project
-from starwright.functions.times import now
 from starwright.plans.ingest.api import LAND_RESPONSES, payee_staging
 from starwright.plans.ingest.extracts import ADVANCE_MARKS, EXTRACT_ACCOUNTS, EXTRACT_ENTRIES, entry_masking
 from starwright.plans.ingest.files import LAND_FILES, LOAD_BLOBS, LOAD_FILE_DROPS, SWEEP_RAW_FILES
 from starwright.plans.ledger import FACT_ENTRY
 from starwright.plans.loads.accounts import (
+    ADD_UNKNOWN_ACCOUNT,
     LOAD_ACCOUNTS,
     LOAD_STAGED_ACCOUNTS,
     MERGE_STAGING,
@@ -27,11 +27,14 @@ from starwright.plans.loads.accounts import (
     REBUILD_HISTORY,
 )
 from starwright.plans.loads.catch_up import catch_up
+from starwright.plans.loads.enforcement import ENABLE_RULES, REPAIR_AND_ENABLE_RULES
 from starwright.plans.loads.entries import LOAD_ENTRIES, LOAD_UNIQUE_ENTRIES
+from starwright.plans.loads.migrations import COMPACT_ACCOUNTS
+from starwright.plans.loads.nightly import run_night
 from starwright.plans.loads.refresh import refresh
 from starwright.plans.loads.repairs import REKEY_ENTRIES, REMOVE_REPEATED_ENTRIES, REPAIR_ACCOUNTS
 from starwright.plans.loads.sales import LOAD_SALES_STAR
-from starwright.plans.loads.schedule import FAILED, LEDGER_LOADS, run_active_loads
+from starwright.plans.loads.schedule import FAILED, LOOK_BACK, SUCCEEDED, ledger_loads, run_active_loads
 from starwright.plans.marts.ledger import PUBLISH_BALANCES, PUBLISH_LEDGER_MART
 from starwright.plans.marts.sales import PUBLISH_REVENUE
 from starwright.plans.monitoring.runs import close_out_audit
@@ -63,6 +66,10 @@ PROCEDURES = {
     "repair-accounts": REPAIR_ACCOUNTS,
     "rekey-entries": REKEY_ENTRIES,
     "deduplicate-entries": REMOVE_REPEATED_ENTRIES,
+    "compact-accounts": COMPACT_ACCOUNTS,
+    "unknown-account": ADD_UNKNOWN_ACCOUNT,
+    "enable-rules": ENABLE_RULES,
+    "repair-and-enable-rules": REPAIR_AND_ENABLE_RULES,
     "ledger-mart": PUBLISH_LEDGER_MART,
     "balances": PUBLISH_BALANCES,
     "sales-star": LOAD_SALES_STAR,
@@ -111,7 +118,7 @@ def _sql(options: argparse.Namespace) -> None:
 
 def _attach(options: argparse.Namespace) -> None:
     """Take over a folder of delivered tables, creating the warehouse if need be."""
-    tables = options.project.sources if options.project else DELIVERABLE_TABLES
+    tables = Project.from_file(options.project).sources if options.project else DELIVERABLE_TABLES
     for table in attach(_warehouse(options), options.data, tables):
         print(table.path)
 
@@ -123,8 +130,7 @@ def _load(options: argparse.Namespace) -> None:
 
 def _mask(options: argparse.Namespace) -> None:
     """Stage landed rows with tokens for their personal values. The salt is read from a file."""
-    salt = Path(options.salt_file).read_text(encoding="utf-8").strip()
-    _report(SALTED_PROCEDURES[options.name](salt).run(_warehouse(options), MANUAL_PACKAGE))
+    _report(SALTED_PROCEDURES[options.name](_salt(options)).run(_warehouse(options), MANUAL_PACKAGE))
 
 
 def _open_run(options: argparse.Namespace) -> None:
@@ -139,13 +145,21 @@ def _close_run(options: argparse.Namespace) -> None:
 
 
 def _cycle(options: argparse.Namespace) -> int:
-    """Run the registry's active loads in dependency order, or resume them."""
-    warehouse, project = _warehouse(options), options.project
-    if project:
+    """Run the registry's active loads in order, or resume them. Exits with 1 if one fails, 3 if one cannot start."""
+    warehouse, loads = _warehouse(options), ledger_loads(timedelta(days=options.look_back_days))
+    if options.project:
+        project = Project.from_file(options.project, _salt(options))
         project.register(warehouse)
-    report = run_active_loads(warehouse, options.label, project.loads if project else LEDGER_LOADS)
+        loads = project.loads
+    report = run_active_loads(warehouse, options.label, loads)
     report.show(report.count(), truncate=False)
-    return 0 if report.where(F.col("status") == FAILED).isEmpty() else 1
+    statuses = {status for (status,) in report.select("status").distinct().collect()}
+    return 1 if FAILED in statuses else 3 if statuses - {SUCCEEDED} else 0
+
+
+def _night(options: argparse.Namespace) -> None:
+    """Load a delivery of ledger changes into a warehouse that has a history, up to the mart, or resume that."""
+    print(*run_night(_warehouse(options), options.label), sep="\n")
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -160,7 +174,7 @@ def _catch_up(options: argparse.Namespace) -> None:
 
 def _close_out(options: argparse.Namespace) -> None:
     """Fill in the error counts, durations and statuses of the audit log."""
-    close_out_audit(_warehouse(options), now())
+    close_out_audit(_warehouse(options))
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -182,6 +196,10 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(options.local), options.warehouse)
 
 
+def _salt(options: argparse.Namespace) -> str | None:
+    return options.salt_file and Path(options.salt_file).read_text(encoding="utf-8").strip()
+
+
 def _emit(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -211,8 +229,10 @@ def _parser() -> argparse.ArgumentParser:
     add(_list)
     for subparser in (add(_query, "data", names=all_queries()), add(_sql, "warehouse", "statement")):
         subparser.add_argument("--output", help="a new folder for all the rows, as Parquet")
-    for subparser in (add(_attach, "warehouse", "data"), add(_cycle, "warehouse", "label")):
-        subparser.add_argument("--project", type=Project.from_file, help="a JSON declaration of other tables")
+    for subparser in (add(_attach, "warehouse", "data"), cycle := add(_cycle, "warehouse", "label")):
+        subparser.add_argument("--project", help="a JSON declaration of other tables")
+    cycle.add_argument("--salt-file", help="holds the salt for the project's personal columns")
+    cycle.add_argument("--look-back-days", type=float, default=LOOK_BACK.days, help="how late a change may land")
     load = add(_load, "warehouse", names=PROCEDURES)
     load.add_argument("--package", default=MANUAL_PACKAGE, help="the caller's name for the error log")
     load.add_argument("--execution-guid", help="the audit row that the caller has opened")
@@ -220,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_open_run, "warehouse", "package", names=PROCEDURES).add_argument("package_id", type=int)
     add(_close_run, "warehouse", "guid")
     add(_refresh, "warehouse", "label")
+    add(_night, "warehouse", "label")
     add(_catch_up, "warehouse")
     add(_close_out, "warehouse")
     add(_stream, "warehouse", "data", names=STREAMS).add_argument("--every", help="keep running, as in '1 minute'")

@@ -8,28 +8,39 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.control.audit import Procedure
 from starwright.control.definitions import DimensionLoad, FactLoad, MartLoad, Reference, StagingLoad, Transformation
+from starwright.control.drops import FileIntake
+from starwright.control.intake import TableIntake
 from starwright.control.registry import register_loads
+from starwright.control.rules import MaxLength, Rule, enable_rules, enabled_rules
+from starwright.operators.actions import Counts
 from starwright.operators.specs import DimensionSpec, FactSpec
 from starwright.sources.schemas import REGISTRY
 from starwright.sources.table import Table
-from starwright.storage.warehouse import Snapshot, Warehouse
+from starwright.storage.warehouse import Snapshot, Transaction, Warehouse
 
-Definition = StagingLoad | DimensionLoad | FactLoad | MartLoad
+Definition = TableIntake | FileIntake | StagingLoad | DimensionLoad | FactLoad | MartLoad
 
 
 class Project:
-    """The `sources` to attach, all `tables` by name, and the `loads` by procedure name."""
+    """The `sources` to attach, all `tables` by name, the `loads` by procedure name, and the declared `rules`.
 
-    def __init__(self, declaration: Mapping) -> None:
+    The `salt` is for the tokens of personal columns. It is no part of the declaration and is never stored.
+    """
+
+    def __init__(self, declaration: Mapping, salt: str | None = None) -> None:
+        self._salt = salt
         self.sources = [Table(f"landing/{name}", **columns) for name, columns in declaration["sources"].items()]
         self.tables = {table.name: table for table in self.sources}
         self.loads: dict[str, Definition] = {}
+        self.rules: dict[str, Rule] = {}
         self._registry_entries: list[dict] = []
         for name, entry in declaration["tables"].items():
             try:
@@ -38,19 +49,25 @@ class Project:
                 raise ValueError(f"the declaration of {name} needs {missing}") from None
 
     @classmethod
-    def from_file(cls, path: str | Path) -> Project:
+    def from_file(cls, path: str | Path, salt: str | None = None) -> Project:
         """Read a declaration from a JSON file."""
-        return cls(json.loads(Path(path).read_text(encoding="utf-8")))
+        return cls(json.loads(Path(path).read_text(encoding="utf-8")), salt)
 
     def register(self, warehouse: Warehouse) -> None:
-        """Enter the loads in the registry. Those that are there already, maybe switched off, stay as they are."""
-        with warehouse.transaction() as transaction:
-            ours = transaction.read(REGISTRY).where(F.col("sproc_name").isin(*self.loads))
-            known = {name for (name,) in ours.select("sproc_name").distinct().collect()}
-            register_loads(transaction, [entry for entry in self._registry_entries if entry["sproc_name"] not in known])
+        """Enter the new loads in the registry and enable the new rules. Loads that are switched off stay so."""
+        Procedure("admin.register_project", self._register).run(warehouse, "pkg_registry")
+
+    def _register(self, transaction: Transaction, at: datetime) -> Counts:
+        ours = transaction.read(REGISTRY).where(F.col("sproc_name").isin(*self.loads))
+        known = {name for (name,) in ours.select("sproc_name").distinct().collect()}
+        if entries := [entry for entry in self._registry_entries if entry["sproc_name"] not in known]:
+            register_loads(transaction, entries)
+        if names := self.rules.keys() - enabled_rules(transaction).keys():
+            enable_rules(transaction, {name: self.rules[name] for name in names})
+        return Counts(inserted=len(entries))
 
     def _add(self, name: str, entry: Mapping) -> None:
-        query = entry["query"] if isinstance(entry["query"], str) else "\n".join(entry["query"])
+        query = _query_of(entry)
         inputs = {other: table for other, table in self.tables.items() if f"{{{other}}}" in query}
 
         def source(snapshot: Snapshot) -> DataFrame:
@@ -70,6 +87,8 @@ class Project:
             }
         )
         self.tables[name], self.loads[f"load_{name}"] = load.table, load
+        for column, limit in entry.get("max_lengths", {}).items():
+            self.rules[f"{name}.{column} of over {limit} characters"] = MaxLength(load.table, column, limit)
 
     def _define(self, name: str, entry: Mapping, source: Transformation) -> Definition:
         kind = entry["kind"]
@@ -77,8 +96,21 @@ class Project:
             return StagingLoad(Table(f"staging/{name}", **entry["columns"]), entry["key"], source)
         if kind == "mart":
             return MartLoad(Table(f"serving/{name}", **entry["columns"]), source)
+        if kind == "files":
+            layout = {setting: entry[setting] for setting in ("folder", "formats", "columns")}
+            return FileIntake(name=name, **layout, required=entry.get("required", ()))
+        if kind == "intake":
+            return TableIntake(
+                name=name,
+                source=source,
+                columns=self.tables[entry["source"]].columns,
+                look_back=timedelta(hours=entry["look_back_hours"]),
+                salt=self._salt,
+                **{setting: entry[setting] for setting in ("key", "newest", "mark")},
+                **{setting: entry.get(setting, ()) for setting in ("required", "tokenised", "masked")},
+            )
         if kind not in ("dimension", "fact"):
-            raise ValueError(f"{name} is of kind '{kind}', not staging, dimension, fact or mart")
+            raise ValueError(f"{name} is of kind '{kind}', not staging, intake, files, dimension, fact or mart")
         core = {"name": name, "key": entry["key"], "natural_key": entry["natural_key"], "escaped_hashes": True}
         if kind == "dimension":
             spec = DimensionSpec(**core, type1=entry.get("type1", {}), type2=entry.get("type2", {}))
@@ -88,4 +120,13 @@ class Project:
             for key, found in entry.get("references", {}).items()
         ]
         keys = {reference.key: "bigint" for reference in references}
-        return FactLoad(FactSpec(**core, values=entry["values"] | keys, derived=tuple(keys)), source, references)
+        spec = FactSpec(**core, values=entry["values"] | keys, derived=tuple(keys), months_of=entry.get("months_of"))
+        return FactLoad(spec, source, references)
+
+
+def _query_of(entry: Mapping) -> str:
+    if entry["kind"] == "files":
+        return ""
+    if entry["kind"] == "intake":
+        return f"SELECT * FROM {{{entry['source']}}}"
+    return entry["query"] if isinstance(entry["query"], str) else "\n".join(entry["query"])

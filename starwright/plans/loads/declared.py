@@ -1,18 +1,29 @@
-"""A star that is declared in a JSON file instead of in code."""
+"""Tables that are declared in JSON files instead of in code."""
 
 from __future__ import annotations
 
 import json
+from dataclasses import replace
+from functools import partial
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwright.control.audit import Procedure
 from starwright.control.project import Project
-from starwright.plans.ledger import LOAD_TIME
-from starwright.plans.setup import trial_warehouse
+from starwright.plans.ledger import LAST_WEEK, LINE_KEY, LOAD_TIME
+from starwright.plans.setup import DEMO_SALT, trial_warehouse
+from starwright.sources.extract import landed_between
+from starwright.sources.schemas import CHANGE_ID
+from starwright.storage.warehouse import Snapshot
 
-ORDER_STAR = Project(json.loads(files(__package__).joinpath("order_star.json").read_text(encoding="utf-8")))
+
+def _declaration(name: str) -> dict:
+    return json.loads(files(__package__).joinpath(name).read_text(encoding="utf-8"))
+
+
+ORDER_STAR = Project(_declaration("order_star.json"))
 
 
 def declared_order_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,3 +32,18 @@ def declared_order_star(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, load in ORDER_STAR.loads.items():
         Procedure(name, load).run(warehouse, "pkg_order_star", at=LOAD_TIME)
     return warehouse.read(ORDER_STAR.tables["mart_orders"])
+
+
+def declared_intake_load(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFrame:
+    """The staged and the quarantined ledger rows of a declared intake that got the last week as a second delivery."""
+    project = Project(_declaration("ledger_intake.json"), salt)
+    warehouse, ((name, intake),) = trial_warehouse(spark, data_dir, project.sources), project.loads.items()
+
+    def delivered(landed: Column, snapshot: Snapshot) -> DataFrame:
+        return intake.source(snapshot).where(landed)
+
+    for landed in (landed_between(None, LAST_WEEK), landed_between(LAST_WEEK, None)):
+        Procedure(name, replace(intake, source=partial(delivered, landed))).run(warehouse, "pkg_ledger_intake")
+    rows = warehouse.read(intake.quarantine).unionByName(warehouse.read(intake.table), allowMissingColumns=True)
+    status = F.coalesce("reason", F.lit("staged")).alias("status")
+    return rows.select(CHANGE_ID, status, "delivery", *LINE_KEY, "amount", "entered_by_token", "memo")
