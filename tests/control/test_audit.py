@@ -5,17 +5,19 @@ from __future__ import annotations
 import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 
 from starwright.catalog import sql_of
-from starwright.control.audit import AUDIT, Procedure, Run
+from starwright.control.audit import AUDIT, Procedure, Run, close_run
 from starwright.operators.actions import Counts
 from starwright.operators.keys import last_key
 from starwright.plans.ledger import LOAD_TIME
 from starwright.plans.loads.accounts import dim_change_actions, dim_load_manual_run
 from starwright.plans.loads.entries import load_failure_rollback
 from starwright.plans.monitoring.errors import with_message_fields
+from starwright.plans.monitoring.runs import close_out_audit
 from starwright.sources.schemas import AUDIT_LOG, ERROR_LOG
 from starwright.sources.table import Table
 from starwright.storage.warehouse import Warehouse
@@ -86,6 +88,34 @@ def test_runs_side_by_side_get_their_own_ids(spark, warehouse):
     assert warehouse.read(NUMBERS).count() == 16
 
 
+def test_a_run_that_is_closed_during_its_load_keeps_both_its_end_and_its_counts(warehouse):
+    guid = Run(warehouse, "dbo.add", "pkg_numbers").open(package_id=7).execution_guid
+
+    def load(transaction, at):
+        close_run(warehouse, guid)
+        close_out_audit(warehouse)
+        return add_numbers(transaction, at)
+
+    Procedure("dbo.add", load).run(warehouse, "pkg_numbers", guid)
+    run, close_out = AUDIT.read(warehouse.snapshot()).orderBy("etl_audit_id").collect()
+    assert (run.insert_count, run.status, bool(run.end_time)) == (4, "Succeeded", True)
+    assert (close_out.update_count, close_out.status, bool(close_out.end_time)) == (1, None, True)
+
+
+def test_runs_may_open_and_close_during_a_close_out(warehouse):
+    earlier, fold = Run(warehouse, "dbo.add", "pkg_numbers").open(), AUDIT.fold
+
+    def fold_while_others_run(transaction, rows):
+        earlier.execute(add_numbers)
+        Procedure("dbo.add", add_numbers).run(warehouse, "pkg_numbers")
+        fold(transaction, rows)
+
+    with patch.object(AUDIT, "fold", fold_while_others_run):
+        close_out_audit(warehouse)
+    runs = AUDIT.read(warehouse.snapshot()).where("end_time IS NOT NULL")
+    assert tuples(runs, "etl_audit_id", "insert_count", "error_count") == [(1, 4, 0), (2, None, None), (3, 4, None)]
+
+
 def test_a_dimension_load_by_hand_records_its_action_counts(spark, awkward_dir):
     (entry,) = dicts(dim_load_manual_run(spark, awkward_dir))
     actions = Counter(run_sql(sql_of(dim_change_actions), awkward_dir)["action_type"].to_pylist())

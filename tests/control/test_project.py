@@ -6,9 +6,12 @@ from datetime import datetime
 
 import pytest
 
-from starwright.control.definitions import MISSING_VALUES, REPEATED_KEYS
+from starwright.control.audit import Procedure
+from starwright.control.definitions import MISSING_VALUES, REPEATED_KEYS, FactLoad
 from starwright.control.project import Project
+from starwright.operators.actions import Counts
 from starwright.operators.constraints import ConstraintViolation
+from starwright.operators.specs import FactSpec
 from starwright.plans.ledger import LOAD_TIME
 from starwright.plans.loads.schedule import FAILED, SKIPPED, SUCCEEDED, run_active_loads
 from starwright.plans.setup import attach
@@ -29,6 +32,7 @@ DECLARATION = {
             "key": "shop_key",
             "natural_key": {"code": "string"},
             "type2": {"zone": "int"},
+            "max_lengths": {"code": 7},
             "query": "SELECT * FROM {shops}",
         },
         "fact_transfer": {
@@ -75,6 +79,7 @@ def test_one_dimension_in_two_roles_over_two_deliveries(warehouse, tmp_path):
     ("shops", "transfers", "statuses", "complaint"),
     [
         ([SHOP, SHOP], [TRANSFER], [FAILED, SKIPPED], REPEATED_KEYS),
+        ([SHOP | {"code": "too long"}], [TRANSFER], [FAILED, SKIPPED], "dim_shop.code of over 7 characters: 1"),
         ([SHOP], [TRANSFER | {"sent": None}], [SUCCEEDED, FAILED], MISSING_VALUES),
     ],
 )
@@ -84,6 +89,27 @@ def test_broken_rules_stop_a_load(warehouse, tmp_path, shops, transfers, statuse
     assert not warehouse.snapshot().has(PROJECT.tables["fact_transfer"])
 
 
+def test_a_source_key_like_the_unknown_members_is_an_ordinary_one(warehouse, tmp_path):
+    transfer = TRANSFER | {"sender": "unknown", "receiver": "nobody"}
+    run_cycle(warehouse, tmp_path, 1, [{"code": "unknown", "zone": 5}], [transfer])
+    versions = tuples(warehouse.read(PROJECT.tables["dim_shop"]), "shop_key", "zone", "is_current")
+    assert versions == [(-1, -1, True), (1, 5, True)]
+    assert tuples(warehouse.read(PROJECT.tables["fact_transfer"]), "sender_key", "receiver_key") == [(1, -1)]
+
+
+@pytest.mark.parametrize("kind", ["timestamp_ntz", "timestamp"])
+def test_fractions_of_a_second_tell_keys_and_values_apart(spark, warehouse, kind):
+    spec = FactSpec(name="fact_reading", key="reading_key", natural_key={"taken": kind}, values={"sent": kind})
+
+    def load(fraction):
+        rows = [(f"2025-06-01 00:00:00.{taken}", f"2025-06-02 00:00:00.{fraction}") for taken in (1, 9)]
+        readings = spark.createDataFrame(rows, "taken string, sent string")
+        return Procedure("load", FactLoad(spec, lambda tables: readings)).run(warehouse, "pkg").counts
+
+    assert [load(0), load(0), load(5)] == [Counts(inserted=2), Counts(), Counts(updated=2)]
+    assert tuples(warehouse.read(spec.table), "reading_key") == [(1,), (2,)]
+
+
 def test_a_fact_is_refused_before_its_dimension_exists(warehouse, tmp_path):
     attach(warehouse, deliver(tmp_path, {PROJECT.tables["transfers"]: [TRANSFER]}), PROJECT.sources)
     with pytest.raises(ConstraintViolation, match="sender_key without a member"):

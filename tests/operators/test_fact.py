@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.actions import ACTION, INSERT, UPDATE, Counts
 from starwright.operators.constraints import repeated_keys
-from starwright.operators.fact import merge_fact
+from starwright.operators.fact import merge_fact, plan_fact_changes
 from starwright.operators.specs import LOADED, UPDATED, FactSpec
 from starwright.plans.ledger import ENTRIES, FACT_ENTRY, line_changes, newest_hashed
 from starwright.sources.schemas import ENTRY_FEED
@@ -61,15 +61,15 @@ def test_only_changed_values_cause_an_update(spark, stored, request, circumstanc
 
 
 def test_rows_that_a_small_source_leaves_alone_are_not_shuffled(spark, stored, large_target):
-    plan = plan_of(merge_fact(stored, sales(spark, [(3, 31, 8)]), SPEC, TUESDAY))
-    assert "BroadcastHashJoin LeftAnti" in plan
-    assert "BroadcastHashJoin LeftSemi" in plan
+    source = sales(spark, [(3, 31, 8)])
+    assert "BroadcastHashJoin LeftSemi" in plan_of(plan_fact_changes(stored, source, SPEC, TUESDAY))
+    assert shuffles(merge_fact(stored, source, SPEC, TUESDAY)) == 0
 
 
 def test_picking_the_newest_lines_and_merging_them_shuffles_each_side_once(spark, sample_dir):
     changes = line_changes(ENTRY_FEED.read(spark, sample_dir)).withColumn("account_key", F.lit(-1))
-    merged = merge_fact(FACT_ENTRY.read(spark, sample_dir), newest_hashed(changes), ENTRIES, TUESDAY)
-    assert shuffles(merged) == 2
+    planned = plan_fact_changes(FACT_ENTRY.read(spark, sample_dir), newest_hashed(changes), ENTRIES, TUESDAY)
+    assert shuffles(planned) == 2
 
 
 @pytest.mark.parametrize("circumstances", ["as_if_huge", "large_target"])
@@ -86,4 +86,4 @@ def test_a_bucketed_fact_stays_so_and_is_never_shuffled(spark, warehouse, reques
     assert tuples(fact, "receipt", "amount") == [(number, int(number >= 200)) for number in range(400)]
     assert repeated_keys(fact, [SPEC.key]).isEmpty()
     assert len(fact.inputFiles()) <= 2 * 12
-    assert shuffles(merge_fact(fact, sales(spark, [(1, 5, 7)]), SPEC, TUESDAY)) == 1
+    assert shuffles(plan_fact_changes(fact, sales(spark, [(1, 5, 7)]), SPEC, TUESDAY)) == 1

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
-from functools import partial
 
 import pytest
 from pyspark import TaskContext
@@ -26,11 +25,11 @@ def test_allocated_keys_are_dense_and_ignore_the_input_order(spark):
     assert "SinglePartition" not in plan_of(one)
 
 
-@pytest.mark.parametrize("tasks", [1, 8, 30])
-def test_filled_keys_are_new_and_unique_for_any_number_of_tasks(spark, tasks):
+@pytest.mark.parametrize("tasks", [1, 8, 64])
+def test_filled_keys_are_the_next_ones_for_any_number_of_tasks(spark, tasks):
     rows = spark.range(1, 601, numPartitions=tasks).withColumn("key", F.when(F.col("id") % 2 == 0, F.col("id")))
     keys = dict(tuples(fill_keys(rows, "key", 600)))
-    assert len(set(keys.values())) == 600
+    assert sorted(keys.values()) == [*range(2, 601, 2), *range(601, 901)]
     assert all(key == number if number % 2 == 0 else key > 600 for number, key in keys.items())
 
 
@@ -42,9 +41,9 @@ def test_keys_and_counts_survive_tasks_that_die_halfway(spark, warehouse):
 
     table = Table("core/numbers", id="bigint", key="bigint")
     unsteady = spark.range(4000, numPartitions=4).mapInArrow(die_on_first_attempt, "id long")
-    rows = fill_keys(unsteady.withColumns({"key": F.lit(None).cast("long"), ACTION: F.lit(INSERT)}), "key", 0)
+    rows = unsteady.withColumns({"key": F.lit(None).cast("long"), ACTION: F.lit(INSERT)})
     with warehouse.transaction() as transaction:
-        counts = count_actions(rows, partial(transaction.replace, table))
+        counts = count_actions(rows, lambda counted: transaction.replace(table, fill_keys(counted, "key", 0)))
     assert counts == Counts(inserted=4000)
     assert tuple(warehouse.read(table).agg(F.count("*"), F.count_distinct("key")).first()) == (4000, 4000)
 

@@ -8,7 +8,7 @@ import pytest
 
 from starwright.operators.dedup import latest
 from starwright.operators.sizing import fits_broadcast, on_all_cores
-from starwright.operators.skew import find_hot_keys, spread_join, spread_many_to_many
+from starwright.operators.skew import KeySample, find_hot_keys, spread_join, spread_many_to_many
 from starwright.sources.schemas import FILE_ARRIVALS
 from starwright.storage.scratch import materialize
 from tests.support.frames import largest_share, plan_of, shuffles, tuples
@@ -32,6 +32,14 @@ def test_only_the_heavy_keys_are_hot(lopsided, as_if_huge):
     assert tuples(lopsided.where(hot.is_hot).select("key").distinct()) == [(None,), (0,)]
 
 
+def test_one_sample_serves_several_keys_and_each_is_repeated_by_its_own_size(spark, as_if_huge):
+    rows = spark.range(3200).selectExpr("id", "CASE WHEN id < 1600 THEN 0 WHEN id < 2000 THEN 1 ELSE id END AS key")
+    sample = KeySample(rows, ["id"], ["key"])
+    assert not sample.hot(["id"])
+    repeated = sample.hot(["key"]).repeat(spark.range(3).toDF("key"), "salt")
+    assert tuples(repeated.groupBy("key").count()) == [(0, 16), (1, 4), (2, 1)]
+
+
 def test_keys_that_read_alike_are_told_apart(spark, as_if_huge):
     others = [("a", "b|c"), ("a|b|c", None), (None, "a|b|c"), ("3:a|b|1:c", None)]
     rows = spark.createDataFrame([("a|b", "c")] * 50 + others, "one string, two string")

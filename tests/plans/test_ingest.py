@@ -7,7 +7,10 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
+from starwright.functions.payloads import GREATEST_DEPTH, PARSER_LIMITS
 from starwright.operators.actions import Counts
 from starwright.plans.ingest.api import (
     CALL_LOG,
@@ -35,15 +38,17 @@ from starwright.plans.ingest.files import (
     RAW_FILES,
     REFUSED_FILES,
     RETENTION_LOG,
+    SKIPPED_FILES,
     land_files,
     load_blobs,
     load_file_drops,
     sweep_raw_files,
 )
 from starwright.plans.ledger import DAY_END
-from starwright.plans.setup import DEMO_SALT, attach, raw_copy
+from starwright.plans.setup import DEMO_SALT, attach, quarantine_of, raw_copy
 from starwright.sources.extract import Mark
-from starwright.sources.files import LINE_COLUMNS
+from starwright.sources.files import LINE_COLUMNS, folder_arrivals
+from starwright.sources.folders import DropFolder
 from starwright.sources.schemas import (
     ACCOUNT_FEED,
     API_RESPONSES,
@@ -57,6 +62,7 @@ from tests.support.awkward import digest
 from tests.support.comparison import assert_query_result
 from tests.support.faults import outage_when_publishing
 from tests.support.frames import plan_of, tuples
+from tests.support.session import settings
 from tests.support.tables import deliver
 
 
@@ -88,6 +94,7 @@ def test_a_look_back_takes_late_rows_once_and_never_moves_the_mark_back(spark, w
     assert [extract_from(1, 9), extract_from(1, 5, 6, 9), extract_from(1, 5, 6, 9)] == [2, 1, 0]
     assert tuples(warehouse.read(raw_copy(ENTRY_FEED)), CHANGE_ID) == [(1,), (6,), (9,)]
     assert tuples(warehouse.read(REGISTRY), CHANGE_ID) == [(9,)]
+    assert tuples(warehouse.read(quarantine_of(ENTRY_FEED)), CHANGE_ID, "reason") == [(5, "behind the look-back")]
 
 
 def test_the_mark_is_pushed_into_the_scan(spark, sample_dir):
@@ -135,12 +142,15 @@ def test_a_folder_of_drops_loads_only_verified_files_and_only_once(warehouse, tm
     ]
 
 
-def test_a_folder_with_a_large_json_file_is_loaded_whole(warehouse, tmp_path):
+@pytest.mark.parametrize("as_arrivals", [False, True])
+def test_a_folder_with_a_large_json_file_is_loaded_whole(spark, warehouse, tmp_path, as_arrivals):
     fields = {"journal_no": "J1", "posted_date": "2025-06-01", "amount": "1.00", "memo": "x" * 200}
     lines = [json.dumps(fields | {"line_no": number}) for number in range(LARGE_FILE_BYTES // 200)]
     (tmp_path / "blobs").mkdir()
     (tmp_path / "blobs" / "large.jsonl").write_text("\n".join([*lines, "{cut"]))
-    publish(warehouse, load_blobs, str(tmp_path / "blobs"))
+    root = str(tmp_path / "blobs")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500k"}):
+        publish(warehouse, load_blobs, folder_arrivals(DropFolder(spark, root), "blob") if as_arrivals else root)
     assert warehouse.read(JSON_LINES.staged).where("file_line = line_no + 1").count() == len(lines)
     assert tuples(warehouse.read(JSON_LINES.rejected), "text") == [("{cut",)]
 
@@ -187,4 +197,41 @@ def test_neither_the_salt_nor_a_personal_value_is_stored(spark, warehouse, tmp_p
     stored = "".join(str(pq.read_table(file).to_pylist()) for file in (tmp_path / "warehouse").rglob("*.parquet"))
     assert stored.count(digest("test-salt", payee["email"])) == 2
     assert not [secret for secret in ("test-salt", "Example", "example", payee["phone"]) if secret in stored]
-    assert tuples(warehouse.read(UNREADABLE_RESPONSES)) == [(2,)]
+    assert tuples(warehouse.read(UNREADABLE_RESPONSES)) == [(2, "no array of items")]
+
+
+def test_like_named_files_of_two_senders_both_load_and_skipped_files_are_reported(spark, warehouse, tmp_path):
+    root = tmp_path / "drop [zone]"
+    names = ["acme/2025-06-01/part-0.json", "acme/_undated/a+b %20.json", "globex/2025-06-01/part-0.json"]
+    for number, name in enumerate([*names, "acme/_late.json"]):
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        line = {"journal_no": "J", "line_no": number, "posted_date": "2025-06-01", "amount": "1"}
+        (root / name).write_text(json.dumps(line))
+    for _ in range(2):
+        publish(warehouse, load_blobs, str(root))
+    lines = warehouse.read(JSON_LINES.staged).join(folder_arrivals(DropFolder(spark, str(root)), "blob"), "arrival_id")
+    assert tuples(lines, "line_no", "sender", "file_name") == [(n, *name.split("/", 1)) for n, name in enumerate(names)]
+    assert tuples(warehouse.read(SKIPPED_FILES)) == [(f"file:{root}/acme/_late.json",)]
+
+
+def test_fields_that_are_ignored_cost_no_payee_in_any_session(spark, warehouse, tmp_path):
+    def nested(depth):
+        return "[" * depth + "]" * depth
+
+    extras = ['1, "x": 2', f'"{"a" * 21_000_000}"', "9" * 1100, nested(1100), nested(GREATEST_DEPTH)]
+    bodies = [f'{{"items": [{{"payee_no": "{number}", "x": {extra}}}]}}' for number, extra in enumerate(extras)]
+    pages = [{"response_id": number, "http_status": 200, "body": body} for number, body in enumerate(bodies)]
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        publish(warehouse, stage_payees, API_RESPONSES.read(spark, deliver(tmp_path, {API_RESPONSES: pages})), "salt")
+    assert tuples(warehouse.read(STG_PAYEE), "payee_no") == list(zip("0123"))
+    assert tuples(warehouse.read(UNREADABLE_RESPONSES)) == [(4, PARSER_LIMITS)]
+
+
+def test_a_page_of_140_megabytes_loads_every_payee(spark, warehouse):
+    def payee(number):
+        return F.format_string(f'{{"payee_no": "%d", "note": "{"x" * 1000}"}}', number)
+
+    items = F.array_join(F.transform(F.sequence("id", F.lit(139_999)), payee), ",")
+    body = F.concat(F.lit('{"items": ['), items, F.lit("]}"))
+    page = spark.range(1).withColumns({"response_id": F.col("id"), "http_status": F.lit(200), "body": body})
+    assert publish(warehouse, stage_payees, page, "salt") == Counts(inserted=140_000)

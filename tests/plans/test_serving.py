@@ -25,7 +25,7 @@ from starwright.plans.marts.export import EXPENSES_OF_2024, EXPORT_LOG, export_l
 from starwright.plans.marts.ledger import LEDGER_MONTHLY, PUBLISH_LEDGER_MART
 from starwright.plans.marts.totals import LAST_CHANGES, TOTALS, build_totals, refresh_totals
 from starwright.plans.setup import attach
-from starwright.sources.schemas import CHANGE_ID, ENTRY_FEED, PRINCIPALS
+from starwright.sources.schemas import CHANGE_ID, ENTRY_FEED, ERROR_LOG, PRINCIPALS
 from tests.support.frames import tuples
 from tests.support.tables import deliver
 
@@ -91,9 +91,10 @@ def test_export_parameters_are_values(warehouse, sample_dir):
 @pytest.mark.parametrize(
     "fault", [{"requested_by": " "}, {"requested_by": None}, {"row_limit": None}, {"row_limit": 0}]
 )
-def test_an_export_needs_a_requester_and_a_limit(fault):
+def test_an_export_needs_a_requester_and_a_limit(warehouse, fault):
     with pytest.raises(ValueError, match="an export needs"):
-        replace(EXPENSES_OF_2024, **fault)
+        export_lines(warehouse, replace(EXPENSES_OF_2024, **fault))
+    assert ["an export needs" in error.error_message for error in warehouse.read(ERROR_LOG).collect()] == [True]
 
 
 def test_the_role_script_is_guarded_and_creates_roles_first(spark, warehouse):

@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame
 
 from starwright.catalog import all_queries, sql_of
 
-# Surrogate keys that are unique but whose values the SQL leaves open.
-OPEN_KEYS = {"fact_gl_entry_load": "gl_entry_key", "stream_fact_load": "gl_entry_key"}
+# Surrogate keys whose values the SQL leaves open. The first of each query is unique.
+OPEN_KEYS = {
+    "fact_gl_entry_load": ["gl_entry_key"],
+    "stream_fact_load": ["gl_entry_key"],
+    "nightly_delivery_cycle": ["gl_entry_key", "account_key"],
+}
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -34,9 +38,9 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
 
 def assert_query_result(name: str, rows: DataFrame, data_dir: str) -> None:
     """The rows are those that the SQL beside the named query gives."""
-    if key := OPEN_KEYS.get(name):
-        assert rows.select(key).dropna().distinct().count() == rows.count()
-        rows = rows.drop(key)
+    if keys := OPEN_KEYS.get(name):
+        assert rows.select(keys[0]).dropna().distinct().count() == rows.count()
+        rows = rows.drop(*keys)
     assert_matches_sql(rows, sql_of(all_queries()[name]), data_dir)
 
 

@@ -5,13 +5,18 @@ from __future__ import annotations
 import io
 import re
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support.session import settings
 
+# Operators that do not scale out, or that move rows through Python.
+UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in ascending order with nulls first."""
@@ -41,3 +46,17 @@ def largest_share(rows: DataFrame) -> float:
     with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         sizes = Counter(task for (task,) in rows.select(F.spark_partition_id()).collect())
     return max(sizes.values()) / sizes.total()
+
+
+@contextmanager
+def recorded_writes(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of what is written within the block."""
+    kind, plans = type(spark.range(0)), []
+    write = kind.write.fget
+
+    def record_and_write(rows: DataFrame) -> DataFrameWriter:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows)
+
+    with patch.object(kind, "write", property(record_and_write)):
+        yield plans

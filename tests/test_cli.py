@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from starwright.catalog import all_queries
 from starwright.cli import main
 from starwright.control.audit import AUDIT
-from starwright.plans.ledger import DIM_ACCOUNT
-from starwright.plans.loads.schedule import FAILED
+from starwright.plans.ledger import DIM_ACCOUNT, FACT_ENTRY
+from starwright.plans.loads.schedule import FAILED, NOT_INSTALLED, add_load
+from starwright.plans.marts.ledger import LEDGER_MONTHLY
 from starwright.sources.schemas import REGION
 from tests.support.frames import tuples
 
@@ -72,3 +73,15 @@ def test_a_cycle_with_a_failed_load_exits_with_an_error(command, sample_dir, tmp
     project.write_text(json.dumps({"sources": {"region": REGION.columns}, "tables": {"mart_regions": mart}}))
     command("attach", tmp_path / "warehouse", sample_dir, "--project", project)
     assert FAILED in command("cycle", tmp_path / "warehouse", "night", "--project", project, status=1)
+
+
+def test_a_cycle_with_loads_that_cannot_start_says_so(command, warehouse):
+    add_load(warehouse, {"sproc_name": "dbo.elsewhere"})
+    assert NOT_INSTALLED in command("cycle", warehouse.root, "night", status=3)
+
+
+@pytest.mark.parametrize("job", ["refresh", "night"])
+def test_a_delivery_goes_through_an_attached_warehouse_despite_its_old_faults(command, sample_dir, warehouse, job):
+    command("attach", warehouse.root, sample_dir)
+    assert command(job, warehouse.root, "2025-07-01").split()[-1] == f"{job}.serving"
+    assert warehouse.read(LEDGER_MONTHLY).agg(F.sum("line_count")).first()[0] == warehouse.read(FACT_ENTRY).count()

@@ -35,11 +35,13 @@ def test_escaped_hashes_tell_all_values_apart(spark):
     assert len(set(hashes)) == len(AMBIGUOUS)
 
 
-def test_times_are_hashed_to_the_second_even_in_a_daylight_saving_gap(spark):
+@pytest.mark.parametrize(("whole_seconds", "fraction"), [(True, ""), (False, ".999")])
+def test_times_are_hashed_as_they_read_even_in_a_daylight_saving_gap(spark, whole_seconds, fraction):
     columns = {"at": "timestamp_ntz", "amount": "decimal(18,2)"}
     row = (datetime(2025, 3, 9, 2, 30, 1, 999000), Decimal("-0.5"))
-    hashes = evaluate(spark, typed_hash(columns), "at timestamp_ntz, amount decimal(18,2)", [row])
-    assert hashes == [digest("2025-03-09 02:30:01", "-0.50")]
+    value = typed_hash(columns, whole_seconds=whole_seconds)
+    hashes = evaluate(spark, value, "at timestamp_ntz, amount decimal(18,2)", [row])
+    assert hashes == [digest(f"2025-03-09 02:30:01{fraction}", "-0.50")]
 
 
 @pytest.mark.parametrize("year", [1960, 2025])
@@ -79,7 +81,8 @@ def test_only_one_whole_json_object_is_accepted(spark):
     sound = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"_seal": 1}', '{"other": 1e999}']
     # Deliberately corrupted.
     broken = [*BROKEN_JSON, '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{},{"_seal":1}]', '{"a": "\n"}', '"{}"', None]
-    rows = with_json_object(spark.createDataFrame(zip(sound + broken), "text string"), "parsed", "text", ["a"])
+    texts = spark.createDataFrame(zip(sound + broken), "text string")
+    rows = with_json_object(texts, "parsed", "text", {"a": "variant"})
     assert tuples(rows.where("parsed IS NOT NULL"), "text") == sorted(zip(sound))
 
 

@@ -12,13 +12,11 @@ import pytest
 from starwright.catalog import all_queries, sql_of
 from starwright.sources.schemas import ENTRY_FEED
 from tests.support.comparison import assert_query_result
+from tests.support.frames import UNWANTED_OPERATORS
 from tests.support.session import AS_IF_HUGE, settings
 
 QUERIES = all_queries()
 
-# Operators that do not scale out, or that move rows through Python.
-UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
-
 
 def check(spark, data_dir, name):
     rows = QUERIES[name](spark, data_dir)

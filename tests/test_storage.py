@@ -18,6 +18,7 @@ from tests.support.frames import dicts, tuples
 
 NUMBERS = Table("core/numbers", id="bigint")
 MORE_NUMBERS = NUMBERS.at("core/more_numbers")
+PAIRS = Table("core/pairs", key="int", value="int")
 
 
 def publish(warehouse, table, count):
@@ -77,8 +78,32 @@ def test_old_versions_stay_readable_and_their_folders_are_listed(spark, warehous
     assert warehouse.superseded_folders(keep_versions=2) == warehouse.version(2).folders(NUMBERS)
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_folds(spark, warehouse):
-    table = KeyedTable(Table("core/pairs", key="int", value="int"), ["key"], fold_after=3)
+def test_a_fold_rewrites_only_the_partitions_that_lose_or_gain_a_row(spark, warehouse):
+    table = KeyedTable(PAIRS.partitioned("value"), ["key"], fold_after=1)
+    with warehouse.transaction() as transaction:
+        transaction.replace(table.base, PAIRS.rows(spark, [{"key": key, "value": key or None} for key in range(4)]))
+    before = warehouse.snapshot().folders(PAIRS)
+    with warehouse.transaction() as transaction:
+        table.upsert(transaction, PAIRS.row(spark, key=1, value=2))
+    assert tuples(warehouse.read(PAIRS)) == [(0, None), (1, 2), (2, 2), (3, 3)]
+    kept = [folder.rpartition("=")[2] for folder in warehouse.snapshot().folders(PAIRS) if folder in before]
+    assert kept == ["3", "none"]
+
+
+def test_compacting_leaves_a_large_old_folder_alone(spark, warehouse):
+    publish(warehouse, NUMBERS, 100_000)
+    (large,) = warehouse.snapshot().folders(NUMBERS)
+    for _ in range(3):
+        with warehouse.transaction() as transaction:
+            transaction.append(NUMBERS, spark.range(1))
+            transaction.compact(NUMBERS, most_folders=3)
+    first, _ = warehouse.snapshot().folders(NUMBERS)
+    assert (first, warehouse.read(NUMBERS).count()) == (large, 100_003)
+
+
+@pytest.mark.parametrize("base", [PAIRS, PAIRS.partitioned("value")])
+def test_a_keyed_table_behaves_like_a_dictionary_across_folds(spark, warehouse, base):
+    table = KeyedTable(base, ["key"], fold_after=3)
     draw, expected = random.Random(5), {}
     for step in range(6):
         *changed, dropped = draw.sample(range(6), 3)

@@ -58,6 +58,8 @@ def run_with_crashes(job, warehouse, data_dir):
             drain()
     drain()
     assert warehouse.snapshot().bookmarks[bookmark] == BATCHES - 1
+    assert warehouse.read(ERROR_LOG).count() == 2
+    assert AUDIT.read(warehouse.snapshot()).where("end_time IS NOT NULL").count() == BATCHES
     assert all(len(warehouse.snapshot().folders(table)) == 1 for table in job.memory)
 
 
