@@ -60,11 +60,11 @@ class Location:
         """The whole of a small UTF-8 file."""
         return self.read_start(2**31 - 1).decode()
 
-    def write_new(self, text: str) -> None:
-        """Create a small UTF-8 file; fails if it exists."""
+    def write_new(self, content: str | bytes) -> None:
+        """Create a small file, with any text in UTF-8; fails if it exists."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
