@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
@@ -12,29 +12,34 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.storage.filesystem import Location
+from starwright.storage.scratch import new_folder
+
 # How many bytes or list elements a task works on at a time. A single longer value is taken whole.
 SLICE_LENGTH = 2 * 2**20
 
-_shipments: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, also to those that start later, so that they need not install it."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     # A package that was itself imported from an archive has come by `--py-files`.
-    if context in _shipments or not package.is_dir():
+    if context in _supplied or not package.is_dir():
         return
-    folder = tempfile.TemporaryDirectory(prefix=f"{package.name}-")
-    path = Path(folder.name, f"{Path(folder.name).name}.zip")
-    with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+    content, path = io.BytesIO(), f"{new_folder(spark, package.name)}.zip"
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    context.addPyFile(str(path))
-    weakref.finalize(context, folder.cleanup)
-    _shipments[context] = folder
+    file = Location(spark, path)
+    file.write_new(content.getvalue())
+    file.remove_at_exit()
+    context.addPyFile(path)
+    _supplied.add(context)
 
 
 def in_python(
