@@ -90,8 +90,8 @@ def exact_top_k(
 def _divide(data: Vectors, count: int) -> tuple[DataFrame, _Cells]:
     """The vectors with the `cell` of the nearest of `count` sampled centres, and those cells."""
     spark = data.rows.sparkSession
-    sample = data.rows.orderBy(F.xxhash64("id")).limit(count).toArrow()
-    centres = as_matrix(sample["vector"], data.width).astype(float)
+    sample = as_matrix(data.sample(count + 100)["vector"], data.width)
+    centres = np.random.default_rng(0).permutation(sample)[:count].astype(float)
     shared = spark.sparkContext.broadcast(centres)
     place = in_python(
         spark,

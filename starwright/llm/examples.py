@@ -23,7 +23,9 @@ def keys_of(docs: DataFrame, key: str) -> DataFrame:
 
 def choose(candidates: DataFrame, limit: int) -> DataFrame:
     """Up to `limit` rows, by a hash of their `key`, so that the choice does not depend on the partitioning."""
-    return candidates.orderBy(F.xxhash64("key"), "key").limit(limit)
+    # A generous threshold comes first, or else every task would send its own best `limit` rows to the last one.
+    share, draw = (1.2 * limit + 100) / max(candidates.count(), 1), F.xxhash64("key")
+    return candidates.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "key").limit(limit)
 
 
 def with_texts(chosen: DataFrame, docs: DataFrame, key: str, text: ColumnOrName) -> DataFrame:
