@@ -93,19 +93,23 @@ class Block:
 def page_blocks(html: str, use_marks: bool = True) -> list[tuple[str | None, int, int, bool]]:
     """Each block in page order: its text, its element's `subtree` and `path`, and whether it is in a marked article.
 
-    With `use_marks`, the text is null where the page's own markup says that the block is not main text.
+    With `use_marks`, the text is null where the page's own markup or structure says that it is not main text.
     """
     page = _Page(html)
     if not use_marks:
         return [(block.text, block.element.subtree, block.element.path, False) for block in page.blocks]
     _apply_marks(page.elements)
-    scope = _scope(page)
+    content = [block for block in page.blocks if not block.element.is_furniture and not block.is_link]
+    articles = _marked(page.elements, content, "article")
+    scope = _with_descendants(
+        page.elements,
+        articles or _story(page.elements, content) or _marked(page.elements, content, "main") or page.elements[:1],
+    )
 
     def judged(block: Block) -> tuple[str | None, int, int, bool]:
         element = block.element
-        in_scope = not element.is_furniture and (scope is None or scope in element.within)
-        is_menu = block.is_link and scope != "article" and element.tag != "h1"
-        text = block.text if in_scope and not is_menu else None
+        is_menu = block.is_link and not articles and element.tag != "h1"
+        text = block.text if element in scope and not element.is_furniture and not is_menu else None
         return text, element.subtree, element.path, "article" in element.within
 
     return list(map(judged, page.blocks))
@@ -200,15 +204,34 @@ def _apply_marks(elements: list[Element]) -> None:
         element.within = {mark: element, **parent.within} if mark in ("article", "main") else parent.within
 
 
-def _scope(page: _Page) -> str | None:
-    """The mark that holds the main text: one that occurs once, or whose elements hold most of the text."""
-    content = [block for block in page.blocks if not block.element.is_furniture and not block.is_link]
-    for mark in ("article", "main"):
-        marked = sum(element.within.get(mark) is element and not element.is_furniture for element in page.elements)
-        held = sum(len(block.text) for block in content if mark in block.element.within)
-        if marked == 1 or 2 * held > sum(len(block.text) for block in content):
-            return mark
-    return None
+def _marked(elements: list[Element], content: list[Block], mark: str) -> list[Element]:
+    """The elements with this mark, if there is just one or they hold most of the text."""
+    marked = [element for element in elements if element.within.get(mark) is element and not element.is_furniture]
+    held = sum(len(block.text) for block in content if mark in block.element.within)
+    return marked if len(marked) == 1 or 2 * held > sum(len(block.text) for block in content) else []
+
+
+def _story(elements: list[Element], content: list[Block]) -> list[Element]:
+    """The innermost element, if any, that holds a headline, at least two more blocks and most of the text."""
+    lengths, blocks = Counter(), Counter()
+    for block in content:
+        lengths[block.element] += len(block.text)
+        blocks[block.element] += 1
+    total = lengths.total()
+    for element in reversed(elements[1:]):
+        if element.has_headline and blocks[element] > 2 and 2 * lengths[element] > total:
+            return [element]
+        lengths[element.parent] += lengths[element]
+        blocks[element.parent] += blocks[element]
+    return []
+
+
+def _with_descendants(elements: list[Element], chosen: list[Element]) -> set[Element]:
+    family = set(chosen)
+    for element in elements:
+        if element.parent in family:
+            family.add(element)
+    return family
 
 
 @lru_cache(maxsize=1024)

@@ -55,7 +55,8 @@ def extract_main_text(
     Blocks are joined in page order by an empty line, with character references decoded and white space collapsed.
     Articles do quote one another, so more recurrence is asked within an `<article>` than around it. Counting cannot
     find comments and adverts that differ on every page, nor the template of a host with few pages; with
-    `use_marks`, what the tags, roles and class names of a page declare as such goes too.
+    `use_marks`, what the tags, roles and class names of a page declare as such goes too, and so does what lies
+    outside its article or, if it marks none, outside the element that holds its headline and most of its text.
 
     Null or empty html gives an empty text, and pages of any length or depth are read whole. A page whose url is null
     or has no host belongs to no site. Every row is returned, but repeated rows and other pages with equal content

@@ -44,8 +44,10 @@ def extracted(spark, pages, **options):
         ('<form><div class="sidebar-layout"><main>a</main><div class="sidebar">b</div></div></form>', ["a"]),
         ('<div class="has-comments"><h2 id="social">a</h2></div><div class="comments"><article>b</article>', ["a"]),
         ("<ul><li><a href=/>Home</a></ul><p>A <a href=x>link</a> within prose", ["A link within prose"]),
+        ("<div><div><h1>Title</h1><p>First<p>Second</div><div><p>Reply</div></div>", ["Title", "First", "Second"]),
+        ("<div><div><h1>A long title</h1><p>Lead</div><div><p>Body</div></div>", ["A long title", "Lead", "Body"]),
         ("<p>elsewhere<article></article>", []),
-        (f"a&#{'9' * 5000};b<script>never closed", ["a�b"]),
+        (f"a&#{'9' * 5000};b<script>never closed", ["a\ufffdb"]),
     ],
 )
 def test_blocks(page, expected):
