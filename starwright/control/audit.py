@@ -62,7 +62,7 @@ class AuditLog(KeyedTable):
     def update(self, transaction: Transaction, audit_id: int, at: datetime, **values: object) -> None:
         """Set some of the counts or the end time of one row, and stamp it."""
         stamps = {"etl_audit_id": audit_id, "modified_datetime": at, "_revision": transaction.version}
-        transaction.append(self.changes, self.changes.row(transaction.spark, **stamps, **values))
+        transaction.append_entry(self.changes, **stamps, **values)
 
     def fold(self, transaction: Transaction, rows: DataFrame) -> None:
         """Put `rows` in the place of what the transaction has read. Runs may open and close meanwhile."""
@@ -233,8 +233,7 @@ def _append_numbered(warehouse: Warehouse, log: Table, entry: dict) -> int:
         if last_id is None:
             last_id = last_key(transaction.read(log), id_column) if transaction.folders(log) else 0
         transaction.bookmarks[bookmark] = last_id + 1
-        numbered = entry | {id_column: last_id + 1}
-        transaction.append(log, log.row(warehouse.spark, **numbered))
+        transaction.append_entry(log, **entry, **{id_column: last_id + 1})
         try:
             warehouse.publish(transaction)
         except ConcurrentChange:

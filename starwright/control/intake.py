@@ -60,8 +60,7 @@ class TableIntake:
 
     def __post_init__(self) -> None:
         named = {*self.key, self.newest, self.mark, *self.required, *self.tokenised, *self.masked}
-        if strangers := named - self.columns.keys():
-            raise ValueError(f"{self.name} has no column {', '.join(sorted(strangers))}")
+        Table(self.name, **self.columns).check_names(named)
 
     @property
     def table(self) -> Table:

@@ -43,7 +43,8 @@ MERGED_VERSIONS = Table(
 class AddAttribute:
     """Widens a stored dimension to `spec`, which lists the new `attribute` as Type 1 or Type 2.
 
-    `backfill` gives its value for each natural key. Run it before the first load with `spec`; a rerun does nothing.
+    `backfill` gives its value for each natural key. A rerun does nothing, and from then on a job that does not know
+    the attribute is refused.
     """
 
     spec: DimensionSpec
@@ -51,10 +52,9 @@ class AddAttribute:
     backfill: Transformation
 
     def __call__(self, transaction: Transaction, at: datetime) -> Counts:
-        table, bookmark = self.spec.table, f"{self.spec.table.path} has {self.attribute}"
-        if transaction.bookmarks.get(bookmark):
+        table = self.spec.table
+        if not transaction.require_column(table, self.attribute):
             return Counts()
-        transaction.bookmarks[bookmark] = True
         values = materialize(self.backfill(transaction).select(*self.spec.natural_key, self.attribute))
         enforce({REPEATED_KEYS: repeated_keys(values, list(self.spec.natural_key))})
         widened = backfilled(transaction.read(table), self.spec, self.attribute, values)

@@ -100,7 +100,7 @@ def _export(transaction: Transaction, at: datetime, request: ExportRequest, targ
     transaction.replace(file, transaction.read(target), "csv", header="true", escape='"')
     (folder,) = transaction.folders(file)
     outcome = dict(matched_rows=matched_rows, exported_rows=exported_rows, folder=folder, exported_datetime=at)
-    transaction.append(EXPORT_LOG, EXPORT_LOG.row(transaction.spark, **asdict(request), **outcome))
+    transaction.append_entry(EXPORT_LOG, **asdict(request), **outcome)
     return Counts(inserted=exported_rows)
 
 

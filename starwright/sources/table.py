@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,14 +78,18 @@ class Table:
         pattern = f"{data_dir.rstrip('/')}/{{{self.file_name}}}"
         return spark.readStream.schema(self.ddl).options(**limit).parquet(pattern)
 
+    def check_names(self, names: Iterable[str]) -> None:
+        """Raise unless the table has all these columns."""
+        if strangers := set(names) - self.columns.keys():
+            raise ValueError(f"{self.name} has no column {', '.join(sorted(strangers))}")
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns, in their order and types."""
         return typed_columns(rows, self.columns)
 
     def rows(self, spark: SparkSession, entries: Sequence[Mapping[str, object]]) -> DataFrame:
         """A few rows, such as log entries, in one partition. Columns that an entry leaves out are null."""
-        if strangers := {name for entry in entries for name in entry} - self.columns.keys():
-            raise ValueError(f"{self.name} has no column {', '.join(sorted(strangers))}")
+        self.check_names(name for entry in entries for name in entry)
         # One JSON constant needs no Python worker and leaves wall-clock times as they are.
         text = F.lit(json.dumps(list(entries), default=str))
         parsed = F.from_json(text, f"array<struct<{self.ddl}>>", {"mode": "FAILFAST"})

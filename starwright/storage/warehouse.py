@@ -8,6 +8,7 @@ point has changed nothing and needs no clean-up. Published data is never overwri
 
 from __future__ import annotations
 
+import io
 import json
 import uuid
 import zlib
@@ -15,8 +16,12 @@ from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starwright.sources.table import Table
 from starwright.storage.buckets import Buckets
@@ -103,6 +108,21 @@ class Transaction(Snapshot):
         self.tables[table.path] = self.folders(table) + ([folder] if row_count else [])
         return row_count
 
+    def append_entry(self, table: Table, /, **values: object) -> None:
+        """Add one row to a log, with null in the columns left out. One row is not worth a Spark job."""
+        table.check_names(values)
+        folder, content = self._new_folder(table), io.BytesIO()
+        schema = to_arrow_schema(StructType.fromDDL(table.ddl))
+        pq.write_table(pa.Table.from_pylist([values], schema), content)
+        Location(self.spark, f"{folder}/entry.parquet").write_new(content.getvalue())
+        self.tables[table.path] = [*self.folders(table), folder]
+
+    def require_column(self, table: Table, name: str) -> bool:
+        """Refuse all later writes of the table that lack this column. False if that was so already."""
+        required = self.bookmarks.get(bookmark := f"columns added to {table.path}", [])
+        self.bookmarks[bookmark] = sorted({*required, name})
+        return name not in required
+
     def replace_partitions(self, table: Table, rows: DataFrame, emptied: Collection[str] = ()) -> int:
         """Replace the partitions that `rows` fall into or `emptied` names. The others keep their files."""
         return self._write_partitions(table, _gathered(table, rows), emptied)
@@ -198,6 +218,8 @@ class Transaction(Snapshot):
         return row_count
 
     def _new_folder(self, table: Table) -> str:
+        if lost := set(self.bookmarks.get(f"columns added to {table.path}", ())) - table.columns.keys():
+            raise ValueError(f"{table.name} has gained {', '.join(sorted(lost))}, which this job would drop")
         return f"{self._root}/{table.path}/{uuid.uuid4().hex}"
 
 

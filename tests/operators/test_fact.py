@@ -68,8 +68,9 @@ def test_rows_that_a_small_source_leaves_alone_are_not_shuffled(spark, stored, l
 
 def test_picking_the_newest_lines_and_merging_them_shuffles_each_side_once(spark, sample_dir):
     changes = line_changes(ENTRY_FEED.read(spark, sample_dir)).withColumn("account_key", F.lit(-1))
-    planned = plan_fact_changes(FACT_ENTRY.read(spark, sample_dir), newest_hashed(changes), ENTRIES, TUESDAY)
-    assert shuffles(planned) == 2
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        planned = plan_fact_changes(FACT_ENTRY.read(spark, sample_dir), newest_hashed(changes), ENTRIES, TUESDAY)
+        assert shuffles(planned) == 2
 
 
 @pytest.mark.parametrize("circumstances", ["as_if_huge", "large_target"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from starwright.control.audit import AUDIT
@@ -10,6 +11,8 @@ from starwright.operators.actions import Counts
 from starwright.operators.constraints import current_row_faults, interval_faults, orphans, repeated_keys, wrong_hashes
 from starwright.operators.specs import UPDATED
 from starwright.plans.ledger import ACCOUNTS, DIM_ACCOUNT, ENTRIES, FACT_ENTRY, LINE_KEY, LOAD_TIME
+from starwright.plans.loads.accounts import LOAD_ACCOUNTS
+from starwright.plans.loads.migrations import ACCOUNTS_WITH_PARENT, ADD_PARENT, PARENT
 from starwright.plans.loads.repairs import (
     KEY_REPAIRS,
     REKEY_ENTRIES,
@@ -54,3 +57,12 @@ def test_rekeying_leaves_no_orphans_and_stamps_only_repaired_rows(warehouse, awk
     assert orphans(fact.where("account_key != -1"), warehouse.read(DIM_ACCOUNT), [ACCOUNTS.key]).isEmpty()
     assert tuples(fact.where(F.col(UPDATED) == moment(LOAD_TIME)), ENTRIES.key, "account_key") == repairs
     assert counts == Counts(updated=len(repairs))
+
+
+def test_a_new_attribute_is_added_once_and_cannot_be_dropped_by_an_old_job(warehouse, sample_dir):
+    attach(warehouse, sample_dir)
+    run_twice(ADD_PARENT, warehouse)
+    unknown_member = warehouse.read(ACCOUNTS_WITH_PARENT.table).where("account_key = -1")
+    assert tuples(unknown_member, PARENT) == [("unknown",)]
+    with pytest.raises(ValueError, match=f"has gained {PARENT}"):
+        LOAD_ACCOUNTS.run(warehouse, "pkg")

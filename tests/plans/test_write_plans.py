@@ -15,14 +15,13 @@ from tests.support.frames import UNWANTED_OPERATORS, dicts, recorded_writes
 from tests.support.session import settings
 from tests.support.tables import deliver
 
-# Two of each run's writes are its audit row and the update of that.
 MOST_WRITES = {
-    "api_payee_load": 5,
-    "fact_gl_entry_load": 6,
-    "file_drop_load": 6,
-    "order_line_star_load": 9,
-    "stream_fact_load": 5,
-    "warehouse_refresh": 22,
+    "api_payee_load": 3,
+    "fact_gl_entry_load": 4,
+    "file_drop_load": 4,
+    "order_line_star_load": 7,
+    "stream_fact_load": 3,
+    "warehouse_refresh": 12,
 }
 
 
