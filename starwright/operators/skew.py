@@ -107,12 +107,12 @@ def spread_join(
 ) -> DataFrame:
     """A join of any type that stays balanced when keys of `left` are hot.
 
-    Rows of a hot key are salted and only that key's rows of `right` are repeated per salt. A `right` that is
-    small enough for Spark to broadcast needs neither. If `left` is costly to compute, pass the table it
+    Rows of a hot key are salted and only that key's rows of `right` are repeated per salt. A join that Spark
+    can do by broadcast needs neither. If `left` is costly to compute, pass the table it
     derives from as `probe` and the keys are counted there; right and full joins always count in `left`.
     """
     key, keeps_right = list(key), how in ("right", "full")
-    if not keeps_right and fits_broadcast(right):
+    if how != "full" and fits_broadcast(left if keeps_right else right):
         return left.join(right, key, how)
     hot = find_hot_keys(left if probe is None or keeps_right else probe, key)
     if not hot:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ from starwright.plans.ledger import (
     staged_accounts,
     with_end_as_text,
 )
-from starwright.plans.setup import quarantine_incomplete, read_table, trial_warehouse
+from starwright.plans.setup import accept_or_quarantine, quarantine_incomplete, read_table, trial_warehouse
+from starwright.session import side_by_side
 from starwright.sources.schemas import ACCOUNT_FEED, CHANGE_ID, CHANGE_TIME, STG_ACCOUNT
 from starwright.sources.table import Table
 from starwright.storage.loading import accept_changes, load_dimension, load_staging, newer_than_applied
@@ -58,8 +60,7 @@ def landed_snapshot(feed: DataFrame) -> DataFrame:
 
 def stage_accounts(transaction: Transaction, feed: DataFrame) -> Counts:
     """Upsert landed accounts by primary key, unless a newer change came before; quarantine those without a key."""
-    quarantine_incomplete(transaction, ACCOUNT_FEED, feed, ["gl_string"])
-    if not accept_changes(transaction, STAGED_CHANGES, feed.where(F.col("gl_string").isNotNull()), ["gl_string"]):
+    if not accept_or_quarantine(transaction, ACCOUNT_FEED, feed, STAGED_CHANGES, ["gl_string"], ["gl_string"]):
         return Counts()
     return load_staging(transaction, STG_ACCOUNT, transaction.written(STAGED_CHANGES), ["gl_string"])
 
@@ -72,8 +73,8 @@ def load_accounts(transaction: Transaction, feed: DataFrame, at: datetime, spec:
 
 def _load_landed(transaction: Transaction, at: datetime) -> Counts:
     feed = transaction.read(ACCOUNT_FEED)
-    quarantine_incomplete(transaction, ACCOUNT_FEED, feed, ["gl_string"])
-    return load_accounts(transaction, feed, at)
+    set_aside = partial(quarantine_incomplete, transaction, ACCOUNT_FEED, feed, ["gl_string"])
+    return side_by_side(transaction.spark, partial(load_accounts, transaction, feed, at), set_aside)[0]
 
 
 def _overwrite_with_landed(transaction: Transaction, at: datetime) -> Counts:

@@ -34,10 +34,10 @@ from starwright.plans.ledger import (
     newest_accounts,
     newest_hashed,
 )
-from starwright.plans.setup import quarantine_incomplete, read_table, trial_warehouse
+from starwright.plans.setup import accept_or_quarantine, read_table, trial_warehouse
 from starwright.sources.schemas import ACCOUNT_FEED, CHANGE_ID, ENTRY_FEED, ERROR_LOG
 from starwright.sources.table import Table
-from starwright.storage.loading import accept_changes, load_fact
+from starwright.storage.loading import load_fact
 from starwright.storage.scratch import materialize
 from starwright.storage.warehouse import Transaction
 
@@ -49,15 +49,15 @@ STG_ENTRY = Table("staging/stg_gl_entry", **ENTRY_FEED.types_of(*LINE_KEY, *LINE
 
 def stage_entries(transaction: Transaction, feed: DataFrame) -> Counts:
     """Stage the last usable change of each line, unless a newer one came before, and quarantine the unusable ones."""
-    quarantine_incomplete(transaction, ENTRY_FEED, feed, REQUIRED_IN_LINE)
-    return Counts(inserted=accept_changes(transaction, STG_ENTRY, feed.where(all_present(REQUIRED_IN_LINE)), LINE_KEY))
+    return Counts(inserted=accept_or_quarantine(transaction, ENTRY_FEED, feed, STG_ENTRY, LINE_KEY, REQUIRED_IN_LINE))
 
 
 def take_staged_lines(transaction: Transaction) -> tuple[DataFrame, DataFrame]:
     """What the fact has not seen yet: one hashed row per line, and the conformed changes that those come from."""
+    deliveries = len(transaction.unread_folders(STG_ENTRY, FACT_ENTRY.name))
     unread = transaction.take_unread(STG_ENTRY, FACT_ENTRY.name)
     staged = conform_lines(unread.withColumn("has_account", F.col("gl_string").isNotNull()))
-    return newest_hashed(staged), staged
+    return newest_hashed(staged) if deliveries > 1 else ENTRIES.with_hashes(staged), staged
 
 
 def load_lines(transaction: Transaction, lines: DataFrame, staged: DataFrame, at: datetime) -> Counts:

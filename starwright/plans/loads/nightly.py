@@ -19,9 +19,9 @@ from starwright.functions.times import moment
 from starwright.operators.actions import Counts
 from starwright.plans.ingest.extracts import advance_mark
 from starwright.plans.ledger import ALL_ACCOUNTS, DAY_END, DIM_ACCOUNT, FACT_ENTRY, LOAD_TIME, REQUIRED_IN_LINE
-from starwright.plans.loads.accounts import load_accounts, stage_accounts
-from starwright.plans.loads.entries import load_lines, reconcile_lines, stage_entries, take_staged_lines
-from starwright.plans.loads.refresh import STAGING, refresh
+from starwright.plans.loads.accounts import load_accounts
+from starwright.plans.loads.entries import load_lines, reconcile_lines, take_staged_lines
+from starwright.plans.loads.refresh import STAGED_BY, STAGING, refresh
 from starwright.plans.marts.ledger import REFRESH_LEDGER_MART
 from starwright.plans.setup import raw_copy, trial_warehouse
 from starwright.sources.extract import landed_between, last_change
@@ -29,8 +29,8 @@ from starwright.sources.schemas import ACCOUNT_FEED, CHANGE_ID, ENTRY_FEED, STG_
 from starwright.sources.table import Table
 from starwright.storage.warehouse import Transaction, Warehouse
 
-# How each feed is staged, and the values without which a change is quarantined.
-FEEDS = {ACCOUNT_FEED: (stage_accounts, ["gl_string"]), ENTRY_FEED: (stage_entries, REQUIRED_IN_LINE)}
+# The values without which a change of each feed is quarantined.
+FEEDS = {ACCOUNT_FEED: ["gl_string"], ENTRY_FEED: REQUIRED_IN_LINE}
 
 CHANGE_OUTCOMES = Table(
     "admin/change_outcomes",
@@ -73,9 +73,9 @@ def _land(transaction: Transaction, at: datetime, landed: Column) -> Counts:
 
 def _stage(transaction: Transaction, at: datetime) -> Counts:
     counts, outcomes = Counts(), CHANGE_OUTCOMES.empty(transaction.spark)
-    for feed, (stage, required) in FEEDS.items():
+    for feed, required in FEEDS.items():
         rows = transaction.take_unread(raw_copy(feed), STAGING)
-        counts += (staged := stage(transaction, rows))
+        counts += (staged := STAGED_BY[feed](transaction, rows))
         changes, usable = rows.select(CHANGE_ID, all_present(required).alias("usable")).distinct(), F.col("usable")
         applied = F.lit(staged.inserted + staged.updated)
         tally = changes.agg(moment(at), F.lit(feed.name), applied, F.count_if(usable) - applied, F.count_if(~usable))

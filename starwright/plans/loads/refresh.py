@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from starwright.plans.loads.accounts import stage_accounts
 from starwright.plans.loads.entries import reconcile_lines, stage_entries, take_staged_lines
 from starwright.plans.marts.ledger import LEDGER_MONTHLY, REFRESH_LEDGER_MART
 from starwright.plans.setup import raw_copy, trial_warehouse
+from starwright.session import side_by_side
 from starwright.sources.schemas import ACCOUNT_FEED, ENTRY_FEED, STG_ACCOUNT
 from starwright.storage.loading import load_dimension, load_fact
 from starwright.storage.warehouse import Transaction, Warehouse
@@ -27,16 +29,18 @@ PACKAGE = "pkg_warehouse_refresh"
 
 # The name under which staging notes how far it has read the raw layer.
 STAGING = "staging"
+STAGED_BY = {ACCOUNT_FEED: stage_accounts, ENTRY_FEED: stage_entries}
 
 
 def _land(transaction: Transaction, at: datetime) -> Counts:
-    feeds = {raw_copy(feed): transaction.read(feed) for feed in (ACCOUNT_FEED, ENTRY_FEED)}
-    return Counts(inserted=sum(transaction.append(raw, rows) for raw, rows in feeds.items()))
+    copies = (partial(transaction.append, raw_copy(feed), transaction.read(feed)) for feed in STAGED_BY)
+    return Counts(inserted=sum(side_by_side(transaction.spark, *copies)))
 
 
 def _stage(transaction: Transaction, at: datetime) -> Counts:
-    accounts, entries = (transaction.take_unread(raw_copy(feed), STAGING) for feed in (ACCOUNT_FEED, ENTRY_FEED))
-    return stage_accounts(transaction, accounts) + stage_entries(transaction, entries)
+    unread = {feed: transaction.take_unread(raw_copy(feed), STAGING) for feed in STAGED_BY}
+    steps = (partial(stage, transaction, unread[feed]) for feed, stage in STAGED_BY.items())
+    return sum(side_by_side(transaction.spark, *steps), Counts())
 
 
 def _load_dimension(transaction: Transaction, at: datetime) -> Counts:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,12 @@ from starwright.control.audit import AUDIT
 from starwright.functions.columns import all_present, first_label
 from starwright.operators.dedup import without_copies
 from starwright.plans.ledger import DIM_ACCOUNT, FACT_ENTRY
+from starwright.session import side_by_side
 from starwright.sources import schemas
 from starwright.sources.schemas import CHANGE_ID
 from starwright.sources.table import Table
 from starwright.storage.filesystem import Location
+from starwright.storage.loading import accept_changes
 from starwright.storage.scratch import new_folder
 from starwright.storage.warehouse import Transaction, Warehouse
 
@@ -92,3 +95,11 @@ def quarantine_incomplete(transaction: Transaction, feed: Table, rows: DataFrame
     """Set aside the changes that lack a required value."""
     reason = first_label({f"missing {name}": F.col(name).isNull() for name in required})
     quarantine(transaction, feed, rows.where(~all_present(required)), reason)
+
+
+def accept_or_quarantine(
+    transaction: Transaction, feed: Table, rows: DataFrame, accepted: Table, key: Sequence[str], required: Sequence[str]
+) -> int:
+    """Quarantine the incomplete changes, pass the others to `accept_changes`, and return how many that took."""
+    accept = partial(accept_changes, transaction, accepted, rows.where(all_present(required)), key)
+    return side_by_side(transaction.spark, accept, partial(quarantine_incomplete, transaction, feed, rows, required))[0]

@@ -176,11 +176,14 @@ class Transaction(Snapshot):
 
     def take_unread(self, table: Table, reader: str) -> DataFrame:
         """The rows added to an append-only table since `reader` last published a transaction that took them."""
-        bookmark, folders = f"{reader} has read {table.path}", self.folders(table)
-        unread = folders[self.bookmarks.get(bookmark, 0) :]
-        self.bookmarks[bookmark] = len(folders)
+        unread = self.unread_folders(table, reader)
+        self.bookmarks[f"{reader} has read {table.path}"] = len(self.folders(table))
         return self._scan(table, unread)
 
+    def unread_folders(self, table: Table, reader: str) -> list[str]:
+        """The folders that `take_unread` would read, one per append."""
+        return self.folders(table)[self.bookmarks.get(f"{reader} has read {table.path}", 0) :]
+
     def take_changed_partitions(self, table: Table, reader: str) -> set[str] | None:
         """The partitions that were rewritten since `reader` last took them; None if that may be any."""
         bookmark = f"{reader} has read {table.path}"
