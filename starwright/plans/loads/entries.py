@@ -174,8 +174,9 @@ def fact_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_change_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and updates that the fact load would make, with the new values, without making them."""
     source = newest_hashed(line_changes(read_table(spark, data_dir, ENTRY_FEED)))
-    changes = plan_fact_changes(read_table(spark, data_dir, FACT_ENTRY), source, ENTRIES, LOAD_TIME)
-    return changes.select(*LINE_KEY, "gl_entry_key", ACTION, *LINE_VALUES)
+    named = source.withColumn("as_sent", F.struct(*LINE_KEY))
+    changes = plan_fact_changes(read_table(spark, data_dir, FACT_ENTRY), named, ENTRIES, LOAD_TIME)
+    return changes.select("as_sent.*", "gl_entry_key", ACTION, *LINE_VALUES)
 
 
 def load_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:

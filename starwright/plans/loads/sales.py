@@ -96,6 +96,7 @@ def _load_star(transaction: Transaction, at: datetime) -> Counts:
     customer, *item_dimensions = DIMENSIONS
     sample = KeySample(items, ["l_orderkey"], *([dimension.id] for dimension in item_dimensions))
     keyed = spread_join(items, customer.look_up(transaction, orders, orders), ["l_orderkey"], "left", sample)
+    keyed = keyed.fillna({customer.spec.key: UNKNOWN_KEY})
     for dimension in item_dimensions:
         keyed = dimension.look_up(transaction, keyed, sample)
     line_count = transaction.replace(FACT_ORDER_LINE, keyed)
