@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from array import array
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +30,32 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The vocabulary is broadcast. The largest public ones have a tenth of this.
 MAX_TOKENS = 2**21
-# Each Python worker remembers so many merged pre-tokens of up to so many bytes.
-REMEMBERED_PIECES, REMEMBERED_BYTES = 400_000, 32
+# What each Python worker may spend on remembering merged pre-tokens.
+MEMO_BYTES = 48 * 2**20
+
+
+class MergeMemo:
+    """Pre-tokens that have been merged, with their ids. When it is full, the less used half is forgotten."""
+
+    def __init__(self) -> None:
+        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._uses = np.zeros(0, np.int32)
+
+    def ids_of(self, pieces: pa.Array, merge: Callable[[bytes], list[int]]) -> pa.ListArray:
+        """The ids of each of these different pre-tokens. Those that are not known yet go through `merge`."""
+        asked, places = pc.index_in(self._pieces, pieces), np.full(len(pieces), -1)
+        places[asked.drop_null()] = pc.indices_nonzero(asked.is_valid())
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._ids = pa.concat_arrays([self._ids, pa.array(map(merge, new.to_pylist()), self._ids.type)])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
+        found = self._ids.take(places)
+        while self._pieces.nbytes + self._ids.nbytes > MEMO_BYTES:
+            kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
+            self._pieces, self._ids, self._uses = self._pieces.take(kept), self._ids.take(kept), self._uses[kept] // 2
+        return found
 
 
 class Vocabulary:
@@ -49,7 +72,7 @@ class Vocabulary:
         self._hash = PerfectHash(list(ranks))
         self._rank_in_slot = np.empty(len(ranks), np.int32)
         self._rank_in_slot[self._hash.slots(list(ranks))] = list(ranks.values())
-        self._remembered: dict[bytes, bytes] = {}
+        self._memo = MergeMemo()
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -94,23 +117,12 @@ class Vocabulary:
         return [rank_of(piece[start:end]) for start, end in enumerate(ends) if end]
 
     def _resolve(self, pieces: pa.Array) -> pa.ListArray:
-        spelled = pieces.to_numpy(zero_copy_only=False)
-        guesses = self._rank_in_slot[self._hash.slots(spelled)]
+        guesses = self._rank_in_slot[self._hash.slots(pieces.to_numpy(zero_copy_only=False))]
         missed = pc.not_equal(self._tokens.take(guesses), pieces).to_numpy(zero_copy_only=False)
-        merged = [self._remembered.get(piece) or self._merge_and_remember(piece) for piece in spelled[missed]]
-        lengths = np.ones(len(pieces), np.int64)
-        lengths[missed] = np.fromiter(map(len, merged), np.int64, len(merged)) // guesses.itemsize
-        ids = np.repeat(guesses, lengths)
-        ids[np.repeat(missed, lengths)] = np.frombuffer(b"".join(merged), np.int32)
-        return as_lists(ids, offsets_of(lengths))
-
-    def _merge_and_remember(self, piece: bytes) -> bytes:
-        ids = array("i", self.merge(piece)).tobytes()
-        if len(self._remembered) >= REMEMBERED_PIECES:
-            self._remembered.clear()
-        if len(piece) <= REMEMBERED_BYTES:
-            self._remembered[piece] = ids
-        return ids
+        whole = as_lists(guesses, np.arange(len(pieces) + 1))
+        merged = self._memo.ids_of(pieces.filter(missed), self.merge)
+        places = np.where(missed, len(whole) + np.cumsum(missed) - 1, np.arange(len(whole)))
+        return pa.concat_arrays([whole, merged]).take(places)
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: ColumnOrName = "text") -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import unicodedata
 from hashlib import sha256
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -18,7 +19,7 @@ from starwright.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_tokens, encode_
 from starwright.llm.perfect_hash import PerfectHash
 from starwright.llm.queries import VOCABULARY_FILE, corpus_vocabulary, token_round_trip
 from starwright.llm.tables import DOCUMENTS
-from tests.llm.samples import assert_columns_survive, frame, with_clashing_columns
+from tests.llm.samples import assert_columns_survive, frame, labelled_texts, with_clashing_columns
 from tests.support.frames import tuples
 
 
@@ -58,6 +59,13 @@ def test_every_established_character_is_split_alike(vocabulary, expected_ids):
     assert [text for text, ids in zip(texts, found, strict=True) if ids != expected_ids(text)] == []
 
 
+def test_a_full_memo_forgets_without_changing_any_id(vocabulary, expected_ids):
+    texts = [text for _, text, *_ in labelled_texts(40)]
+    with patch("starwright.llm.bpe.MEMO_BYTES", 4000):
+        found = [vocabulary.encode(pa.array([text.encode()]))[0].as_py() for text in texts]
+        assert found == list(map(expected_ids, texts))
+
+
 def test_a_whole_entry_wins_even_if_no_merges_lead_to_it():
     vocabulary = Vocabulary({**{bytes([value]): value for value in range(256)}, b"abc": 300, b"aa": 301})
     assert vocabulary.encode(pa.array([b"abc", b"abcd", b"aaa"])).to_pylist() == [[300], [97, 98, 99, 100], [301, 97]]
