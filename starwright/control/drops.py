@@ -120,8 +120,16 @@ class FileIntake:
             parsed = with_json_object(filled, "fields", "text", dict.fromkeys(self.columns, "string"))
             return parsed.withColumn("fields", F.col("fields").dropFields("_seal"))
         names = _field_names(header)
-        # Spark takes a quoted empty text for null unless null has a spelling of its own.
-        options = {"header": True, "multiLine": True, "escape": '"', "nullValue": uuid.uuid4().hex}
+        options = {
+            "header": True,
+            "multiLine": True,
+            "escape": '"',
+            # Spark takes a quoted empty text for null unless null has a spelling of its own.
+            "nullValue": uuid.uuid4().hex,
+            # Left unset, these two make the parser drop NUL characters next to a line break or a quote.
+            **({} if header.endswith("\r") else {"lineSep": "\n"}),
+            "charToEscapeQuoteEscaping": "\uffff",
+        }
         schema = ", ".join([*(f"c{place} string" for place in range(len(names))), "_corrupt_record string"])
         rows = read_paths(spark.read.format("csv").options(**options).schema(schema), paths)
         fields = record(**{name: f"c{names.index(name)}" for name in self.columns})
