@@ -23,7 +23,7 @@ from starwright.functions.columns import ColumnOrName, record
 from starwright.llm.bit_trie import BitTries
 from starwright.llm.columns import pack, unpack, utf8
 from starwright.llm.components import connected_components
-from starwright.llm.tasks import in_python, ship_library
+from starwright.llm.tasks import in_python, prepare_workers
 from starwright.operators.sizing import on_all_cores, shuffle_partitions
 from starwright.operators.skew import spread_join
 from starwright.storage.scratch import materialize, materialize_and_measure
@@ -115,7 +115,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, trie_size: int
         tries.append(judged.where("masks IS NULL").drop("masks"))
         crowded = judged.where("masks IS NOT NULL")
     dealt = reduce(DataFrame.unionByName, tries, members).repartition(shuffle_partitions(members), *TRIE)
-    ship_library(members.sparkSession)
+    prepare_workers(members.sparkSession)
     join = partial(_join_tries, max_distance=max_distance)
     return dealt.sortWithinPartitions(*TRIE, "fingerprint").mapInArrow(join, "node bigint, neighbour bigint")
 

@@ -21,12 +21,15 @@ from starwright.storage.scratch import new_folder
 
 # How many bytes or list elements a task works on at a time. A single longer value is taken whole.
 SLICE_LENGTH = 2 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, also to those that start later, so that they need not install it."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches small unless the session says otherwise, and send this library to all executors."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * SLICE_LENGTH)
     context, package = spark.sparkContext, Path(__file__).parents[1]
     # A package that was itself imported from an archive has come by `--py-files`.
     if context in _supplied or not package.is_dir():
@@ -48,9 +51,12 @@ def in_python(
     """`compute`, applied slice by slice to texts or arrays that are not null. Only that column leaves the JVM."""
 
     def by_slice(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(piece) for piece in slices(batch, rows)])
+        results = pa.concat_arrays([compute(piece) for piece in slices(batch, rows)])
+        # Workers outlive their tasks, and Arrow would keep the most that any of those has needed.
+        pa.default_memory_pool().release_unused()
+        return results
 
-    ship_library(spark)
+    prepare_workers(spark)
     return F.arrow_udf(by_slice, returns)(values)
 
 

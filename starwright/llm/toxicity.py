@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.columns import ColumnOrName, or_default
 from starwright.llm.examples import choose, keys_of, sigmoid, with_texts
-from starwright.llm.tasks import as_lists, in_python, offsets_of, ship_library, slices
+from starwright.llm.tasks import as_lists, in_python, offsets_of, prepare_workers, slices
 from starwright.llm.terms import count_terms
 from starwright.operators.sizing import on_all_cores
 from starwright.storage.scratch import materialize_and_measure, scratch_scope
@@ -150,7 +150,7 @@ def minimise_risk(
 
 def _telling_terms(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
     """The terms that are most surely commoner in confirmed texts than in all examples, and their G statistics."""
-    ship_library(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     tallies = examples.select("text", "confirmed").mapInArrow(
         _tally_terms, "term string, texts bigint, found double, overall double"
     )

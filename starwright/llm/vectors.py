@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from starwright.functions.columns import ColumnOrName, as_column
-from starwright.llm.tasks import ship_library
+from starwright.llm.tasks import prepare_workers
 from starwright.operators.sizing import shuffle_partitions
 from starwright.storage.scratch import materialize_and_measure
 
@@ -130,7 +130,7 @@ def search_cells(
     asking = dealt(probes, "down", "across").withColumn("is_query", F.lit(True))
     blocks, block = dealt(members, "across", "down").unionByName(asking, True), ["cell", "across", "down"]
     kind = blocks.schema["vector"].dataType.elementType.simpleString()
-    ship_library(members.sparkSession)
+    prepare_workers(members.sparkSession)
     # Blocks are small to read and long to compute, so their tasks must not be merged by size.
     grouped = blocks.repartition(shuffle_partitions(blocks), *block).groupBy(*block)
     return grouped.applyInArrow(search_block, f"query_id bigint, id bigint, score {kind}")

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from starwright.functions.columns import ColumnOrName, as_column, or_default
 from starwright.llm.columns import utf8
-from starwright.llm.tasks import SLICE_LENGTH, ship_library
+from starwright.llm.tasks import SLICE_LENGTH, prepare_workers
 from starwright.llm.warc_records import DamagedArchive, Record, pack_record, records_starting_in, split_message
 from starwright.operators.sizing import on_all_cores, split_bytes
 from starwright.operators.skew import spread_join
@@ -92,7 +92,7 @@ def write_warc(
     )
     date = f"{(crawled or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_file, folder=quote(location.absolute(), safe="/:@"), date=date, level=level)
-    ship_library(spark)
+    prepare_workers(spark)
     records.mapInArrow(write, "file string").write.format("noop").mode("append").save()
     Location(spark, f"{folder}/_SUCCESS").write_new("")
 
@@ -113,7 +113,7 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int | None = None) ->
     ranges = files.select("path", F.explode(starts).alias("start"))
     size, count = files.agg(F.sum("length"), F.sum(F.size(starts))).first()
     tasks = min(count or 1, max(math.ceil((size or 0) / split_bytes(spark)), 2 * spark.sparkContext.defaultParallelism))
-    ship_library(spark)
+    prepare_workers(spark)
     return ranges.repartition(tasks).mapInArrow(partial(_read_ranges, length=range_bytes), from_arrow_schema(RECORDS))
 
 
