@@ -28,6 +28,20 @@ from starwright.storage.filesystem import Location
 # What byte-level vocabularies take for one pre-token: a contraction, or a run of letters, digits, signs or blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that were added after Unicode 16. The `regex` package knows them, but to tiktoken they are
+# unassigned and so count as signs.
+NEWEST_CHARACTERS = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+
 # The vocabulary is broadcast. The largest public ones have a tenth of this.
 MAX_TOKENS = 2**21
 # What each Python worker may spend on remembering merged pre-tokens.
@@ -82,8 +96,9 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, given in UTF-8. Each different pre-token is resolved once."""
-        split = (self._pattern.findall(text.decode(errors="replace")) for text in texts.to_pylist())
-        by_text = pa.array(list(split), pa.list_(pa.binary()))
+        decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
+        has_newest = pc.match_substring_regex(pa.array(decoded, pa.string()), NEWEST_CHARACTERS).to_pylist()
+        by_text = pa.array(map(self._split, decoded, has_newest), pa.list_(pa.binary()))
         pieces = by_text.values.dictionary_encode()
         ids = self._resolve(pieces.dictionary).take(pieces.indices)
         return as_lists(ids.values, ids.offsets.to_numpy()[by_text.offsets.to_numpy()])
@@ -116,6 +131,12 @@ class Vocabulary:
                     heapq.heappush(pairs, (rank, start, ends[end]))
         return [rank_of(piece[start:end]) for start, end in enumerate(ends) if end]
 
+    def _split(self, text: str, has_newest: bool) -> list[str]:
+        if not has_newest:
+            return self._pattern.findall(text)
+        with_signs = regex.sub(NEWEST_CHARACTERS, "\ufffd", text)
+        return [text[found.start() : found.end()] for found in self._pattern.finditer(with_signs)]
+
     def _resolve(self, pieces: pa.Array) -> pa.ListArray:
         guesses = self._rank_in_slot[self._hash.slots(pieces.to_numpy(zero_copy_only=False))]
         missed = pc.not_equal(self._tokens.take(guesses), pieces).to_numpy(zero_copy_only=False)
@@ -129,8 +150,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: ColumnOrName = "
     """Add `token_ids`, the ids of the whole text, to every row, repeated or not.
 
     There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD.
-    An empty table gives an empty result. What is a letter follows the Unicode version of the `regex` package, so a
-    tokenizer with older tables may split the very newest characters otherwise.
+    An empty table gives an empty result. Letters and digits are those of Unicode 16, as they are to tiktoken.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     ids = in_python(docs.sparkSession, lambda texts: shared.value.encode(texts), utf8(text), "array<int>")

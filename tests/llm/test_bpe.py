@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import base64
 import os
-import unicodedata
 from hashlib import sha256
 from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,10 +51,10 @@ def test_any_texts(vocabulary, expected_ids, texts):
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
-def test_every_established_character_is_split_alike(vocabulary, expected_ids):
-    # The two libraries know different versions of Unicode, both newer than Python's own.
-    points = [point for point in range(0x34000) if unicodedata.category(chr(point)) not in ("Cn", "Cs")]
-    texts = [f"{chr(point)}'s" for point in points]
+def test_every_character_is_split_alike(vocabulary, expected_ids):
+    # All of the first four planes, assigned or not; there are no letters, digits or blanks beyond them.
+    assert not regex.search(r"[\p{L}\p{N}\s]", "".join(map(chr, range(0x40000, 0x110000))))
+    texts = [f"{chr(point)}'s" for point in range(0x40000) if not 0xD800 <= point < 0xE000]
     found = vocabulary.encode(pa.array(texts, pa.binary())).to_pylist()
     assert [text for text, ids in zip(texts, found, strict=True) if ids != expected_ids(text)] == []
 
