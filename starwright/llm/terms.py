@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +42,18 @@ def count_terms(texts: pa.Array, lexicon: pa.Array | None = None) -> TermCounts:
     return TermCounts(*np.divmod(cells, len(lexicon)), counts, lexicon)
 
 
+def without_overlap(terms: Iterable[str]) -> Iterator[str]:
+    """The terms that no word has in common with an earlier one, so that each word counts once at most."""
+    kept, their_stems = set(), set()
+    for term in terms:
+        letters = term.removesuffix("*")
+        stems = {f"{letters[:size]}*" for size in STEM_LENGTHS if size < len(letters)}
+        if term not in their_stems and kept.isdisjoint(stems):
+            kept.add(term)
+            their_stems |= stems
+            yield term
+
+
 def _terms_of(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The number of the token that each term comes from, and the terms."""
     by_token = pc.split_pattern_regex(pc.utf8_lower(tokens), r"[^\pL\pM\pN]+")

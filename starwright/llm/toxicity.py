@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starwright.functions.columns import ColumnOrName, or_default
 from starwright.llm.examples import choose, keys_of, sigmoid, with_texts
 from starwright.llm.tasks import as_lists, in_python, offsets_of, prepare_workers, slices
-from starwright.llm.terms import count_terms
+from starwright.llm.terms import count_terms, without_overlap
 from starwright.operators.sizing import on_all_cores
 from starwright.storage.scratch import materialize_and_measure, scratch_scope
 
@@ -75,7 +75,7 @@ def train_toxicity(
     max_confirmed: int = 4_000,
     max_unlabelled: int = 20_000,
     max_terms: int = 2_000,
-    penalty: float = 0.06,
+    penalty: float = 0.03,
 ) -> ToxicityModel:
     """Learn from the `docs` whose key is in `confirmed`, and from all `docs` as unlabelled text.
 
@@ -149,7 +149,11 @@ def minimise_risk(
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
-    """The terms that are most surely commoner in confirmed texts than in all examples, and their G statistics."""
+    """The terms that are most surely commoner in confirmed texts than in all examples, and their G statistics.
+
+    Of a word and its stems only the most telling is kept, and of equally telling ones the narrowest: a stem that was
+    seen in one insult alone says nothing about the harmless words that begin the same way.
+    """
     prepare_workers(examples.sparkSession)
     tallies = examples.select("text", "confirmed").mapInArrow(
         _tally_terms, "term string, texts bigint, found double, overall double"
@@ -162,9 +166,11 @@ def _telling_terms(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarra
     # Rounded, so that the order in which tasks add up cannot change the ranking.
     evidence = F.round(2 * (found * F.log(found / expected) - found + expected), 4)
     commoner = terms.where((F.col("texts") >= LEAST_TEXTS) & (found > LEAST_LIFT * expected))
-    telling = commoner.where(evidence > LEAST_EVIDENCE)
-    best = telling.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term").take(limit)
-    return pa.array([row.term for row in best], pa.string()), np.array([row.evidence for row in best])
+    telling = commoner.where(evidence > LEAST_EVIDENCE).select("term", evidence.alias("evidence"))
+    # A stem's `*` sorts before any letter or digit, so in descending order a term precedes its stems.
+    best = dict(telling.orderBy(F.desc("evidence"), F.desc("term")).take(limit))
+    lexicon = list(without_overlap(best))
+    return pa.array(lexicon, pa.string()), np.array([best[term] for term in lexicon])
 
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ from starwright.llm.quality import score_quality, train_quality_rules
 from starwright.llm.queries import quality_scores, toxicity_scores
 from starwright.llm.rules import fit_rules
 from starwright.llm.tables import DOCUMENTS, LABELS
+from starwright.llm.terms import without_overlap
 from starwright.llm.toxicity import Features, minimise_risk, score_toxicity, train_toxicity
 from tests.llm.samples import assert_columns_survive, frame, junk, labelled_texts, prose, with_clashing_columns
 from tests.support.frames import plan_of, shuffles, tuples
@@ -67,6 +68,22 @@ def test_toxicity_is_learned_without_clean_examples(unseen, toxicity):
     assert score_toxicity(unseen, toxicity).where("int(toxicity_score >= 0.3) != toxic").count() <= 5
 
 
+def test_each_word_counts_for_one_term_at_most():
+    terms = ["grumf*", "grumfta", "gru*", "grumf", "zöxel", "zöx*", "zöxan", "ta"]
+    assert list(without_overlap(terms)) == ["grumf*", "grumf", "zöxel", "zöxan", "ta"]
+
+
+def test_a_harmless_word_that_begins_like_an_insult_is_left_alone(spark):
+    draw = random.Random(5)
+    rows = [(n, prose(draw, 8) + " blorgish" * 3 * (n % 5 == 0), 1, int(n % 5 == 0)) for n in range(300)]
+    docs = frame(spark, rows, DDL)
+    model = train_toxicity(docs, docs.where("toxic = 1 AND doc_id < 200"), prior=0.2)
+    texts = [(word, prose(draw, 8) + f" {word}" * 3) for word in ("blorgish", "blorgist")]
+    scored = score_toxicity(frame(spark, texts, "word string, text string"), model)
+    verdicts = tuples(scored, "word", F.col("toxicity_score") >= 0.3)
+    assert verdicts == [("blorgish", True), ("blorgist", False)]
+
+
 def test_training_holds_the_estimated_risk_at_zero_when_it_could_memorise():
     # Each of 20 confirmed texts has a feature of its own, and the 200 unlabelled ones share another.
     features = Features(np.arange(220), np.minimum(np.arange(220), 20), np.ones(220))
