@@ -25,9 +25,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal the rows out before costly parsing if there is too little input for the scan to occupy every core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    enough = cores * split_bytes(rows.sparkSession)
-    return rows.repartition(cores) if LEAST_BYTES_TO_DEAL < _input_bytes(rows) < enough else rows
+    return rows.repartition(_cores(rows)) if _may_leave_cores_idle(rows) else rows
+
+
+def scan_on_all_cores(rows: DataFrame) -> DataFrame:
+    """Like `on_all_cores`, for rows that come straight from a table. With a file for each core, none is moved."""
+    is_needed = _may_leave_cores_idle(rows) and len(rows.inputFiles()) < _cores(rows)
+    return rows.repartition(_cores(rows)) if is_needed else rows
 
 
 def split_bytes(spark: SparkSession) -> int:
@@ -40,6 +44,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _may_leave_cores_idle(rows: DataFrame) -> bool:
+    return LEAST_BYTES_TO_DEAL < _input_bytes(rows) < _cores(rows) * split_bytes(rows.sparkSession)
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size that Spark knows for the tables behind the rows. It takes one of unknown size to be enormous."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from starwright.operators.dedup import latest
-from starwright.operators.sizing import fits_broadcast, on_all_cores
+from starwright.operators.sizing import fits_broadcast, on_all_cores, scan_on_all_cores
 from starwright.operators.skew import KeySample, find_hot_keys, spread_join, spread_many_to_many
 from starwright.sources.schemas import FILE_ARRIVALS
 from starwright.storage.scratch import materialize
@@ -75,6 +75,13 @@ def test_only_input_that_leaves_cores_idle_is_dealt_out(spark, large_sample_dir)
         assert shuffles(on_all_cores(arrivals)) == 0
 
 
+def test_a_table_with_a_file_for_each_core_is_scanned_as_it_lies(spark, large_sample_dir):
+    dealt = scan_on_all_cores(FILE_ARRIVALS.read(spark, large_sample_dir))
+    stored = scan_on_all_cores(materialize(dealt))
+    assert (shuffles(dealt), shuffles(stored)) == (1, 0)
+    assert largest_share(stored) < 0.2
+
+
 @pytest.mark.parametrize(("threshold", "fits"), [("10MB", True), ("10485760", True), ("1k", False), ("-1", False)])
 def test_broadcast_check_follows_the_session(spark, lopsided, partners, as_if_huge, threshold, fits):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
