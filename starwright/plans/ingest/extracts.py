@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.control.audit import Procedure, reading
 from starwright.control.registry import LOAD_ID, mark_of, register_loads, registered_extracts, store_marks
-from starwright.functions.columns import or_default
+from starwright.functions.columns import any_of, or_default, record
 from starwright.functions.privacy import mask_contacts, token
 from starwright.functions.times import day_of, moment
 from starwright.operators.actions import Counts
@@ -97,21 +98,32 @@ def _not_in_raw(transaction: Transaction, feed: Table, source: DataFrame) -> Dat
 def _advance_marks(transaction: Transaction, at: datetime) -> Counts:
     """Move each active extract's mark past its backlog, as after loading that by other means, and log the moves."""
     extracts = registered_extracts(transaction.read(REGISTRY), FEEDS)
-    backlogs = (_backlog(entry, transaction.read(FEEDS[entry.table_name])) for entry in extracts)
+    by_feed = {feed: [entry for entry in extracts if entry.table_name == name] for name, feed in FEEDS.items()}
+    backlogs = (_backlogs(entries, transaction.read(feed)) for feed, entries in by_feed.items() if entries)
     transaction.replace(MARK_MOVES, reduce(DataFrame.unionByName, backlogs, MARK_MOVES.empty(transaction.spark)))
     renamed = {"new_record_date": CHANGE_TIME, "new_record_id": CHANGE_ID}
     store_marks(transaction, transaction.read(MARK_MOVES).withColumnsRenamed(renamed))
     return Counts(updated=len(extracts))
 
 
-def _backlog(entry: Row, feed: DataFrame) -> DataFrame:
+def _backlogs(extracts: Sequence[Row], feed: DataFrame) -> DataFrame:
+    """The move of each extract of one feed, from a single scan of what lies past the earliest of their marks."""
+    pending = feed.select(CHANGE_ID, CHANGE_TIME).where(any_of(mark_of(entry).pending() for entry in extracts))
+    moves = F.array(*map(_mark_move, extracts)).alias("moves")
+    return without_copies(pending, CHANGE_ID).agg(moves).select(F.inline("moves"))
+
+
+def _mark_move(entry: Row) -> Column:
     mark = mark_of(entry)
-    return without_copies(feed.select(CHANGE_ID, CHANGE_TIME).where(mark.pending()), CHANGE_ID).agg(
-        F.lit(entry[LOAD_ID]).alias(LOAD_ID),
-        F.lit(entry.table_name).alias("table_name"),
-        F.count("*").alias("pending_rows"),
-        F.coalesce(last_change()[CHANGE_TIME], moment(mark.date)).alias("new_record_date"),
-        F.coalesce(last_change()[CHANGE_ID], F.lit(mark.change_id)).alias("new_record_id"),
+    pending_rows = F.count_if(mark.pending())
+    # If any row is past a mark, so is the last row of all.
+    reached = F.when(pending_rows > 0, last_change())
+    return record(
+        etl_config_id=F.lit(entry[LOAD_ID]),
+        table_name=F.lit(entry.table_name),
+        pending_rows=pending_rows,
+        new_record_date=F.coalesce(reached[CHANGE_TIME], moment(mark.date)),
+        new_record_id=F.coalesce(reached[CHANGE_ID], F.lit(mark.change_id)),
     )
 
 

@@ -10,8 +10,8 @@ from starwright.catalog import all_queries
 from starwright.plans.ledger import LOAD_TIME
 from starwright.plans.loads.entries import LOAD_ENTRIES
 from starwright.plans.setup import attach
-from starwright.sources.schemas import CHANGE_ID, ENTRY_FEED
-from tests.support.frames import UNWANTED_OPERATORS, dicts, recorded_writes
+from starwright.sources.schemas import CHANGE_ID, CHANGE_TIME, ENTRY_FEED, REGISTRY
+from tests.support.frames import UNWANTED_OPERATORS, dicts, recorded_writes, tuples
 from tests.support.session import settings
 from tests.support.tables import deliver
 
@@ -36,6 +36,17 @@ def test_loads_write_seldom_and_with_plans_that_scale(spark, sample_dir, name):
         assert sum("http_status" in plan for plan in plans) == 1
 
 
+def test_the_marks_of_a_feed_share_one_scan(spark, tmp_path):
+    extract = {"table_name": ENTRY_FEED.name, "is_active": True, CHANGE_TIME: LOAD_TIME}
+    extracts = [extract | {"etl_config_id": mark, CHANGE_ID: mark} for mark in (1, 3, 9)]
+    changes = [{CHANGE_ID: number, CHANGE_TIME: LOAD_TIME} for number in (1, 2, 4, 4)]
+    data_dir = deliver(tmp_path, {REGISTRY: extracts, ENTRY_FEED: changes})
+    with recorded_writes(spark) as plans:
+        moves = all_queries()["high_water_mark_advance"](spark, data_dir)
+    assert tuples(moves, "etl_config_id", "pending_rows", "new_record_id") == [(1, 2, 4), (3, 1, 4), (9, 0, 9)]
+    assert "".join(plans).count(f"FileScan parquet [{CHANGE_ID}") == 1
+
+
 def test_a_small_delivery_beside_a_large_dimension_does_not_shuffle_the_fact(spark, warehouse, sample_dir, tmp_path):
     attach(warehouse, sample_dir)
     LOAD_ENTRIES.run(warehouse, "pkg", at=LOAD_TIME)
