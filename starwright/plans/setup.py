@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from starwright.control.audit import AUDIT
 from starwright.functions.columns import all_present, first_label
+from starwright.functions.privacy import mask_contacts
 from starwright.operators.dedup import without_copies
 from starwright.plans.ledger import DIM_ACCOUNT, FACT_ENTRY
 from starwright.session import side_by_side
 from starwright.sources import schemas
-from starwright.sources.schemas import CHANGE_ID
+from starwright.sources.schemas import CHANGE_ID, ENTRY_FEED
 from starwright.sources.table import Table
 from starwright.storage.filesystem import Location
 from starwright.storage.loading import accept_changes
@@ -85,9 +86,14 @@ def quarantine_of(table: Table) -> Table:
 
 
 def quarantine(transaction: Transaction, feed: Table, rows: DataFrame, reason: Column) -> int:
-    """Set changes aside and count those that are new there. Each is kept once, however often it is seen."""
+    """Set changes aside and count those that are new there. Each is kept once, however often it is seen.
+
+    A ledger line keeps all that a load needs, but not its author nor the contacts in its memo.
+    """
     table = quarantine_of(feed)
     unseen = without_copies(rows, CHANGE_ID).join(transaction.read(table), CHANGE_ID, "left_anti")
+    if feed == ENTRY_FEED:
+        unseen = unseen.withColumns({"entered_by": F.lit(None).cast("string"), "memo": mask_contacts("memo")})
     return transaction.append(table, unseen.withColumn("reason", reason))
 
 

@@ -53,6 +53,15 @@ def test_the_fact_load_keeps_keys_and_quarantines_each_unusable_row_once(spark,
     assert tuples(warehouse.read(quarantine_of(ENTRY_FEED)), CHANGE_ID) == sorted(zip(unusable))
 
 
+def test_a_quarantined_line_names_nobody(warehouse, tmp_path):
+    # The addresses and the phone number are made up.
+    line = {CHANGE_ID: 1, "journal_no": "J1", "entered_by": "kim", "memo": "ask jo@b.example or +1 555 010 0199"}
+    attach(warehouse, deliver(tmp_path, {ENTRY_FEED: [line]}))
+    LOAD_ENTRIES.run(warehouse, "pkg", at=LOAD_TIME)
+    kept = tuples(warehouse.read(quarantine_of(ENTRY_FEED)), "journal_no", "entered_by", "memo")
+    assert kept == [("J1", None, "ask [email] or [phone]")]
+
+
 def test_catching_up_resumes_after_an_outage(warehouse, awkward_dir):
     attach(warehouse, awkward_dir)
     with outage_when_publishing(warehouse, DIM_ACCOUNT, after=1):
