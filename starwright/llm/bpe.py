@@ -22,7 +22,7 @@ from starwright.functions.columns import ColumnOrName, as_column
 from starwright.llm.columns import utf8
 from starwright.llm.perfect_hash import PerfectHash
 from starwright.llm.tasks import as_lists, in_python, offsets_of
-from starwright.operators.sizing import on_all_cores
+from starwright.operators.sizing import scan_on_all_cores
 from starwright.storage.filesystem import Location
 
 # What byte-level vocabularies take for one pre-token: a contraction, or a run of letters, digits, signs or blanks.
@@ -154,7 +154,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: ColumnOrName = "
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     ids = in_python(docs.sparkSession, lambda texts: shared.value.encode(texts), utf8(text), "array<int>")
-    return on_all_cores(docs).withColumn("token_ids", ids)
+    return scan_on_all_cores(docs).withColumn("token_ids", ids)
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, ids: ColumnOrName = "token_ids") -> DataFrame:

@@ -24,7 +24,7 @@ from starwright.llm.bit_trie import BitTries
 from starwright.llm.columns import pack, unpack, utf8
 from starwright.llm.components import connected_components
 from starwright.llm.tasks import in_python, prepare_workers
-from starwright.operators.sizing import on_all_cores, shuffle_partitions
+from starwright.operators.sizing import scan_on_all_cores, shuffle_partitions
 from starwright.operators.skew import spread_join
 from starwright.storage.scratch import materialize, materialize_and_measure
 
@@ -127,7 +127,8 @@ def _members(
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
     prints = in_python(docs.sparkSession, partial(_fingerprints, shingle_words=shingle_words), utf8(text), "bigint")
-    rows = materialize(on_all_cores(docs).select(_identity(key, text).alias("identity"), prints.alias("fingerprint")))
+    identity = _identity(key, text).alias("identity")
+    rows = materialize(scan_on_all_cores(docs).select(identity, prints.alias("fingerprint")))
     leaders = connected_components(link_fingerprints(rows, max_distance, trie_size)).toDF("fingerprint", "leader")
     grouped = spread_join(rows, leaders, ["fingerprint"], "left")
     return materialize(grouped.select("identity", "fingerprint", F.coalesce("leader", "fingerprint").alias("group")))

@@ -18,7 +18,7 @@ from starwright.functions.columns import ColumnOrName, or_default
 from starwright.llm.columns import pack, unpack, utf8
 from starwright.llm.markup import page_blocks
 from starwright.llm.tasks import in_python
-from starwright.operators.sizing import on_all_cores
+from starwright.operators.sizing import scan_on_all_cores
 from starwright.operators.skew import spread_join
 from starwright.storage.scratch import materialize
 
@@ -64,7 +64,7 @@ def extract_main_text(
     """
     parse = partial(_parse, use_marks=use_marks)
     blocks = in_python(pages.sparkSession, parse, utf8(html), BLOCKS)
-    parsed = pack(on_all_cores(pages), host=host_of(url), blocks=blocks)
+    parsed = pack(scan_on_all_cores(pages), host=host_of(url), blocks=blocks)
     parsed = materialize(parsed.withColumn("row", F.col("row").dropFields(html)), compression="zstd")
     templates = materialize(_templates(_subtree_counts(parsed), around_article, within_article))
     own = F.filter("blocks", lambda block: ~or_default(F.array_contains("template", block["subtree"]), False))

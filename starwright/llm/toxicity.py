@@ -23,7 +23,7 @@ from starwright.functions.columns import ColumnOrName, or_default
 from starwright.llm.examples import choose, keys_of, sigmoid, with_texts
 from starwright.llm.tasks import as_lists, in_python, offsets_of, prepare_workers, slices
 from starwright.llm.terms import count_terms, without_overlap
-from starwright.operators.sizing import on_all_cores
+from starwright.operators.sizing import scan_on_all_cores
 from starwright.storage.scratch import materialize_and_measure, scratch_scope
 
 # More occurrences of a term in one text add nothing.
@@ -123,7 +123,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: ColumnOrName = "
     A null or empty text scores 0. An empty table gives an empty result.
     """
     score = in_python(docs.sparkSession, model.probability, F.make_valid_utf8(or_default(text, "")), "double")
-    return on_all_cores(docs).withColumn("toxicity_score", score)
+    return scan_on_all_cores(docs).withColumn("toxicity_score", score)
 
 
 def minimise_risk(

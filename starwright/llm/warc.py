@@ -27,7 +27,7 @@ from starwright.functions.columns import ColumnOrName, as_column, or_default
 from starwright.llm.columns import utf8
 from starwright.llm.tasks import SLICE_LENGTH, prepare_workers
 from starwright.llm.warc_records import DamagedArchive, Record, pack_record, records_starting_in, split_message
-from starwright.operators.sizing import on_all_cores, split_bytes
+from starwright.operators.sizing import scan_on_all_cores, split_bytes
 from starwright.operators.skew import spread_join
 from starwright.storage.filesystem import Location
 from starwright.storage.scratch import materialize
@@ -79,7 +79,7 @@ def write_warc(
     groups = digests.groupBy("digest").agg(F.max(F.struct("key", "id", "url")).alias("first"), F.count("*").alias("n"))
     # Only payloads that do repeat are joined back, so without many of those no page is shuffled.
     repeated = materialize(groups.where("n > 1").drop("n"))
-    matched = spread_join(_identified(on_all_cores(rows)), repeated, ["digest"], "left")
+    matched = spread_join(_identified(scan_on_all_cores(rows)), repeated, ["digest"], "left")
     original = F.when(F.col("first").isNotNull() & ~F.col("key").eqNullSafe(F.col("first.key")), F.col("first"))
     records = matched.select(
         "id",
