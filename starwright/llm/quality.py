@@ -1,7 +1,7 @@
 """A quality classifier that can be read: a few weighted rules over statistics of the whole text.
 
-Statistics and rules are both column expressions, so scoring is a scan without Python or a shuffle, and Spark leaves
-out the statistics that no rule mentions.
+Statistics and rules are both column expressions, so scoring is a scan without Python, and Spark leaves out the
+statistics that no rule mentions. Only a small table in too few files to occupy every core is shuffled.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from starwright.functions.columns import ColumnOrName, computed_once, or_default
 from starwright.llm.columns import WORD, pack, unpack
 from starwright.llm.examples import agreed_labels, choose, keys_of, with_texts
 from starwright.llm.rules import RuleEnsemble, fit_rules
+from starwright.operators.sizing import scan_on_all_cores
 
 # Words are told apart within stretches of this many, since any long text repeats most of its words.
 STRETCH_WORDS = 100
@@ -46,7 +47,7 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, text: ColumnOrName = "te
 
     A null text scores as the empty one, whose statistics are all 0. An empty table gives an empty result.
     """
-    measured = with_statistics(pack(docs, text=or_default(text, "")))
+    measured = with_statistics(pack(scan_on_all_cores(docs), text=or_default(text, "")))
     return unpack(computed_once(measured, "score", model.probability()), quality_score="score")
 
 
