@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
 from starwright.llm.tasks import as_lists, offsets_of
 
 # In letters.
 STEM_LENGTHS = range(3, 9)
 
+_REST_OF_WORD = regex.compile(r"[\pL\pM\pN]*")
+
 
 class TermCounts(NamedTuple):
     """A sparse matrix: `count[i]` is how often `lexicon[term[i]]` occurs in text number `text[i]`."""
@@ -54,6 +58,26 @@ def without_overlap(terms: Iterable[str]) -> Iterator[str]:
             yield term
 
 
+def windows_of(texts: pa.Array, length: int) -> tuple[np.ndarray, pa.Array]:
+    """The number of the text that each window comes from, and windows that cover all of every text, in order.
+
+    A text of up to `length` characters is its own window. A longer one is dealt into equal windows of at most about
+    that length, which overlap by half and split no word.
+    """
+    by_text = [_windows(text, length) for text in texts.to_pylist()]
+    origins = np.repeat(np.arange(len(texts)), [len(windows) for windows in by_text])
+    return origins, pa.array([window for windows in by_text for window in windows], pa.string())
+
+
+def _windows(text: str, length: int) -> list[str]:
+    if len(text) <= length:
+        return [text]
+    halves, cuts = math.ceil(2 * len(text) / length), [0]
+    for half in range(1, halves + 1):
+        cuts.append(_REST_OF_WORD.match(text, max(half * len(text) // halves, cuts[-1])).end())
+    return [text[start:end] for start, end in zip(cuts, cuts[2:], strict=False)]
+
+
 def _terms_of(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The number of the token that each term comes from, and the terms."""
     by_token = pc.split_pattern_regex(pc.utf8_lower(tokens), r"[^\pL\pM\pN]+")

@@ -8,7 +8,7 @@ Sugiyama, "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -22,15 +22,14 @@ from pyspark.sql import functions as F
 from starwright.functions.columns import ColumnOrName, or_default
 from starwright.llm.examples import choose, keys_of, sigmoid, with_texts
 from starwright.llm.tasks import as_lists, in_python, offsets_of, prepare_workers, slices
-from starwright.llm.terms import count_terms, without_overlap
+from starwright.llm.terms import count_terms, windows_of, without_overlap
 from starwright.operators.sizing import scan_on_all_cores
 from starwright.storage.scratch import materialize_and_measure, scratch_scope
 
-# More occurrences of a term in one text add nothing.
-SATURATION = 7
-# Between these lengths in characters, a text holds more and more suspicious stems by chance. Further length excuses
-# nothing, so that abuse cannot be hidden by padding it.
-TYPICAL_LENGTH, GREAT_LENGTH = 2_000, 20_000
+# From this length in characters on, a text holds more and more suspicious stems by chance.
+TYPICAL_LENGTH = 2_000
+# A longer text is judged window by window, so that chance hits do not add up and more padding hides no more abuse.
+WINDOW_LENGTH = 20_000
 
 # A term must occur in so many confirmed texts, so much more than chance has it, with so high a G statistic.
 LEAST_TEXTS, LEAST_LIFT, LEAST_EVIDENCE = 3, 1.5, 8.0
@@ -61,9 +60,13 @@ class ToxicityModel:
     intercept: float
 
     def probability(self, texts: pa.Array) -> pa.Array:
-        """The score of each text. One without any term of the lexicon gives no grounds for a score above 0."""
-        features = _features(texts, self.lexicon)
-        return pa.array(sigmoid(self.intercept + features.times(self.weights)) * (np.bincount(features.text) > 1))
+        """The score of each text, which is that of its worst window."""
+        return pa.array(_worst_windows(texts, self._window_scores)[1])
+
+    def _window_scores(self, windows: pa.Array) -> np.ndarray:
+        """A window without any term of the lexicon gives no grounds for a score above 0."""
+        features = _features(windows, self.lexicon)
+        return sigmoid(self.intercept + features.times(self.weights)) * (np.bincount(features.text) > 1)
 
 
 def train_toxicity(
@@ -81,7 +84,8 @@ def train_toxicity(
 
     `prior` is the toxic share of `docs`. At most `max_confirmed` and `max_unlabelled` documents are sampled, Spark
     finds the `max_terms` terms that speak most for toxicity, and only their counts in the sample are fetched.
-    `penalty` is what a unit of weight costs, in missed confirmed documents.
+    `penalty` is what a unit of weight costs, in missed confirmed documents. A long document is represented by the
+    window in which those terms weigh most, since it is windows that the model will score.
 
     Null keys teach nothing, a repeated key counts once, and a null text is empty. With too few confirmed documents
     to single out any term, as for empty tables, every text scores 0.
@@ -104,7 +108,7 @@ def train_toxicity(
         lexicon, evidence = _telling_terms(examples, max_terms)
         if not len(lexicon) or not prior:
             return ToxicityModel(lexicon[:0], np.zeros(1), 0.0)
-        row_of = partial(_feature_rows, lexicon=lexicon)
+        row_of = partial(_feature_rows, lexicon=lexicon, evidence=evidence)
         rows = in_python(docs.sparkSession, row_of, F.col("text"), "array<struct<column: int, value: float>>")
         sample = examples.select("key", "confirmed", "unlabelled", rows.alias("row")).toArrow().sort_by("key")
     cells = pc.list_flatten(sample["row"]).flatten()
@@ -120,7 +124,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: ColumnOrName = "text") -> DataFrame:
     """Add `toxicity_score`, from 0 to 1, to every row, repeated or not. All of a text counts, however long it is.
 
-    A null or empty text scores 0. An empty table gives an empty result.
+    A text scores as the worst of the overlapping windows that cover it, so what matters is how densely its terms
+    lie. A null or empty text scores 0. An empty table gives an empty result.
     """
     score = in_python(docs.sparkSession, model.probability, F.make_valid_utf8(or_default(text, "")), "double")
     return scan_on_all_cores(docs).withColumn("toxicity_score", score)
@@ -188,15 +193,24 @@ def _features(texts: pa.Array, lexicon: pa.Array) -> Features:
     return Features(
         np.r_[counts.text, np.arange(len(texts))],
         np.r_[counts.term, np.full(len(texts), len(lexicon))],
-        np.r_[_strength(counts.count), -np.log1p(np.minimum(lengths, GREAT_LENGTH) / TYPICAL_LENGTH)],
+        np.r_[_strength(counts.count), -np.log1p(lengths / TYPICAL_LENGTH)],
     )
 
 
-def _feature_rows(texts: pa.Array, lexicon: pa.Array) -> pa.Array:
-    text, column, value = _features(texts, lexicon)
+def _worst_windows(texts: pa.Array, score: Callable[[pa.Array], np.ndarray]) -> tuple[pa.Array, np.ndarray]:
+    """The window of each text that has the highest `score`, and that score."""
+    origins, windows = windows_of(texts, WINDOW_LENGTH)
+    scores = np.concatenate([score(piece) for piece in slices(windows)])
+    worst = np.lexsort((-scores, origins))[offsets_of(np.bincount(origins))[:-1]]
+    return windows.take(worst), scores[worst]
+
+
+def _feature_rows(texts: pa.Array, lexicon: pa.Array, evidence: np.ndarray) -> pa.Array:
+    windows, _ = _worst_windows(texts, lambda piece: _features(piece, lexicon).times(np.r_[evidence, 0.0]))
+    text, column, value = _features(windows, lexicon)
     cells = pa.StructArray.from_arrays([column.astype(np.int32), value.astype(np.float32)], ["column", "value"])
     return as_lists(cells.take(np.argsort(text, kind="stable")), offsets_of(np.bincount(text)))
 
 
 def _strength(count: np.ndarray) -> np.ndarray:
-    return np.log2(1 + np.minimum(count, SATURATION))
+    return np.log2(1 + count)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from starwright.llm.quality import score_quality, train_quality_rules
 from starwright.llm.queries import quality_scores, toxicity_scores
 from starwright.llm.rules import fit_rules
 from starwright.llm.tables import DOCUMENTS, LABELS
-from starwright.llm.terms import without_overlap
+from starwright.llm.terms import windows_of, without_overlap
 from starwright.llm.toxicity import Features, minimise_risk, score_toxicity, train_toxicity
 from tests.llm.samples import assert_columns_survive, frame, junk, labelled_texts, prose, with_clashing_columns
 from tests.support.frames import plan_of, shuffles, tuples
@@ -115,6 +117,30 @@ def test_odd_rows_get_a_toxicity(spark, toxicity):
     assert score_toxicity(docs.limit(0), toxicity).collect() == []
 
 
+def test_windows_overlap_and_hold_every_word_whole():
+    words = [f"wo\u0308rd{n}" for n in range(500)]
+    origins, windows = windows_of(pa.array(["", "short", ",".join(words)]), 200)
+    empty, short, *parts = windows.to_pylist()
+    assert (empty, short, origins.tolist()) == ("", "short", [0, 1] + [2] * len(parts))
+    assert max(map(len, parts)) < 210
+    assert {pair for part in parts for pair in pairwise(part.strip(",").split(","))} == set(pairwise(words))
+
+
+def test_long_texts_are_toxic_by_density_and_not_by_chance_hits(spark, large_sample_dir):
+    docs, labels = DOCUMENTS.read(spark, large_sample_dir), LABELS.read(spark, large_sample_dir)
+    model = train_toxicity(docs, labels.where("toxic = 1"), prior=labels.agg(F.avg("toxic")).first()[0])
+    given = tuples(docs.join(labels, "doc_id").where("quality = 1"), "doc_id", "lang", "toxic", "text")
+    rows = []
+    for language in ("de", "fr"):
+        clean, abusive = ([text for _, *kind, text in given if kind == [language, toxic]] for toxic in (0, 1))
+        joined, abuse = "\n\n".join(clean * 10), max(abusive, key=len)
+        for length in (300_000, 1_000_000, 5_000_000):
+            rows.append((language, length, 0, joined[:length]))
+            rows.append((language, length, 1, f"{joined[: length // 2]} {abuse} {joined[length // 2 : length]}"))
+    scored = score_toxicity(frame(spark, rows, "lang string, length int, toxic int, text string"), model)
+    assert tuples(scored.where("int(toxicity_score >= 0.3) != toxic"), "lang", "length", "toxic") == []
+
+
 def test_without_examples_nothing_is_rejected(training, unseen):
     for docs in (training, training.limit(0)):
         scored = score_quality(unseen, train_quality_rules(docs, training.limit(0)))
