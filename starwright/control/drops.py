@@ -19,15 +19,15 @@ from starwright.functions.payloads import with_json_object
 from starwright.operators.actions import Counts
 from starwright.sources.folders import DropFolder, arrival_id, read_paths, source_path
 from starwright.sources.table import Table
-from starwright.storage.filesystem import Location
+from starwright.storage.filesystem import Location, checksums
 from starwright.storage.scratch import materialize
 from starwright.storage.warehouse import Transaction
 
 CSV, JSON_LINES = "csv", "json"
 LOADED, HIDDEN = "loaded", "not loaded: Spark reads no file whose name begins with _ or ."
 
-# A checksum needs the whole file in one task. Larger files are loaded all the same, but logged without one.
-LARGEST_HASHED_BYTES = 256 * 2**20
+# A file of up to this size is hashed as one value, many to a task. A larger one is streamed.
+WHOLE_FILE_BYTES = 256 * 2**20
 HEADER_BYTES = 2**20
 
 
@@ -94,13 +94,16 @@ class FileIntake:
         found = listing.join(known, "arrival_id", "left_anti").join(loaded, "path", "left").collect()
         entries = {file.path: file.asDict() | {"header": None} for file in found}
         tabular = [sender for sender, kind in self.formats.items() if kind == CSV]
-        if small := [file.path for file in found if file.bytes <= LARGEST_HASHED_BYTES]:
+        if small := [file.path for file in found if file.bytes <= WHOLE_FILE_BYTES]:
             header = F.when(folder.names()["sender"].isin(tabular), F.substring_index("content", "\n", 1))
             contents = read_paths(transaction.spark.read.format("binaryFile"), small)
             for file in contents.select("path", sha256("content").alias("sha256"), header.alias("header")).collect():
                 entries[file.path] |= file.asDict()
+        if large := [file.path for file in found if file.bytes > WHOLE_FILE_BYTES]:
+            for path, checksum in checksums(transaction.spark, large).items():
+                entries[path]["sha256"] = checksum
         for file in found:
-            if file.bytes > LARGEST_HASHED_BYTES and file.sender in tabular:
+            if file.bytes > WHOLE_FILE_BYTES and file.sender in tabular:
                 start = Location(transaction.spark, file.path).read_start(HEADER_BYTES)
                 entries[file.path]["header"] = start.partition(b"\n")[0].decode(errors="replace")
         return list(entries.values())

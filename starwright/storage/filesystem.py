@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+CHUNK_BYTES = 8 * 2**20
 
 _RENAMING = threading.Lock()
 
@@ -16,11 +23,34 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def checksums(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """The hex SHA-256 of files of any size, by absolute path. Each is streamed by a task of its own.
+
+    Tasks read through Arrow. A file in a store that Arrow cannot reach is streamed by `Location.sha256` instead.
+    """
+
+    def checksum(number: int) -> str | None:
+        digest = hashlib.sha256()
+        try:
+            files, path = FileSystem.from_uri(quote(paths[number], safe="/:@"))
+            with files.open_input_stream(path, compression=None) as file:
+                while chunk := file.read(CHUNK_BYTES):
+                    digest.update(chunk)
+        except (OSError, pa.ArrowException):
+            return None
+        return digest.hexdigest()
+
+    numbers = spark.range(0, len(paths), numPartitions=max(len(paths), 1))
+    found = numbers.select("id", F.udf(checksum, "string", useArrow=False)("id")).collect()
+    return {paths[number]: digest or Location(spark, paths[number]).sha256() for number, digest in found}
+
+
 class Location:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._named = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark.sparkContext._jvm
+        self._named = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._named(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -60,6 +90,14 @@ class Location:
         """The whole of a small UTF-8 file."""
         return self.read_start(2**31 - 1).decode()
 
+    def sha256(self) -> str:
+        """The hex SHA-256 of a file of any size."""
+        stream = self._files.open(self._path)
+        try:
+            return getattr(self._jvm, "org.apache.commons.codec.digest.DigestUtils").sha256Hex(stream)
+        finally:
+            stream.close()
+
     def write_new(self, content: str | bytes) -> None:
         """Create a small file, with any text in UTF-8; fails if it exists."""
         stream = self._files.create(self._path, False)

@@ -14,6 +14,7 @@ from starwright.control.intake import DELIVERY_LOG
 from starwright.control.project import Project
 from starwright.operators.actions import Counts
 from starwright.plans.setup import attach
+from starwright.storage.filesystem import CHUNK_BYTES, checksums
 from tests.support.awkward import digest
 from tests.support.faults import outage_when_publishing
 from tests.support.frames import tuples
@@ -65,8 +66,8 @@ def test_deliveries_are_taken_in_once_and_without_clear_identifiers(warehouse, t
     assert "example" not in stored and "test-salt" not in stored
 
 
-@pytest.mark.parametrize("hashed_bytes", [2**20, 0])
-def test_every_file_is_loaded_once_or_reported(warehouse, tmp_path, hashed_bytes):
+@pytest.mark.parametrize("whole_bytes", [2**20, 0])
+def test_every_file_is_loaded_once_or_reported(warehouse, tmp_path, whole_bytes):
     files = {
         "north/1/a.csv": '﻿note,extra,day\r\n" a, ""b""",x,2025-06-01\r\n"",x,2025-06-02\r\n,x,\r\n',
         "north/2/a.csv": 'day,note\n2025-06-03,"two\nlines"\nsoon,c\n2025-06-04,too,many\n',
@@ -82,7 +83,7 @@ def test_every_file_is_loaded_once_or_reported(warehouse, tmp_path, hashed_bytes
     layout = {"formats": {"north": "csv", "south": "json"}, "columns": {"day": "date", "note": "string"}}
     entry = {"kind": "files", "folder": str(tmp_path / "in"), "required": ["day"], **layout}
     (intake,) = Project({"sources": {}, "tables": {"stg_note": entry}}).loads.values()
-    with patch("starwright.control.drops.LARGEST_HASHED_BYTES", hashed_bytes):
+    with patch("starwright.control.drops.WHOLE_FILE_BYTES", whole_bytes):
         assert Procedure("intake", intake).run(warehouse, "pkg").counts == Counts(inserted=4)
         (tmp_path / "in/south/a.json").write_text("{}")
         assert Procedure("intake", intake).run(warehouse, "pkg").counts == Counts()
@@ -103,5 +104,19 @@ def test_every_file_is_loaded_once_or_reported(warehouse, tmp_path, hashed_bytes
     assert manifest.count() == len(files) + 1
     reported = tuples(manifest.where("status != 'loaded'"), "sender", "file_name")
     assert reported == [("north", "other.csv"), ("south", "_hidden.json"), ("south", "a.json"), ("stranger", "a.csv")]
-    checksum = sha256(files["north/2/a.csv"].encode()).hexdigest() if hashed_bytes else None
+    checksum = sha256(files["north/2/a.csv"].encode()).hexdigest()
     assert tuples(manifest.where("file_name = '2/a.csv'"), "sha256") == [(checksum,)]
+
+
+def test_tasks_hash_all_chunks_of_a_file_as_it_is_stored(spark, tmp_path):
+    file, content = tmp_path / "a 100%+#é.json.gz", b"x" * 2 * CHUNK_BYTES + b"end"
+    file.write_bytes(content)
+    with patch("starwright.storage.filesystem.Location.sha256", side_effect=AssertionError):
+        assert checksums(spark, [f"file:{file}"]) == {f"file:{file}": sha256(content).hexdigest()}
+
+
+def test_a_file_that_only_spark_can_reach_is_hashed(spark, tmp_path):
+    (tmp_path / "a.json").write_bytes(b"{}")
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.drops.link./in", tmp_path.as_uri())
+    path = "viewfs://drops/in/a.json"
+    assert checksums(spark, [path]) == {path: sha256(b"{}").hexdigest()}
