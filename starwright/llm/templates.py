@@ -50,7 +50,7 @@ def extract_main_text(
     within_article: Recurrence = Recurrence(8, 0.9, 0.95),
     use_marks: bool = True,
 ) -> DataFrame:
-    """Replace the column `html` by the main `text` and the number of `template_blocks` that were removed.
+    """Replace the column `html` by the main `text` and the number of `template_blocks` that only counting removed.
 
     Blocks are joined in page order by an empty line, with character references decoded and white space collapsed.
     Articles do quote one another, so more recurrence is asked within an `<article>` than around it. Counting cannot
@@ -67,9 +67,12 @@ def extract_main_text(
     parsed = pack(scan_on_all_cores(pages), host=host_of(url), blocks=blocks)
     parsed = materialize(parsed.withColumn("row", F.col("row").dropFields(html)), compression="zstd")
     templates = materialize(_templates(_subtree_counts(parsed), around_article, within_article))
-    own = F.filter("blocks", lambda block: ~or_default(F.array_contains("template", block["subtree"]), False))
-    cleared = spread_join(parsed, templates, ["host"], "left").withColumn("own", own)
-    # Blocks that are marked as furniture have no text, which the join skips.
+
+    def stays(block: Column) -> Column:
+        return block["text"].isNull() | ~or_default(F.array_contains("template", block["subtree"]), False)
+
+    cleared = spread_join(parsed, templates, ["host"], "left").withColumn("own", F.filter("blocks", stays))
+    # Blocks that are marked as furniture have no text, which the join skips. They stay, so as not to be counted.
     return unpack(cleared, text=F.array_join("own.text", "\n\n"), template_blocks=F.size("blocks") - F.size("own"))
 
 

@@ -92,6 +92,14 @@ def test_a_marked_article_loses_only_what_nearly_all_have(spark):
     assert [found[0], found[9]] == ["story 0\n\na common line", "story 9"]
 
 
+@pytest.mark.parametrize(("use_marks", "removed"), [(True, 1), (False, 3)])
+def test_template_blocks_leaves_out_what_the_marks_had_removed(spark, use_marks, removed):
+    page = "<nav>Menu</nav><article><p>story {}<div>Print this page</div></article><p>Imprint"
+    pages = frame(spark, [(n, "http://a.example", page.format(n)) for n in range(10)], PAGES.ddl)
+    result = extract_main_text(pages, use_marks=use_marks)
+    assert tuples(result, "text", "template_blocks") == [(f"story {n}", removed) for n in range(10)]
+
+
 def test_odd_rows(spark, either_size):
     long_text = "word " * 600_000 + "end"
     pages = [(None, None, None), (1, "no url", ""), *[(2, "http://a.example", "twice")] * 9, (3, "", long_text)]
@@ -110,6 +118,9 @@ def test_the_sample_pages_give_their_articles(spark, large_sample_dir):
     result = page_main_text(spark, large_sample_dir)
     expected = [(number, url, article(page), len(article(page))) for number, url, page in pages]
     assert tuples(result, "page_id", "url", "text", "n_chars") == expected
-    hosts = result.groupBy(host_of("url")).agg(F.count("*").alias("pages"), F.median("template_blocks"))
+    # Each of these pages marks its article, so counting has something to remove only when the marks are ignored.
+    assert result.where("template_blocks != 0").count() == 0
+    counted = extract_main_text(PAGES.read(spark, large_sample_dir), use_marks=False)
+    hosts = counted.groupBy(host_of("url")).agg(F.count("*").alias("pages"), F.median("template_blocks"))
     *_, removed_on_largest_host = hosts.orderBy(F.desc("pages")).first()
     assert removed_on_largest_host > 0
