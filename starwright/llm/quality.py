@@ -17,6 +17,8 @@ from starwright.operators.sizing import scan_on_all_cores
 
 # Words are told apart within stretches of this many, since any long text repeats most of its words.
 STRETCH_WORDS = 100
+# So many words in a row hardly recur by chance, however long the text is.
+PHRASE_WORDS = 8
 
 
 def train_quality_rules(
@@ -78,6 +80,7 @@ def with_statistics(rows: DataFrame) -> DataFrame:
         "stops_per_word": _ratio(_count_of(".。", "marks"), word_count),
         "commas_per_word": _ratio(_count_of(",;，、", "marks"), word_count),
         "exclamations_per_word": _ratio(_count_of("!?！？", "marks"), word_count),
+        "repeated_phrases": _repeated_phrases(words),
     }
     return parts.select(*rows.columns, *(value.cast("double").alias(name) for name, value in statistics.items()))
 
@@ -89,6 +92,13 @@ def _distinct_by_stretch(words: Column) -> Column:
     )
 
 
+def _repeated_phrases(words: Column) -> Column:
+    """The share of all runs of `PHRASE_WORDS` words that have occurred anywhere earlier in the text."""
+    count = F.size(words) - PHRASE_WORDS + 1
+    phrases = F.transform(F.sequence(F.lit(1), count), lambda start: F.xxhash64(F.slice(words, start, PHRASE_WORDS)))
+    return F.when(count > 0, 1 - F.size(F.array_distinct(phrases)) / count).otherwise(0)
+
+
 def _ends_a_sentence(line: Column) -> Column:
     return F.right(line, F.lit(3)).rlike(r"""[.!?。！？]["')”»]?\s*$""")
 

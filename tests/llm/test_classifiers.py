@@ -66,6 +66,18 @@ def test_quality_rules_carry_over_to_unseen_texts_in_a_plain_scan(unseen, rules)
     assert plan.count("regexp_extract_all") <= 1
 
 
+def test_a_long_passage_repeated_within_one_line_is_told_from_prose(spark):
+    def text(draw, is_good):
+        # Made-up junk: one passage of over 100 words again and again, as long as the good texts.
+        passages = [prose(draw, 30).replace("\n", " ") for _ in range(draw.randint(2, 8))]
+        return " ".join(passages if is_good else passages[:1] * len(passages))
+
+    docs = frame(spark, [(n, text(random.Random(n), n % 2), n % 2, 0) for n in range(300)], DDL)
+    model = train_quality_rules(docs, docs.where("doc_id < 200"))
+    scored = score_quality(docs.where("doc_id >= 200"), model)
+    assert scored.where("int(quality_score >= 0.3) != quality").count() == 0
+
+
 def test_toxicity_is_learned_without_clean_examples(unseen, toxicity):
     assert score_toxicity(unseen, toxicity).where("int(toxicity_score >= 0.3) != toxic").count() <= 5
 
