@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from starwright.functions.columns import ColumnOrName, or_default
 from starwright.llm.examples import choose, keys_of, sigmoid, with_texts
 from starwright.llm.tasks import as_lists, in_python, offsets_of, prepare_workers, slices
-from starwright.llm.terms import count_terms, windows_of, without_overlap
+from starwright.llm.terms import STEM_LENGTHS, count_terms, windows_of, without_overlap
 from starwright.operators.sizing import scan_on_all_cores
 from starwright.storage.scratch import materialize_and_measure, scratch_scope
 
@@ -157,7 +158,8 @@ def _telling_terms(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarra
     """The terms that are most surely commoner in confirmed texts than in all examples, and their G statistics.
 
     Of a word and its stems only the most telling is kept, and of equally telling ones the narrowest: a stem that was
-    seen in one insult alone says nothing about the harmless words that begin the same way.
+    seen in one insult alone says nothing about the harmless words that begin the same way. Only the terms that are kept
+    count towards the `limit`.
     """
     prepare_workers(examples.sparkSession)
     tallies = examples.select("text", "confirmed").mapInArrow(
@@ -173,9 +175,14 @@ def _telling_terms(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarra
     commoner = terms.where((F.col("texts") >= LEAST_TEXTS) & (found > LEAST_LIFT * expected))
     telling = commoner.where(evidence > LEAST_EVIDENCE).select("term", evidence.alias("evidence"))
     # A stem's `*` sorts before any letter or digit, so in descending order a term precedes its stems.
-    best = dict(telling.orderBy(F.desc("evidence"), F.desc("term")).take(limit))
-    lexicon = list(without_overlap(best))
-    return pa.array(lexicon, pa.string()), np.array([best[term] for term in lexicon])
+    ranked, wanted = telling.orderBy(F.desc("evidence"), F.desc("term")), limit
+    # One stem can displace any number of words, so no fixed number of candidates is sure to be enough.
+    while True:
+        wanted *= 1 + len(STEM_LENGTHS)
+        best = dict(ranked.take(wanted))
+        lexicon = list(islice(without_overlap(best), limit))
+        if len(lexicon) == limit or len(best) < wanted:
+            return pa.array(lexicon, pa.string()), np.array([best[term] for term in lexicon])
 
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

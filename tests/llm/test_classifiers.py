@@ -98,6 +98,17 @@ def test_a_harmless_word_that_begins_like_an_insult_is_left_alone(spark):
     assert verdicts == [("blorgish", True), ("blorgist", False)]
 
 
+def test_overlapping_terms_take_no_place_in_the_lexicon(spark):
+    # Made-up insults: the forms of the first, with their stems, all rank above the rarer two.
+    common = " ".join(f"grumf{letter}arianish" for letter in "abcdefgh")
+    insults, draw = [common, common, common, "blorgishness", "zöxelwartig", *[""] * 15], random.Random(5)
+    rows = [(n, prose(draw, 8) + f" {insults[n % 20]}" * 3, 1, int(n % 20 < 5)) for n in range(600)]
+    docs = frame(spark, rows, DDL)
+    model = train_toxicity(docs, docs.where("toxic = 1"), prior=0.25, max_terms=3)
+    assert sorted(model.lexicon.to_pylist()) == ["blorgishness", "grumf*", "zöxelwartig"]
+    assert score_toxicity(docs, model).where("int(toxicity_score >= 0.3) != toxic").count() == 0
+
+
 def test_training_holds_the_estimated_risk_at_zero_when_it_could_memorise():
     # Each of 20 confirmed texts has a feature of its own, and the 200 unlabelled ones share another.
     features = Features(np.arange(220), np.minimum(np.arange(220), 20), np.ones(220))
