@@ -43,6 +43,16 @@ def typed_hash(columns: Mapping[str, str], escaped: bool = False, whole_seconds:
     return row_hash(*(spelled(name, kind.lower()) for name, kind in columns.items()), escaped=escaped)
 
 
+def pack_hash(stored: Column, computed: Column) -> Column:
+    """An empty text in place of a hash that can be `computed` again. Any other hash, or a null, is kept."""
+    return F.when(stored == computed, "").otherwise(F.concat(F.lit("="), stored))
+
+
+def unpack_hash(packed: Column, computed: Column) -> Column:
+    """The hash that `pack_hash` was given."""
+    return F.when(packed == "", computed).otherwise(F.substr(packed, F.lit(2)))
+
+
 def leading_number(digest: ColumnOrName, hex_digits: int) -> Column:
     """The value of the first hex digits of a hash; at most 15 fit."""
     return F.conv(F.substring(digest, 1, hex_digits), 16, 10).cast("bigint")

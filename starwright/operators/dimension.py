@@ -16,6 +16,7 @@ from starwright.functions.hashing import row_hash
 from starwright.functions.times import OPEN_END, moment
 from starwright.operators.actions import ACTION, INSERT, UPDATE, Counts
 from starwright.operators.keys import UNKNOWN_KEY, allocate_keys, unknown_value, with_unknown_member
+from starwright.operators.sizing import fits_broadcast
 from starwright.operators.skew import spread_join
 from starwright.operators.specs import (
     CURRENT,
@@ -106,7 +107,8 @@ def merge_dimension(
             F.when(F.col("overwrite"), type1_edit(spec, moment(at))).alias("type1_edit"),
             F.when(F.col("expire"), moment(at)).alias("expiry"),
         )
-        dimension = apply_edits(dimension.join(edits, spec.key, "left"), spec)
+        table = spec.table if fits_broadcast(edits) else spec.table.hashed_by(spec.hashes)
+        dimension = apply_edits(table.unpack(table.pack(dimension).join(edits, spec.key, "left")), spec)
     if counts["inserted"]:
         versions = allocate_keys(changes.where(inserted), spec.key, last_key, row_hash(NK_HASH, spec.key))
         dimension = dimension.unionByName(spec.table.conform(open_versions(versions, moment(at))))

@@ -11,7 +11,8 @@ from starwright.functions.columns import first_label
 from starwright.functions.times import moment
 from starwright.operators.actions import ACTION, INSERT, UPDATE
 from starwright.operators.keys import fill_keys, last_key
-from starwright.operators.sizing import fits_broadcast
+from starwright.operators.sieve import sieve
+from starwright.operators.sizing import dwarfs, fits_broadcast
 from starwright.operators.skew import spread_join
 from starwright.operators.specs import LOADED, NK_HASH, UPDATE_HASH, UPDATED, FactSpec
 
@@ -19,9 +20,12 @@ FORMER_PARTITION = "former_partition"
 
 
 def named_rows(fact: DataFrame, source: DataFrame) -> DataFrame:
-    """At least the rows of `fact` that `source` names. If it can be broadcast, the others go before any shuffle."""
-    is_worthwhile = fits_broadcast(source) and not fits_broadcast(fact)
-    return fact.join(source.select(NK_HASH), NK_HASH, "left_semi") if is_worthwhile else fact
+    """At least the rows of `fact` that `source` names. If it names few, most others go before any shuffle."""
+    if fits_broadcast(fact):
+        return fact
+    if fits_broadcast(source):
+        return fact.join(source.select(NK_HASH), NK_HASH, "left_semi")
+    return sieve(fact, source, [NK_HASH])[0] if dwarfs(fact, source) else fact
 
 
 def plan_fact_changes(fact: DataFrame, source: DataFrame, spec: FactSpec, at: datetime) -> DataFrame:

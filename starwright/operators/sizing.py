@@ -11,6 +11,7 @@ SMALL_INPUT_SETTING = "spark.starwright.smallInputBytes"
 DEFAULT_SMALL_INPUT = "1m"
 
 LEAST_BYTES_TO_DEAL = 256 * 2**10
+MANY_TIMES = 8
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -23,6 +24,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= _byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "10m")
 
 
+def dwarfs(rows: DataFrame, other: DataFrame) -> bool:
+    """Whether the rows come from many times more data than the `other` ones."""
+    return _input_bytes(rows) > MANY_TIMES * _input_bytes(other)
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal the rows out before costly parsing if there is too little input for the scan to occupy every core."""
     return rows.repartition(_cores(rows)) if _may_leave_cores_idle(rows) else rows

@@ -57,6 +57,11 @@ class CoreSpec:
             for name, columns in self.hashed.items()
         }
 
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """Give the columns that are hashed their declared types."""
+        kinds = {name: kind for columns in self.hashed.values() for name, kind in columns.items()}
+        return rows.withColumns({name: F.col(name).cast(kind) for name, kind in kinds.items()})
+
     def with_hashes(self, rows: DataFrame) -> DataFrame:
         """Attach the hash columns to conformed source rows."""
         return rows.withColumns(self.hashes())
@@ -115,4 +120,5 @@ class FactSpec(CoreSpec):
         """The stored table: one row per natural key."""
         columns = {self.key: "bigint", **self.natural_key, **self.values, UPDATE_HASH: "string", **LINEAGE_COLUMNS}
         month, key_range = f"trunc(date(`{self.months_of}`), 'month')", f"`{self.key}` div {KEYS_PER_PARTITION}"
-        return Table(f"core/{self.name}", **columns).partitioned(month if self.months_of else key_range)
+        table = Table(f"core/{self.name}", **columns).hashed_by(self.hashes)
+        return table.partitioned(month if self.months_of else key_range)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import typed_columns
+from starwright.functions.hashing import pack_hash, unpack_hash
 
 BATCH_BYTES = 256 * 2**30
 
@@ -20,6 +21,7 @@ class Table:
         self.path = path
         self.columns = columns
         self.partition: str | None = None
+        self.hashes: Callable[[], Mapping[str, Column]] = dict
 
     def __repr__(self) -> str:
         return f"Table({self.path!r})"
@@ -51,9 +53,28 @@ class Table:
     def partitioned(self, expression: str) -> Table:
         """The same table, stored in one folder per value of a SQL expression that gives a date or a number."""
         table = self.at(self.path)
-        table.partition = expression
+        table.partition, table.hashes = expression, self.hashes
         return table
 
+    def hashed_by(self, hashes: Callable[[], Mapping[str, Column]]) -> Table:
+        """The same table, knowing how its hash columns follow from the others."""
+        table = self.at(self.path)
+        table.partition, table.hashes = self.partition, hashes
+        return table
+
+    def pack(self, rows: DataFrame) -> DataFrame:
+        """Blank the hashes that are absent or follow from their row, whose columns must have the declared types.
+
+        Hashes do not compress in a shuffle, where they would outweigh all other columns.
+        """
+        hashes = self.hashes()
+        present = {name: pack_hash(F.col(name), value) for name, value in hashes.items() if name in rows.columns}
+        return rows.withColumns(dict.fromkeys(hashes, F.lit("")) | present)
+
+    def unpack(self, rows: DataFrame) -> DataFrame:
+        """Give packed rows their hashes back."""
+        return rows.withColumns({name: unpack_hash(F.col(name), value) for name, value in self.hashes().items()})
+
     @property
     def partition_label(self) -> Column:
         """The name of a row's partition; empty in a table without partitions."""

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwright.storage.scratch import parquet_codec
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -35,7 +37,8 @@ class Buckets:
         """
         folder = f"{stem}-in-{self.count}-buckets-by-{self.column}"
         with _table_name(rows.sparkSession) as name:
-            rows.write.bucketBy(self.count, self.column).saveAsTable(name, format="parquet", path=folder)
+            writer = rows.write.bucketBy(self.count, self.column)
+            writer.saveAsTable(name, format="parquet", path=folder, compression=parquet_codec(rows.sparkSession))
         return folder
 
     def read(self, spark: SparkSession, ddl: str, folder: str) -> DataFrame:

@@ -15,6 +15,8 @@ from starwright.operators.dedup import latest
 from starwright.operators.dimension import merge_dimension, new_dimension
 from starwright.operators.fact import FORMER_PARTITION, plan_fact_changes
 from starwright.operators.keys import fill_keys, last_key
+from starwright.operators.sieve import sieve
+from starwright.operators.sizing import dwarfs, is_small
 from starwright.operators.skew import spread_join
 from starwright.operators.specs import NK_HASH, UPDATED, DimensionSpec, FactSpec
 from starwright.operators.staging import upsert
@@ -34,6 +36,8 @@ def newer_than_applied(snapshot: Snapshot, applied: Table, changes: DataFrame, k
         return changes
     (oldest,) = changes.agg(F.min(CHANGE_ID)).first()
     recent = snapshot.read(applied).where(F.col(CHANGE_ID) >= oldest)
+    if dwarfs(recent, changes) and not is_small(recent):
+        recent, _ = sieve(recent, changes, key)
     newest = materialize(recent.groupBy(*key).agg(F.max(CHANGE_ID).alias("_applied")))
     compared = spread_join(changes, newest, key, "left")
     return compared.where(F.col("_applied").isNull() | (F.col(CHANGE_ID) > F.col("_applied"))).select(*changes.columns)
@@ -72,11 +76,12 @@ def load_fact(
 ) -> Counts:
     """Merge one hashed row per natural key into a fact, rewriting only the partitions in which something changes.
 
-    `derive` adds the dimension keys, to the changed rows alone. The source should be stored, so that its size is
-    known: if it is small, no part of the fact is shuffled.
+    `derive` adds the dimension keys, to the changed rows alone; it sees them packed and must leave the hashed values
+    as they are. The source should be stored, so that its size is known: if it is small, the fact is not shuffled.
     """
     fact, seen, action = transaction.read(spec.table), Observation(), F.col(ACTION)
-    planned = derive(plan_fact_changes(fact, source, spec, at)).observe(
+    packed = spec.table.pack(spec.typed(plan_fact_changes(fact, source, spec, at)))
+    planned = derive(packed).observe(
         seen,
         F.count_if(action == INSERT).alias(INSERT),
         F.count_if(action == UPDATE).alias(UPDATE),
@@ -90,7 +95,7 @@ def load_fact(
     if counts != Counts():
         # A partition by key is not known before the row has its key.
         touched = {*seen.get["left"], *seen.get["entered"]} if spec.months_of else None
-        transaction.amend(spec.table, changes.where(action == UPDATE).select(spec.key), changes, touched)
+        transaction.amend_packed(spec.table, changes.where(action == UPDATE).select(spec.key), changes, touched)
     return counts
 
 

@@ -34,6 +34,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The codec that the session asks for, or else Zstandard, which unlike Snappy halves hex hashes."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Delete what `materialize` writes within the block as soon as the block ends.
@@ -58,7 +63,7 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path, compression=compression)
+    rows.write.parquet(path, compression=compression or parquet_codec(spark))
     folder, scope = Location(spark, path), _written_in_scope.get()
     if scope is None:
         folder.remove_at_exit()

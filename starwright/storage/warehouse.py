@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starwright.operators.sieve import sieve
+from starwright.operators.sizing import dwarfs, fits_broadcast
 from starwright.sources.table import Table
 from starwright.storage.buckets import Buckets
 from starwright.storage.filesystem import Location
-from starwright.storage.scratch import scratch_scope
+from starwright.storage.scratch import parquet_codec, scratch_scope
 
 PARTITION = "partition"
 
@@ -125,7 +127,7 @@ class Transaction(Snapshot):
 
     def replace_partitions(self, table: Table, rows: DataFrame, emptied: Collection[str] = ()) -> int:
         """Replace the partitions that `rows` fall into or `emptied` names. The others keep their files."""
-        return self._write_partitions(table, _gathered(table, rows), emptied)
+        return self._write_partitions(table, _gathered(table, table.pack(table.conform(rows))), emptied)
 
     def amend(
         self, table: Table, replaced: DataFrame, rows: DataFrame, partitions: Collection[str] | None = None
@@ -133,21 +135,30 @@ class Transaction(Snapshot):
         """Take out the rows whose key is in `replaced`, and put in `rows`. Both should be stored.
 
         Only the `partitions` that lose or gain a row are rewritten; they are looked up unless the caller knows them.
-        If the keys are few enough to broadcast, the rows that stay are not shuffled. A table that does not lie in
+        If the keys are few beside the table, hardly any row that stays is shuffled. A table that does not lie in
         partitions yet is put into them, and a bucketed one stays so.
         """
+        self.amend_packed(table, replaced, table.pack(table.conform(rows)), partitions)
+
+    def amend_packed(
+        self, table: Table, replaced: DataFrame, packed: DataFrame, partitions: Collection[str] | None = None
+    ) -> None:
+        """Like `amend`, for rows from `Table.pack`."""
         key, label, folders = replaced.columns, table.partition_label, self.folders(table)
-        staying = self.read(table).join(replaced, key, "left_anti")
+        staying, rows = self.read(table).join(replaced, key, "left_anti"), table.unpack(packed)
         if buckets := Buckets.of(folders):
             self.replace_bucketed(table, buckets.gather(staying).unionByName(buckets.gather(rows), True), buckets)
-        elif not table.partition or not folders or not all(map(_partition_of, folders)):
+        elif not table.partition:
             self.replace(table, table.conform(staying).union(table.conform(rows)))
+        elif not folders or not all(map(_partition_of, folders)):
+            whole = _packed_without(table, self.read(table), replaced).union(table.conform(packed))
+            self._write_partitions(table, _gathered(table, whole), set(map(_partition_of, folders)))
         else:
             if partitions is None:
                 labels = self.read(table).join(replaced, key, "left_semi").select(label).union(rows.select(label))
                 partitions = [name for (name,) in labels.distinct().collect()]
-            staying = table.conform(self.read(table, partitions).join(replaced, key, "left_anti"))
-            labelled = staying.withColumn(PARTITION, label).union(_gathered(table, rows))
+            staying = _packed_without(table, self.read(table, partitions), replaced)
+            labelled = staying.withColumn(PARTITION, label).union(_gathered(table, packed))
             self._write_partitions(table, labelled, partitions)
 
     def consolidate(self, table: Table, rows: DataFrame | None) -> None:
@@ -212,9 +223,10 @@ class Transaction(Snapshot):
                 bookmarks[name] = value
         return Snapshot(self.spark, newest.version + 1, tables, bookmarks)
 
-    def _write_partitions(self, table: Table, labelled: DataFrame, emptied: Collection[str]) -> int:
+    def _write_partitions(self, table: Table, packed: DataFrame, emptied: Collection[str]) -> int:
         folder = self._new_folder(table)
-        row_count = _write(labelled, folder, partitionBy=PARTITION)
+        # The writer would sort by partition anyway, but with the hashes in the rows.
+        row_count = _write(table.unpack(packed.sortWithinPartitions(PARTITION)), folder, partitionBy=PARTITION)
         written = [f"{folder}/{name}" for name in Location(self.spark, folder).names() if name.startswith(PARTITION)]
         replaced = {*emptied, *map(_partition_of, written)}
         self.point(table, [old for old in self.folders(table) if _partition_of(old) not in replaced] + sorted(written))
@@ -307,10 +319,28 @@ class Warehouse:
 
 def _write(rows: DataFrame, folder: str, file_format: str = "parquet", **options: str) -> int:
     written = Observation()
+    if file_format == "parquet":
+        options.setdefault("compression", parquet_codec(rows.sparkSession))
     rows.observe(written, F.count("*").alias("rows")).write.save(folder, file_format, **options)
     return written.get["rows"]
 
 
+def _packed_without(table: Table, rows: DataFrame, replaced: DataFrame) -> DataFrame:
+    key = replaced.columns
+    if fits_broadcast(replaced) or table.hashes().keys() & key:
+        return table.pack(table.conform(rows.join(replaced, key, "left_anti")))
+
+    def unmatched(candidates: DataFrame) -> DataFrame:
+        # Spark would move an anti join ahead of the packing, and so shuffle the hashes after all.
+        marked = table.pack(candidates).join(replaced.distinct().withColumn("_replaced", F.lit(True)), key, "left")
+        return table.conform(marked.where(F.col("_replaced").isNull()))
+
+    if not dwarfs(rows, replaced):
+        return unmatched(rows)
+    candidates, others = sieve(rows, replaced, key)
+    return table.pack(others).union(unmatched(candidates))
+
+
 def _gathered(table: Table, rows: DataFrame) -> DataFrame:
     # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
     return table.conform(rows).withColumn(PARTITION, table.partition_label).hint("rebalance", PARTITION)
