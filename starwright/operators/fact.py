@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import first_label
+from starwright.functions.hashing import pack_hash, unpack_hash
 from starwright.functions.times import moment
 from starwright.operators.actions import ACTION, INSERT, UPDATE
 from starwright.operators.keys import fill_keys, last_key
@@ -31,11 +33,15 @@ def named_rows(fact: DataFrame, source: DataFrame) -> DataFrame:
 def plan_fact_changes(fact: DataFrame, source: DataFrame, spec: FactSpec, at: datetime) -> DataFrame:
     """One row per stored row to UPDATE and per line to INSERT, as a load at time `at` would leave it.
 
-    `source` has one hashed row per natural key. The surrogate key and the `former_partition` are the stored row's,
-    null for an insert. Of the fact, only keys and hashes are read, and a source that is already partitioned by
-    `nk_hash` is not shuffled again.
+    `source` has one row per natural key. The surrogate key and the `former_partition` are the stored row's, null
+    for an insert. A source that comes hashed is joined on its `nk_hash`, so a side that is already partitioned by
+    that is not shuffled again. Otherwise neither side takes its hashes through the shuffle.
     """
-    kept = F.struct(UPDATE_HASH, LOADED, *spec.natural_key).alias("old")
+    fields, join = [UPDATE_HASH, LOADED, *spec.natural_key], None
+    if NK_HASH not in source.columns:
+        source, join = spec.with_hashes(spec.typed(source)), partial(_join_packed, spec)
+        fields += spec.hashed[UPDATE_HASH]
+    kept = F.struct(*dict.fromkeys(fields)).alias("old")
     partition = spec.table.partition_label.alias(FORMER_PARTITION)
     stored = named_rows(fact, source).select(NK_HASH, spec.key, kept, partition)
     old = F.col("old")
@@ -45,7 +51,7 @@ def plan_fact_changes(fact: DataFrame, source: DataFrame, spec: FactSpec, at: da
         UPDATED: moment(at),
         LOADED: F.coalesce(old[LOADED], moment(at)),
     }
-    pairs = spread_join(stored, source, [NK_HASH], "right")
+    pairs = spread_join(stored, source, [NK_HASH], "right", join=join)
     return pairs.withColumns(planned).where(F.col(ACTION).isNotNull()).drop("old")
 
 
@@ -54,3 +60,17 @@ def merge_fact(fact: DataFrame, source: DataFrame, spec: FactSpec, at: datetime)
     planned = plan_fact_changes(fact, source, spec, at).select(*spec.table.columns, ACTION)
     changes = fill_keys(planned, spec.key, last_key(fact, spec.key))
     return changes.unionByName(fact.join(changes.select(spec.key), spec.key, "left_anti"), allowMissingColumns=True)
+
+
+def _join_packed(spec: FactSpec, stored: DataFrame, source: DataFrame, key: list[str], how: str) -> DataFrame:
+    """Join on the stored `nk_hash`, which like the other hashes is computed where it is needed rather than moved."""
+    old, of_old, of_new = F.col("old"), spec.hashes("old."), spec.hashes()
+    packed = {
+        "_stored_hash": pack_hash(F.col(NK_HASH), of_old[NK_HASH]),
+        "old": old.withField(UPDATE_HASH, pack_hash(old[UPDATE_HASH], of_old[UPDATE_HASH])),
+    }
+    left, right = stored.withColumns(packed).drop(NK_HASH), source.drop(*of_new)
+    same_line = unpack_hash(F.col("_stored_hash"), of_old[NK_HASH]) == of_new[NK_HASH]
+    pairs = left.join(right, [same_line, *(left[name] == right[name] for name in key if name != NK_HASH)], how)
+    unpacked = old.withField(UPDATE_HASH, unpack_hash(old[UPDATE_HASH], of_old[UPDATE_HASH]))
+    return pairs.withColumns({**of_new, "old": unpacked}).drop("_stored_hash")

@@ -104,21 +104,23 @@ def spread_join(
     key: Sequence[str],
     how: str = "inner",
     probe: DataFrame | KeySample | None = None,
+    join: Callable[[DataFrame, DataFrame, list[str], str], DataFrame] | None = None,
 ) -> DataFrame:
     """A join of any type that stays balanced when keys of `left` are hot.
 
     Rows of a hot key are salted and only that key's rows of `right` are repeated per salt. A join that Spark
     can do by broadcast needs neither. If `left` is costly to compute, pass the table it
     derives from as `probe` and the keys are counted there; right and full joins always count in `left`.
+    A `join` of the caller's takes the place of `DataFrame.join`.
     """
-    key, keeps_right = list(key), how in ("right", "full")
+    key, keeps_right, join = list(key), how in ("right", "full"), join or type(left).join
     if how != "full" and fits_broadcast(left if keeps_right else right):
-        return left.join(right, key, how)
+        return join(left, right, key, how)
     hot = find_hot_keys(left if probe is None or keeps_right else probe, key)
     if not hot:
-        return left.join(right, key, how)
+        return join(left, right, key, how)
     salted = hot.salt(left, "_salt").withColumn("_in_left", F.lit(True))
-    joined = salted.join(hot.repeat(right, "_salt"), [*key, "_salt"], how)
+    joined = join(salted, hot.repeat(right, "_salt"), [*key, "_salt"], how)
     if keeps_right:
         # A hot key does occur in `left`, so a copy that met nothing under its salt is not an unmatched row.
         joined = joined.where(F.col("_in_left") | ~hot.is_joinable)

@@ -50,10 +50,14 @@ class CoreSpec:
         """Each hash column and the columns that it covers."""
         return {NK_HASH: self.natural_key}
 
-    def hashes(self) -> dict[str, Column]:
-        """Each hash column as computed from a row's values."""
+    def hashes(self, prefix: str = "") -> dict[str, Column]:
+        """Each hash column as computed from a row's values, whose names may have a `prefix`."""
         return {
-            name: typed_hash(columns, self.escaped_hashes, self.hashes_whole_seconds and name != NK_HASH)
+            name: typed_hash(
+                {prefix + column: kind for column, kind in columns.items()},
+                self.escaped_hashes,
+                self.hashes_whole_seconds and name != NK_HASH,
+            )
             for name, columns in self.hashed.items()
         }
 

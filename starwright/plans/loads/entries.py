@@ -14,7 +14,7 @@ from starwright.functions.columns import all_present, money_total
 from starwright.functions.times import moment
 from starwright.operators.actions import ACTION, Counts
 from starwright.operators.constraints import ConstraintViolation, enforce, repeated_keys, unresolved_keys
-from starwright.operators.dedup import without_copies
+from starwright.operators.dedup import latest, without_copies
 from starwright.operators.dimension import change_actions, plan_changes
 from starwright.operators.fact import named_rows, plan_fact_changes
 from starwright.operators.keys import allocate_keys, last_key
@@ -53,11 +53,11 @@ def stage_entries(transaction: Transaction, feed: DataFrame) -> Counts:
 
 
 def take_staged_lines(transaction: Transaction) -> tuple[DataFrame, DataFrame]:
-    """What the fact has not seen yet: one hashed row per line, and the conformed changes that those come from."""
+    """What the fact has not seen yet: one row per line, and the conformed changes that those come from."""
     deliveries = len(transaction.unread_folders(STG_ENTRY, FACT_ENTRY.name))
     unread = transaction.take_unread(STG_ENTRY, FACT_ENTRY.name)
     staged = conform_lines(unread.withColumn("has_account", F.col("gl_string").isNotNull()))
-    return newest_hashed(staged) if deliveries > 1 else ENTRIES.with_hashes(staged), staged
+    return latest(staged, LINE_KEY, [CHANGE_ID]) if deliveries > 1 else staged, staged
 
 
 def load_lines(transaction: Transaction, lines: DataFrame, staged: DataFrame, at: datetime) -> Counts:
@@ -74,6 +74,7 @@ def load_feed(transaction: Transaction, feed: DataFrame, at: datetime) -> Counts
 
 def reconcile_lines(transaction: Transaction, lines: DataFrame, at: datetime) -> None:
     """Raise unless the fact holds each of the lines and what it wrote `at` this time is sound. Old faults may stay."""
+    lines = lines if NK_HASH in lines.columns else ENTRIES.with_hashes(lines)
     stored = named_rows(transaction.read(FACT_ENTRY), lines)
     written = transaction.written(FACT_ENTRY).where(F.col(UPDATED) == moment(at))
     version = F.xxhash64(NK_HASH, UPDATE_HASH).alias("version")

@@ -18,7 +18,7 @@ from starwright.operators.keys import fill_keys, last_key
 from starwright.operators.sieve import sieve
 from starwright.operators.sizing import dwarfs, is_small
 from starwright.operators.skew import spread_join
-from starwright.operators.specs import NK_HASH, UPDATED, DimensionSpec, FactSpec
+from starwright.operators.specs import NK_HASH, UPDATE_HASH, UPDATED, DimensionSpec, FactSpec
 from starwright.operators.staging import upsert
 from starwright.sources.schemas import CHANGE_ID
 from starwright.sources.table import Table
@@ -74,13 +74,16 @@ def load_fact(
     at: datetime,
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Counts:
-    """Merge one hashed row per natural key into a fact, rewriting only the partitions in which something changes.
+    """Merge one row per natural key, hashed or not, into a fact, rewriting only the partitions that change.
 
     `derive` adds the dimension keys, to the changed rows alone; it sees them packed and must leave the hashed values
     as they are. The source should be stored, so that its size is known: if it is small, the fact is not shuffled.
     """
     fact, seen, action = transaction.read(spec.table), Observation(), F.col(ACTION)
-    packed = spec.table.pack(spec.typed(plan_fact_changes(fact, source, spec, at)))
+    if NK_HASH not in source.columns and Buckets.of(transaction.folders(spec.table)):
+        source = spec.with_hashes(spec.typed(source))
+    compared = spec.typed(plan_fact_changes(fact, source, spec, at))
+    packed = spec.table.pack(compared if UPDATE_HASH in source.columns else compared.drop(UPDATE_HASH))
     planned = derive(packed).observe(
         seen,
         F.count_if(action == INSERT).alias(INSERT),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.actions import Counts
 from starwright.operators.fact import named_rows
-from starwright.operators.specs import NK_HASH
+from starwright.operators.specs import NK_HASH, UPDATE_HASH
 from starwright.plans.ledger import ENTRIES, FACT_ENTRY, LOAD_TIME
 from starwright.storage.loading import load_fact
 from starwright.storage.scratch import materialize
@@ -60,3 +60,29 @@ def test_tables_use_zstandard_unless_the_session_chooses(spark, warehouse, chose
         load(warehouse, ENTRIES.with_hashes(lines(spark, 4)))
     (path,) = warehouse.read(FACT_ENTRY).inputFiles()
     assert pq.read_metadata(path).row_group(0).column(0).compression == codec
+
+
+def test_a_load_and_its_rerun_shuffle_no_hashes(spark, warehouse):
+    load(warehouse, ENTRIES.with_hashes(lines(spark)))
+    with settings(spark, NO_BROADCAST), shuffled_bytes(spark) as sizes:
+        assert [load(warehouse, lines(spark, amount=2)) for _ in range(2)] == [Counts(updated=LINES), Counts()]
+    assert 0 < max(sizes) < HASH_BYTES * LINES
+
+
+def test_lines_are_matched_on_the_stored_hashes_whatever_their_row_holds(spark, warehouse, either_size):
+    load(warehouse, lines(spark, 4))
+    line = F.col("line_no")
+    edits = {
+        "journal_no": F.when(line == 0, "edited").otherwise(F.col("journal_no")),
+        UPDATE_HASH: F.when(line == 0, "stale").otherwise(F.col(UPDATE_HASH)),
+        NK_HASH: F.when(line == 1, F.upper(NK_HASH)).otherwise(F.col(NK_HASH)),
+        "amount": F.when(line == 2, 9).otherwise(F.col("amount")),
+    }
+    columns = ("line_no", NK_HASH, UPDATE_HASH, "journal_no", "amount")
+    first, second, third, fourth = tuples(warehouse.read(FACT_ENTRY), *columns)
+    copies = warehouse.read(FACT_ENTRY).withColumns(edits).join(spark.range(40), (line == 0) | (F.col("id") == 0))
+    with warehouse.transaction() as transaction:
+        transaction.replace(FACT_ENTRY, copies.withColumn(ENTRIES.key, F.col(ENTRIES.key) + 4 * F.col("id")))
+    assert load(warehouse, lines(spark, 4)) == Counts(inserted=1, updated=40)
+    expected = [*[(*first[:3], "edited", 1)] * 40, second, (1, second[1].upper(), *second[2:]), (*third[:4], 9), fourth]
+    assert tuples(warehouse.read(FACT_ENTRY), *columns) == sorted(expected)
