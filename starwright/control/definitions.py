@@ -13,7 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import all_present, typed_columns
+from starwright.functions.columns import ColumnOrName, all_present, typed_columns
+from starwright.functions.hashing import typed_text
 from starwright.functions.times import moment
 from starwright.operators.actions import Counts
 from starwright.operators.constraints import enforce, enforce_foreign_keys, repeated_keys
@@ -118,7 +119,9 @@ class FactLoad:
         looked_up = [reference.key for reference in self.references]
         supplied = {name: kind for name, kind in {**spec.natural_key, **spec.values}.items() if name not in looked_up}
         required = [*spec.natural_key, *spec.hashed[UPDATE_HASH]]
-        rows = _hashed(self.source(transaction), supplied, spec, required)
+        # Hashes repeat where their texts do, and those are much shorter to shuffle.
+        key_text = typed_text(spec.natural_key, spec.escaped_hashes).alias("key_text")
+        rows = _checked(typed_columns(self.source(transaction), supplied), [key_text], required)
 
         def with_keys(changes: DataFrame) -> DataFrame:
             for reference in self.references:
@@ -147,8 +150,9 @@ def _hashed(source: DataFrame, columns: Mapping[str, str], spec: CoreSpec, requi
     return _checked(spec.with_hashes(typed_columns(source, columns)), [NK_HASH], required)
 
 
-def _checked(source: DataFrame, key: Iterable[str], required: Iterable[str]) -> DataFrame:
+def _checked(source: DataFrame, key: Iterable[ColumnOrName], required: Iterable[str]) -> DataFrame:
     """The transformation's result, computed once, so that the rows that are checked are the rows that are loaded."""
     rows = materialize(source)
-    enforce({REPEATED_KEYS: repeated_keys(rows, list(key)), MISSING_VALUES: rows.where(~all_present(required))})
+    keys = rows.select(*key)
+    enforce({REPEATED_KEYS: repeated_keys(keys, keys.columns), MISSING_VALUES: rows.where(~all_present(required))})
     return rows

@@ -25,14 +25,23 @@ def row_hash(*values: ColumnOrName, escaped: bool = False) -> Column:
     `('a', 'b|c')` and `(null, 'a')` with `('a', null)`. It is the default because stored warehouses hold
     such hashes. With `escaped`, different values always give different text; new tables should use it.
     """
+    return sha256(_joined(*values, escaped=escaped))
+
+
+def _joined(*values: ColumnOrName, escaped: bool) -> Column:
     texts = [as_column(value).cast("string") for value in values]
     if escaped:
         texts = [or_default(F.regexp_replace(text, r"[\\|]", r"\\$0"), r"\N") for text in texts]
-    return sha256(F.concat_ws(SEPARATOR, *texts))
+    return F.concat_ws(SEPARATOR, *texts)
 
 
 def typed_hash(columns: Mapping[str, str], escaped: bool = False, whole_seconds: bool = False) -> Column:
     """The row hash of declared columns (name to type). Only with `whole_seconds` do fractions of a second not count."""
+    return sha256(typed_text(columns, escaped, whole_seconds))
+
+
+def typed_text(columns: Mapping[str, str], escaped: bool = False, whole_seconds: bool = False) -> Column:
+    """The text that `typed_hash` hashes."""
 
     def spelled(name: str, kind: str) -> ColumnOrName:
         if whole_seconds and kind.startswith("timestamp"):
@@ -40,7 +49,7 @@ def typed_hash(columns: Mapping[str, str], escaped: bool = False, whole_seconds:
         # The text of an instant depends on the session's time zone, and repeats when the clocks go back.
         return F.unix_micros(name) if kind in ("timestamp", "timestamp_ltz") else name
 
-    return row_hash(*(spelled(name, kind.lower()) for name, kind in columns.items()), escaped=escaped)
+    return _joined(*(spelled(name, kind.lower()) for name, kind in columns.items()), escaped=escaped)
 
 
 def pack_hash(stored: Column, computed: Column) -> Column:

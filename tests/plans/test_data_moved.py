@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.control.definitions import FactLoad
 from starwright.operators.actions import Counts
+from starwright.operators.constraints import wrong_hashes
 from starwright.operators.fact import named_rows
 from starwright.operators.specs import NK_HASH, UPDATE_HASH
 from starwright.plans.ledger import ENTRIES, FACT_ENTRY, LOAD_TIME
@@ -86,3 +88,10 @@ def test_lines_are_matched_on_the_stored_hashes_whatever_their_row_holds(spark,
     assert load(warehouse, lines(spark, 4)) == Counts(inserted=1, updated=40)
     expected = [*[(*first[:3], "edited", 1)] * 40, second, (1, second[1].upper(), *second[2:]), (*third[:4], 9), fourth]
     assert tuples(warehouse.read(FACT_ENTRY), *columns) == sorted(expected)
+
+
+def test_a_declared_fact_is_checked_and_loaded_without_shuffling_hashes(spark, warehouse):
+    with settings(spark, NO_BROADCAST), shuffled_bytes(spark) as sizes, warehouse.transaction() as transaction:
+        assert FactLoad(ENTRIES, lambda snapshot: lines(spark))(transaction, LOAD_TIME) == Counts(inserted=LINES)
+    assert 0 < max(sizes) < HASH_BYTES * LINES
+    assert wrong_hashes(warehouse.read(FACT_ENTRY), ENTRIES).isEmpty()
