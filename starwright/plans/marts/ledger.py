@@ -68,12 +68,18 @@ def with_account_attributes(lines: DataFrame, dimension: DataFrame, *attributes:
 def ledger_monthly(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """Debits and credits per month by the account type and cost center that held when each line was posted."""
     lines = fact.select(posted_month(), "account_key", "journal_no", "amount")
-    amount = F.col("amount")
+    cell, amount = ["month", "account_type", "cost_center"], F.col("amount")
+    # Counting journals shuffles a row for each. Kept apart from those, the amounts add up before the shuffle.
+    halves = F.array(
+        record(is_line=F.lit(True), journal_no=F.lit(None), amount=amount),
+        record(is_line=F.lit(False), journal_no="journal_no", amount=F.lit(None)),
+    )
     return (
         with_account_attributes(lines, dimension, "account_type", "cost_center")
-        .groupBy("month", "account_type", "cost_center")
+        .select(*cell, F.inline(halves))
+        .groupBy(*cell)
         .agg(
-            F.count("*").alias("line_count"),
+            F.count_if("is_line").alias("line_count"),
             F.count_distinct("journal_no").alias("journal_count"),
             money_total(F.when(amount > 0, amount)).alias("debit"),
             money_total(F.when(amount < 0, -amount)).alias("credit"),

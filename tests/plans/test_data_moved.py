@@ -12,6 +12,7 @@ from starwright.operators.constraints import wrong_hashes
 from starwright.operators.fact import named_rows
 from starwright.operators.specs import NK_HASH, UPDATE_HASH
 from starwright.plans.ledger import ENTRIES, FACT_ENTRY, LOAD_TIME
+from starwright.plans.marts.ledger import ledger_monthly
 from starwright.storage.loading import load_fact
 from starwright.storage.scratch import materialize
 from tests.support.frames import tuples
@@ -95,3 +96,15 @@ def test_a_declared_fact_is_checked_and_loaded_without_shuffling_hashes(spark, w
         assert FactLoad(ENTRIES, lambda snapshot: lines(spark))(transaction, LOAD_TIME) == Counts(inserted=LINES)
     assert 0 < max(sizes) < HASH_BYTES * LINES
     assert wrong_hashes(warehouse.read(FACT_ENTRY), ENTRIES).isEmpty()
+
+
+def test_the_ledger_mart_adds_amounts_up_before_it_shuffles(spark):
+    accounts = spark.range(1).selectExpr("-1L AS account_key", "'Asset' AS account_type", "7 AS cost_center")
+    moved = []
+    for amount in ("0", "hash(id)"):
+        fact = lines(spark, amount=amount)
+        with shuffled_bytes(spark) as sizes:
+            cells = tuples(ledger_monthly(fact, accounts))
+        assert [(*cell[3:5], cell[-1]) for cell in cells] == [(LINES, LINES // 4, fact.agg(F.sum("amount")).first()[0])]
+        moved.append(sum(sizes))
+    assert moved[1] < 1.1 * moved[0]
