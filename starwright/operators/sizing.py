@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Inputs up to this size are quick even for a single task.
 SMALL_INPUT_SETTING = "spark.starwright.smallInputBytes"
@@ -13,6 +14,11 @@ DEFAULT_SMALL_INPUT = "1m"
 LEAST_BYTES_TO_DEAL = 256 * 2**10
 MANY_TIMES = 8
 
+# Spark holds compressed files against its broadcast threshold; their values are about this many times larger.
+COMPRESSION_RATIO = 5
+# A hash table takes several times the bytes of its values, and a query may build a few at once.
+HEAP_PER_BROADCAST_BYTE = 40
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows come from so little data that it does not matter how they are spread."""
@@ -21,7 +27,24 @@ def is_small(rows: DataFrame) -> bool:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows come from no more data than the session allows Spark to broadcast."""
-    return _input_bytes(rows) <= _byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "10m")
+    return _input_bytes(rows) <= _broadcast_bytes(rows.sparkSession)
+
+
+def broadcast_if_narrow(rows: DataFrame, values: DataFrame | None = None) -> DataFrame:
+    """Have a few columns of a wide table broadcast if they, or the `values` they are made of, prove small enough.
+
+    Spark judges by the table's files, which for a dimension are mostly hashes. The bound follows from the session's
+    broadcast threshold and memory; beyond it the rows are joined as any others.
+    """
+    spark, values = rows.sparkSession, rows if values is None else values
+    driver_memory = spark.conf.get("spark.driver.memory", "1g")
+    heap = min(_byte_setting(spark, f"spark.{role}.memory", driver_memory) for role in ("driver", "executor"))
+    bound = min(COMPRESSION_RATIO * _broadcast_bytes(spark), heap // HEAP_PER_BROADCAST_BYTE)
+    if bound <= 0 or fits_broadcast(rows):
+        return rows
+    widths = (_width(name, kind) for name, kind in values.dtypes)
+    (size,) = values.agg(F.sum(sum(widths))).first()
+    return F.broadcast(rows) if (size or 0) <= bound else rows
 
 
 def dwarfs(rows: DataFrame, other: DataFrame) -> bool:
@@ -50,6 +73,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return _byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10m")
+
+
+def _width(name: str, kind: str) -> Column:
+    varies = kind.startswith(("string", "binary", "variant", "array", "map", "struct"))
+    return F.greatest(F.octet_length(F.col(name).cast("string")), F.lit(8)) if varies else F.lit(8)
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 

@@ -13,6 +13,7 @@ from starwright.operators.actions import Counts
 from starwright.operators.constraints import enforce_foreign_keys
 from starwright.operators.dimension import with_defaults
 from starwright.operators.keys import UNKNOWN_KEY, with_unknown_member
+from starwright.operators.sizing import broadcast_if_narrow
 from starwright.operators.skew import KeySample, spread_join
 from starwright.operators.specs import DimensionSpec
 from starwright.plans.ledger import LOAD_TIME
@@ -62,7 +63,8 @@ class NamedDimension:
     def look_up(self, transaction: Transaction, lines: DataFrame, probe: DataFrame | KeySample) -> DataFrame:
         """Add the surrogate key for each row's id, or that of the unknown member."""
         members = self.spec.members(transaction.read(self.spec.table)).select(self.id, self.spec.key)
-        return spread_join(lines, members, [self.id], "left", probe).fillna({self.spec.key: UNKNOWN_KEY})
+        keyed = spread_join(lines, broadcast_if_narrow(members), [self.id], "left", probe)
+        return keyed.fillna({self.spec.key: UNKNOWN_KEY})
 
 
 DIMENSIONS = (
@@ -129,7 +131,7 @@ def order_line_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = KeySample(fact, *([dimension.spec.key] for dimension in DIMENSIONS))
     for dimension in DIMENSIONS:
         names = warehouse.read(dimension.spec.table).select(dimension.spec.key, dimension.name)
-        named = spread_join(named, names, [dimension.spec.key], probe=sample)
+        named = spread_join(named, broadcast_if_narrow(names), [dimension.spec.key], probe=sample)
     return named.select(
         "l_orderkey",
         "l_linenumber",

@@ -16,6 +16,7 @@ from starwright.operators.constraints import enforce
 from starwright.operators.dedup import latest
 from starwright.operators.keys import UNKNOWN_KEY, UNKNOWN_TEXT, unknown_value
 from starwright.operators.reconcile import distinct_sketch, unequal_totals
+from starwright.operators.sizing import broadcast_if_narrow
 from starwright.operators.skew import spread_join
 from starwright.operators.specs import CURRENT
 from starwright.plans.ingest.api import newest_payees
@@ -60,7 +61,8 @@ def counted_amounts(lines: DataFrame) -> DataFrame:
 
 def with_account_attributes(lines: DataFrame, dimension: DataFrame, *attributes: str) -> DataFrame:
     """Add attributes of the version that each line points to, or those of the unknown member."""
-    described = spread_join(lines, dimension.select("account_key", *attributes), ["account_key"], "left")
+    versions = broadcast_if_narrow(dimension.select("account_key", *attributes))
+    described = spread_join(lines, versions, ["account_key"], "left")
     unknown = {name: unknown_value(dimension.schema[name].dataType) for name in attributes}
     return described.withColumns({name: F.coalesce(name, value) for name, value in unknown.items()})
 

@@ -12,10 +12,11 @@ from starwright.operators.constraints import wrong_hashes
 from starwright.operators.fact import named_rows
 from starwright.operators.specs import NK_HASH, UPDATE_HASH
 from starwright.plans.ledger import ENTRIES, FACT_ENTRY, LOAD_TIME
+from starwright.plans.loads.sales import DIMENSIONS
 from starwright.plans.marts.ledger import ledger_monthly
-from starwright.storage.loading import load_fact
+from starwright.storage.loading import load_dimension, load_fact
 from starwright.storage.scratch import materialize
-from tests.support.frames import tuples
+from tests.support.frames import shuffles, tuples
 from tests.support.session import settings, shuffled_bytes
 
 LINES = 20_000
@@ -108,3 +109,15 @@ def test_the_ledger_mart_adds_amounts_up_before_it_shuffles(spark):
         assert [(*cell[3:5], cell[-1]) for cell in cells] == [(LINES, LINES // 4, fact.agg(F.sum("amount")).first()[0])]
         moved.append(sum(sizes))
     assert moved[1] < 1.1 * moved[0]
+
+
+def test_a_dimension_is_broadcast_by_the_size_of_its_keys(spark, warehouse):
+    part, transaction = DIMENSIONS[1], warehouse.begin()
+    members = spark.range(2000).selectExpr("id AS part_id", "string(id) AS part_name")
+    load_dimension(transaction, part.spec, part.spec.with_hashes(members), LOAD_TIME)
+    items = spark.range(LINES).selectExpr("id AS part_id")
+    for threshold, expected in (("8k", 0), ("4k", 2), ("-1", 2)):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            keyed = part.look_up(transaction, items, items)
+            assert shuffles(keyed) == expected
+            assert keyed.where("part_key = -1").count() == LINES - 2000
