@@ -11,6 +11,7 @@ from starwright.functions.columns import or_default, record
 from starwright.functions.times import OPEN_END, moment
 from starwright.operators.keys import UNKNOWN_KEY
 from starwright.operators.ordered import last_known, over_groups, position, sum_before
+from starwright.operators.sizing import broadcast_if_narrow
 from starwright.operators.skew import spread_join
 from starwright.operators.specs import CURRENT, END, START, DimensionSpec
 from starwright.storage.scratch import materialize, materialize_and_measure
@@ -25,6 +26,7 @@ def lookup_current(
     """Add the greatest surrogate key among the current versions, or -1, and their number as `matches`."""
     key, versions = list(spec.natural_key), spec.members(dimension)
     current = versions.where(CURRENT).groupBy(*key).agg(F.max(spec.key).alias(spec.key), F.count("*").alias("matches"))
+    current = broadcast_if_narrow(current, versions.where(CURRENT).select(*key, spec.key, CURRENT))
     return spread_join(rows, current, key, "left", probe).fillna({spec.key: UNKNOWN_KEY, "matches": 0})
 
 
@@ -47,7 +49,8 @@ class VersionLookup:
             short_versions, long_versions = self._split(self._versions)
             self._timeline = _timeline(long_versions, self._key, spec.key)
         history = F.collect_list(F.struct(START, END, "member")).alias("_history")
-        self._histories = short_versions.groupBy(*self._key).agg(history)
+        values = dimension.select(*dict.fromkeys([*self._key, START, END, spec.key, *attributes]))
+        self._histories = broadcast_if_narrow(short_versions.groupBy(*self._key).agg(history), values)
 
     def as_of(self, rows: DataFrame, time: str, probe: DataFrame | None = None) -> DataFrame:
         """Add the surrogate key (-1 if no version is valid), the attributes and `valid_versions`.

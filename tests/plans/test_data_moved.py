@@ -10,13 +10,14 @@ from starwright.control.definitions import FactLoad
 from starwright.operators.actions import Counts
 from starwright.operators.constraints import wrong_hashes
 from starwright.operators.fact import named_rows
+from starwright.operators.lookup import VersionLookup
 from starwright.operators.specs import NK_HASH, UPDATE_HASH
 from starwright.plans.ledger import ENTRIES, FACT_ENTRY, LOAD_TIME
 from starwright.plans.loads.sales import DIMENSIONS
 from starwright.plans.marts.ledger import ledger_monthly
 from starwright.storage.loading import load_dimension, load_fact
 from starwright.storage.scratch import materialize
-from tests.support.frames import shuffles, tuples
+from tests.support.frames import plan_of, shuffles, tuples
 from tests.support.session import settings, shuffled_bytes
 
 LINES = 20_000
@@ -121,3 +122,14 @@ def test_a_dimension_is_broadcast_by_the_size_of_its_keys(spark, warehouse):
             keyed = part.look_up(transaction, items, items)
             assert shuffles(keyed) == expected
             assert keyed.where("part_key = -1").count() == LINES - 2000
+
+
+def test_lines_are_not_shuffled_to_find_their_version_in_a_narrow_history(spark, warehouse):
+    spec, transaction = DIMENSIONS[1].spec, warehouse.begin()
+    members = spark.range(2000).selectExpr("id AS part_id", "string(id) AS part_name")
+    load_dimension(transaction, spec, spec.with_hashes(members), LOAD_TIME)
+    items = spark.range(LINES).selectExpr("id AS part_id", "timestamp_ntz '2026-01-01' AS sold")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "14k"}):
+        keyed = VersionLookup(transaction.read(spec.table), spec).as_of(items, "sold")
+        assert "SortMergeJoin" not in plan_of(keyed)
+        assert keyed.where("part_key = -1").count() == LINES - 2000
