@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.control.audit import AUDIT, Run
 from starwright.control.definitions import FactLoad
 from starwright.operators.actions import Counts
 from starwright.operators.constraints import wrong_hashes
@@ -13,8 +14,10 @@ from starwright.operators.fact import named_rows
 from starwright.operators.lookup import VersionLookup
 from starwright.operators.specs import NK_HASH, UPDATE_HASH
 from starwright.plans.ledger import ENTRIES, FACT_ENTRY, LOAD_TIME
+from starwright.plans.loads.entries import LOAD_ENTRIES
 from starwright.plans.loads.sales import DIMENSIONS
 from starwright.plans.marts.ledger import ledger_monthly
+from starwright.sources.schemas import CHANGE_ID, ENTRY_FEED
 from starwright.storage.loading import load_dimension, load_fact
 from starwright.storage.scratch import materialize
 from tests.support.frames import plan_of, shuffles, tuples
@@ -133,3 +136,16 @@ def test_lines_are_not_shuffled_to_find_their_version_in_a_narrow_history(spark,
         keyed = VersionLookup(transaction.read(spec.table), spec).as_of(items, "sold")
         assert "SortMergeJoin" not in plan_of(keyed)
         assert keyed.where("part_key = -1").count() == LINES - 2000
+
+
+def test_a_scheduled_load_logs_its_counts_without_shuffling_hashes(spark, warehouse):
+    load(warehouse, ENTRIES.with_hashes(lines(spark, LINES // 4)))
+    changes = lines(spark, amount=2).withColumn(CHANGE_ID, F.monotonically_increasing_id())
+    with warehouse.transaction() as transaction:
+        transaction.replace(ENTRY_FEED, changes.unionByName(ENTRY_FEED.empty(spark), allowMissingColumns=True))
+    guid = Run(warehouse, LOAD_ENTRIES.name, "pkg").open().execution_guid
+    with settings(spark, NO_BROADCAST), shuffled_bytes(spark) as sizes:
+        LOAD_ENTRIES.run(warehouse, "pkg", execution_guid=guid, at=LOAD_TIME)
+    assert 0 < max(sizes) < HASH_BYTES * LINES
+    logged = tuples(AUDIT.read(warehouse.snapshot()), "insert_count", "update_count", "end_time")
+    assert logged == [(LINES - LINES // 4, LINES // 4, None)]
