@@ -17,6 +17,7 @@ from starwright.operators.sieve import sieve
 from starwright.operators.sizing import dwarfs, fits_broadcast
 from starwright.operators.skew import spread_join
 from starwright.operators.specs import LOADED, NK_HASH, UPDATE_HASH, UPDATED, FactSpec
+from starwright.storage.buckets import Buckets
 
 FORMER_PARTITION = "former_partition"
 
@@ -27,7 +28,7 @@ def named_rows(fact: DataFrame, source: DataFrame) -> DataFrame:
         return fact
     if fits_broadcast(source):
         return fact.join(source.select(NK_HASH), NK_HASH, "left_semi")
-    return sieve(fact, source, [NK_HASH])[0] if dwarfs(fact, source) else fact
+    return sieve(fact, source, [NK_HASH])[0] if dwarfs(fact, source) and not _is_bucketed(fact) else fact
 
 
 def plan_fact_changes(fact: DataFrame, source: DataFrame, spec: FactSpec, at: datetime) -> DataFrame:
@@ -62,6 +63,11 @@ def merge_fact(fact: DataFrame, source: DataFrame, spec: FactSpec, at: datetime)
     return changes.unionByName(fact.join(changes.select(spec.key), spec.key, "left_anti"), allowMissingColumns=True)
 
 
+def _is_bucketed(fact: DataFrame) -> bool:
+    """Whether the fact lies in buckets, so that no sieve could save it a shuffle."""
+    return Buckets.of(list({path.rpartition("/")[0] for path in fact.inputFiles()})) is not None
+
+
 def _join_packed(spec: FactSpec, stored: DataFrame, source: DataFrame, key: list[str], how: str) -> DataFrame:
     """Join on the stored `nk_hash`, which like the other hashes is computed where it is needed rather than moved."""
     old, of_old, of_new = F.col("old"), spec.hashes("old."), spec.hashes()
