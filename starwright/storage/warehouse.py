@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starwright.operators.sieve import sieve
-from starwright.operators.sizing import dwarfs, fits_broadcast
+from starwright.operators.sizing import fits_broadcast
 from starwright.sources.table import Table
 from starwright.storage.buckets import Buckets
 from starwright.storage.filesystem import Location
@@ -329,16 +329,11 @@ def _packed_without(table: Table, rows: DataFrame, replaced: DataFrame) -> DataF
     key = replaced.columns
     if fits_broadcast(replaced) or table.hashes().keys() & key:
         return table.pack(table.conform(rows.join(replaced, key, "left_anti")))
-
-    def unmatched(candidates: DataFrame) -> DataFrame:
-        # Spark would move an anti join ahead of the packing, and so shuffle the hashes after all.
-        marked = table.pack(candidates).join(replaced.distinct().withColumn("_replaced", F.lit(True)), key, "left")
-        return table.conform(marked.where(F.col("_replaced").isNull()))
-
-    if not dwarfs(rows, replaced):
-        return unmatched(rows)
+    # The files behind the keys may hold mostly new rows, so their size does not tell whether few rows are replaced.
     candidates, others = sieve(rows, replaced, key)
-    return table.pack(others).union(unmatched(candidates))
+    # Spark would move an anti join ahead of the packing, and so shuffle the hashes after all.
+    marked = table.pack(candidates).join(replaced.distinct().withColumn("_replaced", F.lit(True)), key, "left")
+    return table.pack(others).union(table.conform(marked.where(F.col("_replaced").isNull())))
 
 
 def _gathered(table: Table, rows: DataFrame) -> DataFrame:

@@ -149,3 +149,18 @@ def test_a_scheduled_load_logs_its_counts_without_shuffling_hashes(spark, wareho
     assert 0 < max(sizes) < HASH_BYTES * LINES
     logged = tuples(AUDIT.read(warehouse.snapshot()), "insert_count", "update_count", "end_time")
     assert logged == [(LINES - LINES // 4, LINES // 4, None)]
+
+
+@pytest.mark.parametrize("layout", ["months", "plain files"])
+def test_few_corrections_among_many_new_lines_cost_no_extra_shuffle_of_the_fact(spark, warehouse, layout):
+    load(warehouse, lines(spark, amount="hash(id)"))
+    if layout == "plain files":
+        with warehouse.transaction() as transaction:
+            transaction.consolidate(FACT_ENTRY, transaction.read(FACT_ENTRY))
+    delivery = lines(spark, 3 * LINES, amount="if(id < 100, 0.5, hash(id))")
+    with settings(spark, NO_BROADCAST), shuffled_bytes(spark) as sizes:
+        assert load(warehouse, delivery) == Counts(inserted=2 * LINES, updated=100)
+    fact, expected = warehouse.read(FACT_ENTRY), ENTRIES.with_hashes(delivery)
+    assert tuples(fact, *expected.columns) == tuples(expected)
+    assert tuples(fact, ENTRIES.key) == [(key + 1,) for key in range(3 * LINES)]
+    assert sum(size > LINES for size in sizes) == 3, "the two sides of the comparison, and gathering the months"
